@@ -1,0 +1,122 @@
+"""Row numbers and neighbouring rows within groups of any size.
+
+A window function gives each group to one task. That is used only after checking that every group
+is small. Otherwise the rows are range-partitioned into sorted slices, which may cut through a
+group, and each slice continues counting where the one before it ended.
+"""
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from emberline.session import group_row_limit
+from emberline.storage.scratch import stage
+
+SortKey = Sequence[Column | str]
+
+
+def has_large_group(table: DataFrame, group_by: Sequence[str]) -> bool:
+    """Whether some group has more rows than a single task should take."""
+    sizes = table.groupBy(*group_by).agg(F.count("*").alias("_rows"))
+    return not sizes.where(F.col("_rows") > group_row_limit(table.sparkSession)).isEmpty()
+
+
+def into_slices(table: DataFrame, order_by: SortKey) -> DataFrame:
+    """Add `_slice`, the number of the row's range partition under `order_by`.
+
+    The ranges are sampled anew for every action, so stage the result before reading it twice.
+    """
+    return table.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id())
+
+
+def add_position(
+    table: DataFrame,
+    name: str,
+    order_by: SortKey,
+    group_by: Sequence[str] = (),
+    large: bool | None = None,
+) -> DataFrame:
+    """Number the rows of each group from 1. `order_by` must not tie within a group.
+
+    Pass `large` if it is already known whether a group may be too large for one task. With large
+    groups the result reads from a staged copy and is cheap to use again.
+    """
+    if large is None:
+        large = has_large_group(table, group_by)
+    if not large:
+        window = Window.partitionBy(*group_by).orderBy(*order_by)
+        return table.withColumn(name, F.row_number().over(window).cast("long"))
+
+    sort_key = [*group_by, *order_by]
+    in_order = into_slices(table, sort_key).sortWithinPartitions(*sort_key)
+    sliced = stage(in_order.withColumn("_row", F.monotonically_increasing_id()))
+    shifted = _with_group_shift(sliced, group_by) if group_by else _with_table_shift(sliced)
+    numbered = shifted.withColumn(name, F.col("_row") + F.col("_shift"))
+    return numbered.drop("_slice", "_row", "_shift")
+
+
+def _slice_extents(sliced: DataFrame, *key: str) -> DataFrame:
+    return sliced.groupBy(*key).agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
+
+
+def _with_table_shift(sliced: DataFrame) -> DataFrame:
+    """Add what turns `_row` into a position, as a constant with one entry per slice."""
+    extents = sorted(_slice_extents(sliced, "_slice").collect())
+    rows_before = accumulate((extent.rows for extent in extents), initial=0)
+    shifts = {
+        extent["_slice"]: before + 1 - extent.first_row
+        for extent, before in zip(extents, rows_before)
+    }
+    by_slice = ", ".join(f"{shifts.get(at, 0)}L" for at in range(max(shifts, default=0) + 1))
+    return sliced.withColumn("_shift", F.expr(f"array({by_slice})[_slice]"))
+
+
+def _with_group_shift(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Add what turns `_row` into a position, joined by group and slice so that no key is large."""
+    keyed = sliced.withColumn("_group", F.struct(*group_by))
+    rows_before = F.sum("rows").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("rows")
+    shifts = _slice_extents(keyed, "_group", "_slice").select(
+        "_group", "_slice", (rows_before + 1 - F.col("first_row")).alias("_shift")
+    )
+    return keyed.join(shifts, ["_group", "_slice"]).drop("_group")
+
+
+def add_neighbour(
+    table: DataFrame,
+    values: Mapping[str, Column],
+    step: int,
+    order_by: SortKey,
+    group_by: Sequence[str],
+    large: bool | None = None,
+) -> DataFrame:
+    """Add `values` as they are `step` rows later in the group (earlier if negative), or null."""
+    if large is None:
+        large = has_large_group(table, group_by)
+    if not large:
+        window = Window.partitionBy(*group_by).orderBy(*order_by)
+        return table.withColumns(
+            {name: F.lead(value, step).over(window) for name, value in values.items()}
+        )
+
+    numbered = add_position(table, "_place", order_by, group_by, large=True)
+    keyed = numbered.withColumn("_group", F.struct(*group_by))
+    neighbours = keyed.select(
+        "_group",
+        (F.col("_place") - step).alias("_place"),
+        *(value.alias(name) for name, value in values.items()),
+    )
+    return keyed.join(neighbours, ["_group", "_place"], "left").drop("_group", "_place")
+
+
+def top_rows(table: DataFrame, count: int, name: str, order_by: SortKey) -> DataFrame:
+    """The first `count` rows, numbered from 1. Each task passes on only its own best rows."""
+    best = table.orderBy(*order_by).limit(count)
+    return best.select(F.row_number().over(Window.orderBy(*order_by)).alias(name), "*")
+
+
+def latest_per_key(table: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest `version`; losers are dropped before the shuffle."""
+    latest = F.max_by(F.struct("*"), F.struct(*version)).alias("latest")
+    return table.groupBy(*key).agg(latest).select("latest.*")
