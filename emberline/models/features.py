@@ -1,0 +1,108 @@
+"""Turning answers into feature vectors, and keeping some people out of training."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from emberline import schemas
+from emberline.errors import DataQualityError
+from emberline.operators.quality import value_counts
+from emberline.session import run_together
+
+# Answers about a person's mental health, which an early warning has to do without.
+SENSITIVE_ANSWERS = (
+    "burnout_score",
+    "burnout_level",
+    "anxiety_score",
+    "depression_score",
+    "has_therapy",
+    "seeks_professional_help",
+)
+OPEN_ANSWERS = tuple(name for name in schemas.ANSWERS.names if name not in SENSITIVE_ANSWERS)
+
+_CLIP_AT_DEVIATIONS = 4
+_MAX_TEXT_VALUES = 40
+_MIN_ROWS_PER_TEXT_VALUE = 20
+
+
+def is_held_out() -> Column:
+    """Whether a respondent is in the fifth that no model is trained on."""
+    return F.substring("respondent_id", -1, 1).isin("0", "1")
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """The SQL terms that stand for each answer in a feature vector. None of them is ever null.
+
+    A number is standardised and clipped, so that an impossible answer can't tilt a fit, and a
+    missing one counts as the mean. A text has an indicator for each of its common values.
+    """
+
+    terms: dict[str, list[str]]
+
+    @classmethod
+    def learn(cls, training: DataFrame, answers: Sequence[str]) -> "Encoding":
+        """Take the means, deviations and common values from the training rows."""
+        texts = [name for name in answers if schemas.ANSWERS[name].dataType == schemas.STRING]
+        numbers = [name for name in answers if name not in texts]
+        number_terms, text_terms = run_together(
+            training.sparkSession,
+            lambda: _number_terms(training, numbers),
+            lambda: _text_terms(training, texts),
+        )
+        return cls({**number_terms, **text_terms})
+
+    def without(self, answer: str) -> "Encoding":
+        """The same encoding with one answer left out."""
+        return Encoding({name: terms for name, terms in self.terms.items() if name != answer})
+
+    def stages(self) -> list[Transformer]:
+        """The pipeline stages that add `features`. They are saved and loaded with a model."""
+        terms = self._in_order()
+        names = [f"_feature_{at}" for at in range(len(terms))]
+        selected = ", ".join(f"{term} AS {name}" for term, name in zip(terms, names, strict=True))
+        return [
+            SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
+            VectorAssembler(inputCols=names, outputCol="features"),
+        ]
+
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The dot product of `features` and `weights`, computed without building the vector."""
+        pairs = zip(weights, self._in_order(), strict=True)
+        return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in pairs))
+
+    def _in_order(self) -> list[str]:
+        return [term for terms in self.terms.values() for term in terms]
+
+
+def _number_terms(training: DataFrame, numbers: Sequence[str]) -> dict[str, list[str]]:
+    moments = (f"struct(avg({name}), stddev_pop({name}))" for name in numbers)
+    rows, *spreads = training.selectExpr("count(*)", *moments).first()
+    if not rows:
+        raise DataQualityError("there are no rows to train on")
+    limit = _CLIP_AT_DEVIATIONS
+    return {
+        name: [f"greatest(least(coalesce(({name} - {mean!r}D) / {sd!r}D, 0), {limit}), -{limit})"]
+        for name, (mean, sd) in zip(numbers, spreads, strict=True)
+        if sd
+    }
+
+
+def _text_terms(training: DataFrame, texts: Sequence[str]) -> dict[str, list[str]]:
+    """Values are named by their hash, so that no text from the data ends up in SQL."""
+    common = (
+        value_counts(training, texts)
+        .where(F.col("row_count") >= _MIN_ROWS_PER_TEXT_VALUE)
+        .orderBy(F.desc("row_count"), "column_name", "column_value")
+        .select("column_name", F.xxhash64("column_value"))
+        .take(_MAX_TEXT_VALUES)
+    )
+    return {
+        name: [f"double({name} IS NULL)"]
+        + [f"double(xxhash64({name}) = {code}L)" for column, code in common if column == name]
+        for name in texts
+    }

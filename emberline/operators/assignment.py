@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from emberline.functions.draws import uniform
 from emberline.functions.text import value_for
+from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
-from emberline.operators.ordering import add_position
 from emberline.operators.validation import company_roles
 from emberline.session import run_together
-from emberline.storage.scratch import stage
+from emberline.storage.scratch import stage, stage_if_large
 from emberline.vocabulary import RESPONDENT_SEED
 
 POOL = ["company_size", "job_role"]
@@ -66,11 +66,8 @@ def _candidate_at(draw: Column) -> Column:
 def candidate_weights(answers: DataFrame, companies: DataFrame) -> DataFrame:
     """The candidates of every size and role in `answers`, with the chance of drawing each."""
     needed = _pools(companies).join(answers.select(POOL).distinct(), POOL, "left_semi")
-    pools, candidates = run_together(
-        answers.sparkSession, lambda: stage(needed), lambda: _candidates(companies)
-    )
     number, total = F.col("candidate_no"), _weight_through(F.col("candidate_count"))
-    return lookup(candidates, pools, POOL, "inner").select(
+    return lookup(_candidates(companies), stage_if_large(needed), POOL, "inner").select(
         *POOL,
         "company_id",
         "candidate_no",
@@ -80,26 +77,37 @@ def candidate_weights(answers: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def assign_companies(
-    answers: DataFrame, companies: DataFrame, row_key: Sequence[str], seed: int = RESPONDENT_SEED
-) -> DataFrame:
-    """Add `candidate_count` and a drawn `company_id`, which is null without candidates.
+class CompanyDraw:
+    """A catalogue prepared for assigning answers to its companies."""
 
-    The draw depends only on the seed and the unique `row_key`.
-    """
-    pools, candidates = run_together(
-        answers.sparkSession,
-        lambda: stage(_pools(companies)),
-        lambda: stage(_candidates(companies)),
-    )
-    drawn = lookup(answers, pools, POOL).withColumn(
-        "candidate_no", _candidate_at(uniform(seed, "company", *row_key))
-    )
-    assigned = lookup(drawn, candidates, [*POOL, "candidate_no"]).fillna(0, "candidate_count")
-    return assigned.drop("candidate_no", "_first_weight", "_weight_step")
+    def __init__(self, companies: DataFrame):
+        self._pools, self._candidates = run_together(
+            companies.sparkSession,
+            lambda: stage(_pools(companies)),
+            lambda: stage(_candidates(companies)),
+        )
 
+    def count_candidates(self, answers: DataFrame) -> DataFrame:
+        """Add `candidate_count`, the number of companies that the row could be assigned to."""
+        counts = self._pools.select(*POOL, "candidate_count")
+        return lookup(answers, counts, POOL).fillna(0, "candidate_count")
+
+    def assign(
+        self, answers: DataFrame, row_key: Sequence[str], seed: int = RESPONDENT_SEED
+    ) -> DataFrame:
+        """Add `candidate_count` and a drawn `company_id`, which is null without candidates.
+
+        The draw depends only on the seed and the unique `row_key`.
+        """
+        drawn = lookup(answers, self._pools, POOL).withColumn(
+            "candidate_no", _candidate_at(uniform(seed, "company", *row_key))
+        )
+        assigned = lookup(drawn, self._candidates, [*POOL, "candidate_no"])
+        return assigned.drop("candidate_no", "_first_weight", "_weight_step").fillna(
+            0, "candidate_count"
+        )
 
-def uncovered_pools(answers: DataFrame, companies: DataFrame) -> DataFrame:
-    """The sizes and roles in `answers` that have no candidate, with their `survey_rows`."""
-    needed = answers.groupBy(POOL).agg(F.count("*").alias("survey_rows"))
-    return needed.join(_pools(companies), POOL, "left_anti")
+    def uncovered(self, answers: DataFrame) -> DataFrame:
+        """The sizes and roles in `answers` that have no candidate, with their `survey_rows`."""
+        needed = answers.groupBy(POOL).agg(F.count("*").alias("survey_rows"))
+        return needed.join(self._pools, POOL, "left_anti")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from emberline.functions.numeric import NOISE, band, denoise, percentage_points, round_half_even
 from emberline.functions.text import count_text, percent_text, position_in, thousands_text
 from emberline.operators.context import lacks_response
-from emberline.operators.ordering import top_rows
-from emberline.operators.people_panels import risk_delta
+from emberline.operators.groups import top_rows
 from emberline.operators.risk import CONDITION_MEANS, baseline_rate, risk_by
 from emberline.vocabulary import BURNOUT_LEVELS
 
@@ -258,6 +257,7 @@ def recovery_profile(view: DataFrame, companies: DataFrame) -> DataFrame:
         *(F.expr(f"count({answer}) AS {answer}_count") for answer in answers),
     )
     means = (f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}_avg" for name in answers)
+    delta = percentage_points(F.col("high_risk_rate"), baseline_rate(view))
     return (
         sums.join(companies.select("company_id", *label).dropna(), "company_id")
         .groupBy(label)
@@ -266,5 +266,5 @@ def recovery_profile(view: DataFrame, companies: DataFrame) -> DataFrame:
             F.expr("sum(flagged) / sum(people) AS high_risk_rate"),
             *map(F.expr, means),
         )
-        .select("*", risk_delta(view))
+        .withColumn("risk_delta_pp", delta)
     )

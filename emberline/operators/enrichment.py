@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.functions.text import quoted_name
-from emberline.operators.context import lacks_response
+from emberline.operators.context import INTERVENTION_MEASURES, OPERATION_MEANS, lacks_response
 from emberline.operators.joins import lookup
 from emberline.operators.risk import CONDITION_MEANS, add_experience_group, add_risk_flag, risk_by
 from emberline.storage.scratch import stage
@@ -24,6 +24,18 @@ METRIC_IDENTITY = [
     "primary_segment",
 ]
 
+# The columns that an enriched row has besides the answers.
+ADDED_COLUMNS = [
+    "respondent_id",
+    "high_burnout_risk",
+    "experience_group",
+    "company_size_company",
+    *(name for name in schemas.COMPANIES.names if name != "company_size"),
+    *INTERVENTION_MEASURES,
+    *OPERATION_MEANS,
+    "intervention_gap",
+]
+
 
 def prepare_respondents(respondents: DataFrame, threshold: float | None) -> DataFrame:
     """Id and answers, followed by the risk flag, the experience band and the company id."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import value_for, zero_padded
-from emberline.operators.ordering import add_position
+from emberline.operators.groups import LargeGroups, add_position
 from emberline.operators.validation import is_outside
 from emberline.vocabulary import COMPANY_SIZES
 
@@ -18,7 +18,7 @@ def add_respondent_id(answers: DataFrame, row_key: Sequence[str]) -> DataFrame:
 
     The result reads from a staged copy, so several outputs can share it.
     """
-    numbered = add_position(answers, "_number", row_key, large=True)
+    numbered = LargeGroups().number(answers, "_number", row_key)
     respondent_id = F.concat(F.lit("RSP-"), zero_padded(F.col("_number"), 6))
     return numbered.select(respondent_id.alias("respondent_id"), "*").drop("_number")
 

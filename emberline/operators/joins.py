@@ -1,12 +1,16 @@
 """Many-to-one joins that no single key can overload."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline import schemas, sizing
 from emberline.functions.text import quoted_name
-from emberline.session import group_row_limit, literal_table, shuffle_partitions
+from emberline.session import literal_table
+
+_SALT_COUNTS = schemas.record(_hot_key=schemas.LONG, _salts=schemas.INT)
 
 
 def lookup(
@@ -20,46 +24,25 @@ def lookup(
     columns keep their order.
     """
     key = [on] if isinstance(on, str) else list(on)
-    hot_keys = None if _within_broadcast_limit(dimension) else _hot_keys(facts, key)
-    if hot_keys is None:
-        joined = facts.join(dimension, key, how)
+    skew_is_harmless = sizing.is_small(facts) or sizing.is_broadcast(dimension)
+    hot = {} if skew_is_harmless else sizing.hot_keys(facts, key)
+    if hot:
+        joined = _salted_join(facts, dimension, key, how, hot)
     else:
-        joined = _salted_join(facts, dimension, key, how, hot_keys)
-    return joined.select(*map(quoted_name, dict.fromkeys(facts.columns + joined.columns)))
-
-
-def _within_broadcast_limit(table: DataFrame) -> bool:
-    """Whether Spark will broadcast `table` of its own accord."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The hashes of the oversized keys with the number of salts for each; None if there are none.
-
-    There is at most one row per shuffle partition: a key outside the largest that many holds less
-    than a partition's fair share and needs no salt.
-    """
-    spark = facts.sparkSession
-    row_limit, partitions = group_row_limit(spark), shuffle_partitions(spark)
-    salts = F.least(F.ceil(F.col("count") / row_limit), F.lit(partitions)).cast("int")
-    largest = (
-        facts.groupBy(F.xxhash64(*key).alias("_hot_key"))
-        .count()
-        .where(F.col("count") > row_limit)
-        .orderBy(F.desc("count"))
-        .limit(partitions)
-        .select("_hot_key", salts.alias("_salts"))
-    )
-    rows = largest.collect()
-    return literal_table(spark, rows, largest.schema) if rows else None
+        joined = facts.join(dimension, key, how)
+    return joined.selectExpr(*map(quoted_name, dict.fromkeys(facts.columns + joined.columns)))
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: list[str], how: str, hot_keys: DataFrame
+    facts: DataFrame, dimension: DataFrame, key: list[str], how: str, hot: Mapping[int, int]
 ) -> DataFrame:
+    spark = facts.sparkSession
+    row_limit, partitions = sizing.group_row_limit(spark), sizing.shuffle_partitions(spark)
+    needed = [(name, min(math.ceil(rows / row_limit), partitions)) for name, rows in hot.items()]
+    salt_counts = F.broadcast(literal_table(spark, needed, _SALT_COUNTS))
+
     def with_salt(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.join(F.broadcast(hot_keys), F.xxhash64(*key) == F.col("_hot_key"), "left")
+        marked = table.join(salt_counts, sizing.key_hash(key) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))

@@ -1,18 +1,14 @@
 """The report's datasets about groups of people. Each takes a view of flagged respondents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.draws import uniform
 from emberline.functions.numeric import percentage_points
 from emberline.functions.text import position_in
-from emberline.operators.ordering import add_position
-from emberline.operators.risk import (
-    EXPERIENCE_GROUPS,
-    add_experience_group,
-    baseline_rate,
-    risk_by,
-)
+from emberline.operators.groups import add_position
+from emberline.operators.risk import EXPERIENCE_GROUPS, add_experience_group, risk_by
+from emberline.storage.scratch import stage_if_large
 from emberline.vocabulary import RESPONDENT_SEED, RISK_FACTOR_LABELS, WORK_MODES
 
 SAMPLE_COLUMNS = [
@@ -26,17 +22,23 @@ SAMPLE_COLUMNS = [
 ]
 
 
-def risk_delta(view: DataFrame) -> Column:
-    """`risk_delta_pp`: how far a group's `high_risk_rate` lies above that of the whole view."""
-    return percentage_points(F.col("high_risk_rate"), baseline_rate(view)).alias("risk_delta_pp")
+def _against_view(view: DataFrame, key: list[str], *measures: str) -> DataFrame:
+    """Each group's risk and `measures`, and how far its rate lies above that of the whole view.
+
+    People with a missing key form no group, but count towards the view's rate.
+    """
+    shown = [*key, "respondents", "high_risk_rate", *measures]
+    groups = stage_if_large(risk_by(view, *key).select(*shown, "flagged"))
+    baseline = groups.agg(F.sum("flagged") / F.sum("respondents")).scalar()
+    delta = percentage_points(F.col("high_risk_rate"), baseline)
+    return groups.dropna(subset=key).select(*shown, delta.alias("risk_delta_pp"))
 
 
 def role_risk(view: DataFrame) -> DataFrame:
     """Each role's risk against the view's, numbered from the least to the most exposed."""
-    roles = risk_by(view, "job_role").select("job_role", "respondents", "high_risk_rate").dropna()
-    return add_position(roles, "display_order", ["high_risk_rate", "job_role"]).select(
-        *roles.columns, risk_delta(view), F.col("display_order").cast("int")
-    )
+    roles = _against_view(view, ["job_role"])
+    numbered = add_position(roles, "display_order", ["high_risk_rate", "job_role"])
+    return numbered.withColumn("display_order", F.col("display_order").cast("int"))
 
 
 def experience_risk(view: DataFrame) -> DataFrame:
@@ -53,9 +55,7 @@ def experience_risk(view: DataFrame) -> DataFrame:
 
 def role_mode_risk(view: DataFrame) -> DataFrame:
     """Risk and workload of every role and work mode that occur together."""
-    pair = ["job_role", "work_mode"]
-    measures = ["respondents", "high_risk_rate", "work_hours_avg", "overtime_avg"]
-    return risk_by(view, *pair).dropna(subset=pair).select(*pair, *measures, risk_delta(view))
+    return _against_view(view, ["job_role", "work_mode"], "work_hours_avg", "overtime_avg")
 
 
 def role_mode_matrix(view: DataFrame) -> DataFrame:

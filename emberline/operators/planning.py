@@ -10,9 +10,10 @@ from emberline.functions.draws import pick, pick_weighted, uniform
 from emberline.functions.months import PLANNING_YEAR, Calendar, month_label
 from emberline.functions.numeric import clamp, denoise, round_half_even
 from emberline.functions.text import value_for, zero_padded
+from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
-from emberline.operators.ordering import add_position
 from emberline.operators.risk import risk_by
+from emberline.storage.scratch import stage_if_large
 from emberline.vocabulary import ALL_MODES, ALL_ROLES, INTERVENTION_TYPES, PLANNING_SEED
 
 # Pressures above which a company gets one more programme, and one more still if it is big.
@@ -110,7 +111,7 @@ def expand_slots(scored: DataFrame) -> DataFrame:
 
 def numbered_slots(scored: DataFrame) -> DataFrame:
     """`expand_slots` with an id and a programme type, both following the risk ranking."""
-    ranked = add_position(scored, "rank", [F.desc(_RISK), "company_id"])
+    ranked = add_position(stage_if_large(scored), "rank", [F.desc(_RISK), "company_id"])
     rank, slot = F.col("rank"), F.col("slot")
     turn = ((rank - 1 + 3 * slot) % len(INTERVENTION_TYPES)).cast("int")
     names = {
@@ -180,7 +181,7 @@ def slots_of_existing(interventions: DataFrame, flagged: DataFrame) -> DataFrame
     ids = interventions.select("intervention_id", "company_id")
     numbered = add_position(ids, "slot", ["intervention_id"], ["company_id"])
     risk = risk_by(flagged, "company_id").select("company_id", F.col("high_risk_rate").alias(_RISK))
-    slots = lookup(numbered, risk, "company_id", "inner")
+    slots = lookup(numbered, stage_if_large(risk), "company_id", "inner")
     return slots.withColumn("slot", (F.col("slot") - 1).cast("int"))
 
 

@@ -1,7 +1,7 @@
 """Checks on results: violations, distributions, key audits and the report that gates a release."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from emberline.errors import DataQualityError
 from emberline.functions.numeric import round_half_even
 from emberline.operators.enrichment import company_attributes
+from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
-from emberline.operators.ordering import add_position
 from emberline.operators.risk import reaches
 from emberline.operators.validation import repeated_keys
+from emberline.storage.scratch import stage_if_large
 
 DISTRIBUTION_COLUMNS = ("company_size", "work_mode", "burnout_level")
 
@@ -56,14 +57,27 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def value_distributions(table: DataFrame, columns: Sequence[str] = DISTRIBUTION_COLUMNS) -> DataFrame:
+def value_distributions(
+    table: DataFrame, columns: Sequence[str] = DISTRIBUTION_COLUMNS
+) -> DataFrame:
     """`value_counts` with each value's `frequency_rank` within its column."""
+    counts = stage_if_large(value_counts(table, columns))
     order = [F.desc("row_count"), "column_value"]
-    ranked = add_position(value_counts(table, columns), "frequency_rank", order, ["column_name"])
+    ranked = add_position(counts, "frequency_rank", order, ["column_name"])
     return ranked.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
 
-def key_audit(table: DataFrame, key: Sequence[str]) -> dict[str, int]:
+class KeyAudit(NamedTuple):
+    """How far a table is from having one row per key."""
+
+    row_count: int
+    distinct_keys: int
+    surplus_rows: int
+    repeated_keys: int
+    conflicting_keys: int
+
+
+def key_audit(table: DataFrame, key: Sequence[str]) -> KeyAudit:
     """Count rows, keys, surplus rows, repeated keys and keys whose rows disagree.
 
     The first pass reads only the key. Whole rows are compared only if some key repeats.
@@ -81,7 +95,7 @@ def key_audit(table: DataFrame, key: Sequence[str]) -> dict[str, int]:
     )
     may_conflict = totals.repeated_keys and len(key) < len(table.columns)
     conflicts = repeated_keys(table.distinct(), key).count() if may_conflict else 0
-    return {**totals.asDict(), "conflicting_keys": conflicts}
+    return KeyAudit(*totals, conflicts)
 
 
 def quality_report(
@@ -91,7 +105,7 @@ def quality_report(
     operations: DataFrame,
     threshold: float | None,
 ) -> DataFrame:
-    """One row with table sizes, the risk rate, the gate's counts and the value distributions.
+    """One row with table sizes, the risk rate, the gate's counts and its verdict.
 
     Respondents are counted per company and stated size before they meet the catalogue.
     """
@@ -123,36 +137,13 @@ def quality_report(
         *GATE_COUNTS,
     )
     passes = F.expr(f"respondent_id_unique AND {' + '.join(GATE_COUNTS)} = 0")
-    return report.withColumns({"publishable": passes, "maps": _distributions(respondents)}).select(
-        *report.columns, "publishable", "maps.*"
-    )
+    return report.withColumn("publishable", passes)
 
 
 def _row_count(table: DataFrame) -> Column:
     return table.agg(F.count("*")).scalar()
 
 
-def _distributions(respondents: DataFrame) -> Column:
-    """A struct with one map from value to count for each of the distribution columns."""
-    entry = F.struct("column_value", "row_count")
-    maps = (
-        F.map_from_entries(F.collect_list(F.when(F.col("column_name") == name, entry))).alias(
-            f"{name}_distribution"
-        )
-        for name in DISTRIBUTION_COLUMNS
-    )
-    return value_counts(respondents, DISTRIBUTION_COLUMNS).agg(F.struct(*maps)).scalar()
-
-
-def report_fields(report: DataFrame) -> dict[str, Any]:
-    """Compute a `quality_report` and return its fields, distributions most frequent first."""
-    fields = report.first().asDict()
-    for name in DISTRIBUTION_COLUMNS:
-        counts = fields[f"{name}_distribution"].items()
-        fields[f"{name}_distribution"] = dict(sorted(counts, key=lambda pair: (-pair[1], pair[0])))
-    return fields
-
-
 def gate_failures(report: Mapping[str, Any]) -> list[str]:
     """Why the data behind `report` may not be published; empty if it may."""
     repeated = [] if report["respondent_id_unique"] else ["respondent_id is not unique"]

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.ordering import into_slices
-from emberline.session import group_row_limit
+from emberline.operators.groups import into_slices
+from emberline.sizing import group_row_limit
 from emberline.storage.scratch import stage
 
 

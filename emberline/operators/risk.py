@@ -5,6 +5,7 @@ diagnosis, and has nothing to do with the `burnout_level` label that comes with
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,19 @@ CONDITION_MEANS = {
 }
 
 
+class RiskBaseline(NamedTuple):
+    """A population's risk threshold and the share that reaches it; None for no population."""
+
+    threshold: float | None
+    rate: float | None
+
+
+def risk_baseline(respondents: DataFrame, quantile: float = RISK_QUANTILE) -> RiskBaseline:
+    """What other people's scores are compared with."""
+    threshold = risk_threshold(respondents, quantile)
+    return RiskBaseline(threshold, respondents.agg(F.avg(reaches(threshold).cast("int"))).first()[0])
+
+
 def risk_threshold(respondents: DataFrame, quantile: float = RISK_QUANTILE) -> float | None:
     """The burnout score from which a respondent is flagged; None without respondents."""
     return exact_quantiles(respondents, "burnout_score", [quantile])[0]

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import relabel
+from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
-from emberline.operators.ordering import add_position
 from emberline.operators.quality import value_counts
+from emberline.storage.scratch import stage_if_large
 from emberline.vocabulary import STATUS_LABELS
 
 # The filters on a respondent's own answers, with the column that each one tests.
@@ -37,6 +38,11 @@ class Selection:
             if isinstance(values, str):
                 raise TypeError(f"{name} takes a list of values, not the text {values!r}")
 
+    @property
+    def filters_companies(self) -> bool:
+        """Whether a filter is set that tests a person's company and so needs a join."""
+        return bool(self.countries or self.intervention_statuses)
+
 
 def among(table: DataFrame, column: str, values: Sequence[str] | None) -> DataFrame:
     """The rows whose `column` is one of `values`; all rows if none are given."""
@@ -58,7 +64,9 @@ def select_view(
     for name, column in ANSWER_FILTERS.items():
         view = among(view, column, getattr(selection, name))
     chosen = _chosen_companies(selection, companies, interventions)
-    return view if chosen is None else lookup(view, chosen, "company_id", "left_semi")
+    if chosen is None:
+        return view
+    return lookup(view, stage_if_large(chosen), "company_id", "left_semi")
 
 
 def _chosen_companies(
@@ -78,7 +86,8 @@ def _chosen_companies(
 
 def of_view_companies(table: DataFrame, view: DataFrame) -> DataFrame:
     """The rows of `table` whose company has someone in the view, each once."""
-    return lookup(table, view.select("company_id").distinct(), "company_id", "left_semi")
+    employers = stage_if_large(view.select("company_id").distinct())
+    return lookup(table, employers, "company_id", "left_semi")
 
 
 def filter_options(
@@ -88,7 +97,7 @@ def filter_options(
     employers = respondents.select("company_id").distinct()
     countries = companies.join(employers, "company_id", "left_semi").select("country").distinct()
     statuses = interventions.select("status").distinct()
-    options = (
+    options = stage_if_large(
         value_counts(respondents, list(ANSWER_FILTERS.values()))
         .selectExpr("column_name AS filter_name", "column_value AS option_value")
         .union(countries.select(F.lit("country"), "country"))

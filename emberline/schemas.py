@@ -72,6 +72,7 @@ RESPONSE_FEED = record(
     ),
     ANSWERS,
 )
+REJECTED_SUBMISSIONS = record(RESPONSE_FEED, rejection_reason=STRING)
 
 COMPANIES = record(
     company_id=STRING,
@@ -130,6 +131,11 @@ SAVED_VIEWS = record(
     intervention_statuses=STRINGS,
 )
 
+# The order of the records about one key in each feed: by time, and at equal times by id.
+SUBMISSION_ORDER = ("submitted_at", "submission_id")
+CHANGE_ORDER = ("changed_at", "change_id")
+PAGE_ORDER = ("fetched_at", "page_id")
+
 TABLES = {
     "survey": SURVEY,
     "survey_lines": SURVEY_LINES,

@@ -1,7 +1,8 @@
-"""Session set-up, tuning settings and helpers that need nothing but a session."""
+"""Session set-up, and helpers that need nothing but a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -11,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-GROUP_ROW_LIMIT = "spark.emberline.groupRowLimit"
-
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,14 +26,30 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def group_row_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task takes on; larger groups are split."""
-    return int(spark.conf.get(GROUP_ROW_LIMIT, "200000"))
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle spreads its rows over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep `table` on the executors for the length of a block. Lost parts are recomputed."""
+    table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -13,7 +13,6 @@ from emberline import schemas
 from emberline.functions.text import pack_list
 from emberline.operators.joins import lookup
 from emberline.sources.tables import MISSING_TOKENS, add_file_position, require_path
-from emberline.storage.scratch import stage
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -27,8 +26,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file or a folder of them. Each file's path serves as its `file_id`."""
     require_path(spark, path)
     scan = spark.read.text(path).withColumn("file_id", F.col("_metadata.file_path"))
-    numbered = add_file_position(scan, "line_no", ["file_id"])
-    return numbered.select(*LINE_KEY, F.col("value").alias("line_text"))
+    numbered = add_file_position(scan, "position")
+    starts = numbered.groupBy("file_id").agg(F.min("position").alias("start"))
+    return lookup(numbered, stage(starts), "file_id").selectExpr(
+        "file_id", "position - start + 1 AS line_no", "value AS line_text"
+    )
 
 
 def split_fields(line: Column) -> Column:
@@ -73,17 +75,14 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     one has a reason and keeps its `line_text`. Store the result before filtering on the reason, or
     Spark will parse again for every condition behind it.
     """
-    layouts = stage(
-        headers.select(
-            "file_id",
-            "header_line",
-            "accepted",
-            F.size("names").alias("width"),
-            F.transform(F.lit(schemas.ANSWERS.names), _index_in_header).alias("answer_at"),
-            F.map_from_arrays("extra_names", F.transform("extra_names", _index_in_header)).alias(
-                "extra_at"
-            ),
-        )
+    extra_at = F.map_from_arrays("extra_names", F.transform("extra_names", _index_in_header))
+    layouts = headers.select(
+        "file_id",
+        "header_line",
+        "accepted",
+        F.size("names").alias("width"),
+        F.transform(F.lit(schemas.ANSWERS.names), _index_in_header).alias("answer_at"),
+        extra_at.alias("extra_at"),
     )
     split = (
         lookup(lines.where("line_text != ''"), layouts, "file_id")

@@ -1,6 +1,6 @@
 """Reading tables by column name, whatever their format."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from emberline import schemas
 from emberline.functions.text import quoted_name
-from emberline.operators.ordering import add_position
+from emberline.operators.groups import LargeGroups
 from emberline.operators.validation import require_columns
 from emberline.session import literal_table
 from emberline.storage import files
@@ -54,22 +54,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform(_load(spark, path), schema, path)
 
 
-def read_optional(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
-    """Like `read_table`, but a missing input is an empty table."""
-    if path is None or not files.exists(spark, path):
-        return literal_table(spark, [], schema)
-    return read_table(spark, path, schema)
-
-
-def add_file_position(scan: DataFrame, name: str, group_by: Sequence[str] = ()) -> DataFrame:
+def add_file_position(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan in the order of the files' names and of their content."""
     place = {
         "_file": F.col("_metadata.file_path"),
         "_block": F.col("_metadata.file_block_start"),
         "_read_order": F.monotonically_increasing_id(),
     }
-    numbered = add_position(scan.withColumns(place), name, list(place), group_by, large=True)
-    return numbered.drop(*place)
+    return LargeGroups().number(scan.withColumns(place), name, list(place)).drop(*place)
 
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
@@ -83,20 +75,38 @@ def read_answers(spark: SparkSession, path: str) -> DataFrame:
     return conform(export, schemas.SURVEY, path)
 
 
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = 4 * 2**30
+) -> DataFrame:
+    """The Parquet files that arrive at `path`, as a stream of batches of at most `batch_bytes`."""
+    require_path(spark, path)
+    if files.is_file(spark, path):
+        # The file source takes a single file only in the form of a pattern.
+        folder, _, name = files.absolute(spark, path).rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 def _declared_table(name: str) -> cached_property:
-    return cached_property(lambda folder: folder.read(name, schemas.TABLES[name]))
+    return cached_property(lambda folder: folder.read(name))
 
 
 class DataFolder:
-    """A folder of tables named `<table>.<format>`, or an output folder that publishes one."""
+    """A folder of tables named `<table>.<format>`, or an output folder that publishes one.
+
+    `elsewhere` gives the paths of tables that lie outside the folder or go by another name.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._elsewhere = elsewhere or {}
 
     def find(self, name: str) -> str | None:
-        """The path of a table, or None if the folder doesn't have it."""
-        paths = (f"{self._current}/{name}.{suffix}" for suffix in READABLE_FORMATS)
+        """The path of a table, or None if it isn't there."""
+        paths = [f"{self._current}/{name}.{suffix}" for suffix in READABLE_FORMATS]
+        if name in self._elsewhere:
+            paths = [self._elsewhere[name]]
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
     def path(self, name: str) -> str:
@@ -105,12 +115,27 @@ class DataFolder:
             return found
         raise FileNotFoundError(f"input not found: {self.folder} has no table {name}")
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The declared columns of a table. Parquet is taken on trust, which saves a Spark job."""
+    def checked(self, name: str) -> DataFrame:
+        """The declared columns of a table, after checking that it has them."""
+        schema = schemas.TABLES[name]
+        return read_table(self.spark, self.path(name), schema).select(schema.names)
+
+    def read(self, name: str) -> DataFrame:
+        """Like `checked`, but Parquet is read with the declared schema, which saves a Spark job."""
         path = self.path(name)
         if format_of(path) == "parquet":
-            return self.spark.read.schema(schema).parquet(path)
-        return read_table(self.spark, path, schema).select(schema.names)
+            return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+        return self.checked(name)
+
+    def or_empty(self, name: str) -> DataFrame:
+        """A table that may be missing, in which case it has no rows."""
+        if self.find(name):
+            return self.read(name)
+        return literal_table(self.spark, [], schemas.TABLES[name])
+
+    def stream(self, name: str) -> DataFrame:
+        """A table of Parquet files as a stream, which also sees the files added later."""
+        return read_stream(self.spark, self.path(name), schemas.TABLES[name])
 
     @cached_property
     def _current(self) -> str:

@@ -46,14 +46,28 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 class OwnFolder:
     """A folder with a new, unique name. Only a folder made this way can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/job-{uuid4().hex}"
+        self.path = f"{parent}/emberline-{uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
     def remove(self) -> None:
         """Remove the folder with everything that was put in it."""
         self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application exits."""
+        self._file_system.deleteOnExit(self._location)

@@ -7,6 +7,8 @@ line) or, for reading only, `.json` (each file one array of objects).
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.text import quoted_name
+
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
@@ -52,7 +54,14 @@ def format_of(path: str, known: tuple[str, ...] = READABLE_FORMATS) -> str:
 def write_table(table: DataFrame, path: str) -> None:
     """Write `table` as a new folder of part files."""
     source, options = _WRITERS[format_of(path, WRITABLE_FORMATS)]
-    table.write.format(source).options(**options).save(path)
+    flat = _without_nesting(table) if source == "csv" else table
+    flat.write.format(source).options(**options).save(path)
+
+
+def _without_nesting(table: DataFrame) -> DataFrame:
+    """Turn arrays, maps and structs, which CSV cannot hold, into JSON text."""
+    nested = (name for name, kind in table.dtypes if kind.endswith(">"))
+    return table.withColumns({name: F.to_json(quoted_name(name), _EXPLICIT_NULLS) for name in nested})
 
 
 def reader_for(spark: SparkSession, path: str) -> DataFrameReader:

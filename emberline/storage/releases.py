@@ -56,6 +56,11 @@ def new_version(spark: SparkSession, folder: str, label: str | None = None) -> I
     files.write_text(spark, f"{folder}/{_MARKERS}/{name}")
 
 
+def read_document(spark: SparkSession, version_path: str, name: str) -> dict[str, Any]:
+    """The content of a document in one version of an output folder."""
+    return json.loads(files.read_text(spark, f"{version_path}/{name}.json"))
+
+
 class Release:
     """The named tables and documents that one run writes into one version."""
 
@@ -75,11 +80,18 @@ class Release:
         writes = (partial(self.write, name, table, file_format) for name, table in tables.items())
         run_together(self.spark, *writes)
 
-    def write_document(self, name: str, content: Mapping[str, Any], schema: StructType) -> None:
-        """Add one record, such as a report, as a single JSON file."""
+    def write_document(
+        self, name: str, content: Mapping[str, Any], fields: StructType | None = None
+    ) -> None:
+        """Add one record, such as a report, as a single JSON file. `read` returns its `fields`."""
         path = f"{self.path}/{name}.json"
         files.write_text(self.spark, path, json.dumps(content, indent=2) + "\n")
-        self._written[name] = (path, schema)
+        self._written[name] = (path, fields or StructType())
+
+    @property
+    def names(self) -> list[str]:
+        """The names of all that was written."""
+        return sorted(self._written)
 
     def path_of(self, name: str) -> str:
         """Where `name` was written."""
@@ -105,3 +117,8 @@ def publish(
     with new_release(spark, folder) as release:
         release.write_all(tables, file_format)
     return release
+
+
+def publish_table(folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace the content of `folder` by one table, and return that table as it was stored."""
+    return publish(table.sparkSession, folder, {name: table}).read(name)

@@ -1,20 +1,25 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A staged table outlives the loss of any executor, is computed once however often it is read, and
-has a size on disk from which Spark can choose a join strategy.
+has a size on disk from which Spark can choose a join strategy. It is removed at the end of the
+surrounding `job_scratch` block, or else when the application exits.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.sizing import is_small
 from emberline.storage.files import OwnFolder
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+_application_folders: dict[str, str] = {}
+_application_folders_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,10 +34,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    with _application_folders_lock:
+        parent = shared_folder(spark)
+        if parent not in _application_folders:
+            folder = OwnFolder(spark, parent)
+            folder.remove_at_exit()
+            _application_folders[parent] = folder.path
+        return _application_folders[parent]
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that nothing has used yet, inside the running job's scratch space if there is one."""
-    parent = _job_folder.get() or f"{shared_folder(spark)}/emberline"
-    return f"{parent}/{name}-{uuid4().hex}"
+    """A path in scratch space that nothing has used yet."""
+    return f"{_job_folder.get() or _application_folder(spark)}/{name}-{uuid4().hex}"
+
+
+def or_scratch(spark: SparkSession, output: str | None) -> str:
+    """`output`, or a new folder in scratch space if there is none."""
+    return output or scratch_path(spark, "output")
 
 
 def stage(table: DataFrame) -> DataFrame:
@@ -43,10 +62,15 @@ def stage(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def stage_if_large(table: DataFrame) -> DataFrame:
+    """Make `table` cheap to read several times. Small inputs are simply computed again."""
+    return table if is_small(table) else stage(table)
+
+
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
     """Stage into a folder of the job's own, and remove that folder when the block ends."""
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/emberline")
+    folder = OwnFolder(spark, _application_folder(spark))
     token = _job_folder.set(folder.path)
     try:
         yield

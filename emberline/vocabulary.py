@@ -8,14 +8,18 @@ BURNOUT_LEVELS = ("Low", "Moderate", "High")
 ALL_ROLES = "All roles"
 ALL_MODES = "All"
 
-# Intervention statuses with their labels. Planned programmes already count as a response.
+# Intervention statuses with their labels.
 STATUS_LABELS = {
     "Active": "Activa",
     "Planned": "Planificada",
     "Completed": "Completada",
     "Paused": "Pausada",
 }
+
+# The statuses that count as a response to risk, as having begun, and as costing money.
 ACTIVE_STATUSES = ("Active", "Planned")
+STARTED_STATUSES = ("Active", "Completed")
+FUNDED_STATUSES = ("Active", "Planned", "Completed")
 
 # Programme types with their labels, in the order in which plans rotate through them.
 INTERVENTION_TYPE_LABELS = {
