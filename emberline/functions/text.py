@@ -1,30 +1,33 @@
 """Case folding, packed lists, lookups in short vocabularies and display formats."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTLESS_I = "\N{LATIN SMALL LETTER DOTLESS I}"
-_FINAL_SIGMA = "\N{GREEK SMALL LETTER FINAL SIGMA}"
-_SIGMA = "\N{GREEK SMALL LETTER SIGMA}"
+# Unicode has letters with a case only in its first two planes.
+_CASED_CODE_POINTS = range(2 * 2**16)
 
 
-def _through_upper_case(text: Column) -> Column:
-    return F.replace(F.lower(F.upper(F.lower(text))), F.lit(_FINAL_SIGMA), F.lit(_SIGMA))
+@cache
+def _foldings() -> tuple[dict[str, str], dict[str, str]]:
+    """The letters that fold to one other letter, and those that fold to several."""
+    folded = {letter: letter.casefold() for letter in map(chr, _CASED_CODE_POINTS)}
+    single = {letter: to for letter, to in folded.items() if len(to) == 1 and to != letter}
+    return single, {letter: to for letter, to in folded.items() if len(to) > 1}
 
 
 def casefold(text: Column) -> Column:
-    """A key that is equal for texts that are equal under full Unicode case folding.
-
-    Passing through upper case expands letters such as the sharp s. It would also merge the
-    dotless i with i, which folding keeps apart, so that letter is stepped around.
-    """
-    pieces = F.transform(F.split(text, _DOTLESS_I), _through_upper_case)
-    return F.when(text.contains(_DOTLESS_I), F.array_join(pieces, _DOTLESS_I)).otherwise(
-        _through_upper_case(text)
+    """Full Unicode case folding. Unlike `lower`, it also equates the sharp s with `SS`."""
+    single, several = _foldings()
+    rules = F.split(F.lit(" ".join(letter + to for letter, to in several.items())), " ")
+    expanded = F.aggregate(
+        rules, text, lambda done, rule: F.replace(done, rule.substr(1, 1), F.substr(rule, F.lit(2)))
     )
+    simple = F.when(text.rlike(f"[{''.join(several)}]"), expanded).otherwise(text)
+    return F.translate(simple, "".join(single), "".join(single.values()))
 
 
 def equals_ignoring_case(text: Column, wanted: str) -> Column:

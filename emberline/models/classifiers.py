@@ -1,56 +1,83 @@
 """Early warning from profile and working conditions alone, without the sensitive answers."""
 
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline import schemas
+from emberline.errors import DataQualityError
 from emberline.functions.text import position_in, value_for
-from emberline.models.features import OPEN_ANSWERS, Encoding, is_held_out
+from emberline.models.linear import Encoding, LinearModel, is_held_out
 from emberline.session import run_together
 from emberline.vocabulary import BURNOUT_LEVELS
 
+# Answers about a person's mental health, which an early warning has to do without.
+SENSITIVE_ANSWERS = (
+    "burnout_score",
+    "burnout_level",
+    "anxiety_score",
+    "depression_score",
+    "has_therapy",
+    "seeks_professional_help",
+)
+OPEN_ANSWERS = tuple(name for name in schemas.ANSWERS.names if name not in SENSITIVE_ANSWERS)
+
 _SCORE_BINS = 10_000
 
+# Log-odds that stand for certainty. A label that never varies is fitted with infinite ones.
+_CERTAIN = 50.0
+
 
-def _fit(training: DataFrame, **settings: Any) -> PipelineModel:
-    model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4, **settings)
-    return Pipeline(stages=[*Encoding.learn(training, OPEN_ANSWERS).stages(), model]).fit(training)
+def _fit_logistic(labelled: DataFrame, family: str, scores: Sequence[str]) -> LinearModel:
+    """Fit `label`, with rows counting by `weight`, and keep the coefficients as `scores`."""
+    encoding = Encoding.learn(labelled, OPEN_ANSWERS)
+    features = array_to_vector(encoding.features()).alias("features")
+    examples = labelled.select("label", "weight", features)
+    learner = LogisticRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-4)
+    fitted = learner.fit(examples)
+    intercepts = fitted.interceptVector.toArray().clip(-_CERTAIN, _CERTAIN)
+    weights = np.column_stack([intercepts, fitted.coefficientMatrix.toArray()])
+    return LinearModel(encoding, dict(zip(scores, weights.tolist(), strict=True)))
 
 
-def fit_risk_model(flagged: DataFrame) -> PipelineModel:
+def fit_risk_model(flagged: DataFrame) -> LinearModel:
     """A logistic regression of the high-risk flag, trained on those who are not held out."""
-    return _fit(flagged.where(~is_held_out()), labelCol="high_burnout_risk", family="binomial")
+    labels = {"label": F.col("high_burnout_risk"), "weight": F.lit(1.0)}
+    return _fit_logistic(flagged.where(~is_held_out()).withColumns(labels), "binomial", ["odds"])
 
 
-def predict_risk(model: PipelineModel, answers: DataFrame) -> DataFrame:
+def predict_risk(model: LinearModel, answers: DataFrame) -> DataFrame:
     """Add `risk_probability`, the chance that the person would be flagged."""
-    chance = vector_to_array("probability")[1].alias("risk_probability")
-    return model.transform(answers).select(*answers.columns, chance)
+    chance = 1 / (1 + F.exp(-F.col("odds")))
+    return model.add_scores(answers).withColumn("risk_probability", chance).drop("odds")
 
 
-def fit_level_model(respondents: DataFrame) -> PipelineModel:
-    """A multinomial regression of the stated burnout level.
+def fit_level_model(respondents: DataFrame) -> LinearModel:
+    """A multinomial regression of the stated burnout level, with one score per level.
 
     Each level weighs the same in total. Otherwise the rare high level would never be predicted.
     """
     level = F.col("burnout_level")
     training = respondents.where(~is_held_out() & level.isin(*BURNOUT_LEVELS))
     counts = dict(training.groupBy(level).count().collect())
-    weights = {name: sum(counts.values()) / counts.get(name, 1) for name in BURNOUT_LEVELS}
-    labelled = training.withColumns(
-        {"label": position_in(level, BURNOUT_LEVELS) - 1, "weight": value_for(level, weights)}
-    )
-    return _fit(labelled, weightCol="weight", family="multinomial")
+    if not counts:
+        raise DataQualityError("there are no rows with a known burnout level to train on")
+    levels = [name for name in BURNOUT_LEVELS if name in counts]
+    weights = {name: sum(counts.values()) / counts[name] for name in levels}
+    labels = {"label": position_in(level, levels) - 1, "weight": value_for(level, weights)}
+    return _fit_logistic(training.withColumns(labels), "multinomial", levels)
 
 
-def predict_level(model: PipelineModel, answers: DataFrame) -> DataFrame:
+def predict_level(model: LinearModel, answers: DataFrame) -> DataFrame:
     """Add `predicted_level`, which is always one of the three levels."""
-    level = F.get(F.lit(list(BURNOUT_LEVELS)), F.col("prediction").cast("int"))
-    return model.transform(answers).select(*answers.columns, level.alias("predicted_level"))
+    options = (F.struct(F.col(name).alias("score"), F.lit(name).alias("level")) for name in model.scores)
+    best = F.array_max(F.array(*options))["level"]
+    return model.add_scores(answers).withColumn("predicted_level", best).drop(*model.scores)
 
 
 def area_under_roc(scored: DataFrame, probability: str, label: str) -> float | None:

@@ -3,17 +3,16 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.schemas import DOUBLE, INT, LONG, record
-from emberline.session import cached, literal_table
+from emberline.session import literal_table
 from emberline.vocabulary import RESPONDENT_SEED, RISK_FACTORS
 
-Point = Sequence[float]
-
 
 class Clustering(NamedTuple):
     """Every respondent's cluster, and each cluster's size and means in the answers' own units."""
@@ -22,77 +21,58 @@ class Clustering(NamedTuple):
     profiles: DataFrame
 
 
-class _Scale(NamedTuple):
-    """The mean and standard deviation of each answer; a constant answer has no deviation."""
-
-    answers: Sequence[str]
-    means: Point
-    deviations: Sequence[float | None]
-
-    @classmethod
-    def of(cls, complete: DataFrame, answers: Sequence[str]) -> "_Scale":
-        deviations = (F.expr(f"if(min({a}) < max({a}), stddev_pop({a}), NULL)") for a in answers)
-        return cls(answers, *complete.agg(F.array(*map(F.avg, answers)), F.array(*deviations)).first())
-
-    def standardise(self, values: Sequence) -> list:
-        """Standardise one value per answer, be they numbers or columns."""
-        return [
-            (value - mean) / deviation if deviation else value * 0.0
-            for value, mean, deviation in zip(values, self.means, self.deviations, strict=True)
-        ]
-
-
 def cluster_conditions(
     respondents: DataFrame,
     clusters: int = 5,
     answers: Sequence[str] = RISK_FACTORS,
     seed: int = RESPONDENT_SEED,
 ) -> Clustering:
-    """Group the people who gave all `answers`; clusters are numbered by rising burnout score."""
+    """Group the people who gave all `answers`; clusters are numbered by rising burnout score.
+
+    Distances are measured in standard deviations, so that no answer dominates by its unit.
+    """
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in answers))
-    scale = _Scale.of(respondents.where(is_complete), answers)
-    axes = [f"{name}_z" for name in answers]
-    points = respondents.withColumns(
-        dict(zip(axes, scale.standardise([F.col(name) for name in answers]), strict=True))
+    complete = respondents.where(is_complete)
+    people, *scales = complete.selectExpr(
+        "count(*)", *(f"if(min({a}) < max({a}), try_divide(1, stddev_pop({a})), 0)" for a in answers)
+    ).first()
+    axes = [f"{name} * {scale!r}D" for name, scale in zip(answers, scales, strict=True)]
+    centres = _centres(complete, axes, clusters, seed) if people else np.zeros((1, len(axes)))
+
+    options = (
+        f"struct({_squared_distance(axes, [f'{x!r}D' for x in centre])} AS gap, {at} AS centre)"
+        for at, centre in enumerate(centres.tolist())
     )
-    centres = _centres(points.where(is_complete), axes, clusters, seed)
-    assigned = points.withColumn("centre", F.when(is_complete, _nearest(axes, centres)))
-
-    measures = ["burnout_score", *answers]
-    summary = assigned.where(is_complete).groupBy("centre").agg(F.count("*"), *map(F.avg, measures))
-    found = sorted(summary.collect(), key=lambda cluster: (cluster[2], cluster[0]))
-
-    number, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
-    for at, (centre, _, _, *means) in enumerate(found, 1):
-        is_member = F.col("centre") == centre
-        number = F.when(is_member, at).otherwise(number)
-        distance = F.when(is_member, _squared_distance(axes, scale.standardise(means))).otherwise(
-            distance
-        )
-    members = assigned.select(
+    assigned = respondents.withColumn(
+        "centre", F.when(is_complete, F.expr(f"array_min(array({', '.join(options)})).centre"))
+    )
+    profiles = _profiles(assigned.where(is_complete), ["burnout_score", *answers])
+    means = [f"{name}_avg * {scale!r}D" for name, scale in zip(answers, scales, strict=True)]
+    members = assigned.join(F.broadcast(profiles), "centre", "left").select(
         "respondent_id",
         is_complete.alias("complete"),
-        number.alias("cluster_no"),
-        distance.alias("squared_distance"),
+        "cluster_no",
+        F.expr(_squared_distance(axes, means)).alias("squared_distance"),
     )
-    schema = record(cluster_no=INT, respondents=LONG, **{f"{name}_avg": DOUBLE for name in measures})
-    profiles = ((at, *cluster[1:]) for at, cluster in enumerate(found, 1))
-    return Clustering(members, literal_table(respondents.sparkSession, profiles, schema))
+    return Clustering(members, profiles.drop("centre"))
 
 
-def _centres(points: DataFrame, axes: Sequence[str], clusters: int, seed: int) -> list[Point]:
-    if points.isEmpty():
-        return [[0.0] * len(axes)]
-    with cached(points.select(array_to_vector(F.array(*axes)).alias("features"))) as vectors:
-        model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02).fit(vectors)
-    return [centre.tolist() for centre in model.clusterCenters()]
+def _centres(complete: DataFrame, axes: Sequence[str], clusters: int, seed: int) -> np.ndarray:
+    points = complete.select(array_to_vector(F.array(*map(F.expr, axes))).alias("features"))
+    return np.array(KMeans(k=clusters, seed=seed, maxIter=30, tol=0.03).fit(points).clusterCenters())
 
 
-def _squared_distance(axes: Sequence[str], centre: Point) -> Column:
-    gaps = (f"({axis} - {value!r}D)" for axis, value in zip(axes, centre, strict=True))
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+def _squared_distance(point: Sequence[str], other: Sequence[str]) -> str:
+    return " + ".join(f"pow({a} - {b}, 2)" for a, b in zip(point, other, strict=True))
 
 
-def _nearest(axes: Sequence[str], centres: Sequence[Point]) -> Column:
-    distances = F.array(*(_squared_distance(axes, centre) for centre in centres))
-    return F.array_position(distances, F.array_min(distances))
+def _profiles(assigned: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per cluster with its size and means, numbered by the mean of the first measure."""
+    found = assigned.groupBy("centre").agg(F.count("*"), *map(F.avg, measures)).collect()
+    in_order = sorted(found, key=lambda cluster: (cluster[2], cluster.centre))
+    means = {f"{name}_avg": DOUBLE for name in measures}
+    return literal_table(
+        assigned.sparkSession,
+        ((number, *cluster) for number, cluster in enumerate(in_order, 1)),
+        record(cluster_no=INT, centre=INT, respondents=LONG, **means),
+    )

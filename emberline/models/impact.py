@@ -24,7 +24,8 @@ from emberline.vocabulary import STARTED_STATUSES
 RISK_BAND_EDGES = (-math.inf, 0.15, 0.35, math.inf)
 RISK_BANDS = ("low", "middle", "high")
 
-_CELL = ["company_size", "risk_band", "month"]
+_STRATUM = ["company_size", "risk_band"]
+_CELL = [*_STRATUM, "month"]
 _Z_95 = 1.96
 
 
@@ -55,7 +56,7 @@ def programme_effects(
         .agg(
             F.expr("count(*) AS controls"),
             F.expr("avg(change) AS control_change"),
-            F.expr("var_samp(change) / count(*) AS control_noise"),
+            F.expr("sqrt(var_samp(change) / count(*)) AS control_error"),
         )
         .where(F.col("controls") >= min_controls)
     )
@@ -102,26 +103,26 @@ def _changes_around_each_month(operations: DataFrame, span: int) -> DataFrame:
 def _effects(starts: DataFrame) -> DataFrame:
     """Average the starts' differences from their controls.
 
-    Starts in one cell share their controls, so the controls' noise enters the standard error once
-    per cell, weighted by the square of the cell's starts.
+    A stratum's starts share their controls, also across months. The controls' noise is therefore
+    added up within a stratum as if it were fully correlated, which errs on the wide side.
     """
     is_measured = "FILTER (WHERE controls IS NOT NULL)"
-    cells = (
+    strata = (
         starts.dropna(subset="intervention_type")
-        .groupBy("intervention_type", *_CELL)
+        .groupBy("intervention_type", *_STRATUM)
         .agg(
             F.expr("count(*) AS starts"),
             F.expr("count(controls) AS measured"),
             F.expr("sum(change - control_change) AS effect"),
             F.expr("sum(pow(change - control_change, 2)) AS squares"),
-            F.expr("pow(count(controls), 2) * max(control_noise) AS control_noise"),
+            F.expr("pow(sum(control_error), 2) AS control_noise"),
             F.expr(f"sum(before) {is_measured} AS before"),
             F.expr(f"sum(expected_impact) {is_measured} AS expected"),
             F.expr(f"count(expected_impact) {is_measured} AS expectations"),
         )
     )
-    sums = cells.groupBy("intervention_type").agg(
-        *(F.sum(name).alias(name) for name in cells.columns[len(_CELL) + 1 :])
+    sums = strata.groupBy("intervention_type").agg(
+        *(F.sum(name).alias(name) for name in strata.columns[len(_STRATUM) + 1 :])
     )
     variance = "try_divide(greatest(squares - effect * effect / measured, 0), measured - 1)"
     estimates = sums.where("measured > 0").selectExpr(

@@ -1,16 +1,16 @@
 """Estimates for the answers that planning depends on, from a person's other answers."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml import Pipeline
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.errors import DataQualityError
-from emberline.models.features import Encoding, is_held_out
+from emberline.functions.numeric import clamp
+from emberline.models.gram import gram_matrices
+from emberline.models.linear import Encoding, LinearModel, is_held_out
 from emberline.session import run_together
 
 PLANNING_ANSWERS = ("overtime_hours", "manager_support", "sleep_hours")
@@ -22,23 +22,36 @@ def add_estimates(respondents: DataFrame, targets: Sequence[str] = PLANNING_ANSW
     An estimate never uses the target's own value and stays within the range seen in training.
     """
     training = respondents.where(~is_held_out())
-    encoding = Encoding.learn(training, schemas.ANSWERS.names)
-    fits = (partial(_fit, training, encoding.without(target), target) for target in targets)
-    estimates = run_together(respondents.sparkSession, *fits)
-    names = (f"{target}_estimate" for target in targets)
-    return respondents.withColumns(dict(zip(names, estimates, strict=True)))
+    extremes = training.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in targets))
+    encoding, ranges = run_together(
+        respondents.sparkSession,
+        lambda: Encoding.learn(training, schemas.ANSWERS.names),
+        extremes.first,
+    )
+    if unanswered := [name for name in targets if None in ranges[name]]:
+        raise DataQualityError(f"no training row has a value for {', '.join(unanswered)}")
+    estimates = {f"{name}_estimate": ranges[name] for name in targets}
+    scored = _fit(training, encoding, targets).add_scores(respondents)
+    return scored.withColumns({name: clamp(F.col(name), *ends) for name, ends in estimates.items()})
 
 
-def _fit(training: DataFrame, encoding: Encoding, target: str) -> Column:
-    """The fitted regression as a plain expression, so that all targets share one scan."""
-    given = training.where(F.isnotnull(target))
-    low, high = given.agg(F.min(target), F.max(target)).first()
-    if low is None:
-        raise DataQualityError(f"no training row has a value for {target}")
-    regression = LinearRegression(labelCol=target, regParam=1e-4, solver="normal")
-    model = Pipeline(stages=[*encoding.stages(), regression]).fit(given).stages[-1]
-    estimate = encoding.weighted_sum(model.coefficients.toArray().tolist()) + model.intercept
-    return F.greatest(F.least(estimate, F.lit(high)), F.lit(low))
+def _fit(training: DataFrame, encoding: Encoding, targets: Sequence[str]) -> LinearModel:
+    """Fit all targets in one pass, each on the rows that give it and on the other answers."""
+    sources = ["intercept", *encoding.sources]
+    vector = F.array_prepend(encoding.features(), 1.0)
+    is_given = [F.isnotnull(name) for name in targets]
+    grams = gram_matrices(training, vector, len(sources), is_given)
+    scores = {}
+    for target, gram in zip(targets, grams, strict=True):
+        own = sources.index(target)
+        others = np.delete(np.arange(len(sources)), own)
+        # A ridge of one row's weight settles features that are constant or add up to one another.
+        ridge = np.diag(others > 0)
+        weights = np.zeros(len(sources))
+        weights[others] = np.linalg.solve(gram[np.ix_(others, others)] + ridge, gram[others, own])
+        weights[0] += encoding.numbers[target][0]
+        scores[f"{target}_estimate"] = weights.tolist()
+    return LinearModel(encoding, scores)
 
 
 def estimates_to_review(

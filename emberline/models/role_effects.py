@@ -1,21 +1,29 @@
 """What the company and what the role add to burnout scores: a two-way fixed-effects fit.
 
 Given the role effects, each company's value is a plain mean. That leaves a linear system in the
-role effects alone, which conjugate gradients solve in a handful of passes over the company and
-role cells. Every vector is a table, so neither companies nor roles are limited in number.
+role effects alone. With few roles, one pass over the company and role cells sums up that system
+and it is solved directly. Whatever error is left, or with many roles all of it, is removed by
+conjugate gradients, in which every vector is a table.
 
-Starting from zero and scaling by each role's headcount keeps the mean role effect at zero within
-every set of companies and roles that respondents connect, so those sets need not be found.
+Both methods find the solution with the least sum of squared effects over people. Its mean role
+effect is zero within every set of companies and roles that respondents connect, so those sets
+need not be found.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from emberline.functions.text import value_for
+from emberline.models.gram import gram_matrices
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
 
+# Eigenvalues of the scaled system lie in [0, 1]. Those below this are zeros, one per connected set.
+_UNDETERMINED_BELOW = 1e-12
+
 
 class RoleEffects(NamedTuple):
     """The fitted value of every company and role, and how the fit went."""
@@ -26,19 +34,23 @@ class RoleEffects(NamedTuple):
 
 
 def fit_company_and_role(
-    respondents: DataFrame, tolerance: float = 1e-11, max_iterations: int = 200
+    respondents: DataFrame,
+    tolerance: float = 1e-11,
+    max_iterations: int = 200,
+    max_direct_roles: int = 128,
 ) -> RoleEffects:
     """Fit score = company value + role value - overall mean by least squares.
 
     The fit has converged when the roles' mean errors are within `tolerance` of zero, taken as a
-    root mean square over people.
+    root mean square over people. A direct solution counts as one iteration.
     """
     cells = stage(
         respondents.groupBy("company_id", "job_role").agg(
             F.count("*").alias("people"), F.avg("burnout_score").alias("score")
         )
     )
-    roles, iterations, converged = _solve_roles(cells, tolerance, max_iterations)
+    start = _solve_directly(cells, max_direct_roles)
+    roles, iterations, converged = _refine(cells, start, tolerance, max_iterations)
     overall = cells.agg(F.expr("sum(people * score) / sum(people)")).scalar()
     fitted = lookup(cells, roles, "job_role")
     sums = [
@@ -70,26 +82,53 @@ def _excess_by_role(cells: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _stage_with_sums(table: DataFrame, **terms: str) -> tuple[DataFrame, dict[str, float]]:
-    """Stage `table`, and sum `terms` over its rows in the same pass."""
-    observation = Observation()
-    sums = (F.expr(f"coalesce(double(sum({term})), 0) AS {name}") for name, term in terms.items())
-    return stage(table.observe(observation, *sums)), observation.get
+def _stage_with_sums(table: DataFrame, **terms: str) -> tuple[DataFrame, Row]:
+    """Stage `table`, and sum `terms` over its rows."""
+    staged = stage(table)
+    sums = (f"coalesce(sum({term}), 0) AS {name}" for name, term in terms.items())
+    return staged, staged.selectExpr(*sums).first()
+
+
+def _solve_directly(cells: DataFrame, max_roles: int) -> dict[str, float]:
+    """Each role's effect; empty if there are more than `max_roles`."""
+    total = F.expr("sum(people * score) AS total")
+    roles = cells.groupBy("job_role").agg(F.sum("people"), total).take(max_roles + 1)
+    if not 0 < len(roles) <= max_roles:
+        return {}
+    names, people, totals = zip(*roles, strict=True)
+    companies = cells.groupBy("company_id").agg(
+        F.expr("map_from_entries(collect_list((job_role, people))) AS staff"),
+        F.expr("sum(people) AS people"),
+        total,
+    )
+    staff = F.transform(F.lit(list(names)), lambda role: F.nvl(F.col("staff")[role], F.lit(0.0)))
+    vector = F.array_append(staff, F.col("total"))
+    (shared,) = gram_matrices(companies, vector, len(names) + 1, [1 / F.col("people")])
+
+    scale = np.sqrt(people)
+    system = np.eye(len(names)) - shared[:-1, :-1] / np.outer(scale, scale)
+    strengths, directions = np.linalg.eigh(system)
+    determined = strengths > _UNDETERMINED_BELOW
+    pull = directions.T @ ((totals - shared[:-1, -1]) / scale)
+    effects = directions[:, determined] @ (pull[determined] / strengths[determined]) / scale
+    return dict(zip(names, effects.tolist(), strict=True))
 
 
-def _solve_roles(
-    cells: DataFrame, tolerance: float, max_iterations: int
+def _refine(
+    cells: DataFrame, start: dict[str, float], tolerance: float, max_iterations: int
 ) -> tuple[DataFrame, int, bool]:
     """Each role's `effect`, the iterations used, and whether they sufficed."""
+    effect = value_for(F.col("job_role"), start) if start else F.lit(0.0)
+    unexplained = cells.withColumn("rest", F.col("score") - effect)
     state, sums = _stage_with_sums(
-        _excess_by_role(cells, "score").selectExpr(
-            "job_role", "people", "0D AS effect", "excess AS error", "excess / people AS direction"
-        ),
+        _excess_by_role(unexplained, "rest")
+        .selectExpr("job_role", "people", "excess AS error", "excess / people AS direction")
+        .withColumn("effect", effect),
         people="people",
         remaining="error * error / people",
     )
     remaining, goal = sums["remaining"], tolerance**2 * sums["people"]
-    iterations = 0
+    iterations = 1 if start else 0
     while remaining > goal and iterations < max_iterations:
         moved = lookup(cells, state.select("job_role", "direction"), "job_role")
         response = _excess_by_role(moved, "direction").select("job_role", "excess")

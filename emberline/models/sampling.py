@@ -26,23 +26,23 @@ def stratified_sample(
     """One in `one_in` of each stratum but `at_least` people, with `stratum_rows` and `weight`.
 
     The sample is the people with the lowest draws. Counting draws in buckets shows where a
-    stratum's quota runs out, so only the people in that one bucket have to be sorted.
+    stratum's quota runs out, so only the people in that one bucket have to be sorted. People with
+    a null among `strata` belong to no stratum.
     """
-    drawn = respondents.withColumns(
-        {"_stratum": F.struct(*strata), "_draw": uniform(seed, "strata", "respondent_id")}
-    ).withColumn("_bucket", (F.col("_draw") * _BUCKETS).cast("int"))
-
-    stratum = Window.partitionBy("_stratum")
+    drawn = respondents.withColumn("_draw", uniform(seed, "strata", "respondent_id")).withColumn(
+        "_bucket", (F.col("_draw") * _BUCKETS).cast("int")
+    )
+    stratum = Window.partitionBy(*strata)
     size, before, quota = F.col("stratum_rows"), F.col("before"), F.col("quota")
     quotas = (
-        drawn.groupBy("_stratum", "_bucket")
+        drawn.groupBy(*strata, "_bucket")
         .count()
         .withColumn("stratum_rows", F.sum("count").over(stratum))
         .withColumn("before", F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count"))
         .withColumn("quota", F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least))))
         .where((before < quota) & (quota <= before + F.col("count")))
         .select(
-            "_stratum",
+            *strata,
             F.col("_bucket").alias("_last_bucket"),
             (quota - before).alias("_places_left"),
             size,
@@ -50,10 +50,10 @@ def stratified_sample(
         )
     )
     reached = stage_if_large(
-        lookup(drawn, stage_if_large(quotas), "_stratum").where("_bucket <= _last_bucket")
+        lookup(drawn, stage_if_large(quotas), strata).where("_bucket <= _last_bucket")
     )
     contested = reached.where("_bucket = _last_bucket")
-    admitted = add_position(contested, "_place", ["_draw", "respondent_id"], ["_stratum"])
+    admitted = add_position(contested, "_place", ["_draw", "respondent_id"], strata)
     columns = [*respondents.columns, "stratum_rows", "weight"]
     return (
         reached.where("_bucket < _last_bucket")

@@ -93,9 +93,9 @@ def key_audit(table: DataFrame, key: Sequence[str]) -> KeyAudit:
         )
         .first()
     )
-    may_conflict = totals.repeated_keys and len(key) < len(table.columns)
-    conflicts = repeated_keys(table.distinct(), key).count() if may_conflict else 0
-    return KeyAudit(*totals, conflicts)
+    if not totals.repeated_keys or len(key) == len(table.columns):
+        return KeyAudit(*totals, conflicting_keys=0)
+    return KeyAudit(*totals, conflicting_keys=repeated_keys(table.distinct(), key).count())
 
 
 def quality_report(

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.errors import SourceUnavailableError
@@ -53,14 +52,15 @@ def stored_companies(spark: SparkSession, path: str) -> Source:
     return Source(catalogue, ["company_id"], path)
 
 
-def served_companies(pages: DataFrame, origin: str) -> Source:
+def served_companies(pages: DataFrame, origin: str, allow_empty: bool = False) -> Source:
     """The catalogue from the company service's pages, with the page that each row came from.
 
-    Without a single sound page this fails; it never falls back to a stored catalogue.
+    It never falls back to a stored catalogue. Without a single sound page it fails, or is empty
+    if that is allowed.
     """
     parsed = stage(company_pages.parse_pages(pages))
-    if parsed.where("verdict = 'ok'").isEmpty():
-        verdicts = dict(parsed.groupBy("verdict").agg(F.count("*")).collect())
+    if not allow_empty and parsed.where("verdict = 'ok'").isEmpty():
+        verdicts = dict(parsed.groupBy("verdict").count().collect())
         raise SourceUnavailableError(f"{origin} gave no sound page: {verdicts}")
     return Source(
         stage(company_pages.latest_companies(parsed).drop("fetched_at")),
@@ -80,5 +80,5 @@ def ingest_exports(lines: DataFrame, output: str) -> Release:
 def load_company_pages(pages: DataFrame, output: str) -> Release:
     """Publish the service's pages as the table `companies`, beside the pages that were rejected."""
     with job_scratch(pages.sparkSession):
-        source = served_companies(pages, "the company service")
+        source = served_companies(pages, "the company service", allow_empty=True)
         return publish(pages.sparkSession, output, {"companies": source.rows, **source.rejected})

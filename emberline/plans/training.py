@@ -1,32 +1,25 @@
 """Jobs that fit a model and publish it together with its predictions and their quality."""
 
-from functools import partial
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.models import classifiers, forecast
-from emberline.models.features import is_held_out
+from emberline.models.linear import LinearModel, is_held_out
 from emberline.models.role_effects import fit_company_and_role
 from emberline.operators.risk import flag_high_risk
-from emberline.session import run_together
-from emberline.storage.releases import Release, current_path, new_release
+from emberline.storage.releases import Release, current_path, new_release, read_document
 from emberline.storage.scratch import job_scratch
 from emberline.vocabulary import BURNOUT_LEVELS
 
 
-def load_model(spark: SparkSession, output: str) -> PipelineModel:
+def load_model(spark: SparkSession, output: str) -> LinearModel:
     """The classifier that was last published in `output`."""
-    return PipelineModel.load(f"{current_path(spark, output)}/model")
+    return LinearModel.from_document(read_document(spark, current_path(spark, output), "model"))
 
 
-def _save(release: Release, model: PipelineModel, predictions: DataFrame) -> DataFrame:
-    run_together(
-        release.spark,
-        partial(model.save, f"{release.path}/model"),
-        partial(release.write, "predictions", predictions),
-    )
+def _save(release: Release, model: LinearModel, predictions: DataFrame) -> DataFrame:
+    release.write_document("model", model.to_document())
+    release.write("predictions", predictions)
     return release.read("predictions")
 
 

@@ -4,3 +4,17 @@ Further parameters have defaults. A query that publishes something takes an `out
 one it writes to scratch space, which lasts until the application exits. Beside each module,
 `<module>_sql` states the same results in DuckDB's SQL, and the tests compare the two.
 """
+
+TOPICS = (
+    "batch",
+    "quality",
+    "linking",
+    "catalogue",
+    "report",
+    "planning",
+    "analysis",
+    "merges",
+    "streams",
+    "estimates",
+    "learning",
+)

@@ -78,6 +78,13 @@ def dashboard_report(
     return counted.groupBy("dataset").agg(F.sum("rows").alias("row_count"))
 
 
+def dashboard_report_unfiltered(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the report as a reader first sees it, with no filter set."""
+    return dashboard_report(spark, data_dir, output, EVERYONE)
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values and labels that the six filters offer."""
     data = DataFolder(spark, data_dir)

@@ -42,19 +42,38 @@ _AWAITING_ACTION = _six_filters(
     "'Backend Developer', 'DevOps', 'Software Engineer'", "'Moderate', 'High'", "'Planned', 'Paused'"
 )
 
-DASHBOARD_REPORT = f"""
-WITH {_per_company(_UNDER_PREVENTION)}
+_STATUS_LABEL = """
+    CASE status WHEN 'Active' THEN 'Activa' WHEN 'Planned' THEN 'Planificada'
+                WHEN 'Completed' THEN 'Completada' WHEN 'Paused' THEN 'Pausada' ELSE status END"""
+
+_TYPE_LABEL = """
+    CASE intervention_type
+        WHEN 'Manager enablement' THEN 'Liderazgo y soporte manager'
+        WHEN 'Meeting load reduction' THEN 'Reduccion de reuniones'
+        WHEN 'Focus time program' THEN 'Tiempo protegido de foco'
+        WHEN 'Mental health support' THEN 'Apoyo en salud mental'
+        WHEN 'Overtime control' THEN 'Control de horas extra'
+        WHEN 'Recovery and sleep campaign' THEN 'Recuperacion y descanso'
+        WHEN 'Workload triage' THEN 'Priorizacion de carga'
+        WHEN 'Flexible schedule reset' THEN 'Ajuste de flexibilidad horaria'
+        ELSE intervention_type END"""
+
+
+def _dataset_sizes(condition: str, status_condition: str) -> str:
+    return f"""
+WITH {_per_company(condition)}
 SELECT 'view_kpis' AS dataset, 1::BIGINT AS row_count
 UNION ALL SELECT 'risk_vs_response', count(*) FROM per_company
 UNION ALL SELECT 'investment_vs_risk', count(*) FROM per_company
 UNION ALL SELECT 'top_risk_companies', least(count(*), 12) FROM per_company
 UNION ALL SELECT 'executive_table', least(count(*), 50) FROM per_company
 UNION ALL SELECT 'level_composition', count(DISTINCT (company_id, burnout_level))
-          FROM seen SEMI JOIN shown USING (company_id)
+          FROM seen SEMI JOIN shown USING (company_id) WHERE burnout_level IS NOT NULL
 UNION ALL SELECT 'monthly_trend', 3 * count(DISTINCT period_month)
           FROM monthly_operations SEMI JOIN seen USING (company_id)
-UNION ALL SELECT 'action_mix', count(DISTINCT intervention_type)
-          FROM interventions SEMI JOIN seen USING (company_id) WHERE status = 'Active'
+UNION ALL SELECT 'action_mix', count(DISTINCT ({_TYPE_LABEL}, {_STATUS_LABEL}))
+          FROM interventions SEMI JOIN seen USING (company_id)
+          WHERE intervention_type IS NOT NULL AND {status_condition}
 UNION ALL SELECT 'role_risk', count(DISTINCT job_role) FROM seen
 UNION ALL SELECT 'role_mode_matrix', count(DISTINCT job_role) FROM seen
 UNION ALL SELECT 'experience_risk', count(DISTINCT coalesce({EXPERIENCE_GROUP}, '')) FROM seen
@@ -65,9 +84,9 @@ UNION ALL SELECT 'driver_contrast', if(count(*) > 0, 6, 0) FROM seen
 UNION ALL SELECT 'stress_sample', least(count(*), 6000) FROM seen
 """
 
-_STATUS_LABEL = """
-    CASE status WHEN 'Active' THEN 'Activa' WHEN 'Planned' THEN 'Planificada'
-                WHEN 'Completed' THEN 'Completada' WHEN 'Paused' THEN 'Pausada' ELSE status END"""
+
+DASHBOARD_REPORT = _dataset_sizes(_UNDER_PREVENTION, "status = 'Active'")
+DASHBOARD_REPORT_UNFILTERED = _dataset_sizes("true", "status IS NOT NULL")
 
 FILTER_OPTIONS = f"""
 WITH offered (filter_name, option_value, option_label) AS (
@@ -255,16 +274,7 @@ GROUP BY period_month
 """
 
 ACTION_MIX = f"""
-SELECT CASE intervention_type
-           WHEN 'Manager enablement' THEN 'Liderazgo y soporte manager'
-           WHEN 'Meeting load reduction' THEN 'Reduccion de reuniones'
-           WHEN 'Focus time program' THEN 'Tiempo protegido de foco'
-           WHEN 'Mental health support' THEN 'Apoyo en salud mental'
-           WHEN 'Overtime control' THEN 'Control de horas extra'
-           WHEN 'Recovery and sleep campaign' THEN 'Recuperacion y descanso'
-           WHEN 'Workload triage' THEN 'Priorizacion de carga'
-           WHEN 'Flexible schedule reset' THEN 'Ajuste de flexibilidad horaria'
-           ELSE intervention_type END AS intervention_type_label,
+SELECT {_TYPE_LABEL} AS intervention_type_label,
        {_STATUS_LABEL} AS status_label, count(*) AS actions,
        avg(coverage_percent) AS avg_coverage, coalesce(sum(monthly_cost), 0) AS monthly_cost
 FROM interventions

@@ -42,16 +42,6 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
-@contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep `table` on the executors for the length of a block. Lost parts are recomputed."""
-    table.persist()
-    try:
-        yield table
-    finally:
-        table.unpersist()
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn a few local rows into a DataFrame of known size, without starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

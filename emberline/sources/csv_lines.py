@@ -5,21 +5,28 @@ functions work on a table of lines (`file_id`, `line_no`, `line_text`) instead.
 is looked up for its lines, so one huge file is parsed by as many tasks as many small ones.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from emberline import schemas
 from emberline.functions.text import pack_list
 from emberline.operators.joins import lookup
+from emberline.sizing import spread
 from emberline.sources.tables import MISSING_TOKENS, add_file_position, require_path
+from emberline.storage.scratch import stage
 
 LINE_KEY = ["file_id", "line_no"]
 
 # Possessive quantifiers keep the matcher from backtracking through long quoted comments.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_NUMBER_CHARACTERS = {schemas.DOUBLE: "-+0123456789.eE ", schemas.INT: "-+0123456789 "}
-_NUMERIC_ANSWERS = [field.name for field in schemas.ANSWERS if field.dataType != schemas.STRING]
+
+# Spark's cast also takes `inf`, `1d` and hexadecimals, so a number's characters are checked too.
+_STRAY_CHARACTER = "[^-+0-9.eE ]"
+
+_TEXTS = [field.name for field in schemas.ANSWERS if field.dataType == schemas.STRING]
+_NUMBERS = [field for field in schemas.ANSWERS if field.dataType != schemas.STRING]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,59 +82,66 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     one has a reason and keeps its `line_text`. Store the result before filtering on the reason, or
     Spark will parse again for every condition behind it.
     """
-    extra_at = F.map_from_arrays("extra_names", F.transform("extra_names", _index_in_header))
+    number_names = [field.name for field in _NUMBERS]
     layouts = headers.select(
         "file_id",
         "header_line",
         "accepted",
+        "extra_names",
         F.size("names").alias("width"),
-        F.transform(F.lit(schemas.ANSWERS.names), _index_in_header).alias("answer_at"),
-        extra_at.alias("extra_at"),
+        _positions_of(F.lit(_TEXTS)).alias("text_at"),
+        _positions_of(F.lit(number_names)).alias("number_at"),
+        _positions_of(F.col("extra_names")).alias("extra_at"),
     )
-    split = (
-        lookup(lines.where("line_text != ''"), layouts, "file_id")
+    culprit = F.get(F.lit(number_names), F.array_position("numbers", _unreadable()).cast("int") - 1)
+    reason = (
+        F.when(~F.col("accepted"), "missing_columns")
+        .when(F.isnull("fields"), "broken_quoting")
+        .when(F.size("fields") != F.col("width"), "wrong_field_count")
+        .otherwise(F.concat(F.lit("not_a_number:"), culprit))
+    )
+    typed = {name: f"texts[{at}]" for at, name in enumerate(_TEXTS)} | {
+        field.name: f"try_cast(numbers[{at}] AS {field.dataType.simpleString()})"
+        for at, field in enumerate(_NUMBERS)
+    }
+    return (
+        lookup(spread(lines).where("line_text != ''"), layouts, "file_id")
         .where("line_no > header_line")
         .withColumn("fields", split_fields(F.col("line_text")))
-    )
-    texts = split.selectExpr("*", *map(_answer_text, range(len(schemas.ANSWERS)), schemas.ANSWERS))
-    typed = texts.selectExpr("*", *map(_typed_answer, schemas.ANSWERS))
-    return typed.withColumn("rejection_reason", _rejection_reason()).selectExpr(
-        *LINE_KEY,
-        *schemas.ANSWERS.names,
-        "transform_values(extra_at, (name, index) -> get(fields, index)) AS extra_fields",
-        "rejection_reason",
-        "if(rejection_reason IS NULL, NULL, line_text) AS line_text",
+        .withColumn("texts", _values_at("text_at"))
+        .withColumn("numbers", F.transform(_values_at("number_at"), _as_number))
+        .withColumn("extras", _fields_at("extra_at"))
+        .withColumn("rejection_reason", reason)
+        .selectExpr(
+            *LINE_KEY,
+            *(f"{typed[name]} AS {name}" for name in schemas.ANSWERS.names),
+            "map_from_arrays(extra_names, extras) AS extra_fields",
+            "rejection_reason",
+            "if(rejection_reason IS NULL, NULL, line_text) AS line_text",
+        )
     )
 
 
-def _index_in_header(name: Column) -> Column:
-    return (F.array_position("names", name) - 1).cast("int")
+def _positions_of(names: Column) -> Column:
+    return F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
 
 
-def _answer_text(index: int, field: StructField) -> str:
-    text = f"get(fields, answer_at[{index}])"
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return f"if({text} IN ({tokens}), NULL, {text}) AS {field.name}_text"
+def _fields_at(positions: str) -> Column:
+    return F.transform(positions, lambda at: F.get("fields", at))
 
 
-def _typed_answer(field: StructField) -> str:
-    """Spark's cast also takes `inf`, `1d` and hexadecimals, so the characters are checked too."""
-    text = f"{field.name}_text"
-    if field.dataType == schemas.STRING:
-        return f"{text} AS {field.name}"
-    plain = f"btrim({text}, '{_NUMBER_CHARACTERS[field.dataType]}') = ''"
-    return f"if({plain}, try_cast({text} AS {field.dataType.simpleString()}), NULL) AS {field.name}"
+def _values_at(positions: str) -> Column:
+    """The line's fields at the given positions, with null for every way of saying missing."""
+    return F.transform(_fields_at(positions), lambda text: F.when(~text.isin(*MISSING_TOKENS), text))
 
 
-def _rejection_reason() -> Column:
-    bad_numbers = " ".join(
-        f"WHEN {name}_text IS NOT NULL AND ({name} IS NULL OR abs(double({name})) = double('inf'))"
-        f" THEN 'not_a_number:{name}'"
-        for name in _NUMERIC_ANSWERS
-    )
-    return F.expr(
-        "CASE WHEN NOT accepted THEN 'missing_columns'"
-        " WHEN fields IS NULL THEN 'broken_quoting'"
-        " WHEN size(fields) != width THEN 'wrong_field_count'"
-        f" {bad_numbers} END"
-    )
+def _unreadable() -> Column:
+    return F.lit(math.nan)
+
+
+def _as_number(text: Column, position: Column) -> Column:
+    """The value of a numeric answer, or NaN if its text is not a finite number of its type."""
+    is_whole = position.isin([at for at, n in enumerate(_NUMBERS) if n.dataType == schemas.INT])
+    value = F.when(is_whole, text.try_cast("int").cast("double")).otherwise(text.try_cast("double"))
+    is_plain = ~text.rlike(_STRAY_CHARACTER) & (F.abs(value) < math.inf)
+    return F.when(is_plain, value).when(text.isNotNull(), _unreadable())

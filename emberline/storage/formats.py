@@ -6,6 +6,7 @@ line) or, for reading only, `.json` (each file one array of objects).
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.functions.text import quoted_name
 
@@ -51,17 +52,19 @@ def format_of(path: str, known: tuple[str, ...] = READABLE_FORMATS) -> str:
     return suffix
 
 
-def write_table(table: DataFrame, path: str) -> None:
-    """Write `table` as a new folder of part files."""
+def write_table(table: DataFrame, path: str) -> StructType:
+    """Write `table` as a new folder of part files, and return the schema to read it with."""
     source, options = _WRITERS[format_of(path, WRITABLE_FORMATS)]
-    flat = _without_nesting(table) if source == "csv" else table
-    flat.write.format(source).options(**options).save(path)
+    stored = _without_nesting(table) if source == "csv" else table
+    stored.write.format(source).options(**options).save(path)
+    return stored.schema
 
 
 def _without_nesting(table: DataFrame) -> DataFrame:
     """Turn arrays, maps and structs, which CSV cannot hold, into JSON text."""
-    nested = (name for name, kind in table.dtypes if kind.endswith(">"))
-    return table.withColumns({name: F.to_json(quoted_name(name), _EXPLICIT_NULLS) for name in nested})
+    nested = [name for name, kind in table.dtypes if kind.endswith(">")]
+    as_json = {name: F.to_json(quoted_name(name), _EXPLICIT_NULLS) for name in nested}
+    return table.withColumns(as_json) if nested else table
 
 
 def reader_for(spark: SparkSession, path: str) -> DataFrameReader:

@@ -72,8 +72,7 @@ class Release:
     def write(self, name: str, table: DataFrame, file_format: str = "parquet") -> None:
         """Add one table."""
         path = f"{self.path}/{name}.{file_format}"
-        write_table(table, path)
-        self._written[name] = (path, table.schema)
+        self._written[name] = (path, write_table(table, path))
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Add several tables, writing them at the same time."""

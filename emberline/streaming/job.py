@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, a state store and a sink that tolerates replays."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def drain(batch: DataFrame) -> None:
@@ -58,8 +60,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._write_with_scratch)
         )
-        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
-        with temporary_settings(self.spark, settings):
+        # A query copies the session's settings as it starts, so the session can be left as it was.
+        with _starting, temporary_settings(self.spark, self._state_store_settings()):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -67,6 +69,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _state_store_settings(self) -> dict[str, str]:
+        return {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+
     def _write_with_scratch(self, batch: DataFrame, batch_id: int) -> None:
         with job_scratch(self.spark):
             self.write_batch(batch, batch_id)

@@ -14,10 +14,10 @@ from emberline.operators.groups import Groups, within_groups
 from emberline.operators.joins import lookup
 from emberline.operators.risk import RiskBaseline, add_risk_flag, reaches, risk_baseline
 from emberline.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from emberline.session import cached, run_together
+from emberline.session import run_together
 from emberline.storage.incremental import AppendTable, KeyedTable
 from emberline.storage.releases import new_release, read_document, versions
-from emberline.storage.scratch import stage_if_large
+from emberline.storage.scratch import stage, stage_if_large
 from emberline.streaming.job import StreamJob, drain
 
 
@@ -99,19 +99,23 @@ class ResponseIngest(_FlaggingJob):
         self._rejected = AppendTable(self.spark, f"{folder}/rejected", schemas.REJECTED_SUBMISSIONS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream, self.horizon)
+        """Only invalid submissions carry all their answers through the shuffle, as `rejected`."""
+        defect = validation.submission_defect()
+        rejected = F.when(defect.isNotNull(), F.struct("*", defect.alias("rejection_reason")))
+        kept = [name for name in self._ENRICHED.names if name in stream.columns]
+        narrow = stream.select(*kept, "received_at", rejected.alias("rejected"))
+        return first_deliveries(narrow, self.horizon)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        defect = validation.submission_defect()
-        with cached(batch):
-            drain(batch)
-            flagged = add_risk_flag(validation.sound_rows(batch, defect), self.baseline.threshold)
-            enriched = add_intervention_gap(lookup(flagged, self._per_company, "company_id"))
-            run_together(
-                self.spark,
-                partial(self._enriched.append, enriched, batch_id),
-                partial(self._rejected.append, validation.rejected_rows(batch, defect), batch_id),
-            )
+        arrived = stage(batch)
+        flagged = add_risk_flag(arrived.where("rejected IS NULL"), self.baseline.threshold)
+        enriched = add_intervention_gap(lookup(flagged, self._per_company, "company_id"))
+        rejected = arrived.where("rejected IS NOT NULL").select("rejected.*")
+        run_together(
+            self.spark,
+            partial(self._enriched.append, enriched, batch_id),
+            partial(self._rejected.append, rejected, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self._enriched.read()
@@ -242,6 +246,8 @@ class RiskTransitions(_FlaggingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         history = AppendTable(self.spark, f"{self.folder}/history", self._HISTORY)
+        if history.has_load(batch_id):
+            drain(batch)
         touched = history.append(batch, batch_id).select("respondent_id").distinct()
         theirs = stage_if_large(lookup(history.read(), touched, "respondent_id", "left_semi"))
         self._people.upsert(risk_transitions(theirs))

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,7 @@ from emberline import schemas
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each of the folder's tables."""
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for name in schemas.TABLES:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
@@ -68,3 +71,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str, toleranc
     actual, expected = result.toArrow(), duckdb_over(folder).sql(sql).to_arrow_table()
     assert columns(actual) == columns(expected), f"\n{columns(actual)}\n{columns(expected)}"
     assert_same_rows(_rows(actual), _rows(expected), tolerance)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
