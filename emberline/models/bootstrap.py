@@ -86,7 +86,7 @@ def _resampled_sums(factors: int, resamples: int) -> Callable:
 
         sums = np.zeros((len(_SUMS) * factors, resamples + 1))
         for batch in batches:
-            hashes, flags, *answers = (part.to_numpy(zero_copy_only=False) for part in batch.columns)
+            hashes, flags, *answers = (np.asarray(column) for column in batch.columns)
             values = np.array(answers, dtype=float)
             given = ~np.isnan(values)
             both = np.vstack([np.where(given, values, 0), given])
@@ -96,6 +96,7 @@ def _resampled_sums(factors: int, resamples: int) -> Callable:
                 sums += terms[:, block] @ weights_of(hashes[block])
 
         keys = np.indices((factors, resamples + 1), dtype=np.int32).reshape(2, -1)
-        yield pa.record_batch([*keys, *sums.reshape(len(_SUMS), -1)], ["factor", "resample", *_SUMS])
+        columns = [*keys, *sums.reshape(len(_SUMS), -1)]
+        yield pa.record_batch(columns, ["factor", "resample", *_SUMS])
 
     return task

@@ -75,7 +75,7 @@ def fit_level_model(respondents: DataFrame) -> LinearModel:
 
 def predict_level(model: LinearModel, answers: DataFrame) -> DataFrame:
     """Add `predicted_level`, which is always one of the three levels."""
-    options = (F.struct(F.col(name).alias("score"), F.lit(name).alias("level")) for name in model.scores)
+    options = (F.expr(f"struct({name} AS score, '{name}' AS level)") for name in model.scores)
     best = F.array_max(F.array(*options))["level"]
     return model.add_scores(answers).withColumn("predicted_level", best).drop(*model.scores)
 

@@ -34,7 +34,8 @@ def cluster_conditions(
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in answers))
     complete = respondents.where(is_complete)
     people, *scales = complete.selectExpr(
-        "count(*)", *(f"if(min({a}) < max({a}), try_divide(1, stddev_pop({a})), 0)" for a in answers)
+        "count(*)",
+        *(f"if(min({a}) < max({a}), try_divide(1, stddev_pop({a})), 0)" for a in answers),
     ).first()
     axes = [f"{name} * {scale!r}D" for name, scale in zip(answers, scales, strict=True)]
     centres = _centres(complete, axes, clusters, seed) if people else np.zeros((1, len(axes)))
@@ -59,7 +60,8 @@ def cluster_conditions(
 
 def _centres(complete: DataFrame, axes: Sequence[str], clusters: int, seed: int) -> np.ndarray:
     points = complete.select(array_to_vector(F.array(*map(F.expr, axes))).alias("features"))
-    return np.array(KMeans(k=clusters, seed=seed, maxIter=30, tol=0.03).fit(points).clusterCenters())
+    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.03).fit(points)
+    return np.array(model.clusterCenters())
 
 
 def _squared_distance(point: Sequence[str], other: Sequence[str]) -> str:

@@ -42,7 +42,8 @@ def programme_effects(
     A start is a company's first programme of the type. It is `measured` if the company has
     pressure within `span` months on both sides, and `min_controls` similar companies have too.
     `observed_impact` is the fall as a fraction of the pressure before, which is how
-    `expected_impact` is stated. Programmes that start close together share their effects.
+    `expected_impact` is stated. A type without a measured start has no estimates. Programmes
+    that start close together share their effects.
     """
     starts = stage(_first_starts(interventions))
     changes = stage(
@@ -124,14 +125,14 @@ def _effects(starts: DataFrame) -> DataFrame:
     sums = strata.groupBy("intervention_type").agg(
         *(F.sum(name).alias(name) for name in strata.columns[len(_STRATUM) + 1 :])
     )
-    variance = "try_divide(greatest(squares - effect * effect / measured, 0), measured - 1)"
-    estimates = sums.where("measured > 0").selectExpr(
+    variance = "try_divide(greatest(squares - effect * effect / n, 0), n - 1)"
+    estimates = sums.withColumn("n", F.nullifzero("measured")).selectExpr(
         "intervention_type",
         "starts",
         "measured",
-        "before / measured AS pressure_before",
-        "effect / measured AS effect",
-        f"sqrt({variance} / measured + control_noise / pow(measured, 2)) AS standard_error",
+        "before / n AS pressure_before",
+        "effect / n AS effect",
+        f"sqrt({variance} / n + control_noise / pow(n, 2)) AS standard_error",
         "try_divide(-effect, before) AS observed_impact",
         "try_divide(expected, expectations) AS expected_impact",
     )

@@ -17,7 +17,9 @@ OTHER_MEASURES = tuple(name for name in MEASURED_ANSWERS if name != "burnout_sco
 _SINGULAR_BELOW = 1e-11
 
 
-def score_correlations(respondents: DataFrame, answers: Sequence[str] = OTHER_MEASURES) -> DataFrame:
+def score_correlations(
+    respondents: DataFrame, answers: Sequence[str] = OTHER_MEASURES
+) -> DataFrame:
     """Per work mode and answer: Pearson's r with the burnout score, and the least-squares slope.
 
     Whether a column is constant is told from its extremes, because a variance that was merged from
@@ -57,7 +59,7 @@ def score_regression(
         .agg(
             F.expr("count(*) AS rows_used"),
             F.expr(f"array({', '.join(f'avg({name})' for name in columns)}) AS means"),
-            F.expr(f"array({', '.join(f'min({name}) < max({name})' for name in columns)}) AS varies"),
+            F.array(*(F.min(name) < F.max(name) for name in columns)).alias("varies"),
             F.expr(f"array({', '.join(covariances)}) AS covariances"),
         )
         .where(F.col("rows_used") >= min_rows)

@@ -73,7 +73,7 @@ def fit_company_and_role(
 
 
 def _excess_by_role(cells: DataFrame, value: str) -> DataFrame:
-    """Per role: its `people`, and the summed `excess` of their `value` over their company's mean."""
+    """Per role: its `people`, and the summed `excess` of `value` over their companies' means."""
     means = cells.groupBy("company_id").agg(F.expr(f"sum(people * {value}) / sum(people) AS mean"))
     return (
         cells.join(means, "company_id")

@@ -222,6 +222,15 @@ def level_mix(view: DataFrame) -> DataFrame:
     )
 
 
+def company_overview(rollup: DataFrame, view: DataFrame) -> DataFrame:
+    """All that the report knows about each shown company, its mix of burnout levels included."""
+    shares = [f"{level.lower()}_share" for level in BURNOUT_LEVELS]
+    mix = level_mix(view).select("company_id", *shares, "dominant_burnout_level")
+    measures = rollup.drop(*SHOWN_IDENTITY, "flagged", "baseline_risk_rate").columns
+    shown = rollup.where(is_shown()).select(*SHOWN_IDENTITY, *measures)
+    return shown.join(mix, "company_id", "left")
+
+
 def level_composition(view: DataFrame, companies: DataFrame) -> DataFrame:
     """The map's points: one per shown company and burnout level, in drawing order."""
     company = Window.partitionBy("company_id")

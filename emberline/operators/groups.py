@@ -24,6 +24,10 @@ class SmallGroups:
 
     key: Sequence[str]
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows, in the shuffle that the other operations need anyway."""
+        return (rows.repartition(*self.key) if self.key else rows).distinct()
+
     def number(self, rows: DataFrame, name: str, order_by: SortKey) -> DataFrame:
         """Number the rows of each group from 1."""
         window = Window.partitionBy(*self.key).orderBy(*order_by)
@@ -54,6 +58,10 @@ class LargeGroups:
 
     key: Sequence[str] = ()
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows, which no sort order could spread over several slices."""
+        return rows.distinct()
+
     def number(self, rows: DataFrame, name: str, order_by: SortKey) -> DataFrame:
         """Number the rows of each group from 1. The result reads from a staged copy."""
         sort_key = [*self.key, *order_by]

@@ -8,7 +8,8 @@ from emberline.functions.numeric import percentage_points
 from emberline.functions.text import position_in
 from emberline.operators.groups import add_position
 from emberline.operators.risk import EXPERIENCE_GROUPS, add_experience_group, risk_by
-from emberline.storage.scratch import stage_if_large
+from emberline.sizing import is_small
+from emberline.storage.scratch import stage, stage_if_large
 from emberline.vocabulary import RESPONDENT_SEED, RISK_FACTOR_LABELS, WORK_MODES
 
 SAMPLE_COLUMNS = [
@@ -91,11 +92,21 @@ def stress_sample(
     view: DataFrame, companies: DataFrame, size: int = 6000, seed: int = RESPONDENT_SEED
 ) -> DataFrame:
     """A uniform sample of exactly `size` people, or everyone if there are fewer."""
-    drawn = (
-        view.select(*SAMPLE_COLUMNS, "company_id")
-        .withColumn("draw", uniform(seed, "stress sample", "respondent_id"))
-        .orderBy("draw", "respondent_id")
-        .limit(size)
+    people = view.select(*SAMPLE_COLUMNS, "company_id").withColumn(
+        "draw", uniform(seed, "stress sample", "respondent_id")
     )
+    drawn = _with_low_draws(people, size).orderBy("draw", "respondent_id").limit(size)
     aliases = companies.select("company_id", "company_alias")
     return drawn.join(aliases, "company_id", "left").select(*SAMPLE_COLUMNS, "company_alias")
+
+
+def _with_low_draws(people: DataFrame, size: int) -> DataFrame:
+    """A shortlist that is sure to hold the `size` lowest draws.
+
+    Without it, each of possibly a million tasks would send `size` rows to the one that merges them.
+    """
+    if is_small(people):
+        return people
+    total = people.count()
+    shortlist = stage(people.where(F.col("draw") * total < 2 * size + 100))
+    return shortlist if shortlist.count() >= min(size, total) else people

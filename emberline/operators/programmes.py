@@ -117,8 +117,8 @@ def before_and_after(interventions: DataFrame, operations: DataFrame, span: int
 def status_history(interventions: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per spell in which an intervention kept its status, or stayed deleted.
 
-    The stored row is the first state and has no start. Changes that leave the status as it was,
-    repeated deliveries among them, open no new spell.
+    The stored row is the first state and has no start. A change that leaves the status as it was
+    opens no new spell.
     """
     deleted, order = F.col("is_delete"), ["changed_at", "change_id"]
     log = interventions.withColumn("is_delete", F.lit(False)).unionByName(
@@ -127,7 +127,7 @@ def status_history(interventions: DataFrame, changes: DataFrame) -> DataFrame:
     state = F.struct(F.when(~deleted, F.col("status")).alias("status"), deleted.alias("is_deleted"))
 
     def spells(states: DataFrame, groups: Groups) -> DataFrame:
-        compared = groups.shift(states, {"previous": F.col("state")}, -1, order)
+        compared = groups.shift(groups.distinct(states), {"previous": F.col("state")}, -1, order)
         starts = compared.where("previous IS DISTINCT FROM state").drop("previous")
         ended = groups.shift(starts, {"valid_to": F.col("changed_at")}, 1, order)
         return groups.number(ended, "version_no", order)

@@ -39,7 +39,8 @@ class RiskBaseline(NamedTuple):
 def risk_baseline(respondents: DataFrame, quantile: float = RISK_QUANTILE) -> RiskBaseline:
     """What other people's scores are compared with."""
     threshold = risk_threshold(respondents, quantile)
-    return RiskBaseline(threshold, respondents.agg(F.avg(reaches(threshold).cast("int"))).first()[0])
+    (rate,) = respondents.agg(F.avg(reaches(threshold).cast("int"))).first()
+    return RiskBaseline(threshold, rate)
 
 
 def risk_threshold(respondents: DataFrame, quantile: float = RISK_QUANTILE) -> float | None:

@@ -64,7 +64,9 @@ def _with_subtotals(
     """Add the sums over every subset of `over`. Unlike `cube`, this keeps the partitioning."""
     bits = sum(CUBE_DIMENSIONS[name] for name in over)
     subsets = [subset for subset in range(bits + 1) if subset | bits == bits]
-    kept = (f"if(subset & {bit} = 0, {name}, NULL) AS {name}" for name, bit in CUBE_DIMENSIONS.items())
+    kept = (
+        f"if(subset & {bit} = 0, {name}, NULL) AS {name}" for name, bit in CUBE_DIMENSIONS.items()
+    )
     return (
         cells.withColumn("subset", F.explode(F.lit(subsets)))
         .selectExpr(*within, "rolled_up + subset AS rolled_up", *kept, *measures)

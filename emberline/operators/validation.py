@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.errors import DataQualityError
 from emberline.functions.text import unpack_list
+from emberline.storage.scratch import stage_if_large
 from emberline.vocabulary import COMPANY_SIZES, WORK_MODES
 
 CRITICAL_ANSWERS = ("job_role", "company_size", "work_mode", "burnout_score")
@@ -88,7 +89,7 @@ def answer_findings(answers: DataFrame) -> DataFrame:
         F.when(~F.col(name).isin(*allowed), _finding("unexpected_value", name, F.col(name), stage))
         for stage, (name, allowed) in enumerate(ANSWER_DOMAINS.items(), 2)
     ]
-    findings = (
+    findings = stage_if_large(
         answers.where(answer_defect().isNotNull())
         .select(F.inline(F.array_compact(F.array(*nulls, *strays))))
         .groupBy("finding", "column_name", "bad_value", "stage")

@@ -77,7 +77,8 @@ FLAG_LEVEL_CROSSTAB = " UNION ALL ".join(
 
 SMALL_GROUP_SUPPRESSION = f"""
 WITH {FLAGGED}, pairs AS (
-    SELECT company_id, job_role, count(*) AS n, sum(flag)::BIGINT AS at_risk FROM flagged GROUP BY ALL
+    SELECT company_id, job_role, count(*) AS n, sum(flag)::BIGINT AS at_risk
+    FROM flagged GROUP BY ALL
 ), judged AS (
     SELECT *, n < 5 OR (
                count(*) FILTER (n < 5) OVER company = 1
@@ -94,7 +95,8 @@ WITH {FLAGGED}, {CONTEXT}, at_risk AS (
     SELECT company_id, EXISTS (
                FROM interventions i
                WHERE i.company_id = f.company_id AND {IS_ACTIVE}
-                 AND target_role IN (job_role, 'All roles') AND target_work_mode IN (work_mode, 'All')
+                 AND target_role IN (job_role, 'All roles')
+                 AND target_work_mode IN (work_mode, 'All')
            ) AS is_reached
     FROM flagged f WHERE flag = 1
 )

@@ -136,18 +136,18 @@ def context_tables_publish(
     tables = exports.publish_context_tables(
         data.interventions, data.monthly_operations, or_scratch(spark, output), database
     )
-    totals = (
-        table.groupBy("company_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(MONTH_COLUMNS[name]).alias("first_month"),
-            F.max(MONTH_COLUMNS[name]).alias("last_month"),
-            F.sum(_CONTROL_COLUMNS[name]).alias("control_sum"),
-        )
-        .select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
+    return reduce(DataFrame.union, (_control_totals(*named) for named in tables.items()))
+
+
+def _control_totals(name: str, table: DataFrame) -> DataFrame:
+    # Grouping by the bucket column itself would leave the largest company's bucket to one task.
+    totals = table.groupBy(F.struct("company_id").alias("key")).agg(
+        F.count("*").alias("row_count"),
+        F.min(MONTH_COLUMNS[name]).alias("first_month"),
+        F.max(MONTH_COLUMNS[name]).alias("last_month"),
+        F.sum(_CONTROL_COLUMNS[name]).alias("control_sum"),
     )
-    return reduce(DataFrame.union, totals)
+    return totals.select(F.lit(name).alias("table_name"), "key.*", *totals.columns[1:])
 
 
 def company_service_export(

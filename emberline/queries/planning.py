@@ -68,6 +68,14 @@ def intervention_status_schedule(
     )
 
 
+def planned_interventions(
+    spark: SparkSession, data_dir: str, seed: int = PLANNING_SEED
+) -> DataFrame:
+    """Plan every company's programmes in full, as rows that the interventions table can take."""
+    plan = planning.plan_interventions(_scored(spark, data_dir), seed=seed)
+    return planning.rounded_for_publishing(plan)
+
+
 def operations_projection(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

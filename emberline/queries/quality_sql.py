@@ -14,7 +14,7 @@ SURVEY_HEADER_CHECK = f"""
 WITH {CSV_LINES}, compared AS (
     SELECT file_id,
            [name FOR name IN {ANSWER_NAMES} IF NOT list_contains(names, name)] AS missing,
-           [name FOR name IN names IF name != '' AND NOT list_contains({ANSWER_NAMES}, name)] AS extra
+           [name FOR name IN names IF NOT list_contains({["", *ANSWER_NAMES]}, name)] AS extra
     FROM headers
 )
 SELECT file_id,

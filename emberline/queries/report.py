@@ -1,4 +1,4 @@
-"""The report, whole and dataset by dataset. Each takes any `selection`; the default is an example."""
+"""The report, whole and dataset by dataset. Each takes any `selection`; defaults are examples."""
 
 from functools import reduce
 
@@ -12,7 +12,7 @@ from emberline.operators.risk import flag_high_risk
 from emberline.operators.views import Selection
 from emberline.plans.report import publish_report
 from emberline.sources.tables import DataFolder
-from emberline.storage.scratch import or_scratch
+from emberline.storage.scratch import or_scratch, stage_if_large
 
 EVERYONE = Selection()
 OFF_SITE = Selection(work_modes=["Remote", "Hybrid"])
@@ -177,6 +177,16 @@ def company_level_mix(
     return company_panels.level_mix(_unflagged_view(DataFolder(spark, data_dir), selection))
 
 
+def company_overview(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYONE
+) -> DataFrame:
+    """Give one wide row per company: risk, working conditions, response and mix of levels."""
+    data = DataFolder(spark, data_dir)
+    view = _view(data, selection)
+    rollup = company_panels.company_rollup(view, data.companies, _context(data))
+    return company_panels.company_overview(rollup, view)
+
+
 def level_composition(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYONE
 ) -> DataFrame:
@@ -190,7 +200,7 @@ def risk_vs_response(
 ) -> DataFrame:
     """Set each company's risk and deadline pressure against its response."""
     rollup = _rollup_with_context(DataFolder(spark, data_dir), selection)
-    return company_panels.risk_vs_response(rollup)
+    return company_panels.risk_vs_response(stage_if_large(rollup))
 
 
 def investment_vs_risk(

@@ -39,7 +39,9 @@ _UNDER_PREVENTION = _six_filters(
     "'DevOps', 'Data Scientist', 'Software Engineer'", "'Low', 'Moderate'", "'Active'"
 )
 _AWAITING_ACTION = _six_filters(
-    "'Backend Developer', 'DevOps', 'Software Engineer'", "'Moderate', 'High'", "'Planned', 'Paused'"
+    "'Backend Developer', 'DevOps', 'Software Engineer'",
+    "'Moderate', 'High'",
+    "'Planned', 'Paused'",
 )
 
 _STATUS_LABEL = """
@@ -203,14 +205,15 @@ FACTOR_CONTRAST = f"WITH {FLAGGED}" + " UNION ALL ".join(
     ]
 )
 
-COMPANY_PROFILE = f"""
-WITH {_per_company(_OFF_SITE)}
+_WITH_CATEGORY = """
 SELECT *, CASE WHEN risk_delta_pp <= -2 + 1e-9 THEN 'Bajo el promedio'
                WHEN risk_delta_pp > 2 + 1e-9 THEN 'Sobre el promedio'
                ELSE 'Similar al promedio' END AS risk_category
 FROM per_company
 """
 
+COMPANY_PROFILE = f"WITH {_per_company(_OFF_SITE)} {_WITH_CATEGORY}"
+
 COMPANY_LEVEL_MIX = """
 WITH counts AS (
     SELECT company_id, count(*) FILTER (burnout_level = 'Low') AS low_count,
@@ -260,7 +263,22 @@ SELECT company_id, company_alias, company_size, country, high_risk_rate, active_
             WHEN coverage > -0.1 THEN 'Sin cobertura' END AS coverage_bucket,
        max_expected_impact, turnover_risk_rate
 FROM per_company
-LEFT JOIN (SELECT *, round(avg_intervention_coverage, 9) AS coverage FROM context) USING (company_id)
+LEFT JOIN (
+    SELECT *, round(avg_intervention_coverage, 9) AS coverage FROM context
+) USING (company_id)
+"""
+
+COMPANY_OVERVIEW = f"""
+WITH {CONTEXT}
+SELECT * FROM (WITH {_per_company()} {_WITH_CATEGORY})
+LEFT JOIN context USING (company_id)
+JOIN (
+    SELECT company_id, action_status, intervention_gap_rate FROM ({RISK_VS_RESPONSE})
+) USING (company_id)
+JOIN (SELECT company_id, coverage_bucket FROM ({INVESTMENT_VS_RISK})) USING (company_id)
+LEFT JOIN (
+    SELECT * EXCLUDE (low_count, moderate_count, high_count) FROM ({COMPANY_LEVEL_MIX})
+) USING (company_id)
 """
 
 MONTHLY_TREND = """

@@ -104,7 +104,8 @@ METRICS = f"""{FLAGGED}, {CONTEXT}, metrics AS (
 )"""
 
 SUPPORTED = """supported AS (
-    SELECT DISTINCT company_id, company_size, unnest(string_split(supported_roles, '|')) AS job_role,
+    SELECT DISTINCT company_id, company_size,
+           unnest(string_split(supported_roles, '|')) AS job_role,
            company_alias IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AS is_usable
     FROM companies
 )"""

@@ -58,7 +58,9 @@ STREAM_COMPANY_CONTEXT = f"WITH {CURRENT_INTERVENTIONS} {intervention_measures('
 STREAM_QUALITY_MONITOR = f"""
 SELECT received_at::DATE AS received_on, count(*) AS deliveries,
        count(DISTINCT submission_id) AS submissions,
-       count(DISTINCT submission_id) FILTER (received_at > submitted_at + INTERVAL 24 HOURS) AS late,
+       count(DISTINCT submission_id) FILTER (
+           received_at > submitted_at + INTERVAL 24 HOURS
+       ) AS late,
        count(DISTINCT submission_id) FILTER (
            job_role IS NULL OR company_size IS NULL OR work_mode IS NULL OR burnout_score IS NULL
        ) AS null_critical,

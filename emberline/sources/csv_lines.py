@@ -132,7 +132,8 @@ def _fields_at(positions: str) -> Column:
 
 def _values_at(positions: str) -> Column:
     """The line's fields at the given positions, with null for every way of saying missing."""
-    return F.transform(_fields_at(positions), lambda text: F.when(~text.isin(*MISSING_TOKENS), text))
+    found = _fields_at(positions)
+    return F.transform(found, lambda text: F.when(~text.isin(*MISSING_TOKENS), text))
 
 
 def _unreadable() -> Column:

@@ -97,7 +97,9 @@ class DataFolder:
     `elsewhere` gives the paths of tables that lie outside the folder or go by another name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._elsewhere = elsewhere or {}

@@ -6,17 +6,9 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from emberline import sizing
 from emberline.session import build_session, temporary_settings
 from tests.messy import write_messy_folder
-
-# Under these settings a few thousand rows take the plans that are meant for very large inputs.
-AS_IF_LARGE = {
-    sizing.SMALL_INPUT_BYTES: "0",
-    sizing.GROUP_ROW_LIMIT: "5",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.scale import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Tests run hundreds of short queries, for which the JVM's quick compiler is enough.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -11,6 +11,7 @@ ROLES = ["DevOps", "Software Engineer", "Data Scientist", 'Lead, "Tier" 2', "dev
 COMPANY_IDS = [f"ORG-{number}" for number in range(30)] + ["org-1", "ORG-1 "]
 MONTHS = [f"2025-{m:02d}" for m in range(5, 13)] + [f"2026-{m:02d}" for m in range(1, 9)]
 BAD_MONTHS = ["2026-1", "2026-13", "2026-01 ", "2026-01\n", "open", ""]
+ODD_FIELDS = ["1", "NA", "", " 1 ", "1,5", "inf", "1e0", "1d"]
 COUNTRIES = ["Valdoria", "Valdoria", "Marenza", "VALDORIA", "Ülmavia"]
 
 
@@ -19,7 +20,7 @@ class _Maker(random.Random):
         return self.choice(usual if self.random() < 0.88 else rare)
 
     def with_gaps(self, row: dict, *filled: str) -> dict:
-        return {name: v if name in filled or self.random() > 0.04 else None for name, v in row.items()}
+        return row | {name: None for name in row if name not in filled and self.random() <= 0.04}
 
     def employer(self) -> str:
         return self.choice(["ORG-0", self.choice(COMPANY_IDS), self.mostly(COMPANY_IDS, ["ORG-X"])])
@@ -86,10 +87,10 @@ class _Maker(random.Random):
         lines = [names]
         for _ in range(self.randrange(25)):
             given = self.answers()
-            cells = [str(given.get(name, "x")) for name in names]
-            cells[self.randrange(24)] = self.choice(["1", "NA", "", " 1 ", "1,5", "inf", "1e0", "1d"])
+            cells = [str(given.get(name, "x")).replace('"', '""') for name in names]
+            cells[self.randrange(24)] = self.choice(ODD_FIELDS)
             lines.append(self.mostly([cells], [cells[1:], [*cells, "1"], names, []]))
-        quoted = [['"' + c.replace('"', '""') + '"' if "," in c else c for c in line] for line in lines]
+        quoted = [[f'"{cell}"' if "," in cell else cell for cell in line] for line in lines]
         texts = [",".join(line) + self.mostly([""], ["", "", '"']) for line in quoted]
         return [
             {"file_id": file_id, "line_no": 2 * number + 3, "line_text": text}

@@ -20,7 +20,7 @@ from tests.rows import by_key, values
 
 
 def test_approximate_thresholds_are_close_in_rank(spark, sample_dir, people):
-    countries = pd.read_parquet(f"{sample_dir}/companies.parquet", columns=["company_id", "country"])
+    countries = pd.read_parquet(f"{sample_dir}/companies.parquet")[["company_id", "country"]]
     groups = dict(list(people.merge(countries).groupby("country").burnout_score))
     groups[None] = people.burnout_score
     estimated = estimates.approx_risk_thresholds(spark, sample_dir).collect()
@@ -39,8 +39,9 @@ def test_distinct_counts_for_all_months_and_for_a_range(spark, sample_dir, outpu
     spring = sketches.participation(stored, "2026-03", "2026-05")
     for estimated, months in [(everything, "1 AND 12"), (spring, "3 AND 5")]:
         exact = duckdb_over(sample_dir).sql(f"""
-            SELECT ['month_country', 'month', 'country', 'all'][grouping(label, country) + 1], label,
-                   country, count(*), count(DISTINCT respondent_id), count(DISTINCT company_id)
+            SELECT ['month_country', 'month', 'country', 'all'][grouping(label, country) + 1],
+                   label, country, count(*),
+                   count(DISTINCT respondent_id), count(DISTINCT company_id)
             FROM (SELECT *, strftime(submitted_at, '%Y-%m') AS label FROM response_feed)
             LEFT JOIN companies USING (company_id)
             WHERE month(submitted_at) BETWEEN {months} GROUP BY CUBE (label, country)""")
@@ -75,7 +76,8 @@ def test_bootstrap_intervals_agree_with_normal_theory(spark, sample_dir, people)
     found = by_key(intervals, "driver", "delta", "ci_low", "ci_high")
     for factor in RISK_FACTORS:
         groups = people.groupby("flag")[factor]
-        delta, error = groups.mean().diff().iloc[1], math.sqrt((groups.var() / groups.count()).sum())
+        delta = groups.mean().diff().iloc[1]
+        error = math.sqrt((groups.var() / groups.count()).sum())
         assert found[factor][0] == pytest.approx(delta, abs=1e-9)
         expected = (delta - 1.96 * error, delta + 1.96 * error)
         assert found[factor][1:] == pytest.approx(expected, abs=error)
@@ -97,8 +99,10 @@ def test_raking_meets_both_margins_with_multiplicative_weights(spark, sample_dir
     assert cells.converged.all()
     for margin in ("company_size", "work_mode"):
         wanted = broad[margin].value_counts(normalize=True).to_dict()
-        assert cells.groupby(margin).weighted_share.sum().to_dict() == pytest.approx(wanted, abs=1e-9)
-    assert np.allclose(cells.weight * cells.respondents / cells.respondents.sum(), cells.weighted_share)
+        reached = cells.groupby(margin).weighted_share.sum().to_dict()
+        assert reached == pytest.approx(wanted, abs=1e-9)
+    unweighted_share = cells.respondents / cells.respondents.sum()
+    assert np.allclose(cells.weight * unweighted_share, cells.weighted_share)
     weights = cells.pivot(index="company_size", columns="work_mode", values="weight")
     assert np.linalg.matrix_rank(weights, tol=1e-9) == 1
 
@@ -164,7 +168,8 @@ def test_regression_agrees_with_numpy(spark, sample_dir, people):
         terms = fitted[fitted.work_mode == mode].set_index("term").loc[design.columns]
         assert terms.coefficient.tolist() == pytest.approx(solution, rel=1e-8)
         assert set(terms.rows_used) == {len(used)}
-        assert np.allclose(terms.r_squared, 1 - residual / len(used) / used.burnout_score.var(ddof=0))
+        total = len(used) * used.burnout_score.var(ddof=0)
+        assert np.allclose(terms.r_squared, 1 - residual / total)
 
 
 def test_degenerate_regressions_and_correlations(spark):
@@ -179,7 +184,8 @@ def test_degenerate_regressions_and_correlations(spark):
             }.get(mode, {"age": None})
             staff.append(rows.respondent(len(staff), work_mode=mode, **given))
     table = rows.table(spark, "respondents", staff).repartition(7)
-    assert values(regression.score_regression(table), "work_mode", "r_squared") == [("flat score", None)] * 7
+    terms = regression.score_regression(table)
+    assert values(terms, "work_mode", "r_squared") == [("flat score", None)] * 7
     pairs = {row[:2]: row[2:] for row in regression.score_correlations(table).collect()}
     assert pairs["flat score", "sleep_hours"] == (40, None, 0)
     assert pairs["constant", "sleep_hours"] == (40, None, None)
@@ -196,12 +202,15 @@ def test_a_planted_programme_effect_is_recovered_despite_trend_and_selection(spa
             details = {"intervention_type": kind, "start_month": f"2026-{start:02d}"}
             programmes.append(rows.intervention(f"I{number}", f"C{number}", **details))
         for month in range(1, 13):
-            pressure = level + month + generator.gauss(0, 2) + planted.get(kind, 0) * (month > start)
+            effect = planted.get(kind, 0) * (month > start)
+            pressure = level + month + generator.gauss(0, 2) + effect
             months.append(rows.operations(f"C{number}", f"2026-{month:02d}", pressure))
+    staff = [rows.respondent(number, f"C{number}") for number in range(300)]
+    undated = rows.intervention("odd", start_month="soon")
     effects = impact.programme_effects(
-        flag_high_risk(rows.table(spark, "respondents", (rows.respondent(n, f"C{n}") for n in range(300)))),
+        flag_high_risk(rows.table(spark, "respondents", staff)),
         rows.table(spark, "companies", (rows.company(f"C{n}") for n in range(300))),
-        rows.table(spark, "interventions", [*programmes, rows.intervention("odd", start_month="soon")]),
+        rows.table(spark, "interventions", [*programmes, undated]),
         rows.table(spark, "monthly_operations", [*months, rows.operations("C0", "2026-1", None)]),
     ).collect()
     assert {row.intervention_type: row.measured for row in effects} == dict.fromkeys(planted, 100)

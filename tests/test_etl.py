@@ -1,5 +1,6 @@
 """The main batch job and the quality gate, from inputs to published files."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -46,7 +47,8 @@ def release_as_parquet(spark, release, tmp_path_factory):
     """The run's linked tables in a form that the reference SQL can read."""
     folder = tmp_path_factory.mktemp("linked")
     for name in LINKED:
-        release.read(name).select(schemas.TABLES[name].names).write.parquet(f"{folder}/{name}.parquet")
+        declared = release.read(name).select(schemas.TABLES[name].names)
+        declared.write.parquet(f"{folder}/{name}.parquet")
     return folder
 
 
@@ -71,7 +73,7 @@ def test_inputs_are_passed_on_and_no_row_is_lost(spark, release, messy_dir):
     data = DataFolder(spark, messy_dir)
     for name in LINKED[1:]:
         assert_same_table(release.read(name), data.read(name))
-    reasons = by_key(release.read("rejected_answers").groupBy("rejection_reason").count(), "rejection_reason", "count")
+    reasons = Counter(values(release.read("rejected_answers"), "rejection_reason"))
     assert sum(reasons.values()) + release.read("respondents").count() == data.survey.count()
     uncovered = values(release.read("uncovered_pools"), "survey_rows")
     assert sum(uncovered) == reasons.get("no_eligible_company", 0)
@@ -92,7 +94,7 @@ def test_the_report_job_reads_the_published_csv(spark, release, release_as_parqu
     assert_matches_sql(counts, report_sql.DASHBOARD_REPORT, release_as_parquet)
 
 
-def test_a_rerun_with_the_plans_for_large_inputs_gives_the_same_rows(spark, release, messy_dir, as_if_large):
+def test_a_rerun_at_scale_gives_the_same_rows(spark, release, messy_dir, as_if_large):
     again = batch.survey_etl(spark, messy_dir)
     assert_same_table(again, release.read("enriched_respondents").select(again.columns))
 
@@ -134,8 +136,8 @@ def test_a_strict_run_carries_extra_columns_along(spark, output):
     wider = answers.rows.withColumns({"team.name": F.lit("x"), "country": F.lit("own")})
     options = etl.EtlOptions(strict=True, file_format="parquet")
     release = etl.run_etl(replace(answers, rows=wider), companies, output, options=options)
-    enriched = release.read("enriched_respondents")
-    assert values(enriched, "`team.name`", "country_source", "country") == [("x", "own", "Valdoria")]
+    person = release.read("enriched_respondents").first()
+    assert (person["team.name"], person.country_source, person.country) == ("x", "own", "Valdoria")
 
 
 @pytest.mark.parametrize(

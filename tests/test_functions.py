@@ -19,18 +19,21 @@ def apply(spark):
     """Applies a column function to a list of values of one SQL type."""
 
     def applied(function, kind: str, inputs: list) -> list:
-        return values(frame(spark, f"x {kind}", [(x,) for x in inputs]).select(function(F.col("x"))))
+        table = frame(spark, f"x {kind}", [(x,) for x in inputs])
+        return values(table.select(function(table.x)))
 
     return applied
 
 
 def test_bands_are_closed_on_the_right(apply):
-    banded = apply(lambda x: numeric.band(x, (0, 2, 5), "ab"), "DOUBLE", [0, 0.1, 2, 2.1, 5, 6, None])
+    numbers = [0, 0.1, 2, 2.1, 5, 6, None]
+    banded = apply(lambda x: numeric.band(x, (0, 2, 5), "ab"), "DOUBLE", numbers)
     assert banded == [None, "a", "a", "b", "b", None, None]
 
 
 def test_clamping_keeps_null(apply):
-    assert apply(lambda x: numeric.clamp(x, 0, 1), "DOUBLE", [-1, 0.5, 2, None]) == [0, 0.5, 1, None]
+    clamped = apply(lambda x: numeric.clamp(x, 0, 1), "DOUBLE", [-1, 0.5, 2, None])
+    assert clamped == [0, 0.5, 1, None]
 
 
 def test_rounding_agrees_with_numpy(apply):
@@ -84,7 +87,8 @@ def test_a_calendar_needs_valid_ends_in_order(ends):
 def test_dates_are_utc_in_any_session_time_zone(spark, apply):
     instants = [datetime(2026, 1, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 12, tzinfo=UTC)]
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert apply(months.utc_date, "TIMESTAMP", instants) == [date(2026, 1, 1), date(1969, 12, 31)]
+        dates = apply(months.utc_date, "TIMESTAMP", instants)
+    assert dates == [date(2026, 1, 1), date(1969, 12, 31)]
 
 
 def test_draws_are_uniform_and_independent_across_purposes_and_seeds(spark):

@@ -83,7 +83,8 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, as_if_large):
     with temporary_settings(spark, {sizing.GROUP_ROW_LIMIT: "5000"}):
         assert len(sizing.hot_keys(facts, ["key"])) == 1
         joined = lookup(facts, labels, "key")
-    per_task = values(joined.groupBy(F.spark_partition_id()).agg(F.count_if(joined.key == -1).alias("n")), "n")
+    tasks = joined.select("key", F.spark_partition_id().alias("task"))
+    per_task = values(tasks.groupBy("task").agg(F.expr("count_if(key = -1) AS hot")), "hot")
     assert sum(per_task) == 100_000
     assert max(per_task) <= 40_000
 

@@ -42,7 +42,8 @@ def test_the_risk_classifier_beats_stress_alone_and_reloads(spark, sample_dir, p
 
     model = load_model(spark, output)
     again = classifiers.predict_risk(model, DataFolder(spark, sample_dir).respondents)
-    assert_same_table(*(t.select("respondent_id", "risk_probability") for t in (again, predictions)))
+    compared = ["respondent_id", "risk_probability"]
+    assert_same_table(again.select(compared), predictions.select(compared))
     odd = classifiers.predict_risk(model, rows.table(spark, "respondents", ODD_PEOPLE))
     assert all(0 < chance < 1 for chance in values(odd, "risk_probability"))
 
@@ -80,7 +81,8 @@ def test_labels_that_never_vary_and_no_labels_at_all(spark):
 
 
 def test_clusters_are_tight_stable_and_ordered_by_burnout(spark, sample_dir, people, output):
-    members = people.merge(learning.working_condition_clusters(spark, sample_dir, output).toPandas())
+    clustered = learning.working_condition_clusters(spark, sample_dir, output)
+    members = people.merge(clustered.toPandas())
     assert (members.complete == members[list(RISK_FACTORS)].notna().all(axis=1)).all()
     assert (members.complete == members.cluster_no.notna()).all() and len(members) == len(people)
     complete = members[members.complete]
@@ -121,7 +123,8 @@ def test_the_forecast_beats_the_previous_value(spark, sample_dir, output):
         assert np.allclose(found.actual, actual.reindex(found.index), equal_nan=True)
     assert predictions.predicted.between(20, 96).all()
 
-    errors = predictions[["predicted", "previous_value"]].sub(predictions.actual, axis=0).abs().mean()
+    misses = predictions[["predicted", "previous_value"]].sub(predictions.actual, axis=0)
+    errors = misses.abs().mean()
     reported = read_document(spark, current_path(spark, output), "backtest")
     assert errors.predicted < errors.previous_value
     assert [reported["model_error"], reported["previous_value_error"]] == pytest.approx([*errors])
@@ -151,7 +154,8 @@ def test_imputation_beats_the_mean_and_keeps_given_values(spark, sample_dir, peo
     completed = completed.set_index("respondent_id").loc[people.respondent_id].reset_index()
     for target in imputation.PLANNING_ANSWERS:
         own, given = estimates[estimates.column_name == target], people[target]
-        assert sorted(own.respondent_id) == sorted(people.respondent_id[people.held_out | given.isna()])
+        wanted = people.respondent_id[people.held_out | given.isna()]
+        assert sorted(own.respondent_id) == sorted(wanted)
         assert own.estimate.between(given.min(), given.max()).all()
         by_mean = (own.given_value - given[~people.held_out].mean()).abs().mean()
         assert (own.given_value - own.estimate).abs().mean() <= 0.97 * by_mean

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.errors import DataQualityError
 from emberline.operators import assignment, identifiers, quality, risk, validation
@@ -29,7 +30,8 @@ def test_the_flag_starts_at_the_interpolated_percentile(spark, scores, threshold
 def test_respondent_ids_follow_the_row_key_without_gaps(spark):
     answers = frame(spark, "file INT, line INT", [(2, 1), (1, 30), (1, 4)])
     numbered = identifiers.add_respondent_id(answers, ["file", "line"])
-    assert sorted(values(numbered)) == [("RSP-000001", 1, 4), ("RSP-000002", 1, 30), ("RSP-000003", 2, 1)]
+    expected = [("RSP-000001", 1, 4), ("RSP-000002", 1, 30), ("RSP-000003", 2, 1)]
+    assert sorted(values(numbered)) == expected
 
 
 def test_a_strict_check_fails_on_the_earliest_stage_only(spark, tmp_path):
@@ -70,8 +72,9 @@ def test_weights_fall_across_the_eligible_companies_only(spark):
 @pytest.mark.parametrize(("size", "ends"), [("Startup", (1.4, 0.7)), ("Large", (1, 1))])
 def test_draws_follow_the_weights(spark, size, ends):
     companies = [rows.company(name, company_size=size) for name in "ABCDEFG"]
-    answers = spark.range(400_000).selectExpr("id", f"'{size}' AS company_size", "'DevOps' AS job_role")
-    drawn = assignment.CompanyDraw(rows.table(spark, "companies", companies)).assign(answers, ["id"])
+    pool = {"company_size": F.lit(size), "job_role": F.lit("DevOps")}
+    draw = assignment.CompanyDraw(rows.table(spark, "companies", companies))
+    drawn = draw.assign(spark.range(400_000).withColumns(pool), ["id"])
     counts = np.array(values(drawn.groupBy("company_id").count().orderBy("company_id"), "count"))
     weights = np.linspace(*ends, len(companies))
     assert counts / counts.sum() == pytest.approx(weights / weights.sum(), abs=0.002)
@@ -80,7 +83,8 @@ def test_draws_follow_the_weights(spark, size, ends):
 def test_every_row_gets_an_eligible_company_or_none(spark, messy_dir, output):
     drawn = linking.company_assignment(spark, messy_dir, output).collect()
     eligible = {}
-    for size, role, company_id, *_ in duckdb_over(messy_dir).sql(linking_sql.CANDIDATE_WEIGHTS).fetchall():
+    weighted = duckdb_over(messy_dir).sql(linking_sql.CANDIDATE_WEIGHTS).fetchall()
+    for size, role, company_id, *_ in weighted:
         eligible.setdefault((size, role), []).append(company_id)
     assert len({row.source_row for row in drawn}) == len(drawn) == 400
     for row in drawn:

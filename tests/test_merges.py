@@ -51,7 +51,11 @@ def test_catalogue(spark, data, output):
 def test_only_a_newer_change_revives_a_deleted_intervention(spark, output):
     store = InterventionStore(spark, output)
     store.initialise(rows.table(spark, "interventions", [rows.intervention("X")]))
-    steps = [(rows.deletion(1, "X", 5), []), (rows.change(9, "X", 4), []), (rows.change(2, "X", 5), [2])]
+    steps = [
+        (rows.deletion(1, "X", at=5), []),
+        (rows.change(9, "X", at=4), []),
+        (rows.change(2, "X", at=5), [2]),
+    ]
     for change, remaining in steps:
         store.merge(rows.table(spark, "intervention_changes", [change]))
         assert values(store.read(), "change_id") == remaining

@@ -11,9 +11,10 @@ from emberline.functions.months import Calendar
 from emberline.operators import planning
 from emberline.queries import planning as queries
 from emberline.queries.shared_sql import FLAGGED
+from emberline.sources.tables import DataFolder
 from emberline.storage.releases import current_path
 from tests.compare import assert_matches_sql, assert_same_table
-from tests.rows import frame, values
+from tests.rows import by_key, frame, values
 
 DRAWS = 20_000
 MODE_SHARES = {"All": 0.46, "Remote": 0.18, "Hybrid": 0.25, "Onsite": 0.11}
@@ -60,7 +61,7 @@ def test_the_season_follows_the_month_in_any_calendar(spark):
     scored = _scored(spark, 0.0, 0.0, 5, 7)
     months = planning.project_operations(scored, Calendar.between("2027-12", "2028-01"))
     expected = {"2027-12": 45 + 28 * 0.10, "2028-01": 45 + 28 * 0.05}
-    assert dict(values(months, "period_month", "deadline_pressure_index")) == pytest.approx(expected)
+    assert by_key(months, "period_month", "deadline_pressure_index") == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -97,7 +98,8 @@ def test_existing_interventions_get_slots_starts_and_chances(spark, messy_dir, e
     expected = f"""
         WITH {FLAGGED}
         SELECT intervention_id, company_id,
-               (row_number() OVER (PARTITION BY company_id ORDER BY intervention_id) - 1)::INT AS slot,
+               row_number() OVER (PARTITION BY company_id ORDER BY intervention_id)::INT - 1
+                   AS slot,
                least(strftime(DATE '2025-12-01' + to_months(slot), '%Y-%m'), '2026-06')
                    AS proposed_start,
                active / (active + 0.62) AS active_probability
@@ -117,9 +119,23 @@ def test_proposed_targets_depend_on_the_seed_alone(spark, messy_dir):
 
 @pytest.mark.parametrize(
     ("query", "name"),
-    [(queries.intervention_budget, "budget"), (queries.operations_projection, "monthly_operations")],
+    [
+        (queries.intervention_budget, "budget"),
+        (queries.operations_projection, "monthly_operations"),
+    ],
 )
 def test_published_figures_are_the_rounded_results(spark, messy_dir, output, query, name):
     exact = query(spark, messy_dir, output)
     published = spark.read.parquet(f"{current_path(spark, output)}/{name}.parquet")
     assert_same_table(published, planning.rounded_for_publishing(exact))
+
+
+def test_the_full_plan_agrees_with_its_parts(spark, messy_dir):
+    plan = queries.planned_interventions(spark, messy_dir)
+    assert plan.dtypes == DataFolder(spark, messy_dir).interventions.dtypes
+    assert all(start <= end for start, end in values(plan, "start_month", "end_month"))
+    parts = queries.intervention_plan(spark, messy_dir).join(
+        queries.intervention_budget(spark, messy_dir), ["company_id", "slot"]
+    )
+    fixed = planning.rounded_for_publishing(parts.drop("slot"))
+    assert_same_table(plan.select(fixed.columns), fixed)

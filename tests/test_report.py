@@ -110,7 +110,8 @@ def test_display_headers_default_to_the_column_name(spark, messy_dir):
 def test_the_stress_sample_is_exact_uniform_and_reproducible(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     drawn = report.stress_sample(spark, sample_dir)
-    assert_same_table(people_panels.stress_sample(data.respondents.repartition(7), data.companies), drawn)
+    shuffled = data.respondents.repartition(7)
+    assert_same_table(people_panels.stress_sample(shuffled, data.companies), drawn)
 
     everyone = data.respondents.join(data.companies.drop("company_size"), "company_id", "left")
     assert drawn.exceptAll(everyone.select(drawn.columns)).isEmpty()

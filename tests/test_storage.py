@@ -21,9 +21,10 @@ from tests.compare import assert_same_table, plan_of
 from tests.rows import by_key, frame, values
 
 # Made-up text that careless writers and readers alter.
-AWKWARD = ["", " padded ", 'a "b", c', "back\\slash\\", "two\nlines", "NA", "null", "#1", "Ü😀", None]
+AWKWARD = ["a\rb", "a\r\nb", "a\nb", "", " padded ", "\t", 'a "b", c', '""', "back\\slash\\", "\0"]
+AWKWARD += ["NA", "null", "#1", "Ü😀", None]
 COMPANIES = [
-    rows.company(f"C{at}", company_alias=alias, latitude=None if at % 2 else 0.1 + 0.2)
+    rows.company(f"C{at:02d}", company_alias=alias, latitude=None if at % 2 else 0.1 + 0.2)
     for at, alias in enumerate(AWKWARD)
 ]
 
@@ -107,7 +108,7 @@ class TestContextTables:
         tables = exports.publish_context_tables(*context, output)
         assert_same_table(tables[INTERVENTIONS_TABLE], context[0])
         assert_same_table(tables[OPERATIONS_TABLE], context[1])
-        lookup = tables[OPERATIONS_TABLE].where("company_id = 'ORG-1'").groupBy("company_id").count()
+        lookup = tables[OPERATIONS_TABLE].where("company_id = 'ORG-1'").distinct()
         assert "SelectedBucketsCount: 1 out of 8" in plan_of(lookup)
 
     def test_a_failed_run_leaves_both_tables_as_they_were(self, spark, context, output):

@@ -9,11 +9,16 @@ from emberline.queries import streams_sql
 from emberline.sources.tables import DataFolder, read_stream
 from emberline.streaming.company_context import CompanyContext
 from emberline.streaming.quality_monitor import QualityMonitor
-from emberline.streaming.submissions import CompanyAlerts, DailyRisk, ResponseIngest, RiskTransitions
+from emberline.streaming.submissions import (
+    CompanyAlerts,
+    DailyRisk,
+    ResponseIngest,
+    RiskTransitions,
+)
 from tests import rows
 from tests.compare import assert_matches_sql
 from tests.messy import messy_tables
-from tests.rows import values
+from tests.rows import by_key, values
 
 
 class Inbox:
@@ -94,9 +99,11 @@ def test_a_restart_keeps_the_threshold_and_quarantines_once(spark, respondents,
     ResponseIngest(output, respondents, companies, company_context(*context))
     job = ResponseIngest(output, respondents.limit(1), companies, company_context(*context))
     invalid = rows.submission(2, 1, work_mode="remote")
-    enriched = job.catch_up(Inbox(spark, tmp_path).deliver(rows.submission(1, 1, score=3), invalid, invalid))
+    stream = Inbox(spark, tmp_path).deliver(rows.submission(1, 1, score=3), invalid, invalid)
+    enriched = job.catch_up(stream)
     assert values(enriched, "high_burnout_risk") == [0]
-    assert values(job.rejected(), "work_mode", "rejection_reason") == [("remote", "unexpected_work_mode")]
+    quarantined = values(job.rejected(), "work_mode", "rejection_reason")
+    assert quarantined == [("remote", "unexpected_work_mode")]
 
 
 def test_a_horizon_drops_repeats_and_rows_beyond_it(spark, respondents, tmp_path, output):
@@ -104,7 +111,7 @@ def test_a_horizon_drops_repeats_and_rows_beyond_it(spark, respondents, tmp_path
     job.catch_up(inbox.deliver(rows.submission(1, 1, at=30)))
     late = [rows.submission(1, 1, at=30), rows.submission(2, 1, at=25), rows.submission(3, 1, at=5)]
     days = job.catch_up(inbox.deliver(*late))
-    assert sorted(values(days, "submitted_on", "submissions")) == [(rows.day(n).date(), 1) for n in (25, 30)]
+    assert by_key(days, "submitted_on", "submissions") == {rows.day(n).date(): 1 for n in (25, 30)}
 
 
 def test_a_company_disappears_with_its_last_intervention(spark, tmp_path, output):
