@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emberline.functions.months import month_number
 from emberline.functions.numeric import band
 from emberline.operators.joins import lookup
-from emberline.operators.risk import risk_by
+from emberline.operators.tallies import risk_by
 from emberline.operators.trends import monthly_pressure
 from emberline.storage.scratch import stage
 from emberline.vocabulary import STARTED_STATUSES

@@ -54,7 +54,7 @@ def _fit(training: DataFrame, encoding: Encoding, targets: Sequence[str]) -> Lin
     return LinearModel(encoding, scores)
 
 
-def estimates_to_review(
+def estimates_in_long_form(
     estimated: DataFrame, targets: Sequence[str] = PLANNING_ANSWERS
 ) -> DataFrame:
     """One row per missing answer and, to measure the error by, per answer of a held-out person."""
@@ -66,8 +66,10 @@ def estimates_to_review(
         )
         for target in targets
     )
+    has_gap = F.expr(" OR ".join(f"{target} IS NULL" for target in targets))
     return (
-        estimated.select("respondent_id", F.inline(F.array(*answers)))
+        estimated.where(is_held_out() | has_gap)
+        .select("respondent_id", F.inline(F.array(*answers)))
         .withColumn("held_out", is_held_out())
         .where("held_out OR given_value IS NULL")
         .select("respondent_id", "column_name", "held_out", "given_value", "estimate")

@@ -1,8 +1,8 @@
 """Linear models over a person's answers: how answers become features, and how models are applied.
 
-A fitted model is a handful of numbers. It is stored as JSON and applied with Spark's array
-functions, so scoring needs no Python on the executors. Writing out one expression per feature
-would be slower: the code that Spark generates for it is too long for the JVM to compile.
+A fitted model is a handful of numbers. It is stored as JSON and applied as column expressions, so
+scoring needs no Python on the executors. Texts go through array functions, which also keeps Spark
+from fusing all features into one generated method, too long for the JVM to compile.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.errors import DataQualityError
+from emberline.functions.text import value_for
 from emberline.operators.quality import value_counts
 from emberline.session import run_together
 
@@ -58,13 +59,26 @@ class Encoding:
 
     def features(self) -> Column:
         """A row's features, as an array."""
-        distances = ", ".join(f"{name} - {mean!r}D" for name, (mean, _) in self.numbers.items())
-        clipped = F.zip_with(
-            F.expr(f"array({distances})"),
-            _constants([limit for _, limit in self.numbers.values()]),
-            lambda gap, limit: F.greatest(F.least(F.coalesce(gap, F.lit(0.0)), limit), -limit),
+        numbers = F.expr(f"array({', '.join(self._distances())})")
+        return F.concat(numbers, *map(self._indicators, self.texts))
+
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The dot product of `features` and `weights`, without building the array."""
+        unused = iter(weights)
+        numbers = F.expr(" + ".join(f"{next(unused)!r}D * {term}" for term in self._distances()))
+        texts = [
+            value_for(F.col(name), {value: next(unused) for value in values})
+            for name, values in self.texts.items()
+        ]
+        return numbers + F.aggregate(
+            F.array(*texts), F.lit(0.0), lambda total, weight: total + F.nvl(weight, F.lit(0.0))
         )
-        return F.concat(clipped, *map(self._indicators, self.texts))
+
+    def _distances(self) -> list[str]:
+        return [
+            f"greatest(least(nvl({name} - {mean!r}D, 0), {limit!r}D), -{limit!r}D)"
+            for name, (mean, limit) in self.numbers.items()
+        ]
 
     def _indicators(self, name: str) -> Column:
         values = F.lit(list(self.texts[name]))
@@ -80,12 +94,12 @@ class LinearModel:
 
     def add_scores(self, answers: DataFrame) -> DataFrame:
         """Add one column per score."""
-        sums = {
-            name: intercept + _dot(F.col("_features"), _constants(weights))
-            for name, (intercept, *weights) in self.scores.items()
-        }
-        encoded = answers.withColumn("_features", self.encoding.features())
-        return encoded.withColumns(sums).drop("_features")
+        return answers.withColumns(
+            {
+                name: intercept + self.encoding.weighted_sum(weights)
+                for name, (intercept, *weights) in self.scores.items()
+            }
+        )
 
     def to_document(self) -> dict[str, Any]:
         """The model as plain values, fit for JSON."""
@@ -97,15 +111,6 @@ class LinearModel:
         return cls(Encoding(**document["encoding"]), document["scores"])
 
 
-def _constants(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
-
-
-def _dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def _centres_and_limits(training: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
     values = training.select(F.posexplode(F.array(*numbers)))
     moments = values.groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).collect()

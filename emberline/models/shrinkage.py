@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.operators.risk import risk_by
+from emberline.operators.tallies import risk_by
 from emberline.storage.scratch import stage_if_large
 
 _BISECTIONS = 100

@@ -14,7 +14,7 @@ from emberline.functions.numeric import NOISE, band, denoise, percentage_points,
 from emberline.functions.text import count_text, percent_text, position_in, thousands_text
 from emberline.operators.context import lacks_response
 from emberline.operators.groups import top_rows
-from emberline.operators.risk import CONDITION_MEANS, baseline_rate, risk_by
+from emberline.operators.tallies import CONDITION_MEANS, baseline_rate, risk_by, tally
 from emberline.vocabulary import BURNOUT_LEVELS
 
 # What the report shows about a company. One that lacks any of it counts only towards totals.
@@ -258,22 +258,15 @@ def level_composition(view: DataFrame, companies: DataFrame) -> DataFrame:
 def recovery_profile(view: DataFrame, companies: DataFrame) -> DataFrame:
     """Balance, sleep and support against risk. Companies that look alike to a reader are merged."""
     label = SHOWN_IDENTITY[1:5]
-    answers = ["work_life_balance", "sleep_hours", "manager_support"]
-    sums = view.groupBy("company_id").agg(
-        F.expr("count(*) AS people"),
-        F.expr("sum(high_burnout_risk) AS flagged"),
-        *(F.expr(f"sum({answer}) AS {answer}_sum") for answer in answers),
-        *(F.expr(f"count({answer}) AS {answer}_count") for answer in answers),
+    labelled = tally(view, "company_id").join(
+        companies.select("company_id", *label).dropna(), "company_id"
     )
-    means = (f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}_avg" for name in answers)
-    delta = percentage_points(F.col("high_risk_rate"), baseline_rate(view))
-    return (
-        sums.join(companies.select("company_id", *label).dropna(), "company_id")
-        .groupBy(label)
-        .agg(
-            F.expr("sum(people) AS respondents"),
-            F.expr("sum(flagged) / sum(people) AS high_risk_rate"),
-            *map(F.expr, means),
-        )
-        .withColumn("risk_delta_pp", delta)
+    return risk_by(labelled, *label).select(
+        *label,
+        "respondents",
+        "high_risk_rate",
+        "work_life_balance_avg",
+        "sleep_hours_avg",
+        "manager_support_avg",
+        percentage_points(F.col("high_risk_rate"), baseline_rate(view)).alias("risk_delta_pp"),
     )

@@ -7,7 +7,8 @@ from emberline import schemas
 from emberline.functions.text import quoted_name
 from emberline.operators.context import INTERVENTION_MEASURES, OPERATION_MEANS, lacks_response
 from emberline.operators.joins import lookup
-from emberline.operators.risk import CONDITION_MEANS, add_experience_group, add_risk_flag, risk_by
+from emberline.operators.risk import add_experience_group, add_risk_flag
+from emberline.operators.tallies import CONDITION_MEANS, risk_by
 from emberline.storage.scratch import stage
 
 # The catalogue columns of the metrics table. A company that lacks one of them has no metrics.

@@ -1,4 +1,7 @@
-"""The report's datasets about groups of people. Each takes a view of flagged respondents."""
+"""The report's datasets about groups of people.
+
+Each takes a view of flagged respondents. All but the sample also take a tally of such a view.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +10,8 @@ from emberline.functions.draws import uniform
 from emberline.functions.numeric import percentage_points
 from emberline.functions.text import position_in
 from emberline.operators.groups import add_position
-from emberline.operators.risk import EXPERIENCE_GROUPS, add_experience_group, risk_by
+from emberline.operators.risk import EXPERIENCE_GROUPS, add_experience_group
+from emberline.operators.tallies import mean_answer, risk_by
 from emberline.sizing import is_small
 from emberline.storage.scratch import stage, stage_if_large
 from emberline.vocabulary import RESPONDENT_SEED, RISK_FACTOR_LABELS, WORK_MODES
@@ -74,8 +78,8 @@ def factor_contrast(view: DataFrame) -> DataFrame:
         F.struct(
             F.lit(label).alias("driver"),
             F.lit(story).alias("story"),
-            F.expr(f"avg(if(high_burnout_risk = 1, {answer}, NULL)) AS flagged_avg"),
-            F.expr(f"avg(if(high_burnout_risk = 0, {answer}, NULL)) AS other_avg"),
+            mean_answer(view, answer, "high_burnout_risk = 1").alias("flagged_avg"),
+            mean_answer(view, answer, "high_burnout_risk = 0").alias("other_avg"),
         )
         for answer, (label, story) in RISK_FACTOR_LABELS.items()
     ]

@@ -12,7 +12,7 @@ from emberline.functions.numeric import clamp, denoise, round_half_even
 from emberline.functions.text import value_for, zero_padded
 from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
-from emberline.operators.risk import risk_by
+from emberline.operators.tallies import risk_by
 from emberline.storage.scratch import stage_if_large
 from emberline.vocabulary import ALL_MODES, ALL_ROLES, INTERVENTION_TYPES, PLANNING_SEED
 

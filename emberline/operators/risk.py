@@ -19,15 +19,6 @@ RISK_QUANTILE = 0.75
 EXPERIENCE_EDGES = (-0.01, 2, 5, 8, math.inf)
 EXPERIENCE_GROUPS = ("0-2 junior", "3-5 intermedia", "6-8 senior", "9+ muy experimentada")
 
-# The means that describe working conditions, with the answer each one is taken from.
-CONDITION_MEANS = {
-    "work_hours_avg": "work_hours_per_week",
-    "overtime_avg": "overtime_hours",
-    "manager_support_avg": "manager_support",
-    "work_life_balance_avg": "work_life_balance",
-    "sleep_hours_avg": "sleep_hours",
-}
-
 
 class RiskBaseline(NamedTuple):
     """A population's risk threshold and the share that reaches it; None for no population."""
@@ -74,22 +65,3 @@ def add_experience_group(respondents: DataFrame) -> DataFrame:
     """Add the experience band; null for missing or negative years."""
     group = band(F.col("experience_years"), EXPERIENCE_EDGES, EXPERIENCE_GROUPS)
     return respondents.withColumn("experience_group", group)
-
-
-def risk_by(flagged: DataFrame, *keys: Column | str) -> DataFrame:
-    """Headcount, risk and mean working conditions per group.
-
-    Callers select the measures they need, and Spark reads only the answers behind those.
-    """
-    return flagged.groupBy(*keys).agg(
-        F.expr("count(*) AS respondents"),
-        F.expr("sum(high_burnout_risk) AS flagged"),
-        F.expr("sum(high_burnout_risk) / count(*) AS high_risk_rate"),
-        F.expr("avg(burnout_score) AS burnout_avg"),
-        *(F.expr(f"avg({answer}) AS {name}") for name, answer in CONDITION_MEANS.items()),
-    )
-
-
-def baseline_rate(flagged: DataFrame) -> Column:
-    """The flagged share of all rows, as a scalar subquery to compare groups with."""
-    return flagged.agg(F.avg("high_burnout_risk")).scalar()

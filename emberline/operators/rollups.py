@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberline.functions.numeric import percentage_points
 from emberline.operators.company_panels import SHOWN_IDENTITY, is_shown, ranking_order
 from emberline.operators.context import intervention_summary
-from emberline.operators.risk import risk_by
+from emberline.operators.tallies import risk_by
 from emberline.storage.scratch import stage_if_large
 
 # The cube's dimensions, each with the number that it adds to `rolled_up` when it is summed over.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from emberline.operators.groups import add_totals
 from emberline.operators.joins import lookup
 from emberline.operators.quantiles import exact_quantiles
-from emberline.operators.risk import reaches, risk_by
+from emberline.operators.risk import reaches
+from emberline.operators.tallies import risk_by
 from emberline.storage.scratch import stage_if_large
 from emberline.vocabulary import BURNOUT_LEVELS
 

@@ -6,16 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from emberline.operators import company_panels, context_panels, people_panels
-from emberline.operators.risk import flag_high_risk
-from emberline.operators.views import (
-    ANSWER_FILTERS,
-    Selection,
-    among,
-    of_view_companies,
-    select_view,
-)
+from emberline.operators.joins import lookup
+from emberline.operators.risk import add_experience_group, flag_high_risk
+from emberline.operators.tallies import tally
+from emberline.operators.views import ANSWER_FILTERS, Selection, among, select_view
 from emberline.plans.gate import LinkedTables
 from emberline.session import run_together
+from emberline.sizing import is_small
 from emberline.sources.tables import DataFolder
 from emberline.storage.formats import format_of
 from emberline.storage.releases import Release, publish
@@ -41,33 +38,44 @@ def report_datasets(
     The risk threshold comes from all respondents and the baseline from the view. The status
     filter also narrows the action mix, but never a company's context.
     """
-    companies = tables.companies
-    flagged = flag_high_risk(tables.respondents.select(_USED_COLUMNS))
+    spark, companies = tables.respondents.sparkSession, tables.companies
+    flagged = add_experience_group(flag_high_risk(tables.respondents.select(_USED_COLUMNS)))
     view = select_view(flagged, selection, companies, tables.interventions)
     if selection.filters_companies:
         view = stage(view)
-    rollup = stage(company_panels.company_rollup(view, companies, tables.context()))
+    by_company, by_segment = run_together(
+        spark,
+        partial(_condensed, view, "company_id", "burnout_level"),
+        partial(_condensed, view, "job_role", "work_mode", "experience_group", "high_burnout_risk"),
+    )
+    rollup = stage(company_panels.company_rollup(by_company, companies, tables.context()))
     programmes = among(tables.interventions, "status", selection.intervention_statuses)
 
+    def in_view(table: DataFrame) -> DataFrame:
+        return lookup(table, rollup.select("company_id"), "company_id", "left_semi")
+
     panels: dict[str, Callable[[], DataFrame]] = {
-        "view_kpis": partial(company_panels.view_kpis, rollup, flagged),
-        "level_composition": partial(company_panels.level_composition, view, companies),
-        "risk_vs_response": partial(company_panels.risk_vs_response, rollup),
-        "monthly_trend": lambda: context_panels.monthly_trend(
-            of_view_companies(tables.operations, rollup)
-        ),
-        "investment_vs_risk": partial(company_panels.investment_vs_risk, rollup),
-        "role_risk": partial(people_panels.role_risk, view),
-        "driver_contrast": partial(people_panels.factor_contrast, view),
-        "action_mix": lambda: context_panels.action_mix(of_view_companies(programmes, rollup)),
-        "top_risk_companies": partial(company_panels.top_risk_companies, rollup),
-        "experience_risk": partial(people_panels.experience_risk, view),
-        "role_mode_matrix": partial(people_panels.role_mode_matrix, view),
-        "recovery_profile": partial(company_panels.recovery_profile, view, companies),
-        "stress_sample": partial(people_panels.stress_sample, view, companies),
-        "executive_table": partial(company_panels.executive_table, rollup),
+        "view_kpis": lambda: company_panels.view_kpis(rollup, flagged),
+        "level_composition": lambda: company_panels.level_composition(by_company, companies),
+        "risk_vs_response": lambda: company_panels.risk_vs_response(rollup),
+        "monthly_trend": lambda: context_panels.monthly_trend(in_view(tables.operations)),
+        "investment_vs_risk": lambda: company_panels.investment_vs_risk(rollup),
+        "role_risk": lambda: people_panels.role_risk(by_segment),
+        "driver_contrast": lambda: people_panels.factor_contrast(by_segment),
+        "action_mix": lambda: context_panels.action_mix(in_view(programmes)),
+        "top_risk_companies": lambda: company_panels.top_risk_companies(rollup),
+        "experience_risk": lambda: people_panels.experience_risk(by_segment),
+        "role_mode_matrix": lambda: people_panels.role_mode_matrix(by_segment),
+        "recovery_profile": lambda: company_panels.recovery_profile(by_company, companies),
+        "stress_sample": lambda: people_panels.stress_sample(view, companies),
+        "executive_table": lambda: company_panels.executive_table(rollup),
     }
-    return dict(zip(panels, run_together(view.sparkSession, *panels.values()), strict=True))
+    return dict(zip(panels, run_together(spark, *panels.values()), strict=True))
+
+
+def _condensed(view: DataFrame, *keys: str) -> DataFrame:
+    """A staged tally that several datasets can share, so that a large view is scanned once."""
+    return view if is_small(view) else stage(tally(view, *keys))
 
 
 def publish_report(
@@ -81,7 +89,7 @@ def publish_report(
     with job_scratch(data.spark):
         respondents = data.respondents.select(_USED_COLUMNS)
         if format_of(data.path("respondents")) != "parquet":
-            # Every dataset scans the respondents, and text would be parsed anew each time.
+            # The respondents are scanned several times, and text would be parsed anew each time.
             respondents = stage(respondents)
         context = data.or_empty("interventions"), data.or_empty("monthly_operations")
         datasets = report_datasets(LinkedTables(respondents, data.companies, *context), selection)

@@ -1,4 +1,4 @@
-"""Reference SQL for the questions beyond the report."""
+"""DuckDB SQL for the questions beyond the report."""
 
 from emberline.queries.shared_sql import CONTEXT, FLAGGED, IS_ACTIVE, SHOWN, month_of, threshold_of
 

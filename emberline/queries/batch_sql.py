@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs."""
+"""DuckDB SQL for the batch jobs."""
 
 from emberline.queries.shared_sql import (
     ANSWER_NAMES,

@@ -1,4 +1,4 @@
-"""Reference SQL for the company service's questions. Its case folding is that of `lower`."""
+"""DuckDB SQL for the company service's questions. Its case folding is that of `lower`."""
 
 from emberline.queries.shared_sql import METRICS
 

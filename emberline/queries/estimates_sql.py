@@ -1,4 +1,4 @@
-"""Reference SQL for the estimates that have an exact value."""
+"""DuckDB SQL for the estimates that have an exact value."""
 
 from emberline.queries.shared_sql import ANSWER_NAMES
 

@@ -49,4 +49,4 @@ def missing_answer_imputation(
     """Estimate missing overtime, support and sleep answers, and publish the completed table."""
     estimated = imputation.add_estimates(DataFolder(spark, data_dir).respondents)
     publish(spark, or_scratch(spark, output), {"respondents": imputation.completed(estimated)})
-    return imputation.estimates_to_review(estimated)
+    return imputation.estimates_in_long_form(estimated)

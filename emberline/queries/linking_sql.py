@@ -1,4 +1,4 @@
-"""Reference SQL for flags, draw weights, context and pseudonyms."""
+"""DuckDB SQL for flags, draw weights, context and pseudonyms."""
 
 from emberline.queries.shared_sql import (
     CONTEXT,

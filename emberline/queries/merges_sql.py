@@ -1,4 +1,4 @@
-"""Reference SQL for the merges: each table rebuilt from scratch."""
+"""DuckDB SQL for the merges: each table rebuilt from scratch."""
 
 from emberline.queries.shared_sql import (
     ANSWERS,

@@ -1,4 +1,4 @@
-"""Reference SQL for the planning rules that involve no draw."""
+"""DuckDB SQL for the planning rules that involve no draw."""
 
 from emberline.queries.shared_sql import FLAGGED
 

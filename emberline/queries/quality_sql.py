@@ -1,4 +1,4 @@
-"""Reference SQL for the input checks."""
+"""DuckDB SQL for the input checks."""
 
 from emberline.queries.shared_sql import (
     ANSWER_NAMES,

@@ -1,4 +1,4 @@
-"""Reference SQL for the report's datasets, each with its default selection."""
+"""DuckDB SQL for the report's datasets, each with its default selection."""
 
 from emberline.queries.shared_sql import (
     CONDITION_MEANS,

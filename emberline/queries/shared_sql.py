@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL, in DuckDB's dialect over views named like the tables.
+"""Building blocks of the SQL that the tests run in DuckDB, over views named like the tables.
 
 The SQL states results in the plainest way, with no regard for scale, and on purpose shares no
 constant with the Spark code that it is used to test.

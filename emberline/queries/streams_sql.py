@@ -1,4 +1,4 @@
-"""Reference SQL for the streaming jobs: what they hold once everything has arrived."""
+"""DuckDB SQL for the streaming jobs: what they hold once everything has arrived."""
 
 from emberline.queries.shared_sql import (
     CONTEXT,

@@ -27,6 +27,7 @@ _STRAY_CHARACTER = "[^-+0-9.eE ]"
 
 _TEXTS = [field.name for field in schemas.ANSWERS if field.dataType == schemas.STRING]
 _NUMBERS = [field for field in schemas.ANSWERS if field.dataType != schemas.STRING]
+_NUMBER_NAMES = [field.name for field in _NUMBERS]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -82,36 +83,18 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     one has a reason and keeps its `line_text`. Store the result before filtering on the reason, or
     Spark will parse again for every condition behind it.
     """
-    number_names = [field.name for field in _NUMBERS]
-    layouts = headers.select(
-        "file_id",
-        "header_line",
-        "accepted",
-        "extra_names",
-        F.size("names").alias("width"),
-        _positions_of(F.lit(_TEXTS)).alias("text_at"),
-        _positions_of(F.lit(number_names)).alias("number_at"),
-        _positions_of(F.col("extra_names")).alias("extra_at"),
-    )
-    culprit = F.get(F.lit(number_names), F.array_position("numbers", _unreadable()).cast("int") - 1)
-    reason = (
-        F.when(~F.col("accepted"), "missing_columns")
-        .when(F.isnull("fields"), "broken_quoting")
-        .when(F.size("fields") != F.col("width"), "wrong_field_count")
-        .otherwise(F.concat(F.lit("not_a_number:"), culprit))
-    )
     typed = {name: f"texts[{at}]" for at, name in enumerate(_TEXTS)} | {
         field.name: f"try_cast(numbers[{at}] AS {field.dataType.simpleString()})"
         for at, field in enumerate(_NUMBERS)
     }
     return (
-        lookup(spread(lines).where("line_text != ''"), layouts, "file_id")
+        lookup(spread(lines).where("line_text != ''"), _layouts(headers), "file_id")
         .where("line_no > header_line")
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("texts", _values_at("text_at"))
         .withColumn("numbers", F.transform(_values_at("number_at"), _as_number))
         .withColumn("extras", _fields_at("extra_at"))
-        .withColumn("rejection_reason", reason)
+        .withColumn("rejection_reason", _rejection_reason())
         .selectExpr(
             *LINE_KEY,
             *(f"{typed[name]} AS {name}" for name in schemas.ANSWERS.names),
@@ -122,6 +105,20 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Per file: how many fields a line has, and where the texts, numbers and extras are."""
+    return headers.select(
+        "file_id",
+        "header_line",
+        "accepted",
+        "extra_names",
+        F.size("names").alias("width"),
+        _positions_of(F.lit(_TEXTS)).alias("text_at"),
+        _positions_of(F.lit(_NUMBER_NAMES)).alias("number_at"),
+        _positions_of(F.col("extra_names")).alias("extra_at"),
+    )
+
+
 def _positions_of(names: Column) -> Column:
     return F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
 
@@ -136,13 +133,22 @@ def _values_at(positions: str) -> Column:
     return F.transform(found, lambda text: F.when(~text.isin(*MISSING_TOKENS), text))
 
 
-def _unreadable() -> Column:
-    return F.lit(math.nan)
-
-
 def _as_number(text: Column, position: Column) -> Column:
-    """The value of a numeric answer, or NaN if its text is not a finite number of its type."""
+    """The value of a numeric answer; infinite if its text is not a number of its type."""
     is_whole = position.isin([at for at, n in enumerate(_NUMBERS) if n.dataType == schemas.INT])
     value = F.when(is_whole, text.try_cast("int").cast("double")).otherwise(text.try_cast("double"))
-    is_plain = ~text.rlike(_STRAY_CHARACTER) & (F.abs(value) < math.inf)
-    return F.when(is_plain, value).when(text.isNotNull(), _unreadable())
+    return F.coalesce(
+        F.when(~text.rlike(_STRAY_CHARACTER), value), F.when(text.isNotNull(), math.inf)
+    )
+
+
+def _rejection_reason() -> Column:
+    """The line's first fault; null if it has none."""
+    is_unreadable = F.transform("numbers", lambda number: F.abs(number) == math.inf)
+    culprit = F.get(F.lit(_NUMBER_NAMES), F.array_position(is_unreadable, True).cast("int") - 1)
+    return (
+        F.when(~F.col("accepted"), "missing_columns")
+        .when(F.isnull("fields"), "broken_quoting")
+        .when(F.size("fields") != F.col("width"), "wrong_field_count")
+        .otherwise(F.concat(F.lit("not_a_number:"), culprit))
+    )

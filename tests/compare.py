@@ -26,6 +26,11 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def tolerance_for(query: str) -> float:
+    """Only the executive table rounds means, which may fall on either side of a half."""
+    return 0.0101 if query == "executive_table" else 1e-9
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     def plain(value):
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
@@ -56,10 +61,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame):
+def assert_same_table(actual: DataFrame, expected: DataFrame, tolerance: float = 1e-9):
     """Both have the same columns, types and rows."""
     assert actual.dtypes == expected.dtypes, f"\n{actual.dtypes}\n{expected.dtypes}"
-    assert_same_rows(_rows(actual.toArrow()), _rows(expected.toArrow()))
+    assert_same_rows(_rows(actual.toArrow()), _rows(expected.toArrow()), tolerance)
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str, tolerance: float = 1e-9):

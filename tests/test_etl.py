@@ -44,7 +44,7 @@ def release(spark, messy_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def release_as_parquet(spark, release, tmp_path_factory):
-    """The run's linked tables in a form that the reference SQL can read."""
+    """The run's linked tables in a form that DuckDB can read."""
     folder = tmp_path_factory.mktemp("linked")
     for name in LINKED:
         declared = release.read(name).select(schemas.TABLES[name].names)

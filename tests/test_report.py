@@ -1,27 +1,38 @@
 """The report's filters, its special cases and the order of its rows."""
 
+from functools import partial
+
 import pytest
 
 from emberline.operators import company_panels, people_panels
 from emberline.operators.views import Selection, select_view
 from emberline.plans.report import publish_report
 from emberline.queries import report
+from emberline.session import run_together, temporary_settings
 from emberline.sources.tables import DataFolder
 from tests import rows
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, tolerance_for
 from tests.rows import by_key, frame, values
+from tests.scale import AS_IF_LARGE
+
+NARROW_VIEW = Selection(
+    work_modes=["Remote", "Onsite"], countries=["Valdoria"], intervention_statuses=["Paused"]
+)
 
 
 def test_each_published_dataset_equals_the_query_of_its_name(spark, messy_dir, output):
-    selection = Selection(
-        work_modes=["Remote", "Onsite"], countries=["Valdoria"], intervention_statuses=["Paused"]
-    )
-    release = publish_report(DataFolder(spark, messy_dir), output, selection)
-    assert len(release.names) == 14
-    for name in release.names:
+    direct = publish_report(DataFolder(spark, messy_dir), output, NARROW_VIEW)
+    with temporary_settings(spark, AS_IF_LARGE):
+        from_tallies = publish_report(DataFolder(spark, messy_dir), output, NARROW_VIEW)
+
+    def compare(name: str) -> None:
         query = report.factor_contrast if name == "driver_contrast" else getattr(report, name)
-        assert not release.read(name).isEmpty()
-        assert_same_table(release.read(name), query(spark, messy_dir, selection))
+        assert not direct.read(name).isEmpty()
+        assert_same_table(direct.read(name), query(spark, messy_dir, NARROW_VIEW))
+        assert_same_table(from_tallies.read(name), direct.read(name), tolerance_for(name))
+
+    assert len(direct.names) == 14
+    run_together(spark, *(partial(compare, name) for name in direct.names))
 
 
 def test_an_empty_view_gives_zero_figures_and_no_other_rows(spark, tmp_path, output):
