@@ -29,7 +29,8 @@ def cluster_conditions(
 ) -> Clustering:
     """Group the people who gave all `answers`; clusters are numbered by rising burnout score.
 
-    Distances are measured in standard deviations, so that no answer dominates by its unit.
+    Distances are measured in standard deviations, so that no answer dominates by its unit. The
+    seed repeats a result only for the same partitioning of the input.
     """
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in answers))
     complete = respondents.where(is_complete)
@@ -49,6 +50,7 @@ def cluster_conditions(
     )
     profiles = _profiles(assigned.where(is_complete), ["burnout_score", *answers])
     means = [f"{name}_avg * {scale!r}D" for name, scale in zip(answers, scales, strict=True)]
+    # There is one profile per cluster.
     members = assigned.join(F.broadcast(profiles), "centre", "left").select(
         "respondent_id",
         is_complete.alias("complete"),

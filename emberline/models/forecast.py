@@ -64,7 +64,10 @@ def _steps(monthly: DataFrame) -> DataFrame:
 
 
 def _monthly_sums(steps: DataFrame) -> DataFrame:
-    """Per month: the peers' level, and the normal equations of the steps that end in it."""
+    """Per month: the peers' level, and the normal equations of the steps that end in it.
+
+    That is one short row per calendar month, however many companies there are.
+    """
     products = (f"sum({a} * {b})" for a in _SIGNALS for b in [*_SIGNALS, "next_distance"])
     equations = steps.groupBy(F.col("next_month").alias("month")).agg(
         F.expr(f"array({', '.join(products)}) AS products")

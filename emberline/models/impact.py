@@ -17,7 +17,7 @@ from emberline.functions.numeric import band
 from emberline.operators.joins import lookup
 from emberline.operators.tallies import risk_by
 from emberline.operators.trends import monthly_pressure
-from emberline.storage.scratch import stage
+from emberline.storage.scratch import stage, stage_if_large
 from emberline.vocabulary import STARTED_STATUSES
 
 # Companies count as similar within these right-closed bands of their high-risk rate.
@@ -45,14 +45,13 @@ def programme_effects(
     `expected_impact` is stated. A type without a measured start has no estimates. Programmes
     that start close together share their effects.
     """
-    starts = stage(_first_starts(interventions))
     changes = stage(
         _changes_around_each_month(operations, span)
         .join(_strata(flagged, companies), "company_id")
-        .join(starts.groupBy("company_id").agg(F.min("month").alias("first")), "company_id", "left")
+        .join(_first_exposures(interventions), "company_id", "left")
     )
     controls = (
-        changes.where(f"coalesce(first > month + {span:d}, true)")
+        changes.where(f"coalesce(exposed_from > month + {span:d}, true)")
         .groupBy(_CELL)
         .agg(
             F.expr("count(*) AS controls"),
@@ -61,8 +60,14 @@ def programme_effects(
         )
         .where(F.col("controls") >= min_controls)
     )
-    treated = starts.join(changes, ["company_id", "month"], "left")
-    return _effects(lookup(treated, stage(controls), _CELL))
+    treated = _first_starts(interventions).join(changes, ["company_id", "month"], "left")
+    return _effects(lookup(treated, stage_if_large(controls), _CELL))
+
+
+def _first_exposures(interventions: DataFrame) -> DataFrame:
+    """Per company: the month from which any programme may have acted, a paused one included."""
+    begun = interventions.where("status IS DISTINCT FROM 'Planned'")
+    return begun.groupBy("company_id").agg(F.min(month_number("start_month")).alias("exposed_from"))
 
 
 def _first_starts(interventions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ need not be found.
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import value_for
@@ -21,8 +21,11 @@ from emberline.models.gram import gram_matrices
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
 
-# Eigenvalues of the scaled system lie in [0, 1]. Those below this are zeros, one per connected set.
-_UNDETERMINED_BELOW = 1e-12
+# The scaled system's eigenvalues lie in [0, 1], with a zero for each connected set. The direct
+# solution stays well clear of those, and leaves any small one that isn't zero to the refinement.
+_UNDETERMINED_BELOW = 1e-8
+
+_SQUARED_ERROR = "error * error / people"
 
 
 class RoleEffects(NamedTuple):
@@ -82,11 +85,8 @@ def _excess_by_role(cells: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _stage_with_sums(table: DataFrame, **terms: str) -> tuple[DataFrame, Row]:
-    """Stage `table`, and sum `terms` over its rows."""
-    staged = stage(table)
-    sums = (f"coalesce(sum({term}), 0) AS {name}" for name, term in terms.items())
-    return staged, staged.selectExpr(*sums).first()
+def _total(roles: DataFrame, term: str) -> float:
+    return roles.selectExpr(f"sum({term})").first()[0] or 0.0
 
 
 def _solve_directly(cells: DataFrame, max_roles: int) -> dict[str, float]:
@@ -120,34 +120,24 @@ def _refine(
     """Each role's `effect`, the iterations used, and whether they sufficed."""
     effect = value_for(F.col("job_role"), start) if start else F.lit(0.0)
     unexplained = cells.withColumn("rest", F.col("score") - effect)
-    state, sums = _stage_with_sums(
-        _excess_by_role(unexplained, "rest")
-        .selectExpr("job_role", "people", "excess AS error", "excess / people AS direction")
-        .withColumn("effect", effect),
-        people="people",
-        remaining="error * error / people",
-    )
-    remaining, goal = sums["remaining"], tolerance**2 * sums["people"]
+    errors = stage(_excess_by_role(unexplained, "rest"))
+    state = errors.selectExpr(
+        "job_role", "people", "excess AS error", "excess / people AS direction"
+    ).withColumn("effect", effect)
+    goal, remaining = tolerance**2 * _total(state, "people"), _total(state, _SQUARED_ERROR)
     iterations = 1 if start else 0
     while remaining > goal and iterations < max_iterations:
         moved = lookup(cells, state.select("job_role", "direction"), "job_role")
-        response = _excess_by_role(moved, "direction").select("job_role", "excess")
-        state, sums = _stage_with_sums(
-            state.join(response, "job_role"),
-            before="error * error / people",
-            curvature="direction * excess",
-            overlap="error * excess / people",
-            response="excess * excess / people",
-        )
-        step = sums["before"] / sums["curvature"]
-        remaining = abs(sums["before"] - 2 * step * sums["overlap"] + step**2 * sums["response"])
-        error, direction = F.col("error") - step * F.col("excess"), F.col("direction")
-        state = state.select(
-            "job_role",
-            "people",
-            (F.col("effect") + step * direction).alias("effect"),
-            error.alias("error"),
-            (error / F.col("people") + remaining / sums["before"] * direction).alias("direction"),
-        )
+        state = stage(state.join(_excess_by_role(moved, "direction").drop("people"), "job_role"))
+        step, direction = remaining / _total(state, "direction * excess"), F.col("direction")
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + step * direction,
+                "error": F.col("error") - step * F.col("excess"),
+            }
+        ).drop("excess")
+        before, remaining = remaining, _total(state, _SQUARED_ERROR)
+        turned = F.col("error") / F.col("people") + remaining / before * direction
+        state = state.withColumn("direction", turned)
         iterations += 1
     return state.select("job_role", "effect"), iterations, remaining <= goal

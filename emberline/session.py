@@ -23,9 +23,20 @@ _SESSION_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory and shuffle width come from `settings` or spark-submit."""
+    """Start a session. Master, memory and shuffle width come from `settings` or spark-submit.
+
+    A local session without a shuffle width gets one partition per core.
+    """
     builder = SparkSession.builder.appName("emberline")
-    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -64,7 +64,10 @@ class _FlaggingJob(StreamJob):
 
 
 class ResponseIngest(_FlaggingJob):
-    """Appends valid submissions with flag, company and intervention gap; quarantines the rest."""
+    """Appends valid submissions with flag, company and intervention gap; quarantines the rest.
+
+    Catalogue and context are taken as they are when the job is made; restart it to refresh them.
+    """
 
     _ENRICHED = record(
         submission_id=LONG,

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -119,3 +120,9 @@ class TestContextTables:
         assert_same_table(spark.table(INTERVENTIONS_TABLE), context[0])
         names = values(spark.sql("SHOW TABLES"), "tableName")
         assert sorted(names) == [OPERATIONS_TABLE, INTERVENTIONS_TABLE]
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
