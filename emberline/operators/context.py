@@ -23,6 +23,8 @@ OPERATION_MEANS = {
     "pulse_engagement_score": "pulse_engagement_score",
 }
 
+CONTEXT_MEASURES = [*INTERVENTION_MEASURES, *OPERATION_MEANS]
+
 
 def is_active() -> Column:
     """Whether an intervention counts as a response. Its dates play no part."""

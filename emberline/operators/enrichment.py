@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.functions.text import quoted_name
-from emberline.operators.context import INTERVENTION_MEASURES, OPERATION_MEANS, lacks_response
+from emberline.operators.context import CONTEXT_MEASURES, lacks_response
 from emberline.operators.joins import lookup
 from emberline.operators.risk import add_experience_group, add_risk_flag
 from emberline.operators.tallies import CONDITION_MEANS, risk_by
-from emberline.storage.scratch import stage
 
 # The catalogue columns of the metrics table. A company that lacks one of them has no metrics.
 METRIC_IDENTITY = [
@@ -32,8 +31,7 @@ ADDED_COLUMNS = [
     "experience_group",
     "company_size_company",
     *(name for name in schemas.COMPANIES.names if name != "company_size"),
-    *INTERVENTION_MEASURES,
-    *OPERATION_MEANS,
+    *CONTEXT_MEASURES,
     "intervention_gap",
 ]
 
@@ -57,13 +55,14 @@ def add_intervention_gap(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("intervention_gap", gap)
 
 
-def enrich(flagged: DataFrame, companies: DataFrame, context: DataFrame) -> DataFrame:
-    """Add each respondent's company, its context and the intervention gap.
+def company_facts(companies: DataFrame, context: DataFrame) -> DataFrame:
+    """Catalogue and context side by side, for every company id that either of them knows."""
+    return company_attributes(companies).join(context, "company_id", "full")
 
-    Catalogue and context are combined first, so the respondents go through one join, not two.
-    """
-    per_company = stage(company_attributes(companies).join(context, "company_id", "full"))
-    return add_intervention_gap(lookup(flagged, per_company, "company_id"))
+
+def enrich(flagged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the `company_facts` of each respondent's company, in one join, and the gap."""
+    return add_intervention_gap(lookup(flagged, facts, "company_id"))
 
 
 def fully_described(companies: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def company_metrics(flagged: DataFrame, companies: DataFrame) -> DataFrame:
 
 def add_context(metrics: DataFrame, context: DataFrame) -> DataFrame:
     """Add the context columns to a table with one row per company; null where there is none."""
-    return metrics.join(context, "company_id", "left")
+    return metrics.join(context.select("company_id", *CONTEXT_MEASURES), "company_id", "left")
 
 
 def riskiest_first(metrics: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from emberline.operators.assignment import CompanyDraw
 from emberline.operators.identifiers import add_respondent_id
 from emberline.operators.quality import require_publishable
 from emberline.operators.risk import add_risk_flag, risk_threshold
-from emberline.plans.gate import REPORT, REPORT_FIGURES, LinkedTables, write_distributions
+from emberline.plans.gate import REPORT, REPORT_FIGURES, write_distributions
 from emberline.plans.ingest import Source
+from emberline.plans.linked import LinkedTables
 from emberline.session import run_together
 from emberline.storage.releases import Release, new_release
 from emberline.storage.scratch import job_scratch, stage
@@ -90,7 +91,7 @@ def run_etl(
             "companies": catalogue,
             "enriched_respondents": enriched,
             "company_metrics": enrichment.riskiest_first(
-                enrichment.add_context(metrics, tables.context())
+                enrichment.add_context(metrics, tables.facts)
             ),
             "interventions": tables.interventions,
             "monthly_operations": tables.operations,

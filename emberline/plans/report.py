@@ -10,7 +10,7 @@ from emberline.operators.joins import lookup
 from emberline.operators.risk import add_experience_group, flag_high_risk
 from emberline.operators.tallies import tally
 from emberline.operators.views import ANSWER_FILTERS, Selection, among, select_view
-from emberline.plans.gate import LinkedTables
+from emberline.plans.linked import LinkedTables
 from emberline.session import run_together
 from emberline.sizing import is_small
 from emberline.sources.tables import DataFolder

@@ -17,37 +17,38 @@ def load_model(spark: SparkSession, output: str) -> LinearModel:
     return LinearModel.from_document(read_document(spark, current_path(spark, output), "model"))
 
 
-def _save(release: Release, model: LinearModel, predictions: DataFrame) -> DataFrame:
+def _saved(release: Release, model: LinearModel) -> LinearModel:
+    """Save `model` and read it back, so that the predictions come from the published model."""
     release.write_document("model", model.to_document())
-    release.write("predictions", predictions)
-    return release.read("predictions")
+    return load_model(release.spark, release.path)
 
 
 def train_risk_classifier(respondents: DataFrame, output: str) -> Release:
     """Publish the high-risk `model`, everyone's `predictions` and the `held_out_quality`."""
     flagged = flag_high_risk(respondents)
-    model = classifiers.fit_risk_model(flagged)
-    predictions = classifiers.predict_risk(model, flagged).select(
-        "respondent_id", is_held_out().alias("held_out"), "high_burnout_risk", "risk_probability"
-    )
     with new_release(respondents.sparkSession, output) as release:
-        saved = _save(release, model, predictions)
-        release.write_document("held_out_quality", classifiers.risk_model_quality(saved))
+        model = _saved(release, classifiers.fit_risk_model(flagged))
+        scored = classifiers.predict_risk(model, flagged).withColumn("held_out", is_held_out())
+        columns = ["respondent_id", "held_out", "high_burnout_risk", "risk_probability"]
+        release.write("predictions", scored.select(columns))
+        quality = classifiers.risk_model_quality(release.read("predictions"))
+        release.write_document("held_out_quality", quality)
     return release
 
 
 def train_level_classifier(respondents: DataFrame, output: str) -> Release:
     """Publish the burnout level `model`, everyone's `predictions` and the `held_out_counts`."""
-    model, level = classifiers.fit_level_model(respondents), F.col("burnout_level")
-    predictions = classifiers.predict_level(model, respondents).select(
-        "respondent_id",
-        is_held_out().alias("held_out"),
-        F.when(level.isin(*BURNOUT_LEVELS), level).alias("known_level"),
-        "predicted_level",
-    )
+    level = F.col("burnout_level")
     with new_release(respondents.sparkSession, output) as release:
-        saved = _save(release, model, predictions)
-        release.write("held_out_counts", classifiers.level_confusion(saved))
+        model = _saved(release, classifiers.fit_level_model(respondents))
+        predictions = classifiers.predict_level(model, respondents).select(
+            "respondent_id",
+            is_held_out().alias("held_out"),
+            F.when(level.isin(*BURNOUT_LEVELS), level).alias("known_level"),
+            "predicted_level",
+        )
+        release.write("predictions", predictions)
+        release.write("held_out_counts", classifiers.level_confusion(release.read("predictions")))
     return release
 
 

@@ -11,7 +11,8 @@ from emberline.operators.joins import lookup
 from emberline.operators.risk import risk_threshold
 from emberline.plans import exports, ingest
 from emberline.plans.etl import EtlOptions, run_etl
-from emberline.plans.gate import REPORT, LinkedTables, publish_if_sound
+from emberline.plans.gate import REPORT, publish_if_sound
+from emberline.plans.linked import LinkedTables
 from emberline.session import run_together
 from emberline.sources.csv_lines import LINE_KEY
 from emberline.sources.tables import DataFolder

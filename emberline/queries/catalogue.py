@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import catalogue
 from emberline.operators.enrichment import fully_described
-from emberline.plans.gate import LinkedTables
+from emberline.plans.linked import LinkedTables
 from emberline.sources.tables import DataFolder
 
 

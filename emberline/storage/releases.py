@@ -2,7 +2,8 @@
 
 Each run writes a new numbered subfolder and, as its last act, leaves a marker of that name under
 `_published`. Readers follow the markers, so they never see a run that stopped or failed a check,
-and the tables of one run always change together. Earlier versions are left where they are.
+and the tables of one run always change together. Earlier versions are left where they are;
+`superseded` names those that nothing needs any more.
 """
 
 import json
@@ -20,13 +21,16 @@ from emberline.session import run_together
 from emberline.storage import files
 from emberline.storage.formats import reader_for, write_table
 
+# The subfolder of a stream's output that Spark itself looks after.
+STREAM_CHECKPOINT = "checkpoint"
+
 _MARKERS = "_published"
 _LABEL = r"[\w.-]+"
 _VERSION_NAME = re.compile(rf"v(\d+)-[0-9a-f]{{8}}(?:-({_LABEL}))?")
 
 
 class Version(NamedTuple):
-    """One published subfolder."""
+    """A published subfolder. With a `label` it adds to earlier ones, else it replaces them."""
 
     number: int
     path: str
@@ -45,6 +49,23 @@ def current_path(spark: SparkSession, folder: str) -> str:
     return published[-1].path if published else folder
 
 
+def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The markers and subfolders, anywhere under `folder`, that may be deleted in this order.
+
+    The version just before a replacing one is spared, for readers that still have it open and for
+    a stream that is about to repeat its last batch.
+    """
+    published = versions(spark, folder)
+    replacing = [at for at, version in enumerate(published) if version.label is None]
+    for version in published[: max(replacing, default=0)][:-1]:
+        yield f"{folder}/{_MARKERS}/{version.path.rpartition('/')[2]}"
+        yield version.path
+    if not published:
+        for name in sorted(files.names_in(spark, folder)):
+            if name != STREAM_CHECKPOINT and not files.is_file(spark, f"{folder}/{name}"):
+                yield from superseded(spark, f"{folder}/{name}")
+
+
 @contextmanager
 def new_version(spark: SparkSession, folder: str, label: str | None = None) -> Iterator[str]:
     """Yield the path of the next version, and publish it if the block ends without an error."""
@@ -103,9 +124,9 @@ class Release:
 
 
 @contextmanager
-def new_release(spark: SparkSession, folder: str, label: str | None = None) -> Iterator[Release]:
+def new_release(spark: SparkSession, folder: str) -> Iterator[Release]:
     """Yield a release that replaces the content of `folder` if the block ends without an error."""
-    with new_version(spark, folder, label) as path:
+    with new_version(spark, folder) as path:
         yield Release(spark, path)
 
 

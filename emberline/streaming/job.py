@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.session import temporary_settings
+from emberline.storage.releases import STREAM_CHECKPOINT
 from emberline.storage.scratch import job_scratch
 
 # State grows with the ids seen, so it is kept on disk and checkpointed as a log of changes.
@@ -56,7 +57,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{STREAM_CHECKPOINT}")
             .trigger(**trigger)
             .foreachBatch(self._write_with_scratch)
         )

@@ -9,7 +9,7 @@ from emberline import schemas
 from emberline.functions.months import utc_date
 from emberline.functions.numeric import denoise, percentage_points
 from emberline.operators import validation
-from emberline.operators.enrichment import add_intervention_gap
+from emberline.operators.enrichment import company_facts, enrich
 from emberline.operators.groups import Groups, within_groups
 from emberline.operators.joins import lookup
 from emberline.operators.risk import RiskBaseline, add_risk_flag, reaches, risk_baseline
@@ -93,11 +93,8 @@ class ResponseIngest(_FlaggingJob):
         horizon: str | None = None,
     ):
         super().__init__(folder, respondents, horizon)
-        self._per_company = stage_if_large(
-            companies.select("company_id", "company_alias", "country").join(
-                context.select("company_id", "active_interventions"), "company_id", "full"
-            )
-        )
+        shown = ["company_id", "company_alias", "country", "active_interventions"]
+        self._facts = stage_if_large(company_facts(companies, context).select(shown))
         self._enriched = AppendTable(self.spark, f"{folder}/enriched", self._ENRICHED)
         self._rejected = AppendTable(self.spark, f"{folder}/rejected", schemas.REJECTED_SUBMISSIONS)
 
@@ -112,11 +109,10 @@ class ResponseIngest(_FlaggingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch)
         flagged = add_risk_flag(arrived.where("rejected IS NULL"), self.baseline.threshold)
-        enriched = add_intervention_gap(lookup(flagged, self._per_company, "company_id"))
         rejected = arrived.where("rejected IS NOT NULL").select("rejected.*")
         run_together(
             self.spark,
-            partial(self._enriched.append, enriched, batch_id),
+            partial(self._enriched.append, enrich(flagged, self._facts), batch_id),
             partial(self._rejected.append, rejected, batch_id),
         )
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from emberline import schemas
 from emberline.errors import DataQualityError
 from emberline.plans import etl, ingest
-from emberline.plans.gate import REPORT, LinkedTables, publish_if_sound
+from emberline.plans.gate import REPORT, publish_if_sound
+from emberline.plans.linked import LinkedTables
 from emberline.queries import batch, batch_sql, report, report_sql
 from emberline.sources.tables import DataFolder
 from emberline.storage.releases import current_path, read_document, versions

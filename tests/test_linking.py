@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from emberline.errors import DataQualityError
 from emberline.operators import assignment, identifiers, quality, risk, validation
 from emberline.operators.context import INTERVENTION_MEASURES
-from emberline.plans.gate import LinkedTables
+from emberline.plans.linked import LinkedTables
 from emberline.queries import linking, linking_sql
 from emberline.queries.quality import survey_validation_gate
 from emberline.sources.tables import DataFolder

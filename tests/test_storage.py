@@ -1,6 +1,7 @@
 """Formats, releases, incrementally loaded tables, scratch space and the SQL context tables."""
 
 import json
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,7 +16,7 @@ from emberline.sources.tables import DataFolder
 from emberline.storage import scratch
 from emberline.storage.formats import WRITABLE_FORMATS
 from emberline.storage.incremental import AppendTable, KeyedTable
-from emberline.storage.releases import current_path, new_release, publish
+from emberline.storage.releases import current_path, new_release, publish, superseded
 from emberline.storage.sql_tables import INTERVENTIONS_TABLE, OPERATIONS_TABLE
 from tests import rows
 from tests.compare import assert_same_table, plan_of
@@ -71,6 +72,24 @@ def test_upserts_survive_compaction(spark, output):
         assert by_key(table.read(), "key", "value") == expected
 
 
+def test_superseded_paths_are_those_that_no_reader_needs(spark, output):
+    one = spark.range(1)
+    keyed = KeyedTable(spark, f"{output}/job/keyed", one.schema, ["id"], compact_after=2)
+    appended = AppendTable(spark, f"{output}/job/appended", one.schema)
+    for _ in range(4):
+        release = publish(spark, f"{output}/released", {"one": one})
+        keyed.upsert(one)
+        appended.append(one)
+    stale = list(superseded(spark, output))
+    assert Counter(Path(path).parent.name for path in stale) == {
+        "keyed": 2,
+        "released": 2,
+        "_published": 4,
+    }
+    needed = keyed.read().union(appended.read()).union(release.read("one")).inputFiles()
+    assert not any(path in file for path in stale for file in needed)
+
+
 def test_staged_tables_lie_in_the_shared_folder_until_the_job_ends(spark):
     with scratch.job_scratch(spark):
         written = Path(urlparse(scratch.stage(spark.range(3)).inputFiles()[0]).path)
