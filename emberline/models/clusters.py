@@ -62,7 +62,8 @@ def cluster_conditions(
 
 def _centres(complete: DataFrame, axes: Sequence[str], clusters: int, seed: int) -> np.ndarray:
     points = complete.select(array_to_vector(F.array(*map(F.expr, axes))).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.03).fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.03, solver="row").fit(points)
     return np.array(model.clusterCenters())
 
 

@@ -101,8 +101,7 @@ def _solve_directly(cells: DataFrame, max_roles: int) -> dict[str, float]:
         F.expr("sum(people) AS people"),
         total,
     )
-    staff = F.transform(F.lit(list(names)), lambda role: F.nvl(F.col("staff")[role], F.lit(0.0)))
-    vector = F.array_append(staff, F.col("total"))
+    vector = F.array(*(F.nvl(F.col("staff")[F.lit(name)], F.lit(0.0)) for name in names), "total")
     (shared,) = gram_matrices(companies, vector, len(names) + 1, [1 / F.col("people")])
 
     scale = np.sqrt(people)

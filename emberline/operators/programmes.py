@@ -1,12 +1,15 @@
 """Following up on wellbeing programmes: whom they reach, what they cost and what came after."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.months import PLANNING_YEAR, Calendar, month_label, month_number
+from emberline.functions.months import PLANNING_YEAR, Calendar, month_label, month_number, utc_date
 from emberline.operators.context import intervention_summary, is_active
-from emberline.operators.groups import Groups, within_groups
+from emberline.operators.groups import Groups, latest_per_key, within_groups
 from emberline.operators.joins import lookup
+from emberline.schemas import CHANGE_ORDER
 from emberline.storage.scratch import stage_if_large
 from emberline.vocabulary import ALL_MODES, ALL_ROLES, FUNDED_STATUSES, STARTED_STATUSES
 
@@ -87,13 +90,10 @@ def before_and_after(interventions: DataFrame, operations: DataFrame, span: int
     Operations are summed per company and month first, and each programme asks for its months by
     key, so a company's programmes and monthly rows are never multiplied.
     """
-    monthly = (
-        operations.groupBy("company_id", month_number("period_month").alias("month"))
-        .agg(
-            F.expr("count(*) AS rows"),
-            *(F.expr(f"sum({column}) AS {name}_sum") for name, column in _COMPARED.items()),
-            *(F.expr(f"count({column}) AS {name}_count") for name, column in _COMPARED.items()),
-        )
+    monthly = operations.groupBy("company_id", month_number("period_month").alias("month")).agg(
+        F.expr("count(*) AS rows"),
+        *(F.expr(f"sum({column}) AS {name}_sum") for name, column in _COMPARED.items()),
+        *(F.expr(f"count({column}) AS {name}_count") for name, column in _COMPARED.items()),
     )
     identity = ["intervention_id", "company_id", "start_month"]
     start = month_number("start_month")
@@ -114,16 +114,26 @@ def before_and_after(interventions: DataFrame, operations: DataFrame, span: int
     return months.groupBy(identity).agg(*map(F.expr, [*counts, *means]))
 
 
+def _full_log(interventions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows as changes without a time, which sort first, and the changes since."""
+    stored = interventions.withColumn("is_delete", F.lit(False))
+    return stored.unionByName(changes, allowMissingColumns=True)
+
+
+def interventions_as_of(interventions: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """The interventions as they stood at the end of a UTC day."""
+    log = _full_log(interventions, changes.where(utc_date("changed_at") <= day))
+    latest = latest_per_key(log, ["intervention_id"], CHANGE_ORDER)
+    return latest.where("NOT is_delete").select(interventions.columns)
+
+
 def status_history(interventions: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per spell in which an intervention kept its status, or stayed deleted.
 
     The stored row is the first state and has no start. A change that leaves the status as it was
     opens no new spell.
     """
-    deleted, order = F.col("is_delete"), ["changed_at", "change_id"]
-    log = interventions.withColumn("is_delete", F.lit(False)).unionByName(
-        changes, allowMissingColumns=True
-    )
+    deleted, order = F.col("is_delete"), CHANGE_ORDER
     state = F.struct(F.when(~deleted, F.col("status")).alias("status"), deleted.alias("is_deleted"))
 
     def spells(states: DataFrame, groups: Groups) -> DataFrame:
@@ -132,6 +142,7 @@ def status_history(interventions: DataFrame, changes: DataFrame) -> DataFrame:
         ended = groups.shift(starts, {"valid_to": F.col("changed_at")}, 1, order)
         return groups.number(ended, "version_no", order)
 
+    log = _full_log(interventions, changes)
     states = log.select("intervention_id", *order, state.alias("state"))
     return within_groups(states, ["intervention_id"], spells).selectExpr(
         "intervention_id",

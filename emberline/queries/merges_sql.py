@@ -7,6 +7,7 @@ from emberline.queries.shared_sql import (
     CURRENT_INTERVENTIONS,
     PAGES,
     VALID_SUBMISSIONS,
+    intervention_measures,
     threshold_of,
 )
 
@@ -44,6 +45,13 @@ FROM ({_figures("respondents")}) earlier FULL JOIN ({_figures("merged")}) later
 
 INTERVENTIONS_MERGE = f"WITH {CURRENT_INTERVENTIONS} SELECT * FROM current"
 
+COMPANY_CONTEXT_AS_OF = f"""
+WITH intervention_changes AS (
+    FROM main.intervention_changes WHERE changed_at::DATE <= DATE '2026-03-31'
+), {CURRENT_INTERVENTIONS}
+{intervention_measures("current")}
+"""
+
 INTERVENTION_STATUS_HISTORY = """
 WITH states AS (
     SELECT intervention_id, status, false AS is_deleted, NULL AS changed_at, NULL AS change_id

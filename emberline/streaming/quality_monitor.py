@@ -10,8 +10,8 @@ from emberline.functions.months import utc_date
 from emberline.operators.validation import ANSWER_DOMAINS, CRITICAL_ANSWERS
 from emberline.schemas import DATE, LONG, record
 from emberline.storage.incremental import KeyedTable
+from emberline.streaming.deliveries import first_deliveries
 from emberline.streaming.job import StreamJob, drain
-from emberline.streaming.submissions import first_deliveries
 
 _DAYS = record(
     received_on=DATE,

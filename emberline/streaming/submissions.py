@@ -18,21 +18,10 @@ from emberline.session import run_together
 from emberline.storage.incremental import AppendTable, KeyedTable
 from emberline.storage.releases import new_release, read_document, versions
 from emberline.storage.scratch import stage, stage_if_large
+from emberline.streaming.deliveries import first_deliveries
 from emberline.streaming.job import StreamJob, drain
 
 
-def first_deliveries(submissions: DataFrame, horizon: str | None) -> DataFrame:
-    """Each submission once.
-
-    Without a `horizon` every id is remembered, so no delay changes the result. With one, such as
-    `60 days`, ids are forgotten that long after they were received and older rows are dropped.
-    """
-    if horizon is None:
-        return submissions.dropDuplicates(["submission_id"])
-    watermarked = submissions.withWatermark("received_at", horizon)
-    return watermarked.dropDuplicatesWithinWatermark(["submission_id"])
-
-
 def _pinned_baseline(spark: SparkSession, folder: str, respondents: DataFrame) -> RiskBaseline:
     """The baseline of a job's first start, so that a restart flags by the same threshold."""
     if stored := versions(spark, folder):

@@ -15,7 +15,7 @@ from tests.scale import AS_IF_LARGE
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # Tests run hundreds of short queries, for which the JVM's quick compiler is enough.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

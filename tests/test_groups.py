@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from emberline import sizing
@@ -89,6 +90,22 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, as_if_large):
     assert max(per_task) <= 40_000
 
 
+def test_numbering_and_salting_survive_tasks_that_fail_halfway(spark, as_if_large):
+    def fail_at_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    def unreliable(table):
+        return table.mapInArrow(fail_at_first_attempt, table.schema)
+
+    facts = spark.range(0, 600, 1, 3).selectExpr("id", "id % 2 AS key")
+    labelled = lookup(unreliable(facts), spark.range(2).selectExpr("id AS key", "-id AS x"), "key")
+    numbered = groups.LargeGroups().number(unreliable(labelled), "place", ["id"])
+    assert by_key(numbered, "place", "id", "x") == {n + 1: (n, -(n % 2)) for n in range(600)}
+
+
 def test_hot_keys_are_at_most_one_per_shuffle_partition(spark, as_if_large):
     all_large = spark.range(2000).selectExpr("id % 100 AS key")
     assert len(sizing.hot_keys(all_large, ["key"])) == sizing.shuffle_partitions(spark)

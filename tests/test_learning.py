@@ -101,12 +101,14 @@ def test_clusters_are_tight_stable_and_ordered_by_burnout(spark, sample_dir, peo
     assert by_key(profiles, "cluster_no", "burnout_score_avg") == pytest.approx(burnout.to_dict())
 
 
-def test_clustering_with_constant_answers_and_with_nobody_complete(spark):
+def test_clustering_with_constant_answers_and_with_too_few_people(spark):
     staff = [rows.respondent(n, score=n % 5, stress_level=n % 5) for n in range(20)]
     found = cluster_conditions(rows.table(spark, "respondents", staff)).members
     assert by_key(found, "respondent_id", "cluster_no", "squared_distance") == {
         f"RSP-{n}": (n % 5 + 1, 0) for n in range(20)
     }
+    three = cluster_conditions(rows.table(spark, "respondents", staff[:3])).members
+    assert sorted(values(three, "cluster_no")) == [1, 2, 3]
     nobody = cluster_conditions(rows.table(spark, "respondents", ODD_PEOPLE[:1]))
     assert values(nobody.members) == [("blank", False, None, None)]
 

@@ -8,6 +8,7 @@ from emberline.operators.context import company_context
 from emberline.queries import streams_sql
 from emberline.sources.tables import DataFolder, read_stream
 from emberline.streaming.company_context import CompanyContext
+from emberline.streaming.deliveries import thin_out_copies
 from emberline.streaming.quality_monitor import QualityMonitor
 from emberline.streaming.submissions import (
     CompanyAlerts,
@@ -120,3 +121,9 @@ def test_a_company_disappears_with_its_last_intervention(spark, tmp_path, output
     moved = job.catch_up(inbox.deliver(rows.change(1, "X", 1, company_id="B")))
     assert values(moved, "company_id") == ["B"]
     assert job.catch_up(inbox.deliver(rows.deletion(2, "X", 2))).isEmpty()
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(0, 90_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS submission_id")
+    kept = values(thin_out_copies(flood))
+    assert kept.count(-1) <= 9 and len(set(kept)) == 60_001
