@@ -77,22 +77,22 @@ def run_etl(
         )
         context = _complete_context(metrics, interventions, operations, options)
         tables = LinkedTables(respondents, catalogue, *context)
-        figures, enriched, source_rows, metric_rows = run_together(
+        figures, facts, source_rows, metric_rows = run_together(
             spark,
             partial(tables.figures, threshold),
-            partial(tables.enriched, threshold),
+            tables.stage_facts,
             answers.rows.count,
             metrics.count,
         )
         require_publishable(figures)
 
+        flagged = enrichment.prepare_respondents(respondents, threshold)
+        enriched = enrichment.enrich(flagged, facts)
         outputs = {
-            "respondents": enrichment.prepare_respondents(respondents, threshold),
+            "respondents": flagged,
             "companies": catalogue,
             "enriched_respondents": enriched,
-            "company_metrics": enrichment.riskiest_first(
-                enrichment.add_context(metrics, tables.facts)
-            ),
+            "company_metrics": enrichment.riskiest_first(enrichment.add_context(metrics, facts)),
             "interventions": tables.interventions,
             "monthly_operations": tables.operations,
         }

@@ -1,7 +1,6 @@
 """The four tables that the analysis tables and the report are made from."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -31,15 +30,14 @@ class LinkedTables:
         """One row of context per company."""
         return company_context(self.interventions, self.operations)
 
-    @cached_property
-    def facts(self) -> DataFrame:
+    def stage_facts(self) -> DataFrame:
         """Catalogue and context in one table, staged so that Spark knows its size."""
         return stage(enrichment.company_facts(self.companies, self.context()))
 
     def enriched(self, threshold: float | None) -> DataFrame:
         """The analysis table: every respondent with flag, company and context."""
         flagged = enrichment.prepare_respondents(self.respondents, threshold)
-        return enrichment.enrich(flagged, self.facts)
+        return enrichment.enrich(flagged, self.stage_facts())
 
     def metrics(self) -> DataFrame:
         """Risk, working conditions and context of every fully described company."""

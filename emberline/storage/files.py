@@ -22,6 +22,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def mean_file_bytes(spark: SparkSession, path: str) -> float:
+    """The size of a file, or the mean size of the files in a folder."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    return content.getLength() / max(content.getFileCount(), 1)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and without any dependence on the working directory."""
     file_system, location = _locate(spark, path)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.functions.text import quoted_name
+from emberline.storage import files
+
+WHOLE_CSV_BYTES = 256 * 2**20
 
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
@@ -30,7 +33,6 @@ _READERS = {
         "csv",
         {
             **_CSV_DIALECT,
-            "multiLine": "true",
             "nullValue": chr(0xFFFF),
             "enforceSchema": "false",
             "mode": "FAILFAST",
@@ -70,7 +72,17 @@ def _without_nesting(table: DataFrame) -> DataFrame:
 def reader_for(spark: SparkSession, path: str) -> DataFrameReader:
     """A reader set up for the format of `path`."""
     source, options = _READERS[format_of(path)]
-    return spark.read.format(source).options(**options)
+    reader = spark.read.format(source).options(**options)
+    return reader.option("multiLine", _fits_whole_files(spark, path)) if source == "csv" else reader
+
+
+def _fits_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether each CSV file can go to one task, which quoted line breaks require.
+
+    Part files were written by one task each. Other files beyond the limit are split at line ends.
+    """
+    is_parts = files.exists(spark, f"{path}/_SUCCESS")
+    return is_parts or files.mean_file_bytes(spark, path) <= WHOLE_CSV_BYTES
 
 
 def json_record() -> Column:

@@ -167,16 +167,18 @@ def test_a_broken_link_step_is_caught_by_the_gate(spark, output, monkeypatch):
 
 
 def test_a_failed_gate_names_its_cause_and_keeps_earlier_rows(spark, output):
-    def run(employer: str) -> dict:
-        tables = LinkedTables(
-            rows.table(spark, "respondents", [rows.respondent(1, employer)]),
-            rows.table(spark, "companies", [rows.company("A")]),
-            rows.table(spark, "interventions", []),
-            rows.table(spark, "monthly_operations", []),
-        )
-        return read_document(spark, publish_if_sound(tables, output).path, REPORT)
-
-    assert run("A")["gate_failures"] == []
-    assert "unmatched_rows is 1" in run("unknown")["gate_failures"]
+    sound = LinkedTables(
+        rows.table(spark, "respondents", [rows.respondent(1, "A")]),
+        rows.table(spark, "companies", [rows.company("A")]),
+        rows.table(spark, "interventions", []),
+        rows.table(spark, "monthly_operations", []),
+    )
+    broken = replace(sound, respondents=rows.table(spark, "respondents", [rows.respondent(1, "?")]))
+    first, again, failed = (
+        read_document(spark, publish_if_sound(tables, output).path, REPORT)["gate_failures"]
+        for tables in (sound, sound, broken)
+    )
+    assert first == again == []
+    assert "unmatched_rows is 1" in failed
     kept = f"{current_path(spark, f'{output}/enriched')}/enriched_respondents.parquet"
     assert values(spark.read.parquet(kept), "company_id") == ["A"]

@@ -7,8 +7,10 @@ import pytest
 from emberline import schemas
 from emberline.errors import DataQualityError, SourceUnavailableError
 from emberline.plans import ingest
+from emberline.session import temporary_settings
 from emberline.sources import company_pages, csv_lines
 from emberline.sources.tables import DataFolder, read_answers, read_table
+from emberline.storage import formats
 from tests import rows
 from tests.rows import by_key, values
 
@@ -41,6 +43,16 @@ def test_csv_columns_bind_by_name_and_rows_keep_their_order(spark, tmp_path):
     }
 
 
+def test_a_large_export_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, monkeypatch):
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join([",".join(NAMES), *(_line(age=age) for age in range(1, 301))]))
+    monkeypatch.setattr(formats, "WHOLE_CSV_BYTES", 4096)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert read_table(spark, str(path), schemas.ANSWERS).rdd.getNumPartitions() > 5
+        answers = read_answers(spark, str(path))
+    assert by_key(answers, "source_row", "age") == {age: age for age in range(1, 301)}
+
+
 def test_missing_columns_are_named_in_sorted_order(spark, tmp_path):
     present = [name for name in NAMES if name not in ("sleep_hours", "age")]
     (tmp_path / "export.csv").write_text(",".join(present))

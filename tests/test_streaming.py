@@ -31,7 +31,9 @@ class Inbox:
 
     def deliver(self, *records):
         self.files += 1
-        rows.write_rows(self.folder / f"{self.files}.parquet", self.feed, records)
+        unfinished = self.folder / "_unfinished"
+        rows.write_rows(unfinished, self.feed, records)
+        unfinished.rename(self.folder / f"{self.files}.parquet")
         return read_stream(self.spark, str(self.folder), schemas.TABLES[self.feed])
 
 
@@ -127,3 +129,18 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     flood = spark.range(0, 90_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS submission_id")
     kept = values(thin_out_copies(flood))
     assert kept.count(-1) <= 9 and len(set(kept)) == 60_001
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, respondents, tmp_path, output):
+    inbox, job = Inbox(spark, tmp_path), DailyRisk(output, respondents)
+    query = job.start(inbox.deliver(rows.submission(1, 1, score=9)), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert values(job.result(), "high_risk_rate") == [1]
+        inbox.deliver(rows.submission(1, 1, score=9), rows.submission(2, 1, score=1))
+        # The first call may be answered by a look at the folder that began before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert values(job.result(), "high_risk_rate") == [0.5]
+    finally:
+        query.stop()
