@@ -1,14 +1,15 @@
 """Exact quantiles with bounded memory.
 
-Spark's `percentile` gathers every distinct value in one task. Here the values are first counted;
-a short histogram is read directly, and a long one is searched slice by slice.
+Spark's `percentile` gathers every distinct value in one task. Here the values are first counted.
+It is given a short histogram only, and a long one is searched slice by slice.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,49 +34,50 @@ def histogram_quantiles(counts: DataFrame, probabilities: Sequence[float]) -> li
     """Linearly interpolated quantiles of the values that a `histogram` describes."""
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError("probabilities must lie between 0 and 1")
-    limit = group_row_limit(counts.sparkSession)
-    head = counts.limit(limit + 1).toArrow().sort_by("value")
-    if not len(head):
-        return [None] * len(probabilities)
-    values = _LocalValues(head) if len(head) <= limit else _SlicedValues(counts)
-
-    def interpolate(probability: float) -> float:
-        # In exact arithmetic, so that a whole position never drifts past a run of ties.
-        position = Fraction(str(probability)) * (values.total - 1)
-        below, above = values.at(math.floor(position)), values.at(math.ceil(position))
-        return below if below == above else below + (above - below) * float(position % 1)
-
-    return [interpolate(probability) for probability in probabilities]
+    limit, wanted = group_row_limit(counts.sparkSession), [*map(float, probabilities)]
+    distinct, total, quantiles = (
+        counts.limit(limit + 1)
+        .agg(F.count("*"), F.sum("count"), F.percentile("value", wanted, F.col("count")))
+        .first()
+    )
+    if not distinct:
+        return [None] * len(wanted)
+    if distinct <= limit and not any(_drifts(probability, total) for probability in wanted):
+        return quantiles
+    return [*map(_SlicedHistogram(counts).quantile, wanted)]
 
 
-class _LocalValues:
-    """Sorted values by rank, from a short histogram in memory."""
+def _position(probability: float, total: int) -> Fraction:
+    """Where a quantile lies among `total` sorted values, in exact arithmetic."""
+    return Fraction(str(probability)) * (total - 1)
 
-    def __init__(self, counts):
-        self._values = counts["value"].to_numpy()
-        self._ends = np.cumsum(counts["count"].to_numpy())
-        self.total = int(self._ends[-1])
 
-    def at(self, rank: int) -> float:
-        return float(self._values[np.searchsorted(self._ends, rank, side="right")])
+def _drifts(probability: float, total: int) -> bool:
+    """Whether floating point misses a whole position, which could skip a whole run of ties."""
+    position = _position(probability, total)
+    return position.is_integer() and probability * (total - 1) != position
 
 
-class _SlicedValues:
-    """Sorted values by rank, from a long histogram of which only the slice totals are held."""
+class _SlicedHistogram:
+    """A histogram of any length, in sorted slices of which only the totals are held here."""
 
     def __init__(self, counts: DataFrame):
         self._sliced = stage(into_slices(counts, ["value"]))
         totals = sorted(self._sliced.groupBy("_slice").sum("count").collect())
         self._slices = [number for number, _ in totals]
-        self._starts = np.cumsum([0, *(count for _, count in totals)])
-        self.total = int(self._starts[-1])
+        self._starts = [*accumulate((count for _, count in totals), initial=0)]
+
+    def quantile(self, probability: float) -> float:
+        position = _position(probability, self._starts[-1])
+        below, above = self._value_at(math.floor(position)), self._value_at(math.ceil(position))
+        return below if below == above else below + (above - below) * float(position % 1)
 
-    def at(self, rank: int) -> float:
-        index = np.searchsorted(self._starts, rank, side="right") - 1
+    def _value_at(self, rank: int) -> float:
+        index = bisect_right(self._starts, rank) - 1
         running = F.sum("count").over(Window.partitionBy("_slice").orderBy("value"))
         return float(
             self._sliced.where(F.col("_slice") == self._slices[index])
-            .withColumn("through", running + int(self._starts[index]))
+            .withColumn("through", running + self._starts[index])
             .where(F.col("through") > rank)
             .agg(F.min("value"))
             .first()[0]

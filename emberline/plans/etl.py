@@ -1,6 +1,6 @@
 """The main batch job: from an unchecked export of answers to the published analysis tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -146,17 +146,17 @@ def _complete_context(
     options: EtlOptions,
 ) -> list[DataFrame]:
     """The interventions and the operations, each as supplied or else as planned."""
+    scored = planning.score_pressure(metrics)
+    plan = partial(planning.plan_interventions, scored, options.calendar, options.planning_seed)
+    project = partial(planning.project_operations, scored, options.calendar)
 
-    def supplied_or(table: DataFrame | None, plan, *arguments) -> DataFrame:
-        if table is not None:
-            return table
-        planned = plan(planning.score_pressure(metrics), options.calendar, *arguments)
-        return stage(planning.rounded_for_publishing(planned))
+    def supplied_or(table: DataFrame | None, make: Callable[[], DataFrame]) -> DataFrame:
+        return stage(planning.rounded_for_publishing(make())) if table is None else table
 
     return run_together(
         metrics.sparkSession,
-        partial(supplied_or, interventions, planning.plan_interventions, options.planning_seed),
-        partial(supplied_or, operations, planning.project_operations),
+        partial(supplied_or, interventions, plan),
+        partial(supplied_or, operations, project),
     )
 
 

@@ -119,6 +119,12 @@ def test_quantiles_agree_with_numpy(spark, either_plan):
     assert exact_quantiles(table, "x", wanted) == pytest.approx(np.quantile(numbers, wanted))
 
 
+def test_a_whole_position_is_not_missed_by_floating_point(spark):
+    assert 0.07 * 100 > 7
+    table = frame(spark, "x DOUBLE", [(1.0,)] * 8 + [(9.0,)] * 93)
+    assert exact_quantiles(table, "x", [0.07]) == [1.0]
+
+
 def test_quantiles_of_nothing_and_out_of_range(spark):
     table = frame(spark, "x DOUBLE", [(None,)])
     assert exact_quantiles(table, "x", [0.5]) == [None]
