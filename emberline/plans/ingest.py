@@ -24,8 +24,10 @@ class Source:
 
 
 def stored_answers(spark: SparkSession, path: str) -> Source:
-    """Answers from a table. A missing input or column is an error."""
-    return Source(read_answers(spark, path), ["source_row"], path)
+    """Answers from a table, without rows of unreadable numbers. A missing column is an error."""
+    answers, unreadable = read_answers(spark, path)
+    rejected = {} if unreadable is None else {"unreadable_answers": unreadable}
+    return Source(answers, ["source_row"], path, rejected)
 
 
 def exported_answers(lines: DataFrame, origin: str) -> Source:

@@ -149,3 +149,38 @@ TABLES = {
     "monthly_operations": MONTHLY_OPERATIONS,
     "saved_views": SAVED_VIEWS,
 }
+
+COMPANY_METRICS = record(
+    company_id=STRING,
+    company_alias=STRING,
+    company_size=STRING,
+    country=STRING,
+    city=STRING,
+    region=STRING,
+    latitude=DOUBLE,
+    longitude=DOUBLE,
+    remote_policy=STRING,
+    primary_segment=STRING,
+    respondents=LONG,
+    burnout_score_avg=DOUBLE,
+    high_burnout_risk_rate=DOUBLE,
+    work_hours_avg=DOUBLE,
+    overtime_avg=DOUBLE,
+    manager_support_avg=DOUBLE,
+    work_life_balance_avg=DOUBLE,
+    sleep_hours_avg=DOUBLE,
+    interventions_total=LONG,
+    active_interventions=LONG,
+    planned_monthly_cost=DOUBLE,
+    avg_intervention_coverage=DOUBLE,
+    max_expected_impact=DOUBLE,
+    avg_meetings_per_week=DOUBLE,
+    avg_operational_overtime=DOUBLE,
+    deadline_pressure_index=DOUBLE,
+    absenteeism_rate=DOUBLE,
+    turnover_risk_rate=DOUBLE,
+    pulse_engagement_score=DOUBLE,
+)
+
+# The tables that a job makes and a later one reads.
+PUBLISHED_TABLES = {"company_metrics": COMPANY_METRICS}

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from emberline import schemas
 from emberline.functions.text import quoted_name
 from emberline.operators.groups import LargeGroups
-from emberline.operators.validation import require_columns
+from emberline.operators.validation import rejected_rows, require_columns, sound_rows
 from emberline.session import literal_table
 from emberline.storage import files
 from emberline.storage.formats import READABLE_FORMATS, format_of, reader_for
@@ -33,8 +34,13 @@ def conform(table: DataFrame, schema: StructType, source: str) -> DataFrame:
     Spark would let it spoil every mean and exceed every threshold.
     """
     require_columns(table, schema.names, source)
-    declared = {field.name: _typed(field) for field in schema}
-    return table.selectExpr(*(declared.get(name, quoted_name(name)) for name in table.columns))
+    stored = {field.name: field.dataType for field in table.schema}
+    changed = {
+        field.name: _typed(field)
+        for field in schema
+        if field.dataType == schemas.DOUBLE or field.dataType != stored[field.name]
+    }
+    return table.selectExpr(*(changed.get(name, quoted_name(name)) for name in table.columns))
 
 
 def _typed(field: StructField) -> str:
@@ -46,7 +52,14 @@ def _typed(field: StructField) -> str:
 
 def _load(spark: SparkSession, path: str) -> DataFrame:
     require_path(spark, path)
-    return reader_for(spark, path).load(path)
+    table = reader_for(spark, path).load(path)
+    # A time without a zone is UTC. Casting it later would apply the session's zone instead.
+    unzoned = [field.name for field in table.schema if field.dataType == TimestampNTZType()]
+    if not unzoned:
+        return table
+    kinds = {field.name: field.dataType for field in table.schema}
+    zoned = schemas.record(**kinds | dict.fromkeys(unzoned, schemas.TIMESTAMP))
+    return reader_for(spark, path).schema(zoned).load(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -64,27 +77,51 @@ def add_file_position(scan: DataFrame, name: str) -> DataFrame:
     return LargeGroups().number(scan.withColumns(place), name, list(place)).drop(*place)
 
 
-def read_answers(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export of answers. Without a `source_row`, its rows are numbered in file order."""
+def read_answers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame | None]:
+    """Read an export of answers. Without a `source_row`, its rows are numbered in file order.
+
+    Where numbers are stored as text, the second result holds the rows in which one can't be read,
+    as they came and with a `rejection_reason`.
+    """
     export = _load(spark, path)
     require_columns(export, schemas.ANSWERS.names, path)
     if "source_row" not in export.columns:
         export = add_file_position(export, "source_row")
     if format_of(path) == "csv":
         export = export.replace(list(MISSING_TOKENS), None, schemas.ANSWERS.names)
-    return conform(export, schemas.SURVEY, path)
+    texts = {name for name, kind in export.dtypes if kind == "string"}
+    numbers = [f for f in schemas.SURVEY if f.name in texts and f.dataType != schemas.STRING]
+    if not numbers:
+        return conform(export, schemas.SURVEY, path), None
+    fault = F.coalesce(*map(_unreadable, numbers))
+    return conform(sound_rows(export, fault), schemas.SURVEY, path), rejected_rows(export, fault)
+
+
+def _unreadable(field: StructField) -> Column:
+    text = F.col(field.name)
+    fails = text.isNotNull() & text.try_cast(field.dataType).isNull()
+    return F.when(fails, f"not_a_number:{field.name}")
 
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int = 4 * 2**30
 ) -> DataFrame:
-    """The Parquet files that arrive at `path`, as a stream of batches of at most `batch_bytes`."""
+    """The Parquet files that arrive at `path`, as a stream of batches of at most `batch_bytes`.
+
+    The files that are there at the start must have the columns of `schema`.
+    """
     require_path(spark, path)
+    try:
+        require_columns(spark.read.parquet(path), schema.names, path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if files.is_file(spark, path):
         # The file source takes a single file only in the form of a pattern.
         folder, _, name = files.absolute(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return conform(reader.parquet(path), schema, path)
 
 
 def _declared_table(name: str) -> cached_property:
@@ -103,6 +140,7 @@ class DataFolder:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._elsewhere = elsewhere or {}
+        self._current = current_path(spark, self.folder)
 
     def find(self, name: str) -> str | None:
         """The path of a table, or None if it isn't there."""
@@ -117,17 +155,11 @@ class DataFolder:
             return found
         raise FileNotFoundError(f"input not found: {self.folder} has no table {name}")
 
-    def checked(self, name: str) -> DataFrame:
-        """The declared columns of a table, after checking that it has them."""
-        schema = schemas.TABLES[name]
-        return read_table(self.spark, self.path(name), schema).select(schema.names)
-
     def read(self, name: str) -> DataFrame:
-        """Like `checked`, but Parquet is read with the declared schema, which saves a Spark job."""
-        path = self.path(name)
-        if format_of(path) == "parquet":
-            return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
-        return self.checked(name)
+        """The declared columns of a table, after checking that it has them."""
+        schema = (schemas.TABLES | schemas.PUBLISHED_TABLES)[name]
+        table = read_table(self.spark, self.path(name), schema)
+        return table if table.columns == schema.names else table.selectExpr(*schema.names)
 
     def or_empty(self, name: str) -> DataFrame:
         """A table that may be missing, in which case it has no rows."""
@@ -139,10 +171,6 @@ class DataFolder:
         """A table of Parquet files as a stream, which also sees the files added later."""
         return read_stream(self.spark, self.path(name), schemas.TABLES[name])
 
-    @cached_property
-    def _current(self) -> str:
-        return current_path(self.spark, self.folder)
-
     survey = _declared_table("survey")
     survey_lines = _declared_table("survey_lines")
     respondents = _declared_table("respondents")
@@ -154,3 +182,4 @@ class DataFolder:
     intervention_changes = _declared_table("intervention_changes")
     monthly_operations = _declared_table("monthly_operations")
     saved_views = _declared_table("saved_views")
+    company_metrics = _declared_table("company_metrics")

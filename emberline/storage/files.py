@@ -22,11 +22,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file, or the mean size of the files in a folder."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    return content.getLength() / max(content.getFileCount(), 1)
+    return file_system.getContentSummary(location).getLength()
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,10 @@
 
 A table's format is the suffix of its file or folder: `.parquet`, `.csv`, `.jsonl` (one object per
 line) or, for reading only, `.json` (each file one array of objects).
+
+A CSV file is split among tasks at its line ends, so a quoted line break in it is an error. That
+holds at every size, unless the session sets `CSV_LINE_BREAKS` or the table's folder declares them,
+as those written here do. Each file then goes to one task.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,8 +15,9 @@ from pyspark.sql.types import StructType
 from emberline.functions.text import quoted_name
 from emberline.storage import files
 
-WHOLE_CSV_BYTES = 256 * 2**20
+CSV_LINE_BREAKS = "spark.emberline.csvLineBreaks"
 
+_LINE_BREAKS_MARKER = "_QUOTED_LINE_BREAKS"
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
@@ -59,6 +64,8 @@ def write_table(table: DataFrame, path: str) -> StructType:
     source, options = _WRITERS[format_of(path, WRITABLE_FORMATS)]
     stored = _without_nesting(table) if source == "csv" else table
     stored.write.format(source).options(**options).save(path)
+    if source == "csv":
+        files.write_text(table.sparkSession, f"{path}/{_LINE_BREAKS_MARKER}")
     return stored.schema
 
 
@@ -73,16 +80,12 @@ def reader_for(spark: SparkSession, path: str) -> DataFrameReader:
     """A reader set up for the format of `path`."""
     source, options = _READERS[format_of(path)]
     reader = spark.read.format(source).options(**options)
-    return reader.option("multiLine", _fits_whole_files(spark, path)) if source == "csv" else reader
-
+    return reader.option("multiLine", _has_line_breaks(spark, path)) if source == "csv" else reader
 
-def _fits_whole_files(spark: SparkSession, path: str) -> bool:
-    """Whether each CSV file can go to one task, which quoted line breaks require.
 
-    Part files were written by one task each. Other files beyond the limit are split at line ends.
-    """
-    is_parts = files.exists(spark, f"{path}/_SUCCESS")
-    return is_parts or files.mean_file_bytes(spark, path) <= WHOLE_CSV_BYTES
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    is_set = spark.conf.get(CSV_LINE_BREAKS, "false").lower() == "true"
+    return is_set or files.exists(spark, f"{path}/{_LINE_BREAKS_MARKER}")
 
 
 def json_record() -> Column:

@@ -7,6 +7,7 @@ import pytest
 from emberline import schemas
 from emberline.errors import DataQualityError, SourceUnavailableError
 from emberline.plans import ingest
+from emberline.queries import batch, report
 from emberline.session import temporary_settings
 from emberline.sources import company_pages, csv_lines
 from emberline.sources.tables import DataFolder, read_answers, read_table
@@ -35,7 +36,7 @@ def test_csv_columns_bind_by_name_and_rows_keep_their_order(spark, tmp_path):
     names = [*reversed(NAMES), "team"]
     lines = [_line(names, age=age, sleep_hours="NA", team="x") for age in (40, 20, 30)]
     (tmp_path / "export.csv").write_text("\r\n".join([",".join(names), *lines]))
-    answers = read_answers(spark, str(tmp_path / "export.csv"))
+    answers, _ = read_answers(spark, str(tmp_path / "export.csv"))
     assert by_key(answers, "source_row", "age", "sleep_hours", "team") == {
         1: (40, None, "x"),
         2: (20, None, "x"),
@@ -43,14 +44,68 @@ def test_csv_columns_bind_by_name_and_rows_keep_their_order(spark, tmp_path):
     }
 
 
-def test_a_large_export_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, monkeypatch):
+def test_a_large_file_among_small_ones_is_split_and_keeps_its_order(spark, tmp_path):
+    folder = tmp_path / "export.csv"
+    folder.mkdir()
+    (folder / "_SUCCESS").touch()
+    for name, ages in {"a": range(1, 301), **{f"b{n}": [n] for n in range(301, 305)}}.items():
+        (folder / name).write_text("\n".join([",".join(NAMES), *(_line(age=age) for age in ages)]))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        large = read_table(spark, str(folder), schemas.ANSWERS).where("age <= 300")
+        assert large.selectExpr("spark_partition_id()").distinct().count() > 5
+        answers, _ = read_answers(spark, str(folder))
+    assert by_key(answers, "source_row", "age") == {age: age for age in range(1, 305)}
+
+
+@pytest.mark.parametrize("lines", [1, 300])
+def test_quoted_line_breaks_need_the_option_at_any_size(spark, tmp_path, lines):
     path = tmp_path / "export.csv"
-    path.write_text("\n".join([",".join(NAMES), *(_line(age=age) for age in range(1, 301))]))
-    monkeypatch.setattr(formats, "WHOLE_CSV_BYTES", 4096)
+    path.write_text("\n".join([",".join(NAMES), *[_line(gender='"a\nb"')] * lines]))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert read_table(spark, str(path), schemas.ANSWERS).rdd.getNumPartitions() > 5
-        answers = read_answers(spark, str(path))
-    assert by_key(answers, "source_row", "age") == {age: age for age in range(1, 301)}
+        with pytest.raises(Exception, match="MALFORMED"):
+            read_table(spark, str(path), schemas.ANSWERS).collect()
+        with temporary_settings(spark, {formats.CSV_LINE_BREAKS: "true"}):
+            answers = read_table(spark, str(path), schemas.ANSWERS)
+        assert values(answers, "gender") == ["a\nb"] * lines
+
+
+def test_a_row_with_an_unreadable_number_is_set_aside(spark, tmp_path):
+    lines = [",".join(NAMES), _line(age=30), _line(age="many"), _line(has_therapy="0.5")]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    source = ingest.stored_answers(spark, str(tmp_path / "export.csv"))
+    assert values(source.rows, "source_row", "age") == [(1, 30)]
+    rejected = source.rejected["unreadable_answers"]
+    assert by_key(rejected, "source_row", "age", "rejection_reason") == {
+        2: ("many", "not_a_number:age"),
+        3: ("5.0", "not_a_number:has_therapy"),
+    }
+
+
+@pytest.mark.parametrize(
+    "query", [report.view_kpis, report.dashboard_report, batch.quality_report_gate]
+)
+def test_a_column_missing_from_parquet_is_named(spark, tmp_path, query):
+    folder = rows.write_folder(tmp_path, companies=[], interventions=[], monthly_operations=[])
+    people = rows.table(spark, "respondents", [rows.respondent(1)])
+    people.drop("burnout_score").write.parquet(f"{folder}/respondents.parquet")
+    with pytest.raises(DataQualityError, match="burnout_score$"):
+        query(spark, folder)
+
+
+def test_a_stream_checks_the_columns_of_its_first_files(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/intervention_changes.parquet")
+    with pytest.raises(DataQualityError, match="change_id"):
+        DataFolder(spark, tmp_path).stream("intervention_changes")
+
+
+def test_times_without_a_zone_are_utc_in_any_session(spark, tiny_dir):
+    def latest() -> int:
+        feed = DataFolder(spark, tiny_dir).response_feed
+        return feed.selectExpr("max(unix_micros(submitted_at))").first()[0]
+
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        abroad = latest()
+    assert abroad == latest()
 
 
 def test_missing_columns_are_named_in_sorted_order(spark, tmp_path):
@@ -70,8 +125,7 @@ def test_a_missing_table_is_an_error_unless_it_is_optional(spark, tmp_path):
 
 def test_not_a_number_is_read_as_null(spark, tmp_path):
     folder = rows.write_folder(tmp_path, companies=[rows.company("A", latitude=float("nan"))])
-    companies = read_table(spark, f"{folder}/companies.parquet", schemas.COMPANIES)
-    assert values(companies, "latitude") == [None]
+    assert values(DataFolder(spark, folder).companies, "latitude") == [None]
 
 
 def test_every_rejected_line_keeps_its_text_and_gets_a_reason(spark, output):
@@ -126,6 +180,9 @@ def test_page_verdicts(spark):
         (sound[:-3], "malformed"),
         (sound + " and more", "malformed"),
         (sound + ',"more":1', "malformed"),
+        (sound + ",[]] junk", "malformed"),
+        (sound + ',[{"company_id":"guess"}]]', "malformed"),
+        (f"{sound},{sound}", "malformed"),
         (sound[1:-1], "malformed"),
         (sound.replace('"', "'"), "malformed"),
         ("[[]]", "malformed"),
