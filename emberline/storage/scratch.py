@@ -50,6 +50,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_job_folder.get() or _application_folder(spark)}/{name}-{uuid4().hex}"
 
 
+def is_scratch(path: str) -> bool:
+    """Whether `path` will be gone when the application has exited."""
+    with _application_folders_lock:
+        return path.startswith(tuple(_application_folders.values()))
+
+
 def or_scratch(spark: SparkSession, output: str | None) -> str:
     """`output`, or a new folder in scratch space if there is none."""
     return output or scratch_path(spark, "output")
