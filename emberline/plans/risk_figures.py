@@ -29,6 +29,8 @@ _PERSON = record(
     submitted_at=TIMESTAMP,
     submission_id=LONG,
 )
+_ENTRY = record(_PERSON, weight=INT)
+_KEY = ["respondent_id"]
 _SCORES = record(value=DOUBLE, count=LONG)
 _TOTALS = record(company_id=STRING, respondents=LONG, flagged=LONG, score_sum=DOUBLE)
 
@@ -48,43 +50,46 @@ class CompanyRiskStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._figures_folder = f"{folder}/figures"
-        self._ledger = AppendTable(spark, f"{folder}/ledger", record(_PERSON, weight=INT))
+        self._start_folder = f"{folder}/starting_figures"
+        # Sorted by score, the rows between two thresholds can be read without the others.
+        self._ledger = AppendTable(spark, f"{folder}/ledger", _ENTRY, _KEY, ["burnout_score"])
 
     def initialise(self, respondents: DataFrame) -> None:
         """Store the starting population and its figures, unless they are stored."""
-        self._ledger.append(respondents.withColumn("weight", F.lit(1)), "start")
+        self._ledger.initialise(respondents.withColumn("weight", F.lit(1)))
         self._catch_up()
 
     def merge(self, submissions: DataFrame) -> None:
         """Let each person's latest valid submission replace or add that person."""
-        key = ["respondent_id"]
         valid = sound_rows(submissions, submission_defect()).select(_PERSON.names)
-        entered = self._ledger.read().where("weight = 1").select(_PERSON.names)
-        affected = entered.join(valid.select(key).distinct(), key, "left_semi")
-        stored = latest_per_key(affected, key, SUBMISSION_ORDER)
+        entered = self._ledger.read(valid).where("weight = 1").select(_PERSON.names)
+        affected = entered.join(valid.select(_KEY).distinct(), _KEY, "left_semi")
+        stored = latest_per_key(affected, _KEY, SUBMISSION_ORDER)
         entries = F.array(
             F.struct(*_PERSON.names, F.lit(1).alias("weight")),
             F.col("stored").withField("weight", F.lit(-1)),
         )
-        winners = newer_records(valid, stored, key, SUBMISSION_ORDER)
+        winners = newer_records(valid, stored, _KEY, SUBMISSION_ORDER)
         self._ledger.append(winners.select(F.inline(entries)).where("weight IS NOT NULL"))
         self._catch_up()
 
-    def threshold(self) -> float | None:
-        """The score from which people are flagged at present."""
-        return self._stored().threshold
+    def threshold(self, at_start: bool = False) -> float | None:
+        """The score from which people are flagged at present, or were before any load."""
+        return self._stored(at_start).threshold
 
-    def read(self) -> DataFrame:
-        """The present figures. Later loads don't alter the returned DataFrame."""
-        return self._stored().totals.selectExpr(
+    def read(self, at_start: bool = False) -> DataFrame:
+        """The present or the starting figures. Later loads don't alter the returned DataFrame."""
+        return self._stored(at_start).totals.selectExpr(
             "company_id",
             "respondents",
             "flagged / respondents AS risk_rate",
             "score_sum / respondents AS burnout_avg",
         )
 
-    def _stored(self) -> _Figures:
-        spark, published = self._spark, versions(self._spark, self._figures_folder)
+    def _stored(self, at_start: bool = False) -> _Figures:
+        spark, published = self._spark, versions(self._spark, self._start_folder)
+        if not at_start:
+            published += versions(spark, self._figures_folder)
         if not published:
             empty = (literal_table(spark, [], schema) for schema in (_SCORES, _TOTALS))
             return _Figures(0, None, *empty)
@@ -100,16 +105,17 @@ class CompanyRiskStore:
         old, version = self._stored(), self._ledger.version()
         if old.ledger_version == version:
             return
-        added = self._ledger.read(after=old.ledger_version)
-        with job_scratch(self._spark), new_release(self._spark, self._figures_folder) as release:
+        added = self._ledger.added_since(old.ledger_version)
+        folder = self._figures_folder if old.ledger_version else self._start_folder
+        with job_scratch(self._spark), new_release(self._spark, folder) as release:
             scores = _summed(old.scores.union(added.select("burnout_score", "weight")))
             release.write("scores", scores.where("count > 0"))
             (threshold,) = histogram_quantiles(release.read("scores"), [RISK_QUANTILE])
 
-            totals = old.totals.union(_entries(added, threshold))
-            if old.threshold not in (None, threshold):
-                counted = self._ledger.read(through=old.ledger_version)
-                totals = totals.union(_flag_corrections(counted, old.threshold, threshold))
+            before = threshold if old.threshold is None else old.threshold
+            totals = old.totals.union(_entries(added, before))
+            if before != threshold:
+                totals = totals.union(_flag_corrections(self._ledger.read(), before, threshold))
             release.write("totals", _summed(totals).where("respondents > 0"))
             release.write_document("state", {"ledger_version": version, "threshold": threshold})
 

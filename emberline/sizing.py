@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 GROUP_ROW_LIMIT = "spark.emberline.groupRowLimit"
 SMALL_INPUT_BYTES = "spark.emberline.smallInputBytes"
+BUCKET_BYTES = "spark.emberline.bucketBytes"
+
+# What Spark states as the size of an input that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
 
 # How often a key that just reaches the row limit is expected in the sample that looks for it.
 _SIGHTINGS_AT_LIMIT = 200
@@ -25,6 +29,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """The size of one bucket of a table that is kept current load by load."""
+    return int(spark.conf.get(BUCKET_BYTES, str(128 * 2**20)))
+
+
 def _small_input_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_INPUT_BYTES, str(8 * 2**20)))
 
@@ -35,6 +44,12 @@ def _input_bytes(table: DataFrame) -> int:
     return sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
 
 
+def known_input_bytes(table: DataFrame) -> int:
+    """The stored size of all that `table` reads; 0 if that isn't known."""
+    size = _input_bytes(table)
+    return size if size < _UNKNOWN_BYTES else 0
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether `table` reads so little that neither skew nor computing it twice matters."""
     return _input_bytes(table) <= _small_input_bytes(table.sparkSession)

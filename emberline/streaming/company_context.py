@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberline.operators.context import intervention_summary
 from emberline.operators.joins import lookup
 from emberline.plans.merges import InterventionStore
-from emberline.schemas import DOUBLE, LONG, STRING, record
+from emberline.schemas import BOOLEAN, DOUBLE, INTERVENTIONS, LONG, STRING, record
 from emberline.session import run_together
 from emberline.storage.incremental import KeyedTable
 from emberline.streaming.job import StreamJob
@@ -19,30 +19,41 @@ _SUMMARY = record(
     avg_intervention_coverage=DOUBLE,
     max_expected_impact=DOUBLE,
 )
+_HELD = record(INTERVENTIONS, is_delete=BOOLEAN)
 
 
 class CompanyContext(StreamJob):
     """Merges changes into the stored interventions and sums up the companies that they touch.
 
     A change that moves an intervention touches both companies. One left without interventions
-    disappears from the result.
+    disappears from the result. The interventions are stored twice, by id and by company, so that a
+    batch reads only the buckets of the ids and companies that it touches.
     """
 
     def __init__(self, folder: str, interventions: DataFrame):
         super().__init__(interventions.sparkSession, folder)
         self._interventions = InterventionStore(self.spark, folder)
         self._summary = KeyedTable(self.spark, f"{folder}/summary", _SUMMARY, ["company_id"])
+        key = ["company_id", "intervention_id"]
+        self._by_company = KeyedTable(self.spark, f"{folder}/by_company", _HELD, key, key[:1])
+        held = interventions.withColumn("is_delete", F.lit(False))
         run_together(
             self.spark,
             lambda: self._interventions.initialise(interventions),
+            lambda: self._by_company.initialise(held),
             lambda: self._summary.initialise(intervention_summary(interventions)),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         applied = self._interventions.merge(batch, batch_id)
-        either = F.explode(F.array("company_id", "previous_company_id")).alias("company_id")
-        touched = applied.select(either).dropna().distinct()
-        theirs = lookup(self._interventions.read(), touched, "company_id", "left_semi")
+        departures = applied.where("previous_company_id IS DISTINCT FROM company_id").selectExpr(
+            "previous_company_id AS company_id", "intervention_id", "true AS is_delete"
+        )
+        moves = applied.unionByName(departures, allowMissingColumns=True)
+        stored = self._by_company.upsert(moves.dropna(subset="company_id"))
+        touched = stored.select("company_id").distinct()
+        held = self._by_company.read(touched).where("NOT is_delete")
+        theirs = lookup(held, touched, "company_id", "left_semi")
         self._summary.upsert(touched.join(intervention_summary(theirs), "company_id", "left"))
 
     def result(self) -> DataFrame:

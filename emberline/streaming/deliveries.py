@@ -7,17 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(submissions: DataFrame, horizon: str | None) -> DataFrame:
-    """Each submission of a stream once.
-
-    Without a `horizon` every id is remembered, so no delay changes the result. With one, such as
-    `60 days`, ids are forgotten that long after they were received and older rows are dropped.
-    """
-    thinned = thin_out_copies(submissions)
-    if horizon is None:
-        return thinned.dropDuplicates(["submission_id"])
-    watermarked = thinned.withWatermark("received_at", horizon)
-    return watermarked.dropDuplicatesWithinWatermark(["submission_id"])
+def first_deliveries(submissions: DataFrame) -> DataFrame:
+    """Each submission of a stream once. Every id is remembered, so no delay changes the result."""
+    return thin_out_copies(submissions).dropDuplicates(["submission_id"])
 
 
 def thin_out_copies(submissions: DataFrame) -> DataFrame:

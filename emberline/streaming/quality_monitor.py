@@ -28,9 +28,8 @@ _LATE_AFTER_MICROSECONDS = 24 * 3600 * 10**6
 class QualityMonitor(StreamJob):
     """Per UTC day of arrival: deliveries, distinct submissions, and the faults among the latter."""
 
-    def __init__(self, folder: str, companies: DataFrame, horizon: str | None = None):
+    def __init__(self, folder: str, companies: DataFrame):
         super().__init__(companies.sparkSession, folder)
-        self.horizon = horizon
         self._known = companies.select("company_id", F.lit(True).alias("is_known"))
         self._days = KeyedTable(self.spark, f"{folder}/days", _DAYS, ["received_on"])
 
@@ -51,8 +50,7 @@ class QualityMonitor(StreamJob):
             *(holds.cast("int").alias(name) for name, holds in counted.items()),
         )
         deliveries = stream.select("received_at", F.lit(1).alias("deliveries"))
-        firsts = first_deliveries(checked, self.horizon)
-        return firsts.unionByName(deliveries, allowMissingColumns=True)
+        return first_deliveries(checked).unionByName(deliveries, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._days.has_load(batch_id):

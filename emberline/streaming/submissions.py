@@ -35,9 +35,8 @@ def _pinned_baseline(spark: SparkSession, folder: str, respondents: DataFrame) -
 class _FlaggingJob(StreamJob):
     """A job that flags submissions by the threshold of the stored `respondents`."""
 
-    def __init__(self, folder: str, respondents: DataFrame, horizon: str | None = None):
+    def __init__(self, folder: str, respondents: DataFrame):
         super().__init__(respondents.sparkSession, folder)
-        self.horizon = horizon
         self.baseline = _pinned_baseline(self.spark, f"{folder}/baseline", respondents)
 
     def _flagged(self, stream: DataFrame, *columns: str) -> DataFrame:
@@ -45,11 +44,10 @@ class _FlaggingJob(StreamJob):
         valid = validation.sound_rows(stream, validation.submission_defect()).select(
             "submission_id",
             "submitted_at",
-            "received_at",
             reaches(self.baseline.threshold).alias("is_flagged"),
             *columns,
         )
-        return first_deliveries(valid, self.horizon)
+        return first_deliveries(valid)
 
 
 class ResponseIngest(_FlaggingJob):
@@ -74,26 +72,22 @@ class ResponseIngest(_FlaggingJob):
     )
 
     def __init__(
-        self,
-        folder: str,
-        respondents: DataFrame,
-        companies: DataFrame,
-        context: DataFrame,
-        horizon: str | None = None,
+        self, folder: str, respondents: DataFrame, companies: DataFrame, context: DataFrame
     ):
-        super().__init__(folder, respondents, horizon)
+        super().__init__(folder, respondents)
         shown = ["company_id", "company_alias", "country", "active_interventions"]
         self._facts = stage_if_large(company_facts(companies, context).select(shown))
-        self._enriched = AppendTable(self.spark, f"{folder}/enriched", self._ENRICHED)
-        self._rejected = AppendTable(self.spark, f"{folder}/rejected", schemas.REJECTED_SUBMISSIONS)
+        table = partial(AppendTable, self.spark, bucket_by=["submission_id"])
+        self._enriched = table(f"{folder}/enriched", self._ENRICHED)
+        self._rejected = table(f"{folder}/rejected", schemas.REJECTED_SUBMISSIONS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Only invalid submissions carry all their answers through the shuffle, as `rejected`."""
         defect = validation.submission_defect()
         rejected = F.when(defect.isNotNull(), F.struct("*", defect.alias("rejection_reason")))
         kept = [name for name in self._ENRICHED.names if name in stream.columns]
-        narrow = stream.select(*kept, "received_at", rejected.alias("rejected"))
-        return first_deliveries(narrow, self.horizon)
+        narrow = stream.select(*kept, rejected.alias("rejected"))
+        return first_deliveries(narrow)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch)
@@ -233,11 +227,12 @@ class RiskTransitions(_FlaggingJob):
         return self._flagged(stream, "respondent_id", "company_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        history = AppendTable(self.spark, f"{self.folder}/history", self._HISTORY)
+        person = ["respondent_id"]
+        history = AppendTable(self.spark, f"{self.folder}/history", self._HISTORY, person)
         if history.has_load(batch_id):
             drain(batch)
-        touched = history.append(batch, batch_id).select("respondent_id").distinct()
-        theirs = stage_if_large(lookup(history.read(), touched, "respondent_id", "left_semi"))
+        touched = history.append(batch, batch_id).select(person).distinct()
+        theirs = stage_if_large(lookup(history.read(touched), touched, person, "left_semi"))
         self._people.upsert(risk_transitions(theirs))
 
     def result(self) -> DataFrame:

@@ -6,6 +6,7 @@ from emberline import sizing
 AS_IF_LARGE = {
     sizing.SMALL_INPUT_BYTES: "0",
     sizing.GROUP_ROW_LIMIT: "5",
+    sizing.BUCKET_BYTES: "4096",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

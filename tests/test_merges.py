@@ -12,9 +12,14 @@ from tests.compare import assert_matches_sql, assert_same_table
 from tests.rows import by_key, values
 
 
-def _newest_first_with_a_repeat(feed, time: str, cut: float):
-    late = F.col(time) >= rows.day(cut)
-    return [feed.where(late), feed.where(~late), feed.where(late)]
+@pytest.fixture(params=["oldest_first", "newest_first"])
+def loads_with_a_repeat(request):
+    def cut(feed, time: str, at: float):
+        late = F.col(time) >= rows.day(at)
+        first = late if request.param == "newest_first" else ~late
+        return [feed.where(first), feed.where(~first), feed.where(first)]
+
+    return cut
 
 
 @pytest.fixture
@@ -22,32 +27,50 @@ def data(spark, messy_dir):
     return DataFolder(spark, messy_dir)
 
 
-def test_respondents(spark, data, output):
+def test_respondents(spark, data, output, loads_with_a_repeat):
     store = RespondentStore(spark, output)
     store.initialise(data.respondents)
-    for load in _newest_first_with_a_repeat(data.response_feed, "submitted_at", 20):
+    for load in loads_with_a_repeat(data.response_feed, "submitted_at", 20):
         store.merge(load)
     assert_matches_sql(store.read(), merges_sql.RESPONDENTS_UPSERT, data.folder)
     reasons = by_key(store.rejected(), "submission_id", "rejection_reason")
     assert {"null_company_id", "unexpected_company_size"} <= set(reasons.values())
 
 
-def test_interventions(spark, data, output):
+def test_interventions(spark, data, output, loads_with_a_repeat):
     store = InterventionStore(spark, output)
     store.initialise(data.interventions)
-    for load in _newest_first_with_a_repeat(data.intervention_changes, "changed_at", 3):
+    for load in loads_with_a_repeat(data.intervention_changes, "changed_at", 3):
         store.merge(load)
     assert_matches_sql(store.read(), merges_sql.INTERVENTIONS_MERGE, data.folder)
 
 
-def test_catalogue(spark, data, output):
+def test_catalogue(spark, data, output, loads_with_a_repeat):
     store = CatalogueStore(spark, output)
     store.initialise(data.companies)
-    for load in _newest_first_with_a_repeat(data.company_feed, "fetched_at", 1):
+    for load in loads_with_a_repeat(data.company_feed, "fetched_at", 1):
         store.merge(load)
     assert_matches_sql(store.read(), merges_sql.COMPANY_CATALOG_UPSERT, data.folder)
 
 
+def test_actions_compare_with_the_start_and_not_with_the_last_load(spark, output):
+    store = CatalogueStore(spark, output)
+    store.initialise(rows.table(spark, "companies", map(rows.company, "ABC")))
+    cities = [{"A": "Elsewhere", "B": "Elsewhere", "N": "Norton"}]
+    cities.append({"A": "Norton", "B": "Elsewhere", "N": "Elsewhere"})
+    for at, served in enumerate(cities):
+        page = rows.page(at, [rows.company(name, city=city) for name, city in served.items()], at)
+        store.merge(rows.table(spark, "company_feed", [page]))
+    actions = by_key(store.read(), "company_id", "merge_action")
+    assert actions == {"A": "unchanged", "B": "updated", "C": "kept", "N": "inserted"}
+
+
+def test_a_second_refresh_still_reports_the_starting_figures(spark, messy_dir, output):
+    merges.company_metrics_refresh(spark, messy_dir, output)
+    again = merges.company_metrics_refresh(spark, messy_dir, output, loads=1)
+    assert_matches_sql(again, merges_sql.COMPANY_METRICS_REFRESH, messy_dir)
+
+
 def test_only_a_newer_change_revives_a_deleted_intervention(spark, output):
     store = InterventionStore(spark, output)
     store.initialise(rows.table(spark, "interventions", [rows.intervention("X")]))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from emberline import schemas
 from emberline.plans import exports, ingest
 from emberline.queries.batch import company_service_export
+from emberline.session import temporary_settings
+from emberline.sizing import BUCKET_BYTES
 from emberline.sources.tables import DataFolder
 from emberline.storage import scratch
 from emberline.storage.formats import WRITABLE_FORMATS
@@ -53,10 +55,10 @@ def test_a_release_replaces_the_last_one_only_if_it_is_finished(spark, output):
 
 
 def test_a_load_is_appended_once(spark, output):
-    table = AppendTable(spark, output, spark.range(1).schema)
+    table = AppendTable(spark, output, spark.range(1).schema, ["id"])
     for load_id, size in [(0, 1), (1, 2), (1, 5)]:
         stored = table.append(spark.range(size), load_id)
-    assert (stored.count(), table.read().count(), table.read(after=1).count()) == (2, 3, 2)
+    assert (stored.count(), table.read().count(), table.added_since(1).count()) == (2, 3, 2)
 
 
 def test_upserts_survive_compaction(spark, output):
@@ -72,10 +74,30 @@ def test_upserts_survive_compaction(spark, output):
         assert by_key(table.read(), "key", "value") == expected
 
 
+@pytest.mark.parametrize("kind", [KeyedTable, AppendTable])
+def test_after_many_loads_one_key_is_read_from_a_fraction_of_the_table(spark, output, kind):
+    def numbered(first: int, last: int, load: int):
+        return spark.range(first, last, 1, 1).withColumn("load", F.lit(load))
+
+    table = kind(spark, output, numbered(0, 1, 0).schema, ["id"], compact_after=4)
+    with temporary_settings(spark, {BUCKET_BYTES: "20000"}):
+        table.initialise(numbered(0, 100_000, 0))
+        snapshot = set(table.read().inputFiles())
+        for load in range(1, 11):
+            (table.upsert if kind is KeyedTable else table.append)(numbered(0, load, load), load)
+
+    part = table.read(numbered(7, 8, 0))
+    assert part.count() < 3000 and len(part.inputFiles()) <= 4
+    loads = [10] if kind is KeyedTable else [0, 8, 9, 10]
+    assert sorted(values(part.where("id = 7"), "load")) == loads
+    assert snapshot < set(table.read().inputFiles()) and table.has_load(2)
+    assert table.read().count() == 100_000 + 55 * (kind is AppendTable)
+
+
 def test_superseded_paths_are_those_that_no_reader_needs(spark, output):
     one = spark.range(1)
     keyed = KeyedTable(spark, f"{output}/job/keyed", one.schema, ["id"], compact_after=2)
-    appended = AppendTable(spark, f"{output}/job/appended", one.schema)
+    appended = AppendTable(spark, f"{output}/job/appended", one.schema, ["id"])
     for _ in range(4):
         release = publish(spark, f"{output}/released", {"one": one})
         keyed.upsert(one)
@@ -140,6 +162,40 @@ class TestContextTables:
         names = values(spark.sql("SHOW TABLES"), "tableName")
         assert sorted(names) == [OPERATIONS_TABLE, INTERVENTIONS_TABLE]
 
+    def test_a_stop_during_the_switch_leaves_both_readable(
+        self, spark, context, output, monkeypatch
+    ):
+        exports.publish_context_tables(*context, output)
+        run = spark.sql
+
+        def stop_after_the_first_step(statement: str):
+            result = run(statement)
+            if statement.startswith("ALTER"):
+                raise KeyboardInterrupt
+            return result
+
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(spark, "sql", stop_after_the_first_step)
+            exports.publish_context_tables(*context, output)
+        assert_same_table(spark.table(INTERVENTIONS_TABLE), context[0])
+        assert_same_table(spark.table(OPERATIONS_TABLE), context[1])
+
+    def test_the_tables_outlast_scratch_space(self, spark, context):
+        with scratch.job_scratch(spark):
+            exports.publish_context_tables(*context, scratch.or_scratch(spark, None))
+        published = spark.table(INTERVENTIONS_TABLE)
+        assert_same_table(published, context[0])
+        warehouse = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path
+        assert all(warehouse in path for path in published.inputFiles())
+
+    def test_a_table_of_another_layout_is_set_aside(self, spark, context, output):
+        spark.sql("CREATE DATABASE other")
+        spark.range(3).write.saveAsTable(f"other.{INTERVENTIONS_TABLE}")
+        tables = exports.publish_context_tables(*context, output, "other")
+        assert_same_table(tables[INTERVENTIONS_TABLE], context[0])
+        (aside,) = values(spark.sql("SHOW TABLES IN other LIKE '*replaced*'"), "tableName")
+        assert spark.table(f"other.{aside}").count() == 3
+
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -6,6 +6,8 @@ from pyspark.errors import StreamingQueryException
 from emberline import schemas
 from emberline.operators.context import company_context
 from emberline.queries import streams_sql
+from emberline.session import temporary_settings
+from emberline.sizing import BUCKET_BYTES
 from emberline.sources.tables import DataFolder, read_stream
 from emberline.streaming.company_context import CompanyContext
 from emberline.streaming.deliveries import thin_out_copies
@@ -109,12 +111,33 @@ def test_a_restart_keeps_the_threshold_and_quarantines_once(spark, respondents,
     assert quarantined == [("remote", "unexpected_work_mode")]
 
 
-def test_a_horizon_drops_repeats_and_rows_beyond_it(spark, respondents, tmp_path, output):
-    inbox, job = Inbox(spark, tmp_path), DailyRisk(output, respondents, horizon="10 days")
-    job.catch_up(inbox.deliver(rows.submission(1, 1, at=30)))
-    late = [rows.submission(1, 1, at=30), rows.submission(2, 1, at=25), rows.submission(3, 1, at=5)]
-    days = job.catch_up(inbox.deliver(*late))
-    assert by_key(days, "submitted_on", "submissions") == {rows.day(n).date(): 1 for n in (25, 30)}
+def test_a_submission_counts_once_however_late_it_comes(spark, respondents, tmp_path, output):
+    inbox, job = Inbox(spark, tmp_path), DailyRisk(output, respondents)
+    job.catch_up(inbox.deliver(rows.submission(1, 1, at=900)))
+    days = job.catch_up(inbox.deliver(rows.submission(1, 1, at=900), rows.submission(2, 1, at=5)))
+    assert by_key(days, "submitted_on", "submissions") == {rows.day(n).date(): 1 for n in (5, 900)}
+
+
+def test_a_late_submission_adds_the_moves_around_it(spark, respondents, tmp_path, output):
+    inbox, job = Inbox(spark, tmp_path), RiskTransitions(output, respondents)
+    calm = [rows.submission(1, 7, at=1, score=1), rows.submission(2, 7, 9, score=1, company_id="B")]
+    with temporary_settings(spark, {BUCKET_BYTES: "300"}):
+        assert values(job.catch_up(inbox.deliver(*calm))) == [("RSP-7", 2, 0, 0, 2, "B", False)]
+        people = job.catch_up(inbox.deliver(rows.submission(3, 7, at=5, score=9)))
+    assert values(people) == [("RSP-7", 3, 1, 1, 2, "B", False)]
+
+
+def test_a_day_of_faults(spark, tmp_path, output):
+    job = QualityMonitor(output, rows.table(spark, "companies", [rows.company("A")]))
+    sent = [
+        rows.submission(1, 1, at=-1),
+        rows.submission(2, 1, at=-1.01),
+        *[rows.submission(3, 1, job_role=None)] * 2,
+        rows.submission(4, 1, work_mode="remote"),
+        rows.submission(5, 1, company_id="a"),
+    ]
+    stream = Inbox(spark, tmp_path).deliver(*(row | {"received_at": rows.day(0)} for row in sent))
+    assert values(job.catch_up(stream)) == [(rows.day(0).date(), 6, 5, 1, 1, 1, 1)]
 
 
 def test_a_company_disappears_with_its_last_intervention(spark, tmp_path, output):
