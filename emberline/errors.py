@@ -7,3 +7,7 @@ class DataQualityError(ValueError):
 
 class SourceUnavailableError(RuntimeError):
     """A remote source gave no usable answer."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit was given up before it reached its solution."""

@@ -5,7 +5,6 @@ from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +35,7 @@ _CERTAIN = 50.0
 def _fit_logistic(labelled: DataFrame, family: str, scores: Sequence[str]) -> LinearModel:
     """Fit `label`, with rows counting by `weight`, and keep the coefficients as `scores`."""
     encoding = Encoding.learn(labelled, OPEN_ANSWERS)
-    features = array_to_vector(encoding.features()).alias("features")
-    examples = labelled.select("label", "weight", features)
+    examples = encoding.add_features(labelled).select("label", "weight", "features")
     learner = LogisticRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-4)
     fitted = learner.fit(examples)
     intercepts = fitted.interceptVector.toArray().clip(-_CERTAIN, _CERTAIN)

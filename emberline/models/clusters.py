@@ -1,18 +1,22 @@
 """Profiles of workload, support and recovery, found by k-means."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.draws import uniform
 from emberline.schemas import DOUBLE, INT, LONG, record
 from emberline.session import literal_table
 from emberline.vocabulary import RESPONDENT_SEED, RISK_FACTORS
 
+# The centres have settled when none moves by more than this many standard deviations.
+_SETTLED = 0.02
+_RESTARTS = 5
+
 
 class Clustering(NamedTuple):
     """Every respondent's cluster, and each cluster's size and means in the answers' own units."""
@@ -26,11 +30,13 @@ def cluster_conditions(
     clusters: int = 5,
     answers: Sequence[str] = RISK_FACTORS,
     seed: int = RESPONDENT_SEED,
+    start_sample: int = 10_000,
 ) -> Clustering:
     """Group the people who gave all `answers`; clusters are numbered by rising burnout score.
 
     Distances are measured in standard deviations, so that no answer dominates by its unit. The
-    seed repeats a result only for the same partitioning of the input.
+    starting centres are fitted on `start_sample` people, drawn by a hash of their ids, and then
+    moved by passes over everyone. So the result doesn't depend on the partitioning.
     """
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in answers))
     complete = respondents.where(is_complete)
@@ -39,15 +45,14 @@ def cluster_conditions(
         *(f"if(min({a}) < max({a}), try_divide(1, stddev_pop({a})), 0)" for a in answers),
     ).first()
     axes = [f"{name} * {scale!r}D" for name, scale in zip(answers, scales, strict=True)]
-    centres = _centres(complete, axes, clusters, seed) if people else np.zeros((1, len(axes)))
-
-    options = (
-        f"struct({_squared_distance(axes, [f'{x!r}D' for x in centre])} AS gap, {at} AS centre)"
-        for at, centre in enumerate(centres.tolist())
-    )
-    assigned = respondents.withColumn(
-        "centre", F.when(is_complete, F.expr(f"array_min(array({', '.join(options)})).centre"))
-    )
+    centres = np.zeros((1, len(axes)))
+    if people:
+        drawn = complete.orderBy(uniform(seed, "centres", "respondent_id")).limit(start_sample)
+        points = drawn.select(F.array(*map(F.expr, axes)).alias("point")).toArrow()["point"]
+        start = _starting_centres(np.array(points.to_pylist()), clusters, seed)
+        centres = _settle(start, partial(_cluster_means, complete, axes))
+
+    assigned = respondents.withColumn("centre", F.when(is_complete, _nearest(axes, centres)))
     profiles = _profiles(assigned.where(is_complete), ["burnout_score", *answers])
     means = [f"{name}_avg * {scale!r}D" for name, scale in zip(answers, scales, strict=True)]
     # There is one profile per cluster.
@@ -60,11 +65,50 @@ def cluster_conditions(
     return Clustering(members, profiles.drop("centre"))
 
 
-def _centres(complete: DataFrame, axes: Sequence[str], clusters: int, seed: int) -> np.ndarray:
-    points = complete.select(array_to_vector(F.array(*map(F.expr, axes))).alias("features"))
-    # The block solver fails when there are fewer distinct points than clusters.
-    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.03, solver="row").fit(points)
-    return np.array(model.clusterCenters())
+def _settle(centres: np.ndarray, means_around: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Lloyd's iteration. Every step lowers the squared distances, so it comes to an end."""
+    while True:
+        before, centres = centres, means_around(centres)
+        if np.linalg.norm(centres - before, axis=1).max() <= _SETTLED:
+            return centres
+
+
+def _starting_centres(points: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """The best of a few k-means++ fits; fewer centres if there aren't enough distinct points."""
+    rng = np.random.default_rng(seed)
+
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def means_around(centres: np.ndarray) -> np.ndarray:
+        nearest, means = gaps(centres).argmin(axis=1), centres.copy()
+        for at in np.unique(nearest):
+            means[at] = points[nearest == at].mean(axis=0)
+        return means
+
+    def fit() -> np.ndarray:
+        centres = rng.choice(points, 1)
+        while len(centres) < clusters and (nearest := gaps(centres).min(axis=1)).any():
+            centres = np.vstack([centres, rng.choice(points, p=nearest / nearest.sum())])
+        return _settle(centres, means_around)
+
+    return min((fit() for _ in range(_RESTARTS)), key=lambda found: gaps(found).min(axis=1).sum())
+
+
+def _cluster_means(complete: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
+    found = complete.groupBy(_nearest(axes, centres)).agg(*(F.expr(f"avg({a})") for a in axes))
+    means = centres.copy()
+    for at, *mean in found.collect():
+        means[at] = mean
+    return means
+
+
+def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
+    options = (
+        f"struct({_squared_distance(axes, [f'{x!r}D' for x in centre])} AS gap, {at} AS centre)"
+        for at, centre in enumerate(centres.tolist())
+    )
+    return F.expr(f"array_min(array({', '.join(options)})).centre")
 
 
 def _squared_distance(point: Sequence[str], other: Sequence[str]) -> str:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 
 def gram_matrices(
-    table: DataFrame, vector: Column, width: int, weights: Sequence[Column]
+    table: DataFrame, numbers: Column, slots: Column, width: int, weights: Sequence[Column]
 ) -> np.ndarray:
     """For each of `weights`, the `width` by `width` sum of weight * vector * vector transposed.
 
+    A row's vector starts with the array `numbers`. The rest counts how often `slots` names each
+    place. Both arrays have the same length in every row.
+
     Each task multiplies its own rows as one matrix and passes on only the sums, so the result is
     as small as `width` makes it, however many rows there are. Nothing may be null.
     """
@@ -21,15 +24,17 @@ def gram_matrices(
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            rows = batch.column(0).flatten().to_numpy().reshape(-1, width)
-            for total, weight in zip(sums, batch.columns[1:], strict=True):
+            head, places = (c.flatten().to_numpy().reshape(len(c), -1) for c in batch.columns[:2])
+            rows = np.pad(head, [(0, 0), (0, width - head.shape[1])])
+            np.add.at(rows, (np.arange(len(rows))[:, None], head.shape[1] + places), 1)
+            for total, weight in zip(sums, batch.columns[2:], strict=True):
                 total += (rows.T * weight.to_numpy()) @ rows
         cells = np.flatnonzero(sums)
         yield pa.record_batch([cells, sums.flat[cells]], ["cell", "value"])
 
     named = (weight.cast("double").alias(f"weight_{at}") for at, weight in enumerate(weights))
     cells = (
-        table.select(vector.alias("vector"), *named)
+        table.select(numbers.alias("numbers"), slots.alias("slots"), *named)
         .mapInArrow(multiply, "cell LONG, value DOUBLE")
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))

@@ -15,6 +15,10 @@ from emberline.session import run_together
 
 PLANNING_ANSWERS = ("overtime_hours", "manager_support", "sleep_hours")
 
+# A ridge with the weight of this many rows settles features that are constant or add up to one
+# another, and keeps a rare text from being fitted to the few people who gave it.
+_RIDGE_ROWS = 10
+
 
 def add_estimates(respondents: DataFrame, targets: Sequence[str] = PLANNING_ANSWERS) -> DataFrame:
     """Add `<target>_estimate` for everyone, by one linear regression per target.
@@ -37,16 +41,15 @@ def add_estimates(respondents: DataFrame, targets: Sequence[str] = PLANNING_ANSW
 
 def _fit(training: DataFrame, encoding: Encoding, targets: Sequence[str]) -> LinearModel:
     """Fit all targets in one pass, each on the rows that give it and on the other answers."""
-    sources = ["intercept", *encoding.sources]
-    vector = F.array_prepend(encoding.features(), 1.0)
+    sources = ["intercept", *encoding.numbers, *["texts"] * encoding.text_slots]
+    numbers = F.array_prepend(encoding.numeric_features(), 1.0)
     is_given = [F.isnotnull(name) for name in targets]
-    grams = gram_matrices(training, vector, len(sources), is_given)
+    grams = gram_matrices(training, numbers, encoding.slots(), len(sources), is_given)
     scores = {}
     for target, gram in zip(targets, grams, strict=True):
         own = sources.index(target)
         others = np.delete(np.arange(len(sources)), own)
-        # A ridge of one row's weight settles features that are constant or add up to one another.
-        ridge = np.diag(others > 0)
+        ridge = _RIDGE_ROWS * np.diag(others > 0)
         weights = np.zeros(len(sources))
         weights[others] = np.linalg.solve(gram[np.ix_(others, others)] + ridge, gram[others, own])
         weights[0] += encoding.numbers[target][0]

@@ -1,26 +1,28 @@
 """Linear models over a person's answers: how answers become features, and how models are applied.
 
-A fitted model is a handful of numbers. It is stored as JSON and applied as column expressions, so
+A fitted model is a list of numbers. It is stored as JSON and applied as column expressions, so
 scoring needs no Python on the executors. Texts go through array functions, which also keeps Spark
 from fusing all features into one generated method, too long for the JVM to compile.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import product
 from typing import Any
 
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.errors import DataQualityError
-from emberline.functions.text import value_for
-from emberline.operators.quality import value_counts
-from emberline.session import run_together
 
 _CLIP_AT_DEVIATIONS = 4
-_MAX_TEXT_VALUES = 40
-_MIN_ROWS_PER_TEXT_VALUE = 20
+
+# Each text answer counts in this many of the hashed features. Two values that share one of them
+# can still be told apart by the other.
+_SLOTS_PER_TEXT = 2
 
 
 def is_held_out() -> Column:
@@ -34,45 +36,43 @@ class Encoding:
 
     `numbers` holds each numeric answer's mean and the largest distance from it that is believed.
     Its feature is that distance: 0 for a missing answer, and clipped for an impossible one.
-    `texts` holds each text answer's common values. Each has an indicator; other values have none.
+    The answers in `texts` are hashed into `text_slots` further features, so every value counts
+    however many there are.
     """
 
     numbers: Mapping[str, Sequence[float]]
-    texts: Mapping[str, Sequence[str]]
+    texts: Sequence[str]
+    text_slots: int = 256
 
     @classmethod
     def learn(cls, training: DataFrame, answers: Sequence[str]) -> "Encoding":
-        """Take the means, spreads and common values from the training rows."""
+        """Take the means and spreads from the training rows."""
         texts = [name for name in answers if schemas.ANSWERS[name].dataType == schemas.STRING]
         numbers = [name for name in answers if name not in texts]
-        learned = run_together(
-            training.sparkSession,
-            lambda: _centres_and_limits(training, numbers),
-            lambda: _common_values(training, texts),
-        )
-        return cls(*learned)
+        return cls(_centres_and_limits(training, numbers), texts)
 
-    @property
-    def sources(self) -> list[str]:
-        """For each feature, the answer that it comes from."""
-        return [*self.numbers, *(name for name, values in self.texts.items() for _ in values)]
+    def numeric_features(self) -> Column:
+        """The features that come first, as an array."""
+        return F.expr(f"array({', '.join(self._distances())})")
 
-    def features(self) -> Column:
-        """A row's features, as an array."""
-        numbers = F.expr(f"array({', '.join(self._distances())})")
-        return F.concat(numbers, *map(self._indicators, self.texts))
+    def slots(self) -> Column:
+        """The hashed features that a row's texts each add 1 to, numbered from 0."""
+        return F.transform(self._terms(), lambda term: F.pmod(F.hash(term), self.text_slots))
+
+    def add_features(self, answers: DataFrame) -> DataFrame:
+        """Add all `features` as a sparse vector. `HashingTF` places the terms as `slots` does."""
+        parts = {"_numbers": array_to_vector(self.numeric_features()), "_terms": self._terms()}
+        hasher = HashingTF(numFeatures=self.text_slots, inputCol="_terms", outputCol="_texts")
+        assembler = VectorAssembler(inputCols=["_numbers", "_texts"], outputCol="features")
+        hashed = hasher.transform(answers.withColumns(parts))
+        return assembler.transform(hashed).drop(*parts, "_texts")
 
     def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The dot product of `features` and `weights`, without building the array."""
+        """The dot product of the features and `weights`, without building the vector."""
         unused = iter(weights)
         numbers = F.expr(" + ".join(f"{next(unused)!r}D * {term}" for term in self._distances()))
-        texts = [
-            value_for(F.col(name), {value: next(unused) for value in values})
-            for name, values in self.texts.items()
-        ]
-        return numbers + F.aggregate(
-            F.array(*texts), F.lit(0.0), lambda total, weight: total + F.nvl(weight, F.lit(0.0))
-        )
+        by_slot = F.expr(f"array({', '.join(f'{weight!r}D' for weight in unused)})")
+        return numbers + F.aggregate(self.slots(), F.lit(0.0), lambda sum_, at: sum_ + by_slot[at])
 
     def _distances(self) -> list[str]:
         return [
@@ -80,9 +80,9 @@ class Encoding:
             for name, (mean, limit) in self.numbers.items()
         ]
 
-    def _indicators(self, name: str) -> Column:
-        values = F.lit(list(self.texts[name]))
-        return F.transform(values, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
+    def _terms(self) -> Column:
+        salted = product(self.texts, range(_SLOTS_PER_TEXT))
+        return F.array(*(F.xxhash64(F.lit(f"{name}:{salt}"), name) for name, salt in salted))
 
 
 @dataclass(frozen=True)
@@ -120,12 +120,3 @@ def _centres_and_limits(training: DataFrame, numbers: Sequence[str]) -> dict[str
         numbers[at]: [mean or 0.0, _CLIP_AT_DEVIATIONS * (deviation or 0.0)]
         for at, mean, deviation in sorted(moments)
     }
-
-
-def _common_values(training: DataFrame, texts: Sequence[str]) -> dict[str, list[str]]:
-    frequent = value_counts(training, texts).where(F.col("row_count") >= _MIN_ROWS_PER_TEXT_VALUE)
-    in_order = frequent.orderBy(F.desc("row_count"), "column_name", "column_value")
-    common: dict[str, list[str]] = {}
-    for name, value, _ in in_order.take(_MAX_TEXT_VALUES):
-        common.setdefault(name, []).append(value)
-    return common

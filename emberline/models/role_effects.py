@@ -1,59 +1,46 @@
 """What the company and what the role add to burnout scores: a two-way fixed-effects fit.
 
 Given the role effects, each company's value is a plain mean. That leaves a linear system in the
-role effects alone. With few roles, one pass over the company and role cells sums up that system
-and it is solved directly. Whatever error is left, or with many roles all of it, is removed by
-conjugate gradients, in which every vector is a table.
+role effects alone, which is solved by conjugate gradients, with every vector a table.
 
-Both methods find the solution with the least sum of squared effects over people. Its mean role
-effect is zero within every set of companies and roles that respondents connect, so those sets
-need not be found.
+That finds the solution with the least sum of squared effects over people. Its mean role effect is
+zero within every set of companies and roles that respondents connect, so those sets need not be
+found.
 """
 
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.text import value_for
-from emberline.models.gram import gram_matrices
+from emberline.errors import ConvergenceError
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
 
-# The scaled system's eigenvalues lie in [0, 1], with a zero for each connected set. The direct
-# solution stays well clear of those, and leaves any small one that isn't zero to the refinement.
-_UNDETERMINED_BELOW = 1e-8
-
 _SQUARED_ERROR = "error * error / people"
 
 
 class RoleEffects(NamedTuple):
-    """The fitted value of every company and role, and how the fit went."""
+    """The fitted value of every company and role, and the iterations that the fit took."""
 
     values: DataFrame
     iterations: int
-    converged: bool
 
 
 def fit_company_and_role(
-    respondents: DataFrame,
-    tolerance: float = 1e-11,
-    max_iterations: int = 200,
-    max_direct_roles: int = 128,
+    respondents: DataFrame, tolerance: float = 1e-11, max_iterations: int = 1000
 ) -> RoleEffects:
     """Fit score = company value + role value - overall mean by least squares.
 
     The fit has converged when the roles' mean errors are within `tolerance` of zero, taken as a
-    root mean square over people. A direct solution counts as one iteration.
+    root mean square over people. It is an error if that takes more than `max_iterations`.
     """
     cells = stage(
         respondents.groupBy("company_id", "job_role").agg(
             F.count("*").alias("people"), F.avg("burnout_score").alias("score")
         )
     )
-    start = _solve_directly(cells, max_direct_roles)
-    roles, iterations, converged = _refine(cells, start, tolerance, max_iterations)
+    roles, iterations = _solve(cells, tolerance, max_iterations)
     overall = cells.agg(F.expr("sum(people * score) / sum(people)")).scalar()
     fitted = lookup(cells, roles, "job_role")
     sums = [
@@ -72,14 +59,14 @@ def fit_company_and_role(
         .drop("role_effect")
         for (factor, key), value in adjusted.items()
     )
-    return RoleEffects(by_company.union(by_role), iterations, converged)
+    return RoleEffects(by_company.union(by_role), iterations)
 
 
 def _excess_by_role(cells: DataFrame, value: str) -> DataFrame:
     """Per role: its `people`, and the summed `excess` of `value` over their companies' means."""
     means = cells.groupBy("company_id").agg(F.expr(f"sum(people * {value}) / sum(people) AS mean"))
     return (
-        cells.join(means, "company_id")
+        lookup(cells, means, "company_id", "inner")
         .groupBy("job_role")
         .agg(F.expr("sum(people) AS people"), F.expr(f"sum(people * ({value} - mean)) AS excess"))
     )
@@ -89,43 +76,16 @@ def _total(roles: DataFrame, term: str) -> float:
     return roles.selectExpr(f"sum({term})").first()[0] or 0.0
 
 
-def _solve_directly(cells: DataFrame, max_roles: int) -> dict[str, float]:
-    """Each role's effect; empty if there are more than `max_roles`."""
-    total = F.expr("sum(people * score) AS total")
-    roles = cells.groupBy("job_role").agg(F.sum("people"), total).take(max_roles + 1)
-    if not 0 < len(roles) <= max_roles:
-        return {}
-    names, people, totals = zip(*roles, strict=True)
-    companies = cells.groupBy("company_id").agg(
-        F.expr("map_from_entries(collect_list((job_role, people))) AS staff"),
-        F.expr("sum(people) AS people"),
-        total,
+def _solve(cells: DataFrame, tolerance: float, max_iterations: int) -> tuple[DataFrame, int]:
+    """Each role's `effect`, and the iterations used."""
+    state = stage(_excess_by_role(cells, "score")).selectExpr(
+        "job_role", "people", "excess AS error", "excess / people AS direction", "0D AS effect"
     )
-    vector = F.array(*(F.nvl(F.col("staff")[F.lit(name)], F.lit(0.0)) for name in names), "total")
-    (shared,) = gram_matrices(companies, vector, len(names) + 1, [1 / F.col("people")])
-
-    scale = np.sqrt(people)
-    system = np.eye(len(names)) - shared[:-1, :-1] / np.outer(scale, scale)
-    strengths, directions = np.linalg.eigh(system)
-    determined = strengths > _UNDETERMINED_BELOW
-    pull = directions.T @ ((totals - shared[:-1, -1]) / scale)
-    effects = directions[:, determined] @ (pull[determined] / strengths[determined]) / scale
-    return dict(zip(names, effects.tolist(), strict=True))
-
-
-def _refine(
-    cells: DataFrame, start: dict[str, float], tolerance: float, max_iterations: int
-) -> tuple[DataFrame, int, bool]:
-    """Each role's `effect`, the iterations used, and whether they sufficed."""
-    effect = value_for(F.col("job_role"), start) if start else F.lit(0.0)
-    unexplained = cells.withColumn("rest", F.col("score") - effect)
-    errors = stage(_excess_by_role(unexplained, "rest"))
-    state = errors.selectExpr(
-        "job_role", "people", "excess AS error", "excess / people AS direction"
-    ).withColumn("effect", effect)
     goal, remaining = tolerance**2 * _total(state, "people"), _total(state, _SQUARED_ERROR)
-    iterations = 1 if start else 0
-    while remaining > goal and iterations < max_iterations:
+    iterations = 0
+    while remaining > goal:
+        if iterations == max_iterations:
+            raise ConvergenceError(f"the role effects didn't converge in {iterations} iterations")
         moved = lookup(cells, state.select("job_role", "direction"), "job_role")
         state = stage(state.join(_excess_by_role(moved, "direction").drop("people"), "job_role"))
         step, direction = remaining / _total(state, "direction * excess"), F.col("direction")
@@ -139,4 +99,4 @@ def _refine(
         turned = F.col("error") / F.col("people") + remaining / before * direction
         state = state.withColumn("direction", turned)
         iterations += 1
-    return state.select("job_role", "effect"), iterations, remaining <= goal
+    return state.select("job_role", "effect"), iterations

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from emberline.errors import ConvergenceError
 from emberline.models import bootstrap, impact, raking, regression, sampling, shrinkage, sketches
 from emberline.models.role_effects import fit_company_and_role
 from emberline.operators.risk import flag_high_risk
@@ -131,8 +132,7 @@ def test_companies_that_do_not_differ_are_shrunk_entirely(spark, scores, rate):
     assert values(shrunk, "between_variance", "shrunk_rate") == [(0, rate)] * 2
 
 
-@pytest.mark.parametrize("max_direct_roles", [128, 0])
-def test_role_effects_with_several_connected_sets(spark, max_direct_roles):
+def test_role_effects_with_several_connected_sets(spark):
     generator = random.Random(4)
     sets = [["Ap", "Aq", "Bq", "Br", "Cr", "Cs"], ["Dt", "Du", "Eu"], ["Fv"]]
     cells = [cell for linked in sets for cell in linked for _ in range(generator.randrange(1, 9))]
@@ -140,17 +140,16 @@ def test_role_effects_with_several_connected_sets(spark, max_direct_roles):
         rows.respondent(n, company, generator.uniform(1, 10), job_role=role)
         for n, (company, role) in enumerate(cells)
     ]
-    fit = fit_company_and_role(
-        rows.table(spark, "respondents", staff), max_direct_roles=max_direct_roles
-    )
+    fit = fit_company_and_role(rows.table(spark, "respondents", staff))
     fitted, table = by_key(fit.values, "factor_value", "adjusted_avg"), pd.DataFrame(staff)
     mean, by_role = table.burnout_score.mean(), table.job_role.map(fitted)
     errors = table.burnout_score - (table.company_id.map(fitted) + by_role - mean)
-    assert fit.converged and (fit.iterations == 1) == bool(max_direct_roles)
     for factor in (table.company_id, table.job_role):
         assert errors.groupby(factor).sum().abs().max() < 1e-8
     for linked in sets:
         assert by_role[np.isin(cells, linked)].mean() == pytest.approx(mean)
+    with pytest.raises(ConvergenceError):
+        fit_company_and_role(rows.table(spark, "respondents", staff), max_iterations=1)
 
 
 def test_role_effects_report_their_convergence(spark, sample_dir, people, output):

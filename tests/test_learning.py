@@ -70,6 +70,24 @@ def test_training_sees_neither_held_out_people_nor_sensitive_answers(spark, tiny
     assert full["odds"] == pytest.approx(blind["odds"])
 
 
+def test_every_one_of_many_roles_counts(spark):
+    staff = [
+        rows.respondent(10 * n + 5, job_role=f"Role {n % 60}", score=n % 2, sleep_hours=5 + n % 2)
+        for n in range(2400)
+    ]
+    flagged = flag_high_risk(rows.table(spark, "respondents", staff))
+    risk = classifiers.predict_risk(classifiers.fit_risk_model(flagged), flagged)
+    assert risk.where("abs(risk_probability - high_burnout_risk) > 0.1").isEmpty()
+    by_role_alone = imputation.add_estimates(flagged.withColumn("burnout_score", F.lit(5.0)))
+    assert by_role_alone.where("abs(sleep_hours_estimate - sleep_hours) > 0.2").isEmpty()
+
+
+def test_clusters_do_not_depend_on_partitioning(spark, tiny_dir):
+    respondents = DataFolder(spark, tiny_dir).respondents
+    tables = respondents, respondents.repartition(7)
+    assert_same_table(*(cluster_conditions(table, start_sample=300).members for table in tables))
+
+
 def test_labels_that_never_vary_and_no_labels_at_all(spark):
     alike = rows.table(spark, "respondents", [rows.respondent(n) for n in range(5)])
     risk = classifiers.predict_risk(classifiers.fit_risk_model(flag_high_risk(alike)), alike)
