@@ -75,9 +75,28 @@ def thousands_text(amount: Column) -> Column:
     return F.format_string("$%.0fk", amount / 1000)
 
 
+def _without_noise(value: Column) -> Column:
+    """Nine decimals, so that the order of a sum can't decide a sign or how a half is rounded."""
+    return value.try_cast("decimal(38, 9)")
+
+
+def _one_decimal(value: Column) -> Column:
+    return F.bround(F.abs(_without_noise(value)), 1).cast("string")
+
+
+def signed_text(delta: Column) -> Column:
+    """A difference with its sign and one decimal, halves to even: `+0.0`, `-0.4` or `-0.0`."""
+    return F.concat(F.when(_without_noise(delta) < 0, "-").otherwise("+"), _one_decimal(delta))
+
+
 def points_text(delta: Column) -> Column:
     """A signed difference in percentage points, like `+2.5 pp`."""
-    return F.format_string("%+.1f pp", delta)
+    return F.concat(signed_text(delta), F.lit(" pp"))
+
+
+def share_text(share: Column) -> Column:
+    """A fraction as a percentage with one decimal, halves to even, like `6.2%` for 1 in 16."""
+    return F.concat(_one_decimal(100 * share), F.lit("%"))
 
 
 def zero_padded(number: Column, digits: int) -> Column:

@@ -2,6 +2,7 @@
 
 Respondents are always reduced to one row per company before anything is joined to them. That
 keeps the largest employer from overloading a task, and counts company-level amounts only once.
+A `view` may be a tally of the view by company, which saves reading it again for the baseline.
 """
 
 import math
@@ -14,7 +15,7 @@ from emberline.functions.numeric import NOISE, band, denoise, percentage_points,
 from emberline.functions.text import count_text, percent_text, position_in, thousands_text
 from emberline.operators.context import lacks_response
 from emberline.operators.groups import top_rows
-from emberline.operators.tallies import CONDITION_MEANS, baseline_rate, risk_by, tally
+from emberline.operators.tallies import CONDITION_MEANS, baseline_rate, headcount, risk_by, tally
 from emberline.vocabulary import BURNOUT_LEVELS
 
 # What the report shows about a company. One that lacks any of it counts only towards totals.
@@ -205,7 +206,10 @@ def with_headers(table: DataFrame, headers: Mapping[str, str] = EXECUTIVE_HEADER
 
 def level_mix(view: DataFrame) -> DataFrame:
     """Each company's counts and shares of the three burnout levels, and the most common one."""
-    counts = {level: F.count_if(F.col("burnout_level") == level) for level in BURNOUT_LEVELS}
+    counts = {
+        level: F.sum(F.when(F.col("burnout_level") == level, headcount(view)).otherwise(0))
+        for level in BURNOUT_LEVELS
+    }
     total, most = sum(counts.values()), F.greatest(*counts.values())
     dominant = F.coalesce(*(F.when(count == most, level) for level, count in counts.items()))
     return (

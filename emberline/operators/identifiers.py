@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import value_for, zero_padded
@@ -19,8 +19,26 @@ def add_respondent_id(answers: DataFrame, row_key: Sequence[str]) -> DataFrame:
     The result reads from a staged copy, so several outputs can share it.
     """
     numbered = LargeGroups().number(answers, "_number", row_key)
-    respondent_id = F.concat(F.lit("RSP-"), zero_padded(F.col("_number"), 6))
-    return numbered.select(respondent_id.alias("respondent_id"), "*").drop("_number")
+    return numbered.select(_respondent_id("_number"), "*").drop("_number")
+
+
+def _respondent_id(number: str) -> Column:
+    return F.concat(F.lit("RSP-"), zero_padded(F.col(number), 6)).alias("respondent_id")
+
+
+def id_checksum() -> Column:
+    """An aggregate over `respondent_id` that ignores order. Its parts combine by `bit_xor`."""
+    return F.bit_xor(F.xxhash64("respondent_id"))
+
+
+def are_consecutive(tallied: DataFrame) -> bool:
+    """Whether a tally with an `id_checksum` holds each id from the first onwards exactly once.
+
+    That shows the ids to be unique without shuffling them.
+    """
+    people, found = tallied.agg(F.sum("respondents"), F.bit_xor("id_checksum")).first()
+    expected = tallied.sparkSession.range(1, (people or 0) + 1).select(_respondent_id("id"))
+    return expected.agg(id_checksum()).first()[0] == found
 
 
 def pseudonymise(organisations: DataFrame) -> DataFrame:

@@ -46,7 +46,10 @@ def _salted_join(
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # A retried task reads the same input partition, so it salts its rows in the same way.
-    spread = with_salt(facts, F.spark_partition_id() % salts)
+    # A retried task reads the same rows, so it salts them in the same way. The first other column,
+    # usually the row's id, also spreads a key whose rows lie in one partition.
+    others = [name for name, kind in facts.dtypes if name not in key and "<" not in kind]
+    origin = F.hash(F.spark_partition_id(), *map(quoted_name, others[:1]))
+    spread = with_salt(facts, F.pmod(origin, salts))
     copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")

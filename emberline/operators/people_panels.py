@@ -11,7 +11,7 @@ from emberline.functions.numeric import percentage_points
 from emberline.functions.text import position_in
 from emberline.operators.groups import add_position
 from emberline.operators.risk import EXPERIENCE_GROUPS, add_experience_group
-from emberline.operators.tallies import mean_answer, risk_by
+from emberline.operators.tallies import headcount, mean_answer, risk_by
 from emberline.sizing import is_small
 from emberline.storage.scratch import stage, stage_if_large
 from emberline.vocabulary import RESPONDENT_SEED, RISK_FACTOR_LABELS, WORK_MODES
@@ -93,24 +93,32 @@ def factor_contrast(view: DataFrame) -> DataFrame:
 
 
 def stress_sample(
-    view: DataFrame, companies: DataFrame, size: int = 6000, seed: int = RESPONDENT_SEED
+    view: DataFrame,
+    companies: DataFrame,
+    size: int = 6000,
+    seed: int = RESPONDENT_SEED,
+    tallied: DataFrame | None = None,
 ) -> DataFrame:
-    """A uniform sample of exactly `size` people, or everyone if there are fewer."""
+    """A uniform sample of exactly `size` people, or everyone if there are fewer.
+
+    A tally of the view, if there is one, saves counting the view.
+    """
     people = view.select(*SAMPLE_COLUMNS, "company_id").withColumn(
         "draw", uniform(seed, "stress sample", "respondent_id")
     )
-    drawn = _with_low_draws(people, size).orderBy("draw", "respondent_id").limit(size)
+    shortlist = _with_low_draws(people, size, people if tallied is None else tallied)
+    drawn = shortlist.orderBy("draw", "respondent_id").limit(size)
     aliases = companies.select("company_id", "company_alias")
     return drawn.join(aliases, "company_id", "left").select(*SAMPLE_COLUMNS, "company_alias")
 
 
-def _with_low_draws(people: DataFrame, size: int) -> DataFrame:
+def _with_low_draws(people: DataFrame, size: int, counted: DataFrame) -> DataFrame:
     """A shortlist that is sure to hold the `size` lowest draws.
 
     Without it, each of possibly a million tasks would send `size` rows to the one that merges them.
     """
     if is_small(people):
         return people
-    total = people.count()
+    total = counted.agg(F.sum(headcount(counted))).first()[0] or 0
     shortlist = stage(people.where(F.col("draw") * total < 2 * size + 100))
     return shortlist if shortlist.count() >= min(size, total) else people

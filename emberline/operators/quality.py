@@ -11,7 +11,7 @@ from emberline.functions.numeric import round_half_even
 from emberline.operators.enrichment import company_attributes
 from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
-from emberline.operators.risk import reaches
+from emberline.operators.tallies import headcount, tally
 from emberline.operators.validation import repeated_keys
 from emberline.storage.scratch import stage_if_large
 
@@ -48,7 +48,7 @@ def enrichment_violations(respondents: DataFrame, companies: DataFrame) -> DataF
 
 def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `row_count` of every non-null `column_value` of several text columns, in one scan."""
-    combinations = table.groupBy(*columns).count()
+    combinations = table.groupBy(*columns).agg(F.sum(headcount(table)).alias("count"))
     return (
         combinations.unpivot("count", list(columns), "column_name", "column_value")
         .where("column_value IS NOT NULL")
@@ -98,19 +98,30 @@ def key_audit(table: DataFrame, key: Sequence[str]) -> KeyAudit:
     return KeyAudit(*totals, conflicting_keys=repeated_keys(table.distinct(), key).count())
 
 
+def report_tally(flagged: DataFrame, **more: Column) -> DataFrame:
+    """The one tally that the company metrics, the gate and the distributions are all made from."""
+    return tally(flagged, "company_id", *DISTRIBUTION_COLUMNS, **more)
+
+
+def has_unique_ids(respondents: DataFrame) -> bool:
+    """Whether no `respondent_id` is repeated."""
+    return repeated_keys(respondents, ["respondent_id"]).count() == 0
+
+
 def quality_report(
-    respondents: DataFrame,
+    tallied: DataFrame,
     companies: DataFrame,
     interventions: DataFrame,
     operations: DataFrame,
     threshold: float | None,
+    ids_are_unique: bool,
 ) -> DataFrame:
     """One row with table sizes, the risk rate, the gate's counts and its verdict.
 
-    Respondents are counted per company and stated size before they meet the catalogue.
+    `tallied` is the `report_tally` of the respondents, flagged by `threshold`.
     """
-    groups = respondents.groupBy("company_id", "company_size").agg(
-        F.count("*").alias("people"), F.count_if(reaches(threshold)).alias("flagged")
+    groups = tallied.groupBy("company_id", "company_size").agg(
+        F.sum("respondents").alias("people"), F.sum("flagged").alias("flagged")
     )
     checked = groups.join(company_attributes(companies), "company_id", "left").withColumns(
         _violations()
@@ -131,9 +142,7 @@ def quality_report(
         operations.agg(F.count_distinct("period_month")).scalar().alias("operation_months"),
         round_half_even(F.lit(threshold).cast("double"), 4).alias("burnout_risk_threshold_p75"),
         round_half_even(F.col("rate"), 4).alias("high_burnout_risk_rate"),
-        (_row_count(repeated_keys(respondents, ["respondent_id"])) == 0).alias(
-            "respondent_id_unique"
-        ),
+        F.lit(ids_are_unique).alias("respondent_id_unique"),
         *GATE_COUNTS,
     )
     passes = F.expr(f"respondent_id_unique AND {' + '.join(GATE_COUNTS)} = 0")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from emberline.functions.numeric import percentage_points
 from emberline.operators.company_panels import SHOWN_IDENTITY, is_shown, ranking_order
 from emberline.operators.context import intervention_summary
+from emberline.operators.joins import lookup
 from emberline.operators.tallies import risk_by
 from emberline.storage.scratch import stage_if_large
 
@@ -32,22 +33,28 @@ def risk_cube(flagged: DataFrame, companies: DataFrame) -> DataFrame:
 
     Counting distinct companies usually means shuffling 32 copies of the data. Here each company's
     subtotals are made in the task that already holds its cells, after which companies simply add
-    up. A company lies in one country, so country is rolled up last, on the few rows left.
+    up. Roles are free text and can be countless, so a task holds either one role of a company or
+    its sums over all roles. A company lies in one country, so country is rolled up last.
     """
-    answers = [name for name in CUBE_DIMENSIONS if name != "country"]
+    others = ["company_size", "work_mode", "burnout_level"]
     measures = ["respondents", "flagged", "score_sum"]
-    cells = (
-        flagged.groupBy("company_id", *answers)
-        .agg(
-            F.expr("count(*) AS respondents"),
-            F.expr("sum(high_burnout_risk) AS flagged"),
-            F.expr("sum(burnout_score) AS score_sum"),
-        )
+    cells = flagged.groupBy("company_id", "job_role", *others).agg(
+        F.expr("count(*) AS respondents"),
+        F.expr("sum(high_burnout_risk) AS flagged"),
+        F.expr("sum(burnout_score) AS score_sum"),
+    )
+    located = lookup(stage_if_large(cells), companies.select("company_id", "country"), "company_id")
+    located = stage_if_large(located)
+    by_role = located.repartition("company_id", "job_role").withColumn("rolled_up", F.lit(0))
+    all_roles = (
+        located.groupBy("company_id", "country", *others)
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .repartition("company_id")
-        .join(companies.select("company_id", "country"), "company_id", "left")
-        .withColumn("rolled_up", F.lit(0))
+        .selectExpr("*", "string(NULL) AS job_role", f"{CUBE_DIMENSIONS['job_role']} AS rolled_up")
+    )
+    per_company = DataFrame.union(
+        *(_with_subtotals(part, others, measures, "company_id") for part in (by_role, all_roles))
     )
-    per_company = _with_subtotals(cells, answers, measures, "company_id")
     per_country = per_company.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
         *(F.sum(name).alias(name) for name in measures), F.count("*").alias("company_count")
     )
@@ -65,7 +72,8 @@ def _with_subtotals(
     bits = sum(CUBE_DIMENSIONS[name] for name in over)
     subsets = [subset for subset in range(bits + 1) if subset | bits == bits]
     kept = (
-        f"if(subset & {bit} = 0, {name}, NULL) AS {name}" for name, bit in CUBE_DIMENSIONS.items()
+        f"if(subset & {bit} = 0, {name}, NULL) AS {name}" if name in over else name
+        for name, bit in CUBE_DIMENSIONS.items()
     )
     return (
         cells.withColumn("subset", F.explode(F.lit(subsets)))

@@ -2,7 +2,7 @@
 
 Views are taken 64 at a time, each as one bit of a mask. Every filter value maps to the mask of the
 views that accept it, and the AND of a person's six masks names the views that hold them. People
-are summed per mask, so nobody is ever paired with a view.
+are summed first, and masks are made per combination of answers, so nobody is paired with a view.
 """
 
 import math
@@ -15,7 +15,7 @@ from emberline.operators.context import lacks_response
 from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
 from emberline.operators.views import ANSWER_FILTERS
-from emberline.storage.scratch import stage
+from emberline.storage.scratch import stage, stage_if_large
 
 _BLOCK = 64
 _FILTERS = [*ANSWER_FILTERS, "countries", "intervention_statuses"]
@@ -38,13 +38,29 @@ def saved_view_kpis(
         return lookup(table.withColumn("block", F.explode(block_numbers)), blocks, "block")
 
     by_answers = F.expr(" & ".join(_accepting(*pair) for pair in ANSWER_FILTERS.items()))
+    answers = list(ANSWER_FILTERS.values())
+    cells = stage_if_large(
+        flagged.groupBy("company_id", *answers).agg(
+            F.count("*").alias("people"), F.sum("high_burnout_risk").alias("flagged")
+        )
+    )
+    # In a struct a missing answer equals itself.
+    combination = F.struct(*answers).alias("combination")
+    masks = (
+        with_masks(cells.select(answers).distinct())
+        .select(combination, "block", by_answers.alias("answer_mask"))
+        .where("answer_mask != 0")
+        .groupBy("combination")
+        .agg(F.collect_list(F.struct("block", "answer_mask")).alias("masks"))
+    )
     people = (
-        with_masks(flagged)
-        .groupBy("company_id", "block", by_answers.alias("answer_mask"))
-        .agg(F.count("*").alias("people"), F.sum("high_burnout_risk").alias("flagged"))
+        lookup(cells.select("*", combination), stage_if_large(masks), "combination", "inner")
+        .select("company_id", "people", "flagged", F.inline("masks"))
+        .groupBy("company_id", "block", "answer_mask")
+        .agg(F.sum("people").alias("people"), F.sum("flagged").alias("flagged"))
     )
     statuses = (
-        with_masks(interventions)
+        with_masks(interventions.select("company_id", "status").distinct())
         .groupBy("company_id", "block")
         .agg(F.expr(f"bit_or({_accepting('intervention_statuses', 'status')}) AS status_mask"))
     )

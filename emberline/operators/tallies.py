@@ -18,23 +18,38 @@ CONDITION_MEANS = {
     "sleep_hours_avg": "sleep_hours",
 }
 
-# The columns of a tally, with the aggregate that makes each from single people.
-_SUMS = {"respondents": "count(*)", "flagged": "sum(high_burnout_risk)"} | {
-    f"{answer}_{function}": f"{function}({answer})"
-    for answer in ("burnout_score", *RISK_FACTORS)
-    for function in ("sum", "count")
-}
+_ANSWERS = ("burnout_score", *RISK_FACTORS)
+
+# The columns that every tally has.
+_TALLY_MARKS = {"respondents", "flagged", "burnout_score_sum", "burnout_score_count"}
+
+
+def _is_tally(people: DataFrame) -> bool:
+    return _TALLY_MARKS <= set(people.columns)
 
 
 def _sums(people: DataFrame) -> dict[str, str]:
-    is_tally = _SUMS.keys() <= set(people.columns)
-    return {name: f"sum({name})" for name in _SUMS} if is_tally else _SUMS
+    """The columns of a tally with their aggregates, for the answers that `people` has."""
+    measures = [(answer, function) for answer in _ANSWERS for function in ("sum", "count")]
+    if _is_tally(people):
+        names = ["respondents", "flagged", *map("_".join, measures)]
+        return {name: f"sum({name})" for name in names if name in people.columns}
+    return {"respondents": "count(*)", "flagged": "sum(high_burnout_risk)"} | {
+        f"{answer}_{function}": f"{function}({answer})"
+        for answer, function in measures
+        if answer in people.columns
+    }
+
+
+def headcount(people: DataFrame) -> Column:
+    """How many people a row stands for."""
+    return F.col("respondents") if _is_tally(people) else F.lit(1)
 
 
-def tally(people: DataFrame, *keys: Column | str) -> DataFrame:
-    """Counts and sums per group."""
+def tally(people: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
+    """Counts and sums per group, and any `more` aggregates."""
     sums = (F.expr(f"{total} AS {name}") for name, total in _sums(people).items())
-    return people.groupBy(*keys).agg(*sums)
+    return people.groupBy(*keys).agg(*sums, *(value.alias(name) for name, value in more.items()))
 
 
 def mean_answer(people: DataFrame, answer: str, among: str | None = None) -> Column:
@@ -50,6 +65,7 @@ def risk_by(people: DataFrame, *keys: Column | str) -> DataFrame:
     """
     sums = _sums(people)
     means = {"burnout_avg": "burnout_score", **CONDITION_MEANS}
+    means = {name: answer for name, answer in means.items() if f"{answer}_sum" in sums}
     return people.groupBy(*keys).agg(
         F.expr(f"{sums['respondents']} AS respondents"),
         F.expr(f"{sums['flagged']} AS flagged"),

@@ -1,6 +1,6 @@
 """The main batch job: from an unchecked export of answers to the published analysis tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from emberline import schemas
 from emberline.functions.months import PLANNING_YEAR, Calendar
 from emberline.operators import enrichment, planning, validation
-from emberline.operators.assignment import CompanyDraw
-from emberline.operators.identifiers import add_respondent_id
-from emberline.operators.quality import require_publishable
-from emberline.operators.risk import add_risk_flag, risk_threshold
+from emberline.operators.assignment import POOL, CompanyDraw
+from emberline.operators.identifiers import add_respondent_id, are_consecutive, id_checksum
+from emberline.operators.quality import has_unique_ids, report_tally, require_publishable
+from emberline.operators.risk import risk_threshold
 from emberline.plans.gate import REPORT, REPORT_FIGURES, write_distributions
 from emberline.plans.ingest import Source
 from emberline.plans.linked import LinkedTables
@@ -70,45 +70,48 @@ def run_etl(
     with job_scratch(spark):
         catalogue = _checked_catalogue(answers, companies, options.strict)
         draw = CompanyDraw(validation.sound_rows(catalogue, validation.company_defect()))
-        respondents = _link_respondents(answers, draw, options.seed)
-        threshold = risk_threshold(respondents)
-        metrics = stage(
-            enrichment.company_metrics(add_risk_flag(respondents, threshold), catalogue)
-        )
-        context = _complete_context(metrics, interventions, operations, options)
-        tables = LinkedTables(respondents, catalogue, *context)
-        figures, facts, source_rows, metric_rows = run_together(
-            spark,
-            partial(tables.figures, threshold),
-            tables.stage_facts,
-            answers.rows.count,
-            metrics.count,
-        )
-        require_publishable(figures)
-
-        flagged = enrichment.prepare_respondents(respondents, threshold)
-        enriched = enrichment.enrich(flagged, facts)
-        outputs = {
-            "respondents": flagged,
-            "companies": catalogue,
-            "enriched_respondents": enriched,
-            "company_metrics": enrichment.riskiest_first(enrichment.add_context(metrics, facts)),
-            "interventions": tables.interventions,
-            "monthly_operations": tables.operations,
-        }
-        report = {
-            "source_file": answers.origin,
-            "company_source": companies.origin,
-            "output": output,
-            "seed": options.seed,
-            "planning_seed": options.planning_seed,
-            "source_rows": source_rows,
-            "columns_source": len(answers.rows.columns) - len(answers.key),
-            "columns_enriched": len(enriched.columns),
-            "metric_rows": metric_rows,
-            **figures,
-        }
-        return _publish(outputs, _findings(answers, companies, draw), report, output, options)
+        with ContextTables(spark, options.database) as sql, new_release(spark, output) as release:
+            (flagged, threshold, tallied), rejected_rows = run_together(
+                spark,
+                partial(_flagged_respondents, answers, draw, options.seed),
+                partial(_write_findings, release, answers, companies, draw),
+            )
+            metrics, ids_are_unique, _ = run_together(
+                spark,
+                lambda: stage(enrichment.company_metrics(tallied, catalogue)),
+                lambda: are_consecutive(tallied) or has_unique_ids(flagged),
+                partial(write_distributions, release, tallied),
+            )
+            context = _complete_context(metrics, interventions, operations, options)
+            tables = LinkedTables(flagged, catalogue, *context)
+            figures, facts, metric_rows = run_together(
+                spark,
+                partial(tables.figures, tallied, threshold, ids_are_unique),
+                tables.stage_facts,
+                metrics.count,
+            )
+            require_publishable(figures)
+
+            outputs = tables.outputs(enrichment.add_context(metrics, facts), facts)
+            run_together(
+                spark,
+                partial(release.write_all, outputs, options.file_format),
+                partial(sql.write, *context, f"{release.path}/sql"),
+            )
+            report = {
+                "source_file": answers.origin,
+                "company_source": companies.origin,
+                "output": output,
+                "context_database": sql.database,
+                "seed": options.seed,
+                "planning_seed": options.planning_seed,
+                "source_rows": figures["respondent_rows"] + rejected_rows,
+                "columns_source": len(answers.rows.columns) - len(answers.key),
+                "columns_enriched": len(outputs["enriched_respondents"].columns),
+                "metric_rows": metric_rows,
+            }
+            release.write_document(REPORT, report | figures, RUN_FIGURES)
+    return release
 
 
 def _checked_catalogue(answers: Source, companies: Source, strict: bool) -> DataFrame:
@@ -132,11 +135,16 @@ def _carried_columns(answers: Source) -> DataFrame:
     return answers.rows.withColumnsRenamed({name: f"{name}_source" for name in clashing})
 
 
-def _link_respondents(answers: Source, draw: CompanyDraw, seed: int) -> DataFrame:
-    """The accepted answers, each with its `respondent_id` and a drawn `company_id`."""
+def _flagged_respondents(
+    answers: Source, draw: CompanyDraw, seed: int
+) -> tuple[DataFrame, float | None, DataFrame]:
+    """The accepted answers with id, company and flag; the flag's threshold; and their tally."""
     sound = validation.sound_rows(_carried_columns(answers), validation.answer_defect())
     assigned = draw.assign(sound, answers.key, seed).where("candidate_count > 0")
-    return add_respondent_id(assigned.drop("candidate_count"), answers.key).drop(*answers.key)
+    linked = add_respondent_id(assigned.drop("candidate_count"), answers.key).drop(*answers.key)
+    threshold = risk_threshold(linked)
+    flagged = enrichment.prepare_respondents(linked, threshold)
+    return flagged, threshold, stage(report_tally(flagged, id_checksum=id_checksum()))
 
 
 def _complete_context(
@@ -160,40 +168,22 @@ def _complete_context(
     )
 
 
-def _findings(answers: Source, companies: Source, draw: CompanyDraw) -> dict[str, DataFrame]:
-    """Everything that the run left out, each with its reason, and the companies' origins."""
-    fault = validation.answer_defect()
-    reason = F.coalesce(fault, F.when(F.col("candidate_count") == 0, "no_eligible_company"))
+def _write_findings(release: Release, answers: Source, companies: Source, draw: CompanyDraw) -> int:
+    """Write all that the run leaves out, and the companies' origins; count the rejected answers."""
+    uncovered = F.when(F.col("candidate_count") == 0, "no_eligible_company")
+    reason = F.coalesce(validation.answer_defect(), uncovered)
     counted = draw.count_candidates(_carried_columns(answers))
     findings = {
         **answers.rejected,
         **companies.rejected,
         "rejected_answers": validation.rejected_rows(counted, reason).drop("candidate_count"),
         "unusable_companies": validation.rejected_rows(companies.rows, validation.company_defect()),
-        "uncovered_pools": draw.uncovered(validation.sound_rows(answers.rows, fault)),
     }
     if "company_source" in companies.rows.columns:
         findings["company_origins"] = companies.rows.drop(*schemas.COMPANIES.names[1:])
-    return findings
-
+    release.write_all(findings)
 
-def _publish(
-    outputs: Mapping[str, DataFrame],
-    findings: Mapping[str, DataFrame],
-    report: Mapping[str, object],
-    folder: str,
-    options: EtlOptions,
-) -> Release:
-    spark = outputs["respondents"].sparkSession
-    context = outputs["interventions"], outputs["monthly_operations"]
-    with ContextTables(spark, options.database) as sql, new_release(spark, folder) as release:
-        distributions, *_ = run_together(
-            spark,
-            partial(write_distributions, release, outputs["respondents"]),
-            partial(release.write_all, outputs, options.file_format),
-            partial(release.write_all, findings),
-            partial(sql.write, *context, f"{release.path}/sql"),
-        )
-        complete = {**report, "context_database": sql.database, **distributions}
-        release.write_document(REPORT, complete, RUN_FIGURES)
-    return release
+    rejected = release.read("rejected_answers")
+    unplaced = rejected.where("rejection_reason = 'no_eligible_company'")
+    release.write("uncovered_pools", unplaced.groupBy(POOL).agg(F.count("*").alias("survey_rows")))
+    return rejected.count()

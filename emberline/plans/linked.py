@@ -1,6 +1,7 @@
 """The four tables that the analysis tables and the report are made from."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from emberline.operators import enrichment, quality
 from emberline.operators.context import company_context
 from emberline.operators.risk import flag_high_risk
+from emberline.session import run_together
 from emberline.sources.tables import DataFolder
 from emberline.storage.scratch import stage
 
@@ -24,7 +26,8 @@ class LinkedTables:
     @classmethod
     def of(cls, data: DataFolder) -> "LinkedTables":
         """The four tables of a folder."""
-        return cls(data.respondents, data.companies, data.interventions, data.monthly_operations)
+        names = ["respondents", "companies", "interventions", "monthly_operations"]
+        return cls(*run_together(data.spark, *(partial(data.read, name) for name in names)))
 
     def context(self) -> DataFrame:
         """One row of context per company."""
@@ -39,14 +42,31 @@ class LinkedTables:
         flagged = enrichment.prepare_respondents(self.respondents, threshold)
         return enrichment.enrich(flagged, self.stage_facts())
 
-    def metrics(self) -> DataFrame:
-        """Risk, working conditions and context of every fully described company."""
-        own = enrichment.company_metrics(flag_high_risk(self.respondents), self.companies)
+    def metrics(self, flagged: DataFrame | None = None) -> DataFrame:
+        """Risk, working conditions and context of every fully described company.
+
+        They are taken from `flagged` people, or a tally of them, if that is at hand.
+        """
+        people = flag_high_risk(self.respondents) if flagged is None else flagged
+        own = enrichment.company_metrics(people, self.companies)
         return enrichment.add_context(own, self.context())
 
-    def figures(self, threshold: float | None) -> dict[str, Any]:
-        """Compute the figures of the quality report."""
+    def outputs(self, metrics: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
+        """The six tables of a release, by name. The respondents must be flagged already."""
+        return {
+            "respondents": self.respondents,
+            "companies": self.companies,
+            "enriched_respondents": enrichment.enrich(self.respondents, facts),
+            "company_metrics": enrichment.riskiest_first(metrics),
+            "interventions": self.interventions,
+            "monthly_operations": self.operations,
+        }
+
+    def figures(
+        self, tallied: DataFrame, threshold: float | None, ids_are_unique: bool
+    ) -> dict[str, Any]:
+        """Compute the figures of the quality report from the respondents' `report_tally`."""
         report = quality.quality_report(
-            self.respondents, self.companies, self.interventions, self.operations, threshold
+            tallied, self.companies, self.interventions, self.operations, threshold, ids_are_unique
         )
         return report.first().asDict()

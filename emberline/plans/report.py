@@ -1,7 +1,6 @@
 """The whole report: six filters applied once, and the fourteen datasets drawn from that view."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +11,6 @@ from emberline.operators.tallies import tally
 from emberline.operators.views import ANSWER_FILTERS, Selection, among, select_view
 from emberline.plans.linked import LinkedTables
 from emberline.session import run_together
-from emberline.sizing import is_small
 from emberline.sources.tables import DataFolder
 from emberline.storage.formats import format_of
 from emberline.storage.releases import Release, publish
@@ -39,15 +37,11 @@ def report_datasets(
     filter also narrows the action mix, but never a company's context.
     """
     spark, companies = tables.respondents.sparkSession, tables.companies
-    flagged = add_experience_group(flag_high_risk(tables.respondents.select(_USED_COLUMNS)))
+    flagged = flag_high_risk(tables.respondents.select(_USED_COLUMNS))
     view = select_view(flagged, selection, companies, tables.interventions)
     if selection.filters_companies:
         view = stage(view)
-    by_company, by_segment = run_together(
-        spark,
-        partial(_condensed, view, "company_id", "burnout_level"),
-        partial(_condensed, view, "job_role", "work_mode", "experience_group", "high_burnout_risk"),
-    )
+    by_company, by_segment = shared_tallies(view)
     rollup = stage(company_panels.company_rollup(by_company, companies, tables.context()))
     programmes = among(tables.interventions, "status", selection.intervention_statuses)
 
@@ -67,15 +61,20 @@ def report_datasets(
         "experience_risk": lambda: people_panels.experience_risk(by_segment),
         "role_mode_matrix": lambda: people_panels.role_mode_matrix(by_segment),
         "recovery_profile": lambda: company_panels.recovery_profile(by_company, companies),
-        "stress_sample": lambda: people_panels.stress_sample(view, companies),
+        "stress_sample": lambda: people_panels.stress_sample(view, companies, tallied=by_segment),
         "executive_table": lambda: company_panels.executive_table(rollup),
     }
     return dict(zip(panels, run_together(spark, *panels.values()), strict=True))
 
 
-def _condensed(view: DataFrame, *keys: str) -> DataFrame:
-    """A staged tally that several datasets can share, so that a large view is scanned once."""
-    return view if is_small(view) else stage(tally(view, *keys))
+def shared_tallies(view: DataFrame) -> list[DataFrame]:
+    """The view's staged tallies by company and by segment, from which every chart can be drawn."""
+    segment = ["job_role", "work_mode", "experience_group", "high_burnout_risk"]
+    return run_together(
+        view.sparkSession,
+        lambda: stage(tally(view, "company_id", "burnout_level")),
+        lambda: stage(tally(add_experience_group(view), *segment)),
+    )
 
 
 def publish_report(

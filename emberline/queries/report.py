@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import company_panels, context_panels, people_panels, saved_views, views
+from emberline.operators.chart_labels import chart_labels
 from emberline.operators.context import company_context
 from emberline.operators.joins import lookup
 from emberline.operators.risk import flag_high_risk
+from emberline.operators.tallies import tally
 from emberline.operators.views import Selection
-from emberline.plans.report import publish_report
+from emberline.plans.report import publish_report, shared_tallies
 from emberline.sources.tables import DataFolder
-from emberline.storage.scratch import or_scratch, stage_if_large
+from emberline.storage.scratch import or_scratch, stage, stage_if_large
+from emberline.vocabulary import RISK_FACTORS
 
 EVERYONE = Selection()
 OFF_SITE = Selection(work_modes=["Remote", "Hybrid"])
@@ -56,12 +59,20 @@ def _context(data: DataFolder) -> DataFrame:
     return company_context(data.or_empty("interventions"), data.or_empty("monthly_operations"))
 
 
-def _rollup(data: DataFolder, selection: Selection) -> DataFrame:
-    return company_panels.company_rollup(_view(data, selection), data.companies)
+def _by_company(
+    data: DataFolder, selection: Selection, *keys: str, conditions: bool = False
+) -> DataFrame:
+    """The view's staged tally, so that groups and baseline come from one scan of the people."""
+    view = _view(data, selection)
+    return stage(tally(view if conditions else view.drop(*RISK_FACTORS), "company_id", *keys))
+
+
+def _rollup(data: DataFolder, view: DataFrame) -> DataFrame:
+    return company_panels.company_rollup(view, data.companies)
 
 
-def _rollup_with_context(data: DataFolder, selection: Selection) -> DataFrame:
-    return company_panels.company_rollup(_view(data, selection), data.companies, _context(data))
+def _rollup_with_context(data: DataFolder, view: DataFrame) -> DataFrame:
+    return company_panels.company_rollup(view, data.companies, _context(data))
 
 
 def dashboard_report(
@@ -109,7 +120,8 @@ def filtered_view(
 def view_kpis(spark: SparkSession, data_dir: str, selection: Selection = OFF_SITE) -> DataFrame:
     """Give the headline figures: people in view, high-risk rate, action gap and spending."""
     data = DataFolder(spark, data_dir)
-    return company_panels.view_kpis(_rollup_with_context(data, selection), data.respondents)
+    rollup = _rollup_with_context(data, _view(data, selection))
+    return company_panels.view_kpis(rollup, data.respondents)
 
 
 def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +179,9 @@ def company_profile(
     spark: SparkSession, data_dir: str, selection: Selection = OFF_SITE
 ) -> DataFrame:
     """Roll the view up to companies, with working conditions and a risk category."""
-    return company_panels.company_profile(_rollup(DataFolder(spark, data_dir), selection))
+    data = DataFolder(spark, data_dir)
+    view = _by_company(data, selection, conditions=True)
+    return company_panels.company_profile(_rollup(data, view))
 
 
 def company_level_mix(
@@ -182,9 +196,8 @@ def company_overview(
 ) -> DataFrame:
     """Give one wide row per company: risk, working conditions, response and mix of levels."""
     data = DataFolder(spark, data_dir)
-    view = _view(data, selection)
-    rollup = company_panels.company_rollup(view, data.companies, _context(data))
-    return company_panels.company_overview(rollup, view)
+    view = _by_company(data, selection, "burnout_level", conditions=True)
+    return company_panels.company_overview(_rollup_with_context(data, view), view)
 
 
 def level_composition(
@@ -192,14 +205,16 @@ def level_composition(
 ) -> DataFrame:
     """Give the map's points: people per company and burnout level, with share and place."""
     data = DataFolder(spark, data_dir)
-    return company_panels.level_composition(_view(data, selection), data.companies)
+    view = _by_company(data, selection, "burnout_level")
+    return company_panels.level_composition(view, data.companies)
 
 
 def risk_vs_response(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYONE
 ) -> DataFrame:
     """Set each company's risk and deadline pressure against its response."""
-    rollup = _rollup_with_context(DataFolder(spark, data_dir), selection)
+    data = DataFolder(spark, data_dir)
+    rollup = _rollup_with_context(data, _by_company(data, selection))
     return company_panels.risk_vs_response(stage_if_large(rollup))
 
 
@@ -207,7 +222,8 @@ def investment_vs_risk(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYONE
 ) -> DataFrame:
     """Set each company's planned spending and programme coverage against its risk."""
-    rollup = _rollup_with_context(DataFolder(spark, data_dir), selection)
+    data = DataFolder(spark, data_dir)
+    rollup = _rollup_with_context(data, _by_company(data, selection))
     return company_panels.investment_vs_risk(rollup)
 
 
@@ -233,14 +249,25 @@ def recovery_profile(
 ) -> DataFrame:
     """Set balance, sleep and manager support against relative risk for each company alias."""
     data = DataFolder(spark, data_dir)
-    return company_panels.recovery_profile(_view(data, selection), data.companies)
+    view = _by_company(data, selection, conditions=True)
+    return company_panels.recovery_profile(view, data.companies)
 
 
 def top_risk_companies(
     spark: SparkSession, data_dir: str, selection: Selection = BIG_EMPLOYERS
 ) -> DataFrame:
     """Rank the twelve companies with the highest high-risk rate in the view."""
-    return company_panels.top_risk_companies(_rollup(DataFolder(spark, data_dir), selection))
+    data = DataFolder(spark, data_dir)
+    return company_panels.top_risk_companies(_rollup(data, _by_company(data, selection)))
+
+
+def chart_label_texts(
+    spark: SparkSession, data_dir: str, selection: Selection = OFF_SITE
+) -> DataFrame:
+    """Give the texts printed on the role, ranking, driver and experience charts, with values."""
+    data = DataFolder(spark, data_dir)
+    by_company, by_segment = shared_tallies(_view(data, selection))
+    return chart_labels(_rollup(data, by_company), by_segment)
 
 
 def executive_table(
@@ -250,6 +277,7 @@ def executive_table(
     display_headers: bool = False,
 ) -> DataFrame:
     """Give the fifty riskiest companies with rounded risk, response and working conditions."""
-    rollup = _rollup_with_context(DataFolder(spark, data_dir), selection)
+    data = DataFolder(spark, data_dir)
+    rollup = _rollup_with_context(data, _by_company(data, selection, conditions=True))
     table = company_panels.executive_table(rollup)
     return company_panels.with_headers(table) if display_headers else table

@@ -190,11 +190,11 @@ FROM (SELECT job_role, work_mode, {_DELTA} AS delta FROM seen GROUP BY job_role,
 GROUP BY job_role
 """
 
-FACTOR_CONTRAST = f"WITH {FLAGGED}" + " UNION ALL ".join(
+_CONTRASTS = " UNION ALL ".join(
     f"""
     SELECT '{label}' AS driver, '{story}' AS story, avg({answer}) FILTER (flag = 1) AS flagged_avg,
            avg({answer}) FILTER (flag = 0) AS other_avg, flagged_avg - other_avg AS delta
-    FROM flagged HAVING count(*) > 0"""
+    FROM seen HAVING count(*) > 0"""
     for label, answer, story in [
         ("Balance vida-trabajo", "work_life_balance", "recuperacion"),
         ("Horas de sueno", "sleep_hours", "recuperacion"),
@@ -205,6 +205,8 @@ FACTOR_CONTRAST = f"WITH {FLAGGED}" + " UNION ALL ".join(
     ]
 )
 
+FACTOR_CONTRAST = f"WITH {_seen()} {_CONTRASTS}"
+
 _WITH_CATEGORY = """
 SELECT *, CASE WHEN risk_delta_pp <= -2 + 1e-9 THEN 'Bajo el promedio'
                WHEN risk_delta_pp > 2 + 1e-9 THEN 'Sobre el promedio'
@@ -340,3 +342,23 @@ WITH {_per_company()}, printed AS (
 )
 SELECT *, risk_delta_pp >= 2 AS highlighted FROM printed WHERE risk_rank <= 50
 """
+
+CHART_LABEL_TEXTS = f"""
+WITH {_per_company(_OFF_SITE)}, bars AS (
+    SELECT 'role_risk' AS chart, job_role AS item, {_DELTA} AS value, ' pp' AS unit
+    FROM seen GROUP BY job_role
+    UNION ALL (
+        SELECT 'top_risk_companies', company_id, risk_delta_pp, ' pp' FROM per_company
+        ORDER BY high_risk_rate DESC, respondents DESC, company_id LIMIT 12)
+    UNION ALL
+    SELECT 'driver_contrast', driver, delta, '' FROM ({_CONTRASTS})
+    UNION ALL
+    SELECT 'experience_risk', {EXPERIENCE_GROUP} AS band, avg(flag), '%' FROM seen GROUP BY band
+), scaled AS (
+    SELECT *, round(value * if(unit = '%', 1e11, 1e9)) AS billionths FROM bars
+)
+SELECT chart, item, value,
+       CASE WHEN unit = '%' THEN '' WHEN billionths < 0 THEN '-' ELSE '+' END
+           || printf('%.1f', round_even(abs(billionths) / 1e8, 0) / 10) || unit AS label
+FROM scaled WHERE item IS NOT NULL
+"""

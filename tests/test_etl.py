@@ -1,7 +1,9 @@
 """The main batch job and the quality gate, from inputs to published files."""
 
+import json
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from emberline import schemas
 from emberline.errors import DataQualityError
 from emberline.plans import etl, ingest
-from emberline.plans.gate import REPORT, publish_if_sound
+from emberline.plans.gate import DISTRIBUTIONS, REPORT, publish_if_sound
 from emberline.plans.linked import LinkedTables
 from emberline.queries import batch, batch_sql, report, report_sql
 from emberline.sources.tables import DataFolder
@@ -86,7 +88,8 @@ def test_the_report_names_its_sources_and_distributions(spark, release, messy_di
     document = read_document(spark, release.path, REPORT)
     modes = release.read("respondents").groupBy("work_mode").count()
     assert document["source_file"] == f"{messy_dir}/survey.parquet"
-    assert document["work_mode_distribution"] == by_key(modes, "work_mode", "count")
+    reported = release.read(DISTRIBUTIONS).where("column_name = 'work_mode'")
+    assert by_key(reported, "column_value", "row_count") == by_key(modes, "work_mode", "count")
     assert (document["columns_source"], document["columns_enriched"]) == (25, 52)
 
 
@@ -182,3 +185,31 @@ def test_a_failed_gate_names_its_cause_and_keeps_earlier_rows(spark, output):
     assert "unmatched_rows is 1" in failed
     kept = f"{current_path(spark, f'{output}/enriched')}/enriched_respondents.parquet"
     assert values(spark.read.parquet(kept), "company_id") == ["A"]
+
+
+def test_the_distributions_stay_whole_among_countless_stray_levels(spark, tmp_path, output):
+    levels = [*(f"stray {n}" for n in range(1200) for _ in range(2)), None]
+    people = [rows.respondent(n, burnout_level=level) for n, level in enumerate(levels)]
+    people[0]["company_size"] = "MNC"
+    folder = rows.write_folder(tmp_path, respondents=people, **dict.fromkeys(LINKED[1:], ()))
+    batch.quality_report_gate(spark, folder, output)
+    totals = Counter()
+    for part in Path(current_path(spark, f"{output}/report")).glob(f"{DISTRIBUTIONS}.jsonl/part-*"):
+        for record in map(json.loads, part.read_text().splitlines()):
+            totals[record["column_name"]] += record["row_count"]
+    assert totals == {"company_size": 2401, "work_mode": 2401, "burnout_level": 2400}
+
+
+def test_the_answers_are_read_three_times(spark, tiny_dir, output):
+    data, reads = DataFolder(spark, tiny_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for some in batches:
+            reads.add(some.num_rows)
+            yield some
+
+    counted = data.survey.mapInArrow(counting, data.survey.schema)
+    companies = ingest.stored_companies(spark, data.path("companies"))
+    context = data.interventions, data.monthly_operations
+    etl.run_etl(ingest.Source(counted, ["source_row"], "answers"), companies, output, *context)
+    assert reads.value <= 3 * data.survey.count()

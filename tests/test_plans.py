@@ -39,6 +39,33 @@ def test_matching_is_done_by_key_and_without_python(spark, tiny_dir, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        report.company_overview,
+        report.company_profile,
+        report.executive_table,
+        report.level_composition,
+        report.recovery_profile,
+        report.risk_vs_response,
+        report.saved_view_kpis,
+    ],
+)
+def test_one_scan_finds_the_threshold_and_one_tallies(spark, tiny_dir, monkeypatch, query):
+    people, reads = DataFolder(spark, tiny_dir).respondents, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for some in batches:
+            reads.add(some.num_rows)
+            yield some
+
+    monkeypatch.setattr(DataFolder, "respondents", people.mapInArrow(counting, people.schema))
+    with temporary_settings(spark, {SMALL_INPUT_BYTES: "0"}):
+        result = query(spark, tiny_dir)
+    assert result.collect() and reads.value == 2 * people.count()
+    assert "MapInArrow" not in plan_of(result)
+
+
 def test_country_rankings_are_cut_before_the_shuffle(spark, tiny_dir):
     plan = plan_of(analysis.country_top_companies(spark, tiny_dir))
     assert "row_number(), 12, Partial" in plan
