@@ -16,6 +16,7 @@ from emberline.sizing import hot_keys, key_hash
 from emberline.storage.scratch import stage
 
 SortKey = Sequence[Column | str]
+Aggregate = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,14 @@ class SmallGroups:
             {name: F.lead(value, step).over(window) for name, value in values.items()}
         )
 
+    def running(
+        self, rows: DataFrame, name: str, combine: Aggregate, value: Column, order_by: SortKey
+    ) -> DataFrame:
+        """Add the sum, minimum or maximum of `value` over the group's rows up to this one."""
+        window = Window.partitionBy(*self.key).orderBy(*order_by)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(name, combine(value).over(so_far))
+
     def total(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add `aggregates` of the whole group to each of its rows."""
         window = Window.partitionBy(*self.key)
@@ -83,6 +92,24 @@ class LargeGroups:
         )
         return numbered.join(neighbours, ["_group", "_place"], "left").drop("_group", "_place")
 
+    def running(
+        self, rows: DataFrame, name: str, combine: Aggregate, value: Column, order_by: SortKey
+    ) -> DataFrame:
+        """Add the sum, minimum or maximum of `value` over the group's rows up to this one.
+
+        Each slice starts with an extra row that carries the result of the slices before it.
+        """
+        sliced = stage(into_slices(rows.withColumn(name, value), [*self.key, *order_by]))
+        piece = [*self.key, "_slice"]
+        slices = Window.partitionBy(*self.key).orderBy("_slice")
+        before = combine(F.col(name)).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        carried = sliced.groupBy(piece).agg(combine(F.col(name)).alias(name))
+        carried = carried.withColumns({name: before, "_is_carry": F.lit(True)})
+        both = sliced.unionByName(carried, allowMissingColumns=True)
+        carry_first = [F.desc("_is_carry"), *order_by]
+        continued = SmallGroups(piece).running(both, name, combine, F.col(name), carry_first)
+        return continued.where(F.isnull("_is_carry")).drop("_slice", "_is_carry")
+
     def total(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add `aggregates` of the whole group to each of its rows."""
         keyed = self._keyed(rows)

@@ -114,7 +114,7 @@ def before_and_after(interventions: DataFrame, operations: DataFrame, span: int
     return months.groupBy(identity).agg(*map(F.expr, [*counts, *means]))
 
 
-def _full_log(interventions: DataFrame, changes: DataFrame) -> DataFrame:
+def full_log(interventions: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows as changes without a time, which sort first, and the changes since."""
     stored = interventions.withColumn("is_delete", F.lit(False))
     return stored.unionByName(changes, allowMissingColumns=True)
@@ -122,7 +122,7 @@ def _full_log(interventions: DataFrame, changes: DataFrame) -> DataFrame:
 
 def interventions_as_of(interventions: DataFrame, changes: DataFrame, day: date) -> DataFrame:
     """The interventions as they stood at the end of a UTC day."""
-    log = _full_log(interventions, changes.where(utc_date("changed_at") <= day))
+    log = full_log(interventions, changes.where(utc_date("changed_at") <= day))
     latest = latest_per_key(log, ["intervention_id"], CHANGE_ORDER)
     return latest.where("NOT is_delete").select(interventions.columns)
 
@@ -142,7 +142,7 @@ def status_history(interventions: DataFrame, changes: DataFrame) -> DataFrame:
         ended = groups.shift(starts, {"valid_to": F.col("changed_at")}, 1, order)
         return groups.number(ended, "version_no", order)
 
-    log = _full_log(interventions, changes)
+    log = full_log(interventions, changes)
     states = log.select("intervention_id", *order, state.alias("state"))
     return within_groups(states, ["intervention_id"], spells).selectExpr(
         "intervention_id",

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import programmes, rollups, segments, trends
-from emberline.operators.risk import flag_high_risk
+from emberline.operators import programmes, rollups, segments, trends, waits
+from emberline.operators.risk import flag_high_risk, risk_threshold
 from emberline.sources.tables import DataFolder
 
 
@@ -48,6 +48,15 @@ def targeted_intervention_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return programmes.targeted_gap(flag_high_risk(data.respondents), data.interventions)
 
 
+def response_gap_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each high-risk submission waited for an active intervention."""
+    data = DataFolder(spark, data_dir)
+    threshold = risk_threshold(data.respondents)
+    return waits.response_waits(
+        data.response_feed, threshold, data.interventions, data.intervention_changes
+    )
+
+
 def monthly_intervention_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread interventions over the months they run, and total them per month and country."""
     data = DataFolder(spark, data_dir)

@@ -1,6 +1,14 @@
 """DuckDB SQL for the questions beyond the report."""
 
-from emberline.queries.shared_sql import CONTEXT, FLAGGED, IS_ACTIVE, SHOWN, month_of, threshold_of
+from emberline.queries.shared_sql import (
+    CONTEXT,
+    FLAGGED,
+    IS_ACTIVE,
+    SHOWN,
+    VALID_SUBMISSIONS,
+    month_of,
+    threshold_of,
+)
 
 RISK_CUBE = f"""
 WITH {FLAGGED}
@@ -161,3 +169,26 @@ SELECT company_id, period_month, pressure,
            AS months_above
 FROM runs WINDOW history AS (PARTITION BY company_id ORDER BY n)
 """
+
+RESPONSE_GAP_WAITS = f"""
+WITH {VALID_SUBMISSIONS}, states AS (
+    SELECT intervention_id, company_id, {IS_ACTIVE} AS is_active,
+           TIMESTAMP '0001-01-01' AS since, NULL AS change_id
+    FROM interventions
+    UNION
+    SELECT intervention_id, company_id, {IS_ACTIVE} AND NOT is_delete, changed_at, change_id
+    FROM intervention_changes
+), spells AS (
+    SELECT *, lead(since, 1, TIMESTAMP '9999-01-01')
+                  OVER (PARTITION BY intervention_id ORDER BY since, change_id) AS until
+    FROM states QUALIFY is_active AND since < until
+), sent AS (
+    SELECT DISTINCT submission_id, respondent_id, company_id, submitted_at FROM valid
+    WHERE burnout_score >= {threshold_of("respondents")}
+)
+SELECT sent.*, count(*) FILTER (since <= submitted_at) AS active_interventions,
+       min(greatest(since, submitted_at)) FILTER (since IS NOT NULL) AS covered_at,
+       (epoch_us(covered_at) - epoch_us(submitted_at)) / 86400e6 AS wait_days
+FROM sent LEFT JOIN spells ON spells.company_id = sent.company_id AND until > submitted_at
+GROUP BY submission_id, respondent_id, sent.company_id, submitted_at
+"""

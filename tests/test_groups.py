@@ -45,6 +45,14 @@ def test_positions_in_the_whole_table(skewed, either_plan):
     assert by_key(numbered, "place", "id") == dict(enumerate(descending, 1))
 
 
+def test_running_sums_within_groups(skewed, either_plan):
+    def add_sum(rows, within):
+        return within.running(rows, "so_far", F.sum, F.col("id"), ["id"])
+
+    expected = {number: sum(ids[:at]) for ids in _members() for at, number in enumerate(ids, 1)}
+    assert by_key(groups.within_groups(skewed, ["key"], add_sum), "id", "so_far") == expected
+
+
 def test_an_empty_table_can_be_numbered(skewed):
     assert groups.LargeGroups().number(skewed.where("id < 0"), "place", ["id"]).isEmpty()
 
