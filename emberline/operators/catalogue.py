@@ -9,7 +9,8 @@ from emberline.operators.enrichment import riskiest_first
 LOCATION = ["country", "city", "region", "latitude", "longitude", "timezone"]
 
 
-def _matching(table: DataFrame, **wanted: str | None) -> DataFrame:
+def matching(table: DataFrame, **wanted: str | None) -> DataFrame:
+    """The rows whose columns have the `wanted` values."""
     for column, value in wanted.items():
         if value:
             table = table.where(equals_ignoring_case(F.col(column), value))
@@ -23,7 +24,7 @@ def search_companies(
     role: str | None = None,
 ) -> DataFrame:
     """The companies of a size and country that support a role, sorted by size and id."""
-    found = _matching(companies, company_size=company_size, country=country)
+    found = matching(companies, company_size=company_size, country=country)
     if role:
         roles = unpack_list(casefold(F.col("supported_roles")))
         found = found.where(F.array_contains(roles, casefold(F.lit(role))))
@@ -56,7 +57,7 @@ def company_details(companies: DataFrame, requests: DataFrame) -> DataFrame:
 def locations(companies: DataFrame, country: str | None = None) -> DataFrame:
     """Every fully described place with its number of companies and their sizes."""
     return (
-        _matching(companies, country=country)
+        matching(companies, country=country)
         .dropna(subset=LOCATION)
         .groupBy(LOCATION)
         .agg(
@@ -74,7 +75,7 @@ def risk_context(
     min_risk_rate: float | None = None,
 ) -> DataFrame:
     """The metrics of the companies of a size and country that reach a risk rate, riskiest first."""
-    found = _matching(metrics, company_size=company_size, country=country)
+    found = matching(metrics, company_size=company_size, country=country)
     if min_risk_rate is not None:
         if not 0 <= min_risk_rate <= 1:
             raise ValueError(f"min_risk_rate must lie between 0 and 1, not {min_risk_rate}")

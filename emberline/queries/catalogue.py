@@ -1,16 +1,45 @@
-"""The company service's questions. The default filters are examples; None switches one off."""
+"""The company service's questions. The default filters are examples; None switches one off.
+
+Where the folder holds published `company_metrics`, they are used and no respondent is read.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberline import schemas
 from emberline.operators import catalogue
 from emberline.operators.enrichment import fully_described
+from emberline.operators.groups import add_position
+from emberline.operators.joins import lookup
+from emberline.operators.risk import flag_high_risk
+from emberline.plans import service
 from emberline.plans.linked import LinkedTables
+from emberline.session import literal_table, run_together
 from emberline.sources.tables import DataFolder
+from emberline.storage.releases import publish
+from emberline.storage.scratch import or_scratch, stage
+
+EXAMPLE_REQUESTS = {
+    "risk_all": service.Risk(),
+    "risk_segment": service.Risk("mnc", "VALDORIA", 0.25),
+    "risk_country": service.Risk(country="GROSSVENN", min_risk_rate=0),
+    "detail_1": service.Detail("org-mnc-1000"),
+    "detail_2": service.Detail("ORG-NONE-0"),
+    "catalog_health": service.Health(),
+    "company_search": service.Search("large", "VALDORIA", "devops"),
+    "company_locations": service.Locations(),
+}
 
 
 def catalog_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the companies, their countries and the companies that have metrics."""
     data = DataFolder(spark, data_dir)
+    if data.find("company_metrics"):
+        return service.Health().answer(data)
     employers = data.respondents.select("company_id").distinct()
     with_metrics = fully_described(data.companies).join(employers, "company_id", "left_semi")
     return catalogue.health(data.companies, with_metrics)
@@ -28,10 +57,16 @@ def company_search(
     return catalogue.search_companies(companies, company_size, country, role)
 
 
-def company_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every company id that submissions name, ignoring case and marking unknown ones."""
+def company_detail_lookup(
+    spark: SparkSession, data_dir: str, ids: Sequence[str] | str | None = None
+) -> DataFrame:
+    """Look up `ids`, or all that submissions name, ignoring case and marking unknown ones."""
     data = DataFolder(spark, data_dir)
-    return catalogue.company_details(data.companies, data.response_feed)
+    if ids is None:
+        return catalogue.company_details(data.companies, data.response_feed)
+    rows = zip([ids] if isinstance(ids, str) else ids)
+    requests = literal_table(spark, rows, schemas.record(company_id=schemas.STRING))
+    return catalogue.company_details(data.companies, requests)
 
 
 def company_locations(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
@@ -47,5 +82,36 @@ def company_risk_context(
     min_risk_rate: float | None = 0.25,
 ) -> DataFrame:
     """Give metrics and context of the companies of a size and country that reach a risk rate."""
-    metrics = LinkedTables.of(DataFolder(spark, data_dir)).metrics()
-    return catalogue.risk_context(metrics, company_size, country, min_risk_rate)
+    data = DataFolder(spark, data_dir)
+    if data.find("company_metrics"):
+        return service.Risk(company_size, country, min_risk_rate).answer(data)
+    tables = LinkedTables.of(data)
+    matching = catalogue.matching(tables.companies, company_size=company_size, country=country)
+    flagged, wanted = run_together(
+        spark, lambda: flag_high_risk(tables.respondents), lambda: stage(matching)
+    )
+    if company_size or country:
+        flagged = lookup(flagged, wanted.select("company_id"), "company_id", "left_semi")
+    metrics = replace(tables, companies=wanted).metrics(flagged)
+    return catalogue.risk_context(metrics, min_risk_rate=min_risk_rate)
+
+
+def company_service_from_release(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Answer example requests from a release; return the risk and detail rows, by position."""
+    data, output, release = DataFolder(spark, data_dir), or_scratch(spark, output), data_dir
+    if not data.find("company_metrics"):
+        tables, release = LinkedTables.of(data), f"{output}/release"
+        stored = {"companies": tables.companies, "company_metrics": tables.metrics()}
+        publish(spark, release, stored)
+    answers = service.answer_requests(spark, release, EXAMPLE_REQUESTS, f"{output}/answers")
+    listed = (
+        answers.read(name).select(F.lit(name).alias("request"), "*")
+        for name, request in EXAMPLE_REQUESTS.items()
+        if isinstance(request, service.Risk | service.Detail)
+    )
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), listed)
+    order = [F.desc("high_burnout_risk_rate"), "company_id"]
+    numbered = add_position(rows, "position", order, ["request"])
+    return numbered.select("request", "position", *rows.columns[1:])

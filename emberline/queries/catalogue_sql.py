@@ -36,3 +36,24 @@ SELECT * FROM metrics
 WHERE lower(company_size) = 'large' AND lower(country) = 'valdoria'
   AND high_burnout_risk_rate >= 0.25
 """
+
+COMPANY_SERVICE_FROM_RELEASE = f"""
+WITH {METRICS}, answers AS (
+    SELECT 'risk_all' AS request, * FROM metrics
+    UNION ALL
+    SELECT 'risk_segment', * FROM metrics
+    WHERE lower(company_size) = 'mnc' AND lower(country) = 'valdoria'
+      AND high_burnout_risk_rate >= 0.25
+    UNION ALL
+    SELECT 'risk_country', * FROM metrics WHERE replace(lower(country), 'ß', 'ss') = 'grossvenn'
+    UNION ALL BY NAME (
+        SELECT request, companies.*
+        FROM (VALUES ('detail_1', 'org-mnc-1000'), ('detail_2', 'org-none-0')) asked(request, id)
+        JOIN companies ON lower(company_id) = id
+        QUALIFY row_number() OVER (PARTITION BY request ORDER BY company_id) = 1)
+)
+SELECT request, row_number() OVER (
+           PARTITION BY request ORDER BY high_burnout_risk_rate DESC, company_id) AS position,
+       * EXCLUDE (request)
+FROM answers
+"""

@@ -1,5 +1,6 @@
 """DuckDB SQL for the merges: each table rebuilt from scratch."""
 
+from emberline.queries.batch_sql import ENRICHED_RESPONDENTS
 from emberline.queries.shared_sql import (
     ANSWERS,
     COMPANY,
@@ -81,3 +82,17 @@ FROM (SELECT {COMPANY} FROM served) s LEFT JOIN companies c ON s.company_id = c.
 UNION ALL
 SELECT *, 'kept' FROM companies ANTI JOIN served USING (company_id)
 """
+
+RELEASE_REFRESH = f"""
+WITH people AS MATERIALIZED ({RESPONDENTS_UPSERT}),
+     catalogue AS MATERIALIZED ({COMPANY_CATALOG_UPSERT}),
+     programmes AS MATERIALIZED ({INTERVENTIONS_MERGE})
+SELECT later.*, earlier.high_burnout_risk AS old_high_burnout_risk,
+       earlier.intervention_gap AS old_intervention_gap
+FROM (
+    WITH respondents AS (SELECT * EXCLUDE (submission_id, merge_action) FROM people),
+         companies AS (SELECT * EXCLUDE (merge_action) FROM catalogue),
+         interventions AS (SELECT * EXCLUDE (change_id) FROM programmes)
+    FROM ({ENRICHED_RESPONDENTS})
+) later LEFT JOIN ({ENRICHED_RESPONDENTS}) earlier USING (respondent_id)
+"""

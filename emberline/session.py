@@ -20,6 +20,7 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ACTIONS_AT_ONCE = 16
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,7 +67,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
     All of them have ended by the time the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -66,11 +66,17 @@ def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
                 yield from superseded(spark, f"{folder}/{name}")
 
 
+def require_label(label: str) -> None:
+    """Raise unless `label` can be part of a file's name."""
+    if not re.fullmatch(_LABEL, label):
+        raise ValueError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
+
+
 @contextmanager
 def new_version(spark: SparkSession, folder: str, label: str | None = None) -> Iterator[str]:
     """Yield the path of the next version, and publish it if the block ends without an error."""
-    if label is not None and not re.fullmatch(_LABEL, label):
-        raise ValueError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
+    if label is not None:
+        require_label(label)
     number = max((version.number for version in versions(spark, folder)), default=0) + 1
     name = f"v{number:06d}-{uuid4().hex[:8]}" + (f"-{label}" if label else "")
     yield f"{folder}/{name}"
