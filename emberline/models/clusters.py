@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.draws import uniform
+from emberline.operators.samples import keyed_sample
 from emberline.schemas import DOUBLE, INT, LONG, record
 from emberline.session import literal_table
 from emberline.vocabulary import RESPONDENT_SEED, RISK_FACTORS
@@ -47,7 +48,8 @@ def cluster_conditions(
     axes = [f"{name} * {scale!r}D" for name, scale in zip(answers, scales, strict=True)]
     centres = np.zeros((1, len(axes)))
     if people:
-        drawn = complete.orderBy(uniform(seed, "centres", "respondent_id")).limit(start_sample)
+        draw = uniform(seed, "centres", "respondent_id")
+        drawn = keyed_sample(complete.select("respondent_id", *answers), draw, start_sample)
         points = drawn.select(F.array(*map(F.expr, axes)).alias("point")).toArrow()["point"]
         start = _starting_centres(np.array(points.to_pylist()), clusters, seed)
         centres = _settle(start, partial(_cluster_means, complete, axes))

@@ -73,7 +73,7 @@ def test_training_sees_neither_held_out_people_nor_sensitive_answers(spark, tiny
 def test_every_one_of_many_roles_counts(spark):
     staff = [
         rows.respondent(10 * n + 5, job_role=f"Role {n % 60}", score=n % 2, sleep_hours=5 + n % 2)
-        for n in range(2400)
+        for n in range(12_000)
     ]
     flagged = flag_high_risk(rows.table(spark, "respondents", staff))
     risk = classifiers.predict_risk(classifiers.fit_risk_model(flagged), flagged)
