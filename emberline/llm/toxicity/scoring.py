@@ -15,7 +15,7 @@ from emberline.llm.toxicity import grammar
 THRESHOLD = 0.3
 KNOWN_SLUR_WEIGHT = 0.9
 
-# A lexicon entry such as `idio*` stands for all words that start with its first letters.
+# A lexicon entry such as `idio*` stands for all longer words that start with those letters.
 _STEM_LENGTHS = range(4, 9)
 
 # A text is judged by its worst passage of this many tokens, so its length neither adds up stray
@@ -88,7 +88,7 @@ def lexicon_entries(words: pa.Array) -> list[pa.Array]:
     lengths = pc.utf8_length(words)
     stems = (
         pc.if_else(
-            pc.greater_equal(lengths, length),
+            pc.greater(lengths, length),
             pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", ""),
             None,
         )

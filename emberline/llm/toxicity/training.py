@@ -1,7 +1,7 @@
 """Learning the grammar's slurs, in any language, and its score curve from labelled documents."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ _VOTES_PER_TEXT = 3
 # A new entry needs this many votes of toxic texts, and they must be this share of all its votes.
 _MIN_VOTES = 4
 _MIN_PRECISION = 0.55
+# Longer tokens are addresses, codes or unspaced sentences rather than words.
+_LONGEST_WORD = 64
 # How many votes the weight of a known slur is worth.
 _PRIOR_VOTES = 4
 # How strongly the score curve is drawn to the default one.
@@ -66,6 +68,7 @@ def _learn_slurs(sample: DataFrame, max_candidates: int) -> dict[str, float]:
     is_known = F.col("entry").isin(grammar.KNOWN_SLURS)
     is_candidate = (
         (F.col("texts") > 1)
+        & (F.length("entry") <= _LONGEST_WORD)
         & (F.col("toxic") >= _MIN_VOTES)
         & (F.col("toxic") >= _MIN_PRECISION * (F.col("votes") + 1))
     )
@@ -82,7 +85,7 @@ def _learn_slurs(sample: DataFrame, max_candidates: int) -> dict[str, float]:
     find = partial(_find_entries, entries=pa.array(entries, pa.string()))
     toxic_texts = sample.where(F.col("toxic") == 1).withColumn("name", F.xxhash64("text"))
     uses = toxic_texts.mapInArrow(find, "name long, entry int, count long").toArrow()
-    picked = _cover(uses.sort_by([("name", "ascending")]), total - toxic, known)
+    picked = _cover(uses.sort_by("name"), entries, total - toxic, known)
 
     prior_votes = np.where(known, _PRIOR_VOTES, 1)
     weights = (toxic + known * prior_votes * KNOWN_SLUR_WEIGHT) / (total + prior_votes)
@@ -90,25 +93,36 @@ def _learn_slurs(sample: DataFrame, max_candidates: int) -> dict[str, float]:
     return {**ToxicityModel().slurs, **learnt}
 
 
-def _cover(uses: pa.Table, clean_votes: np.ndarray, known: np.ndarray) -> list[int]:
+def _cover(
+    uses: pa.Table, entries: list[str], clean_votes: np.ndarray, known: np.ndarray
+) -> list[int]:
     """Pick entries greedily by the votes of the toxic texts that aren't explained yet.
 
     Each use of a picked entry halves a text's say. So the harmless words of a much copied toxic
-    text lose their support as soon as its slurs are found.
+    text lose their support as soon as its slurs are found. No word is matched by two entries.
     """
     names, text = np.unique(uses["name"].to_numpy(), return_inverse=True)
     entry, count = uses["entry"].to_numpy(), uses["count"].to_numpy()
     cast = np.minimum(count, _VOTES_PER_TEXT)
+    letters = np.strings.rstrip(np.array(entries, str), "*")
+    is_stem = np.strings.endswith(np.array(entries, str), "*")
+
+    def overlapping(at: int) -> np.ndarray:
+        wider = is_stem & np.strings.startswith(letters[at], letters)
+        return wider | is_stem[at] & np.strings.startswith(letters, letters[at])
+
     is_taken, picked = known.copy(), []
+    is_barred = reduce(np.logical_or, map(overlapping, np.flatnonzero(known)), known.copy())
     while True:
         say = 0.5 ** np.bincount(text, count * is_taken[entry], len(names))
         votes = np.bincount(entry, cast * say[text], len(known))
         precision = votes / (votes + clean_votes + 1)
-        is_open = ~is_taken & (votes >= _MIN_VOTES) & (precision >= _MIN_PRECISION)
+        is_open = ~is_barred & (votes >= _MIN_VOTES) & (precision >= _MIN_PRECISION)
         if not is_open.any():
             return picked
         picked.append(int(np.argmax(votes * precision**2 * is_open)))
         is_taken[picked[-1]] = True
+        is_barred |= overlapping(picked[-1])
 
 
 def _fit_curve(outcomes: pa.Table) -> tuple[float, float, float]:
