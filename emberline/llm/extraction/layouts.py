@@ -60,26 +60,30 @@ class _Layout:
         column += self._some(0.3, self._sharing, self._advert, self._sidebar, self._comments)
         if self._chance(0.4):
             column = self._part("main", column)
-        middle = self._some(0.2, self._sidebar) + column + self._some(0.3, self._sidebar)
+        left, right = self._some(0.2, self._sidebar, self._menu), self._some(0.3, self._sidebar)
+        middle = left + column + right
         if self._chance(0.05) and self._semantic_share == 1:
             middle = f'<div class="content with-sidebar">{middle}</div>'
         top = self._some(0.5, self._notice, self._header, self._menu, self._advert)
         bottom = self._some(0.2, self._form, self._advert, self._hidden, self._comments)
         bottom += self._some(0.8, self._footer) + self._some(0.15, self._notice)
+        if self._chance(0.12):
+            return f"<table><tr><td>{top}<tr><td>{left}<td>{column}<td>{right}<tr><td>{bottom}"
         return self._nested(top + self._nested(middle) + bottom)
 
     def _article(self) -> str:
         title = f"<h1>{_MAIN}{self._words(12)}</h1>" if self._chance(0.85) else ""
-        if title and self._chance(0.15 * self._semantic_share):
+        if title and self._chance(0.3 * self._semantic_share):
             title = f"<header>{title}</header>"
-        body = self._paragraph()
+        body = self._some(0.3, self._insert) + self._paragraph()
         for _ in range(self._rng.choice([0, 1, 2, 3, 5, 8, 14])):
             body += self._paragraph() if self._chance(0.75) else self._insert()
         if self._chance(0.25):
             body = self._rng.choice([self._part("main", body), f"<section>{body}</section>"])
         if self._named_share == 1:
-            body += self._some(0.12, self._sharing, self._footer, self._comments, self._menu)
-        return self._part(self._rng.choice(["article", "article", "main"]), title + body)
+            body += self._some(0.2, self._sidebar, self._sharing, self._footer, self._comments)
+        role = self._rng.choice(["article", "article", "article", "main", "main", None])
+        return self._part(role, title + body) if role else title + body
 
     def _paragraph(self) -> str:
         text = self._words(self._rng.choice([3, 40, 400, 400, 400, 400]))
@@ -89,9 +93,9 @@ class _Layout:
 
     def _insert(self) -> str:
         """Something between an article's paragraphs. Only a marked part can be told from them."""
-        if self._named_share == 1 and self._chance(0.4):
+        if self._named_share == 1 and self._chance(0.5):
             extras = [self._advert, self._sidebar, self._form, self._notice, self._hidden]
-            return self._rng.choice(extras)()
+            return self._rng.choice([*extras, self._advert, self._menu, self._sharing])()
         outer, inner, words = self._rng.choice(
             [
                 ("{}", self._rng.choice(["h2", "h3", "h4", "h5", "h6"]), 8),
@@ -114,7 +118,7 @@ class _Layout:
         return self._part("sharing", self._links("sharing", 2))
 
     def _header(self) -> str:
-        name = self._block(self._words(5), "h1", "div", "p")
+        name = self._block(self._words(5), "h1", "div", "p", "span")
         return self._part("header", name + self._some(0.5, self._menu))
 
     def _footer(self) -> str:
@@ -150,7 +154,7 @@ class _Layout:
         if self._named_share == 1:
             frames += ["<article>{}</article>", "{}"]
         frame = self._rng.choice(frames)
-        for _ in range(self._rng.randint(1, 4)):
+        for _ in range(self._rng.choice([1, 1, 2, 3, 4, 10])):
             author = f"<div>{self._link(2)} {self._words(3)}</div>" * has_authors
             thread += frame.format(f"{author}<p>{self._words(self._rng.choice([30, 200]))}</p>")
         return self._part("comments", thread)
@@ -173,9 +177,10 @@ class _Layout:
         return "<div>" * depth + inner + "</div>" * depth
 
     def _links(self, role: str, words: int) -> str:
-        links = [f"<a>{self._say(role, words)}</a>" for _ in range(self._rng.randint(1, 6))]
+        count = self._rng.choice([1, 2, 3, 5, 9])
+        links = [f"<a>{self._say(role, words)}</a>" for _ in range(count)]
         if self._chance(0.3):
-            return f"<div>{' | '.join(links)}</div>"
+            return self._block(self._rng.choice([" ", " | "]).join(links), "div", "p", "span")
         return "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
 
     def _link(self, words: int) -> str:

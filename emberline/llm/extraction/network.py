@@ -122,8 +122,8 @@ def _gathered(values: np.ndarray, schedule: _Schedule) -> np.ndarray:
 def train(
     examples: Sequence[tuple[np.ndarray, np.ndarray]],
     seed: int,
-    hidden: int = 24,
-    updates: int = 500,
+    hidden: int = 32,
+    updates: int = 700,
     batch_size: int = 24,
 ) -> BiLstm:
     """Fit a network to sequences of vectors and their 0/1 labels, by Adam with weight decay."""
