@@ -143,12 +143,16 @@ def longest_matches(
     """
     corpus = docs.select(document_key()[0], F.col("text").cast("binary")).dropna(subset="text")
     columns = "item_id string, item_start long, length long, doc long, start long"
+    match = F.struct((-F.col("length")).alias("shortness"), "doc", "start")
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        return matches.groupBy("item_id", "item_start").agg(F.min("best").alias("best"))
+
     passes = []
     for items in _benchmark_blocks(benchmark, rule.benchmark_block_bytes):
         by_shard = corpus.mapInArrow(partial(_longest_by_shard, items=items), columns)
-        best = F.min(F.struct((-F.col("length")).alias("shortness"), "doc", "start"))
-        passes.append(stage(by_shard.groupBy("item_id", "item_start").agg(best.alias("best"))))
-    return reduce(DataFrame.union, passes).select(
+        passes.append(stage(best_of(by_shard.withColumn("best", match))))
+    return best_of(reduce(DataFrame.union, passes)).select(
         "item_id",
         "item_start",
         (-F.col("best.shortness")).alias("length"),
@@ -164,7 +168,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items
     total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total_bytes // block_bytes + 1
     for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("item_id"), blocks) == block
+        in_block = F.pmod(F.xxhash64("item_id", "text"), blocks) == block
         yield _Items(items.where(in_block).distinct().toArrow())
 
 
