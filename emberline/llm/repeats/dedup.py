@@ -20,7 +20,7 @@ from emberline.llm.arrays import expand_ranges, merge_spans
 from emberline.llm.blocks import block_bounds
 from emberline.llm.documents import KEY, attach, document_id, staged_result
 from emberline.llm.repeats.intervals import IntervalTree
-from emberline.llm.repeats.shards import shard_fragments
+from emberline.llm.repeats.shards import deal_shards
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
 
@@ -48,7 +48,7 @@ def remove_repeats(
     """
 
     def compute() -> DataFrame:
-        fragments = shard_fragments(docs, min_bytes, shard_bytes)
+        fragments, copies = deal_shards(docs, min_bytes, shard_bytes, thin_out=True)
         columns = f"digest binary, first {_PLACE}, in_first {_SPANS}, in_copies {_SPANS}"
         cuts = stage(_read_shards(fragments, min_bytes, _later_occurrences, columns))
         is_first = F.struct(*KEY, "start") == F.col("first")
@@ -57,6 +57,7 @@ def remove_repeats(
         spans = placed.select(*KEY, F.col("start").alias("base"), span.alias("span")).select(
             *KEY, *((F.col("base") + F.col("span")[end]).alias(end) for end in ("start", "end"))
         )
+        spans = spans.union(copies.select(*KEY, "start", F.col("start") + F.col("length")))
         runs = F.sort_array(F.collect_list(F.struct("start", "end")))
         return _join_spans(spans, KEY).groupBy(*KEY).agg(runs.alias("removed"))
 
@@ -85,7 +86,7 @@ def repeat_groups(
     """
 
     def compute() -> DataFrame:
-        fragments = shard_fragments(docs, min_bytes, shard_bytes)
+        fragments = deal_shards(docs, min_bytes, shard_bytes, thin_out=False).fragments
         columns = f"first {_PLACE}, first_offset long, length long, digest binary, offset long"
         found = _read_shards(fragments, min_bytes, _all_occurrences, columns)
         part = F.struct(

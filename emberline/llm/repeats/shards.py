@@ -6,11 +6,13 @@ one. Only anchors are shuffled at first. A window whose anchor occurs once can't
 sorting. The others go to the shard of the first document that has their anchor, in fragments of
 consecutive windows. That keeps a copied passage in one piece, next to its source.
 
-A shard that turns out too large is dealt anew, by anchor, and then by ever longer anchors. In the
-end the anchor is the whole window, and a shard has a single distinct fragment.
+A shard that turns out too large is dealt anew by the same steps, with ever longer anchors. What its
+fragments have in common stays together and is sorted once; where they differ, each anchor gets a
+shard of its own. In the end the anchor is the whole window.
 """
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +28,34 @@ from emberline.storage.scratch import stage
 # Small enough for the arrays of one block to stay in the processor's cache.
 _BLOCK_BYTES = 2**16
 _LONGEST_FRAGMENT = 2**21
-_RUNS = "array<struct<anchor: long, start: int, end: int, recurs: boolean>>"
+_RUNS = "array<struct<anchor: long, start: int, end: int, recurs: boolean, is_cut: boolean>>"
+_PERIODS_PER_PIECE = 32
 _PLACE_BITS = np.uint64(2**32 - 1)
 
 
-def shard_fragments(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """The fragments of `docs` that may hold a repeat of `min_bytes`.
+class Shards(NamedTuple):
+    """The fragments to be sorted, and the later `copies` of fragments that were set aside.
 
-    A row has the `shard`, the `bytes` and their `digest`, and the document's key and `start`. All
-    occurrences of a window lie in one shard. A shard is dealt anew if its distinct fragments, apart
-    from the longest, exceed `shard_bytes`, or if that one is too long to sort in memory.
+    A row of either has the `shard`, the `bytes` with their `length` and `digest`, and the
+    document's key and `start`.
+    """
+
+    fragments: DataFrame
+    copies: DataFrame
+
+
+def deal_shards(docs: DataFrame, min_bytes: int, shard_bytes: int, thin_out: bool) -> Shards:
+    """Deal the windows that may repeat, so that all occurrences of each lie in one shard.
+
+    A shard is dealt anew if its distinct fragments, apart from the longest, exceed `shard_bytes`,
+    or if that one is too long to sort in memory. With `thin_out`, only the first of its equal
+    fragments goes on.
     """
     choices = max(1, min_bytes * 2 // 3)
-    fragments = stage(_by_first_source(docs, min_bytes, choices))
-    settled = []
+    content = F.col("text").cast("binary").alias("bytes")
+    texts = docs.select(*document_key(), F.lit(0).alias("start"), content)
+    fragments = _deal(texts, min_bytes, choices, is_crowded=False)
+    settled, copies = [], fragments.limit(0)
     while choices:
         distinct = fragments.select("shard", "digest", "length").distinct()
         longest = F.max("length")
@@ -49,68 +65,81 @@ def shard_fragments(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFr
         if too_large.isEmpty():
             break
         settled.append(lookup(fragments, too_large, "shard", "left_anti"))
-        crowded = lookup(fragments, too_large, "shard", "left_semi")
-        fragments = stage(_by_anchor(crowded, min_bytes, choices))
-        choices = -(-choices // 8) if choices > 1 else 0
-    return reduce(DataFrame.unionByName, settled, fragments)
-
-
-def _by_first_source(docs: DataFrame, min_bytes: int, choices: int) -> DataFrame:
-    texts = docs.select(*document_key(), F.col("text").cast("binary").alias("bytes"))
-    anchored = texts.select(*KEY, _anchor_runs("bytes", min_bytes, choices).alias("runs"))
-    runs = stage(anchored.select(*KEY, F.inline("runs")))
+        crowded = stage(lookup(fragments, too_large, "shard", "left_semi"))
+        if thin_out:
+            crowded, later = _firsts_and_copies(crowded)
+            copies = copies.unionByName(later)
+        fragments = _deal(crowded, min_bytes, choices, is_crowded=True)
+        choices = -(-choices // 9) if choices > 1 else 0
+    return Shards(reduce(DataFrame.unionByName, settled, fragments), copies)
+
+
+def _firsts_and_copies(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    place = F.struct(*KEY, "start")
+    firsts = fragments.groupBy("digest").agg(F.min_by(F.struct("*"), place).alias("row"))
+    firsts = stage(firsts.select("row.*"))
+    return firsts, fragments.join(firsts, [*KEY, "start"], "left_anti")
+
+
+def _deal(texts: DataFrame, min_bytes: int, choices: int, is_crowded: bool) -> DataFrame:
+    """Cut the windows with repeated anchors out of documents, or out of crowded fragments."""
+    origin = [*KEY, "base"]
+    texts = texts.select(*KEY, F.col("start").alias("base"), "bytes")
+    anchored = texts.withColumn("runs", _anchor_runs("bytes", min_bytes, choices, is_crowded))
+    shard = F.min("doc")
+    if is_crowded:
+        worded = F.transform("runs", lambda run: run.withField("wording", F.xxhash64(_part(run))))
+        anchored = anchored.withColumn("runs", worded)
+        is_common = F.min("wording") == F.max("wording")
+        shard = F.when(is_common, F.xxhash64(shard, F.count("*"))).otherwise(F.col("anchor"))
+    runs = stage(anchored.select(*origin, F.inline("runs")))
     repeats = F.sum(F.col("recurs").cast("int") + 1) > 1
-    sources = runs.groupBy("anchor").agg(F.min("doc").alias("shard"), repeats.alias("repeats"))
-    shared = lookup(runs, stage(sources.where("repeats").drop("repeats")), "anchor", "inner")
-
-    in_document = Window.partitionBy(*KEY).orderBy("start")
-    goes_on = (F.col("shard") == F.lag("shard").over(in_document)) & (
-        F.col("start") + min_bytes - 1 <= F.lag("end").over(in_document)
-    )
+    shards = runs.groupBy("anchor").agg(shard.alias("shard"), repeats.alias("repeats"))
+    shared = lookup(runs, stage(shards.where("repeats").drop("repeats")), "anchor", "inner")
+
+    in_text = Window.partitionBy(*origin).orderBy("start")
+    follows = F.col("start") + min_bytes - 1 == F.lag("end").over(in_text)
+    stays = (F.col("shard") == F.lag("shard").over(in_text)) & ~F.col("is_cut")
+    is_repeated_row = F.col("start") == F.lag("start").over(in_text)
+    goes_on = follows & stays | is_repeated_row
     stretches = (
         shared.withColumn("is_new", ~goes_on.eqNullSafe(True))
-        .withColumn("stretch", F.count_if("is_new").over(in_document))
-        .groupBy(*KEY, "stretch", "shard")
+        .withColumn("stretch", F.count_if("is_new").over(in_text))
+        .groupBy(*origin, "stretch", "shard")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy(*KEY)
+        .groupBy(*origin)
         .agg(F.collect_list(F.struct("shard", "start", "end")).alias("cuts"))
     )
-    return _cut(texts.join(stage(stretches), KEY).withColumn("start", F.lit(0)))
-
-
-def _by_anchor(fragments: DataFrame, min_bytes: int, choices: int) -> DataFrame:
-    anchored = fragments.withColumn("runs", _anchor_runs("bytes", min_bytes, choices))
-    cuts = F.transform("runs", lambda run: run.withField("shard", run["anchor"]))
-    return _cut(anchored.withColumn("cuts", cuts))
-
-
-def _cut(texts: DataFrame) -> DataFrame:
-    """One fragment per element of `cuts`, which count from the `start` of the row's `bytes`."""
 
     def fragment(cut: Column) -> Column:
-        length = cut["end"] - cut["start"]
         return F.struct(
             cut["shard"].alias("shard"),
-            (F.col("start") + cut["start"]).alias("start"),
-            length.alias("length"),
-            F.substring("bytes", cut["start"] + 1, length).alias("bytes"),
+            (F.col("base") + cut["start"]).alias("start"),
+            (cut["end"] - cut["start"]).alias("length"),
+            _part(cut).alias("bytes"),
         )
 
-    fragments = texts.select(*KEY, F.inline(F.transform("cuts", fragment)))
-    return fragments.withColumn("digest", F.unhex(F.sha2("bytes", 256)))
+    marked = texts.join(stage(stretches), origin)
+    fragments = marked.select(*KEY, F.inline(F.transform("cuts", fragment)))
+    return stage(fragments.withColumn("digest", F.unhex(F.sha2("bytes", 256))))
+
+
+def _part(span: Column) -> Column:
+    return F.substring("bytes", span["start"] + 1, span["end"] - span["start"])
 
 
-def _anchor_runs(text: str, min_bytes: int, choices: int) -> Column:
+def _anchor_runs(text: str, min_bytes: int, choices: int, cut_periods: bool) -> Column:
     """The byte ranges covered by consecutive windows with the same anchor.
 
     A window has `choices` substrings to choose from. `recurs` tells that the run's windows found
-    the anchor in more than one place, so that they may repeat each other.
+    the anchor in more than one place, as in periodic text, so that they may repeat each other.
+    With `cut_periods`, such a run is cut into its two ends and equal pieces between them.
     """
-    compute = partial(_find_runs, min_bytes=min_bytes, choices=choices)
+    compute = partial(_find_runs, min_bytes=min_bytes, choices=choices, cut_periods=cut_periods)
     return text_function("anchor_runs", compute, _RUNS, _BLOCK_BYTES)(text)
 
 
-def _find_runs(texts: list[bytes], min_bytes: int, choices: int) -> pa.Array:
+def _find_runs(texts: list[bytes], min_bytes: int, choices: int, cut_periods: bool) -> pa.Array:
     sizes = np.fromiter(map(len, texts), np.int64)
     text_starts = np.cumsum(sizes) - sizes
     window_ends = text_starts + np.maximum(sizes - min_bytes + 1, 0)
@@ -130,14 +159,18 @@ def _find_runs(texts: list[bytes], min_bytes: int, choices: int) -> pa.Array:
     windows, text = windows[is_inside], text[is_inside]
     anchors = hashes[least[windows] & _PLACE_BITS].view(np.int64)
 
-    leads = run_starts(anchors) | run_starts(text)
+    leads = opens = run_starts(anchors) | run_starts(text)
+    if cut_periods:
+        period = np.arange(len(opens)) - np.maximum.accumulate(np.arange(len(opens)) * opens)
+        leads = opens | (period % _PERIODS_PER_PIECE == 1) | np.roll(opens, -1)
     recurs = ~np.roll(leads, -1)[leads]
     windows, text = windows[leads], text[leads]
     ends = np.where(np.roll(run_starts(text), -1), window_ends[text], np.roll(windows, -1))
     start = (windows - text_starts[text]).astype(np.int32)
     end = (ends - text_starts[text] + min_bytes - 1).astype(np.int32)
     runs = pa.StructArray.from_arrays(
-        [anchors[leads], start, end, recurs], ["anchor", "start", "end", "recurs"]
+        [anchors[leads], start, end, recurs, ~opens[leads]],
+        ["anchor", "start", "end", "recurs", "is_cut"],
     )
     return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), runs)
 

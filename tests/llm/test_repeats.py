@@ -62,8 +62,9 @@ def test_removal(spark, width, shard_bytes):
     edge = prose(rng, 60)
     texts += [edge[:width], edge[:width], edge[1:width], edge[1 : width + 1], "x" * (width + 1)]
     texts += [None, "", "ab" * 4000, texts[0], prose(rng, 30_000) + parts[3] * 3]
+    texts += [f"{at}{'So on. ' * rng.randrange(150)}{at}" for at in range(20)]
     rows = [(3 * at - 50, text) for at, text in enumerate(texts)]
-    rows += [rows[5], (None, texts[7]), (900, edge[::-1]), (900, edge[::-1])]
+    rows += [rows[5], rows[-20], (None, texts[7]), (900, edge[::-1]), (900, edge[::-1])]
     rng.shuffle(rows)
 
     expected = removed_by_brute_force(rows, width)
