@@ -93,29 +93,44 @@ def common_prefix(
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Prefix doubling that sorts only the suffixes which are still tied."""
-    stops, order = np.flatnonzero(symbols == STOP), np.flatnonzero(symbols != STOP)
+    """Prefix doubling, or tripling where three ranks fit one integer, of the tied suffixes only."""
+    place_bits = len(symbols).bit_length()
+    stops = np.flatnonzero(symbols == STOP)
     rank = np.empty(len(symbols), np.int64)
     rank[stops] = np.arange(len(stops))
-    places, tied = np.arange(len(order)), order.copy()
-    keys, depth = symbols[tied].astype(np.int64), 1
-    while tied.size:
-        keys, tied = _sort_by(keys, tied)
-        order[places] = tied
-        leads = run_starts(keys)
-        rank[tied] = groups = np.maximum.accumulate(places * leads) + len(stops)
+    order, leads, depth = _sort_by_first_symbols(symbols, place_bits)
+    places, tied = np.arange(len(order)), order
+    while True:
+        rank[tied] = keys = np.maximum.accumulate(places * leads) + len(stops)
         unsettled = np.flatnonzero(~(leads & np.roll(leads, -1)))
-        places, tied = places[unsettled], tied[unsettled]
-        keys = groups[unsettled] * len(symbols) + rank[tied + depth]
-        depth *= 2
-    return order
-
-
-def _sort_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort both by key. Packing a pair into one integer makes that three times as fast."""
-    value_bits = int(values.max()).bit_length()
-    if int(keys.max()).bit_length() + value_bits > 63:
-        by_key = np.argsort(keys)
-        return keys[by_key], values[by_key]
-    packed = np.sort((keys << value_bits) | values)
-    return packed >> value_bits, packed & ((1 << value_bits) - 1)
+        if not unsettled.size:
+            return order
+        places, tied, keys = places[unsettled], tied[unsettled], keys[unsettled]
+        ranks_per_key = min(3, 63 // place_bits)
+        for step in range(1, ranks_per_key):
+            keys = (keys << place_bits) | rank.take(tied + step * depth, mode="clip")
+        # The keys are nearly in order already, which the stable sort makes use of.
+        by_key = np.argsort(keys, kind="stable")
+        order[places] = tied = tied[by_key]
+        leads, depth = run_starts(keys[by_key]), depth * ranks_per_key
+
+
+def _sort_by_first_symbols(
+    symbols: np.ndarray, place_bits: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sort by as many symbols as fit one integer beside the suffix's place.
+
+    Returns the order, a mark on the first of each run of ties, and that number of symbols.
+    """
+    symbol_bits = max(1, int(symbols.max()).bit_length())
+    depth = min(8, (63 - place_bits) // symbol_bits)
+    starts = np.flatnonzero(symbols != STOP)
+    keys, goes_on = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
+    for step in range(depth):
+        following = symbols.take(starts + step, mode="clip")
+        goes_on &= following != STOP
+        keys = (keys << symbol_bits) | (following * goes_on)
+    packed = np.sort((keys << place_bits) | starts)
+    keys = packed >> place_bits
+    has_ended = keys & ((1 << symbol_bits) - 1) == STOP
+    return packed & ((1 << place_bits) - 1), run_starts(keys) | has_ended, depth
