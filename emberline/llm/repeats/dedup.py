@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import expand_ranges, merge_spans
@@ -48,7 +48,7 @@ def remove_repeats(
     """
 
     def compute() -> DataFrame:
-        fragments, copies = deal_shards(docs, min_bytes, shard_bytes, thin_out=True)
+        fragments, copies = deal_shards(docs, min_bytes, shard_bytes, for_listing=False)
         columns = f"digest binary, first {_PLACE}, in_first {_SPANS}, in_copies {_SPANS}"
         cuts = stage(_read_shards(fragments, min_bytes, _later_occurrences, columns))
         is_first = F.struct(*KEY, "start") == F.col("first")
@@ -73,20 +73,21 @@ def remove_repeats(
 
 
 def repeat_groups(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = 16 * SHARD_BYTES
 ) -> DataFrame:
     """Every occurrence of the maximal repeats of at least `min_bytes`.
 
     A group is named by `first_doc_id`, `first_start` and `length`. Each of its `n_occurrences`
     has a row with `doc_id` and `start`.
 
-    A repeat that runs through several shards is found in overlapping parts, and parts with the same
-    occurrences are joined again. Where a part occurs in more places than the whole repeat, it
-    stays a group of its own, and the rest of the repeat ends at the shard's border.
+    Passages that overlap one another are sorted together. If their distinct text exceeds
+    `shard_bytes`, their repeats are found in parts, and parts with the same occurrences are joined
+    again. Such a group still has all its occurrences, and the groups still cover all repeated text,
+    but one may end early where a part of it also occurs elsewhere.
     """
 
     def compute() -> DataFrame:
-        fragments = deal_shards(docs, min_bytes, shard_bytes, thin_out=False).fragments
+        fragments = deal_shards(docs, min_bytes, shard_bytes, for_listing=True).fragments
         columns = f"first {_PLACE}, first_offset long, length long, digest binary, offset long"
         found = _read_shards(fragments, min_bytes, _all_occurrences, columns)
         part = F.struct(
@@ -121,7 +122,7 @@ def repeat_groups(
     return staged_result(docs.sparkSession, compute)
 
 
-def _join_spans(spans: DataFrame, key: list[str], *aggregates) -> DataFrame:
+def _join_spans(spans: DataFrame, key: list[str], *aggregates: Column) -> DataFrame:
     """Join each key's spans from `start` to `end` that overlap or touch. They lie in one text."""
     in_order = Window.partitionBy(*key).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

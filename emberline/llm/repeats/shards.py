@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.arrays import run_starts, scramble
 from emberline.llm.blocks import text_function
+from emberline.llm.components import connected_components
 from emberline.llm.documents import KEY, document_key
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
@@ -32,6 +33,9 @@ _RUNS = "array<struct<anchor: long, start: int, end: int, recurs: boolean, is_cu
 _PERIODS_PER_PIECE = 32
 _PLACE_BITS = np.uint64(2**32 - 1)
 
+# Names a text that is being cut: a document, or a fragment that starts at `base` in its document.
+_ORIGIN = [*KEY, "base"]
+
 
 class Shards(NamedTuple):
     """The fragments to be sorted, and the later `copies` of fragments that were set aside.
@@ -44,17 +48,22 @@ class Shards(NamedTuple):
     copies: DataFrame
 
 
-def deal_shards(docs: DataFrame, min_bytes: int, shard_bytes: int, thin_out: bool) -> Shards:
+def deal_shards(docs: DataFrame, min_bytes: int, shard_bytes: int, for_listing: bool) -> Shards:
     """Deal the windows that may repeat, so that all occurrences of each lie in one shard.
 
     A shard is dealt anew if its distinct fragments, apart from the longest, exceed `shard_bytes`,
-    or if that one is too long to sort in memory. With `thin_out`, only the first of its equal
-    fragments goes on.
+    or if that one is too long to sort in memory. Only the first of its equal fragments goes on.
+
+    `for_listing` does more, so that repeats can be listed whole: it keeps those copies, and it
+    merges the shards that a repeat could run through.
     """
     choices = max(1, min_bytes * 2 // 3)
     content = F.col("text").cast("binary").alias("bytes")
-    texts = docs.select(*document_key(), F.lit(0).alias("start"), content)
-    fragments = _deal(texts, min_bytes, choices, is_crowded=False)
+    texts = docs.select(*document_key(), F.lit(0).alias("base"), content)
+    runs = _by_first_source(texts, min_bytes, choices)
+    if for_listing:
+        runs = _with_merged_shards(runs, min_bytes)
+    fragments = _cut(texts, runs, min_bytes)
     settled, copies = [], fragments.limit(0)
     while choices:
         distinct = fragments.select("shard", "digest", "length").distinct()
@@ -66,10 +75,11 @@ def deal_shards(docs: DataFrame, min_bytes: int, shard_bytes: int, thin_out: boo
             break
         settled.append(lookup(fragments, too_large, "shard", "left_anti"))
         crowded = stage(lookup(fragments, too_large, "shard", "left_semi"))
-        if thin_out:
+        if not for_listing:
             crowded, later = _firsts_and_copies(crowded)
             copies = copies.unionByName(later)
-        fragments = _deal(crowded, min_bytes, choices, is_crowded=True)
+        texts = crowded.select(*KEY, F.col("start").alias("base"), "bytes")
+        fragments = _cut(texts, _by_anchor(texts, min_bytes, choices), min_bytes)
         choices = -(-choices // 9) if choices > 1 else 0
     return Shards(reduce(DataFrame.unionByName, settled, fragments), copies)
 
@@ -81,33 +91,56 @@ def _firsts_and_copies(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return firsts, fragments.join(firsts, [*KEY, "start"], "left_anti")
 
 
-def _deal(texts: DataFrame, min_bytes: int, choices: int, is_crowded: bool) -> DataFrame:
-    """Cut the windows with repeated anchors out of documents, or out of crowded fragments."""
-    origin = [*KEY, "base"]
-    texts = texts.select(*KEY, F.col("start").alias("base"), "bytes")
-    anchored = texts.withColumn("runs", _anchor_runs("bytes", min_bytes, choices, is_crowded))
-    shard = F.min("doc")
-    if is_crowded:
-        worded = F.transform("runs", lambda run: run.withField("wording", F.xxhash64(_part(run))))
-        anchored = anchored.withColumn("runs", worded)
-        is_common = F.min("wording") == F.max("wording")
-        shard = F.when(is_common, F.xxhash64(shard, F.count("*"))).otherwise(F.col("anchor"))
-    runs = stage(anchored.select(*origin, F.inline("runs")))
+def _by_first_source(texts: DataFrame, min_bytes: int, choices: int) -> DataFrame:
+    runs = _anchor_runs("bytes", min_bytes, choices, cut_periods=False)
+    return _repeated_runs(texts.withColumn("runs", runs), F.min("doc"))
+
+
+def _by_anchor(texts: DataFrame, min_bytes: int, choices: int) -> DataFrame:
+    anchored = texts.withColumn("runs", _anchor_runs("bytes", min_bytes, choices, cut_periods=True))
+    worded = F.transform("runs", lambda run: run.withField("wording", F.xxhash64(_part(run))))
+    is_common = F.min("wording") == F.max("wording")
+    shard = F.when(is_common, F.xxhash64(F.min("doc"), F.count("*"))).otherwise(F.col("anchor"))
+    return _repeated_runs(anchored.withColumn("runs", worded), shard)
+
+
+def _repeated_runs(anchored: DataFrame, shard: Column) -> DataFrame:
+    """The runs whose anchor repeats, each with a `shard` that is aggregated per anchor."""
+    runs = stage(anchored.select(*_ORIGIN, F.inline("runs")))
     repeats = F.sum(F.col("recurs").cast("int") + 1) > 1
     shards = runs.groupBy("anchor").agg(shard.alias("shard"), repeats.alias("repeats"))
-    shared = lookup(runs, stage(shards.where("repeats").drop("repeats")), "anchor", "inner")
+    return lookup(runs, stage(shards.where("repeats").drop("repeats")), "anchor", "inner")
+
+
+def _previous(column: str) -> Column:
+    return F.lag(column).over(Window.partitionBy(*_ORIGIN).orderBy("start"))
+
+
+def _follows_directly(min_bytes: int) -> Column:
+    return F.col("start") + min_bytes - 1 == _previous("end")
+
+
+def _with_merged_shards(runs: DataFrame, min_bytes: int) -> DataFrame:
+    neighbour = F.when(_follows_directly(min_bytes), _previous("shard"))
+    links = runs.select(
+        F.greatest("shard", neighbour).alias("node"), F.least("shard", neighbour).alias("root")
+    )
+    roots = connected_components(links.where("node != root")).withColumnRenamed("node", "shard")
+    return lookup(runs, roots, "shard").withColumn("shard", F.coalesce("root", "shard"))
+
 
-    in_text = Window.partitionBy(*origin).orderBy("start")
-    follows = F.col("start") + min_bytes - 1 == F.lag("end").over(in_text)
-    stays = (F.col("shard") == F.lag("shard").over(in_text)) & ~F.col("is_cut")
-    is_repeated_row = F.col("start") == F.lag("start").over(in_text)
-    goes_on = follows & stays | is_repeated_row
+def _cut(texts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
+    """Make a fragment of each stretch of consecutive runs that go to the same shard."""
+    stays = (F.col("shard") == _previous("shard")) & ~F.col("is_cut")
+    is_repeated_row = F.col("start") == _previous("start")
+    goes_on = _follows_directly(min_bytes) & stays | is_repeated_row
+    so_far = Window.partitionBy(*_ORIGIN).orderBy("start")
     stretches = (
-        shared.withColumn("is_new", ~goes_on.eqNullSafe(True))
-        .withColumn("stretch", F.count_if("is_new").over(in_text))
-        .groupBy(*origin, "stretch", "shard")
+        runs.withColumn("is_new", ~goes_on.eqNullSafe(True))
+        .withColumn("stretch", F.count_if("is_new").over(so_far))
+        .groupBy(*_ORIGIN, "stretch", "shard")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy(*origin)
+        .groupBy(*_ORIGIN)
         .agg(F.collect_list(F.struct("shard", "start", "end")).alias("cuts"))
     )
 
@@ -119,7 +152,7 @@ def _deal(texts: DataFrame, min_bytes: int, choices: int, is_crowded: bool) -> D
             _part(cut).alias("bytes"),
         )
 
-    marked = texts.join(stage(stretches), origin)
+    marked = texts.join(stage(stretches), _ORIGIN)
     fragments = marked.select(*KEY, F.inline(F.transform("cuts", fragment)))
     return stage(fragments.withColumn("digest", F.unhex(F.sha2("bytes", 256))))
 

@@ -36,7 +36,7 @@ def groups_by_brute_force(texts, width) -> set:
                 places[text[start:end]].append((doc_id, start))
 
     def differ(found, shift) -> bool:
-        around = [texts[doc][at + shift : at + shift + 1] if at + shift >= 0 else "" for doc, at in found]
+        around = [texts[doc][at + shift :][:1] if at + shift >= 0 else "" for doc, at in found]
         return "" in around or len(set(around)) > 1
 
     return {
@@ -78,7 +78,8 @@ def test_groups_list_all_occurrences_of_maximal_repeats(spark):
     rng = Random(3)
     source = prose(rng, 30)
     texts = [source, f"({source[10:120]})", f"[{source[40:90]}]", source, f"<{source[10:70]}>"]
-    texts.append("xyz" * 15)
+    parts = [prose(rng, rng.randrange(2, 8)) for _ in range(6)]
+    texts += ["xyz" * 15, *parts, *("".join(rng.choices(parts, k=5)) for _ in range(15))]
     assert found_groups(spark, texts, 24) == groups_by_brute_force(texts, 24)
 
 
