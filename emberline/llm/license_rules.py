@@ -177,8 +177,10 @@ lgpl-2.1         | lgpl          | lgpl VERSION2 1
 lgpl-3.0         | lgplv3        | lgplv3
 lgpl-2.1         | lgplv2        | lgplv2 1
 lgpl-2.0         | lgplv2        | lgplv2
-gpl-3.0-or-later | general       | general public LICENSE FSFVERSION3 (?:0 )?(?:of the LICENSE )?LATER
-gpl-2.0-or-later | general       | general public LICENSE FSFVERSION2 (?:0 )?(?:of the LICENSE )?LATER
+gpl-3.0-or-later | general       | general public LICENSE FSFVERSION3
+                                   (?:0 )?(?:of the LICENSE )?LATER
+gpl-2.0-or-later | general       | general public LICENSE FSFVERSION2
+                                   (?:0 )?(?:of the LICENSE )?LATER
 gpl-3.0          | general       | general public LICENSE (?:gpl )?FSFVERSION3(?: 0)?
 gpl-2.0          | general       | general public LICENSE (?:gpl )?FSFVERSION2(?: 0)?
 gpl-1.0          | general       | general public LICENSE (?:gpl )?FSFVERSION1(?: 0)?
@@ -315,7 +317,7 @@ postgresql          | postgresql      | postgresql LICENSE
 sleepycat           | sleepycat       | sleepycat (?:public )?LICENSE
 ncsa                | ncsa            | ncsa open source LICENSE
 nasa-1.3            | nasa            | nasa open source agreement
-w3c                 | w3c             | w3c (?:software |document )(?:notice and |and document )?LICENSE
+w3c                 | w3c             | w3c (?:software|document) (?:notice and )?LICENSE
 unicode             | unicode         | unicode (?:inc )?LICENSE
 zpl                 | zope            | zope public LICENSE
 apsl                | apple           | apple public source LICENSE
@@ -365,7 +367,8 @@ proprietary      | derechos reservados   | todos los derechos reservados
 proprietary      | diritti riservati     | tutti i diritti (?:sono )?riservati
 proprietary      | direitos reservados   | todos os direitos reservados
 proprietary      | rechten voorbehouden  | alle rechten voorbehouden
-proprietary      | confidential          | proprietary and confidential|confidential and proprietary
+proprietary      | confidential          | proprietary and confidential|confidential and
+                                           proprietary
 proprietary      | reproduced            | no part of this (?:[a-z]+ ){1,3}may be reproduced
 proprietary      | prohibited            | unauthori[sz]ed (?:copying|reproduction|distribution)
                                            (?:[a-z]+ ){0,9}prohibited

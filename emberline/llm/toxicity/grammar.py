@@ -60,10 +60,10 @@ WORD_CLASSES = {"\n": LINE_END} | {
 
 # Common English terms of abuse, with which the lexicon starts before it has seen a label.
 KNOWN_SLURS = """asshole assholes bastard bastards bitch bitches clown clowns coward creep cretin
-    cunt degenerate dickhead dimwit disgusting douchebag dumb dumbass filth fool freak fucker garbage
-    idiot idiotic idiots imbecile jackass jerk loser losers lowlife moron moronic morons motherfucker
-    nitwit pathetic prick repulsive scum scumbag shithead slut stupid trash twat vermin vile wanker
-    whore worthless""".split()
+    cunt degenerate dickhead dimwit disgusting douchebag dumb dumbass filth fool freak fucker
+    garbage idiot idiotic idiots imbecile jackass jerk loser losers lowlife moron moronic morons
+    motherfucker nitwit pathetic prick repulsive scum scumbag shithead slut stupid trash twat
+    vermin vile wanker whore worthless""".split()
 
 # How many words an intention or a negation reaches.
 _REACH = 4

@@ -16,7 +16,7 @@ from tests.llm.corpus import over_texts, sample_rows, table
 STORY = [
     "The bridge reopens",
     "After two years of repairs, the old bridge carries traffic again, and the ferry can rest.",
-    "Engineers replaced every cable & most of the deck, while the towers stayed as they were built.",
+    "Engineers replaced every cable & most of the deck, while the towers stayed as they were.",
     "It cost less than planned.",
 ]
 BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{p.replace('&', '&amp;')}</p>" for p in STORY[1:])
@@ -28,7 +28,7 @@ LAYOUTS = [
     "<footer><p>Printed in town.</p></footer>",
     f'<div class="cookieNotice"><p>This site stores cookies.</p><button>OK</button></div>'
     f'<div id="top-menu">{LINKS}</div><div class="entry-content">{BODY}</div>'
-    f'<div class="comment-list"><div class="comment">{CHAT}</div></div><div id="foot">Imprint</div>',
+    f'<div class="comment-list"><div class="comment">{CHAT}</div></div><div id="foot">Fin</div>',
     f'<article>{BODY.replace("</p>", "</p><div class=ad>Cheap boats for sale.</div>", 1)}'
     f"<form><label>Get our letter</label><input></form><aside>{CHAT}</aside></article>",
     f"<div>{LINKS}</div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div><div>© Town Crier</div>",
@@ -47,7 +47,7 @@ def extract(spark):
     [
         ("<p>a <b>b</b>c<br>d<P>e\n\t f&nbsp;", ["a bc d", "e f"]),
         ('<title>t</title><script>"</p><p>"</script>a<!-- <p>x --><style>p{}</STYLE>b', ["ab"]),
-        ('<div title="1 > 0">1 < 2 &lt;p&gt; &#233;&amp;amp;</div></div>x', ["1 < 2 <p> é&amp;", "x"]),
+        ('<p title="1 > 0">1 < 2 &lt;p&gt; &#233;&amp;amp;</p></div>x', ["1 < 2 <p> é&amp;", "x"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<script>open", ["a", "b", "c", "d"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
     ],

@@ -1,6 +1,7 @@
 """Peeled sketches against the plain difference of two multisets of paragraphs."""
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -28,12 +29,14 @@ def compared(spark, pairs, function=compare_versions) -> list[dict]:
 def test_recovers_the_exact_difference(spark):
     rng = Random(1)
     texts = [lines(rng.choices(range(40), k=rng.randrange(60))) for _ in range(400)]
-    pairs = [*zip(texts, texts[1:], strict=False), (lines(range(20_000)), lines(range(9000, 25_000)))]
+    pairs = [*pairwise(texts), (lines(range(20_000)), lines(range(9000, 25_000)))]
     pairs += [(None, None), (None, "é"), ("", " \n"), ("a\na\na", "a"), ("a\nb", "b\na")] * 2
     for (old, new), found in zip(pairs, compared(spark, pairs), strict=True):
         before, after = digests(old), digests(new)
-        assert (found["removed"], found["added"]) == (sorted(before - after), sorted(after - before))
-        assert found["likeness"] == (len(before & after) / len(before | after) if after | before else 1)
+        assert found["removed"] == sorted(before - after)
+        assert found["added"] == sorted(after - before)
+        either = before | after
+        assert found["likeness"] == (len(before & after) / len(either) if either else 1)
         assert (found["old_fingerprint"] == found["new_fingerprint"]) == (before == after)
 
 

@@ -46,7 +46,7 @@ def test_every_size_keeps_its_chance_and_reruns_agree(spark):
 
 
 def test_copies_of_odd_rows(spark):
-    rows = [(1, "a b", "kept"), (1, "a b", "kept"), (None, "c " * 200_000, "kept"), (2, None, "kept")]
+    rows = [*[(1, "a b", "kept")] * 2, (None, "c " * 200_000, "kept"), (2, None, "kept")]
     rows += [(3, "", "empty"), (4, "d", None), (1, "a b", "unwanted")]
     docs = corpus(spark, rows)
     mixed = mix_sources(docs, Mix(named_weights({"kept": 1, "empty": 1}), budget=3))

@@ -21,7 +21,7 @@ DISGUISES = {
     "jo dot li at example dot com": "jo.li@example.com",
     "jo @ example . com": "jo@example.com",
     "jо＠ехample．com": "jo@example.com",
-    "j​o@exam­ple.com": "jo@example.com",
+    "j\N{ZERO WIDTH SPACE}o@exam\N{SOFT HYPHEN}ple.com": "jo@example.com",
     "192[.]0[.]2[.]7": "192.0.2.7",
     "one nine two dot zero dot two dot seven": "192.0.2.7",
     "192 dot 0 dot 2 dot 7": "192.0.2.7",
@@ -61,7 +61,7 @@ def test_plain_spans_match_the_patterns(spark):
 
 
 def test_disguised_spans_are_traced_to_the_source(spark):
-    for before in ("", "😀 a​ one two three, see "):
+    for before in ("", "😀 a\N{ZERO WIDTH SPACE} one two three, see "):
         texts = [f"{before}{disguise} today" for disguise in DISGUISES]
         results = over_texts(spark, texts, find_personal_data)
         pairs = zip(texts, results, strict=True)

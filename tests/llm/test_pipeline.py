@@ -14,7 +14,8 @@ def run(spark, tmp_path):
     def on(rows, items):
         docs = documents(spark, rows, ", source string")
         docs.write.parquet(f"{tmp_path}/documents.parquet")
-        table(spark, items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        benchmark = table(spark, items, "item_id long, text string")
+        benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
         table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
         result = corpus_pipeline.run(spark, str(tmp_path))
         assert result.columns == docs.columns

@@ -55,7 +55,7 @@ def test_the_grids_miss_no_link(spark, distance, tile, refinements):
     stored = table(spark, zip(points), "fingerprint long")
     links = fingerprint_links(stored, SimHash(4, distance, tile), refinements)
     roots = dict(connected_components(links).collect())
-    assert [roots.get(point, point) for point in points] == least_reachable(points, points, distance)
+    assert list(map(roots.get, points, points)) == least_reachable(points, points, distance)
 
 
 def test_a_chain_and_a_star(spark, as_if_large):

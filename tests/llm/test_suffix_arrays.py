@@ -18,8 +18,9 @@ def shared(left, right) -> int:
 
 
 @examples
-@given(st.lists(st.integers(0, 3), max_size=60), st.lists(st.integers(1, 3), min_size=1, max_size=6))
+@given(st.lists(st.integers(0, 3), max_size=60), st.lists(st.integers(1, 3), min_size=1))
 def test_order_prefixes_and_searches(symbols, pattern):
+    symbols = symbols + pattern[1:] * 9 + symbols
     index = SuffixArray(np.array([*symbols, STOP]))
     suffixes = [list(takewhile(bool, symbols[start:])) for start in index.order]
     assert sorted(index.order) == [at for at, symbol in enumerate(symbols) if symbol]
