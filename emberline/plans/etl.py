@@ -63,7 +63,7 @@ def run_etl(
 
     Context that isn't supplied is planned from the companies' results. The release holds
     `respondents`, `companies`, `enriched_respondents`, `company_metrics`, `interventions` and
-    `monthly_operations`, the `quality_report`, and Parquet tables of all that was set aside.
+    `monthly_operations`, the quality report, and Parquet tables of all that was set aside.
     A run that stops or fails the quality gate leaves the previous release in place.
     """
     spark = answers.rows.sparkSession
