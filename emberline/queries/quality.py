@@ -29,7 +29,10 @@ def survey_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_validation_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """List nulls and unknown values in the critical answers; if `strict`, fail on them."""
-    answers = read_answers(spark, DataFolder(spark, data_dir).path("survey"))
+    answers, unreadable = read_answers(spark, DataFolder(spark, data_dir).path("survey"))
+    if unreadable is not None:
+        faults = unreadable.select("source_row", "rejection_reason")
+        validation.require_none(faults, "some answers can't be read as numbers")
     if strict:
         validation.require_valid_answers(answers)
     return validation.answer_findings(answers)
