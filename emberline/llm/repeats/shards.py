@@ -28,7 +28,8 @@ from emberline.storage.scratch import stage
 
 # Small enough for the arrays of one block to stay in the processor's cache.
 _BLOCK_BYTES = 2**16
-_LONGEST_FRAGMENT = 2**21
+_LONGEST_FRAGMENT = 2**20
+_SECTION_BYTES = 2**16
 _RUNS = "array<struct<anchor: long, start: int, end: int, recurs: boolean, is_cut: boolean>>"
 _PERIODS_PER_PIECE = 32
 _PLACE_BITS = np.uint64(2**32 - 1)
@@ -97,10 +98,13 @@ def _by_first_source(texts: DataFrame, min_bytes: int, choices: int) -> DataFram
 
 
 def _by_anchor(texts: DataFrame, min_bytes: int, choices: int) -> DataFrame:
+    """A run that reads the same wherever it occurs stays with its section of the passage."""
     anchored = texts.withColumn("runs", _anchor_runs("bytes", min_bytes, choices, cut_periods=True))
     worded = F.transform("runs", lambda run: run.withField("wording", F.xxhash64(_part(run))))
     is_common = F.min("wording") == F.max("wording")
-    shard = F.when(is_common, F.xxhash64(F.min("doc"), F.count("*"))).otherwise(F.col("anchor"))
+    section = F.floor(F.min(F.col("base") + F.col("start")) / _SECTION_BYTES)
+    passage = F.xxhash64(F.min("doc"), F.count("*"), section)
+    shard = F.when(is_common, passage).otherwise(F.col("anchor"))
     return _repeated_runs(anchored.withColumn("runs", worded), shard)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from emberline.llm.queries import repeat_removal
 from emberline.llm.repeats.dedup import SHARD_BYTES, remove_repeats, repeat_groups
+from emberline.llm.repeats.shards import deal_shards
 from tests.llm.corpus import documents, prose, sample_rows
 
 
@@ -74,6 +75,15 @@ def test_removal(spark, width, shard_bytes):
         assert ([*map(tuple, row.removed)], row.kept) == expected[row.doc_id, row.text]
 
 
+def test_a_very_long_copy_is_sorted_in_sections(spark):
+    text = prose(Random(2), 250_000)
+    docs = documents(spark, [(1, text), (2, f"<{text}>")])
+    fragments = deal_shards(docs, 100, SHARD_BYTES, for_listing=False).fragments
+    assert fragments.groupBy("shard").sum("length").where("`sum(length)` > 200000").isEmpty()
+    kept = {row.doc_id: row.kept for row in remove_repeats(docs).collect()}
+    assert kept == {1: text.encode(), 2: b"<>"}
+
+
 def test_groups_list_all_occurrences_of_maximal_repeats(spark):
     rng = Random(3)
     source = prose(rng, 30)
