@@ -15,10 +15,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.draws import uniform
 from emberline.llm.blocks import text_function, tokenize
 from emberline.llm.extraction.layouts import staged_page
 from emberline.llm.extraction.leaves import BLOCK_TAGS, ROLE_BITS, Leaf, find_leaves
 from emberline.llm.extraction.network import BiLstm, train
+from emberline.operators.samples import keyed_sample
 
 _WORD_BUCKETS = 64
 _TAG_NUMBERS = {tag: at for at, tag in enumerate(BLOCK_TAGS)}
@@ -38,9 +40,9 @@ def fit_labeller(
     random layouts, so that the network learns to do without such marks. With an empty crawl, the
     layouts are filled with random words.
     """
-    drawn = pages.select("html").where(F.length("html") <= sample_page_chars)
-    drawn = drawn.orderBy(F.xxhash64(F.lit(seed), "html")).limit(sample_size).collect()
-    sample = [find_leaves(html) for html in dict.fromkeys(row.html for row in drawn)]
+    short = pages.select("html").where(F.length("html") <= sample_page_chars)
+    drawn = keyed_sample(short, uniform(seed, "pages", "html"), sample_size)
+    sample = [find_leaves(row.html) for row in drawn.collect()]
     labelled = [(leaves, [_is_marked_as_main(leaf) for leaf in leaves]) for leaves in sample]
     labelled = [(leaves, labels) for leaves, labels in labelled if any(labels)]
 
