@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.draws import uniform
 from emberline.llm.blocks import BLOCK_BYTES, block_bounds
 from emberline.llm.toxicity import grammar
 from emberline.llm.toxicity.scoring import (
@@ -19,6 +20,7 @@ from emberline.llm.toxicity.scoring import (
     score_terms,
     toxicity,
 )
+from emberline.operators.samples import keyed_sample
 from emberline.storage.scratch import job_scratch, stage
 
 # An entry gets a vote each time it occurs in a text, up to this many.
@@ -45,13 +47,9 @@ def fit_toxicity(
     Null labels and texts are skipped, and equal texts count once. Where labels disagree, toxic
     wins. Without any labelled text the result is the default model.
     """
-    chosen = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_size)
-    )
+    given = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    verdicts = given.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    chosen = keyed_sample(verdicts, uniform(0, "labels", "doc_id"), sample_size)
     labelled = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     with job_scratch(docs.sparkSession):
         sample = labelled.groupBy(F.col("text").cast("binary").alias("text"))
