@@ -13,7 +13,11 @@ from emberline.storage.scratch import job_scratch, scratch_path
 KEY = ["doc", "variant"]
 
 _NULL_ID = 2**63 - 1
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_JOB_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins whose smaller side proves to fit in memory then needn't sort their larger side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def document_key(content: Sequence[str] = ("text",)) -> list[Column]:
@@ -66,7 +70,7 @@ def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     Each step's shuffle files go when the step ends, and its staged tables when the job ends.
     """
     path = scratch_path(spark, "result")
-    with job_scratch(spark), temporary_settings(spark, _FREE_SHUFFLES_EARLY):
+    with job_scratch(spark), temporary_settings(spark, _JOB_SETTINGS):
         result = compute()
         result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)
