@@ -7,13 +7,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BLOCK_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def block_bounds(sizes: np.ndarray, block_size: int) -> Iterator[tuple[int, int]]:
     """Cut rows into runs of about `block_size` in all. A larger row stays whole."""
@@ -27,9 +29,13 @@ def text_function(
     """Make a function of text columns out of `compute`.
 
     `compute` gets a list of UTF-8 texts per column, with null as empty, and returns one value of
-    the SQL type `result` per row. Its working memory follows `block_bytes`, whatever the size of
-    Spark's batches.
+    the SQL type `result` per row. Its working memory follows `block_bytes`.
+
+    Spark holds several copies of each batch outside its heap, so a session that doesn't set the
+    size of Arrow batches gets small ones.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
     kind = DataType.fromDDL(result)
     arrow_kind = to_arrow_type(kind)
 
