@@ -68,7 +68,8 @@ def shard_of(key: Column | str, layout: Sequence[Shard], seed: int = 0) -> Colum
     def place(hashes: pa.Array) -> pa.Array:
         return pa.array(_place(hashes.to_numpy().view(np.uint64), regions))
 
-    return F.arrow_udf(place, "int")(F.xxhash64(F.lit(seed), key))
+    # The mark stops Spark from starting a second Python worker to test the result for null.
+    return F.arrow_udf(place, "int").asNondeterministic()(F.xxhash64(F.lit(seed), key))
 
 
 def assign_shards(
