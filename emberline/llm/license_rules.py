@@ -375,7 +375,8 @@ proprietary      | prohibited            | unauthori[sz]ed (?:copying|reproducti
 eula             | user agreement        | end user LICENSE agreement
 non-commercial   | only                  | for NC (?:use|purposes) only
 research-only    | only                  | for (?:academic|research) (?:use|purposes) only
-no-text-mining   | mining                | text and data mining (?:[a-z]+ ){0,6}(?:reserved|prohibited)
+no-text-mining   | mining                | text and data mining (?:[a-z]+
+                                           ){0,6}(?:reserved|prohibited)
 dual-licensed    | dual                  | dual LICENSEd?
 """
 
