@@ -5,9 +5,12 @@ of a text's paragraphs. Subtracting two tables cell by cell cancels what both ve
 long they are. What is left is peeled off, one lone digest after another. If the difference is too
 large for the table, the pair is sketched again with twice the cells.
 
-A paragraph is a line that isn't blank. A repeated paragraph counts each time; order doesn't count.
+A paragraph is a line that isn't blank. Crawled text has often lost its line breaks, so a paragraph
+also ends at the first end of a sentence after 128 bytes. A repeated paragraph counts each time;
+order doesn't count.
 """
 
+import re
 from base64 import b64decode, b64encode
 from collections import Counter
 from collections.abc import Sequence
@@ -22,6 +25,8 @@ from emberline.llm.blocks import text_function
 
 CELLS = 24
 
+_PARAGRAPH = re.compile(rb".{128,}?[.!?] |.+")
+
 # Each digest goes to one cell in each of this many equal parts of the table.
 _PARTS = 3
 _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u4")])
@@ -91,7 +96,7 @@ def _compare(olds: list[bytes], news: list[bytes], cells: int) -> list[tuple]:
 
 def _digests(text: bytes) -> list[int]:
     """XXH64 of each paragraph, seeded with the number of its copies that came before."""
-    paragraphs = Counter(line for line in text.split(b"\n") if line.strip())
+    paragraphs = Counter(filter(bytes.strip, _PARAGRAPH.findall(text)))
     return [
         xxhash.xxh64_intdigest(paragraph, copy)
         for paragraph, copies in paragraphs.items()

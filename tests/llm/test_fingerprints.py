@@ -8,16 +8,25 @@ import pytest
 import xxhash
 
 from emberline.llm.fingerprints import CELLS, compare_fingerprints, compare_versions, fingerprint
-from tests.llm.corpus import documents, over_texts
+from tests.llm.corpus import documents, over_texts, prose
 
 
 def lines(numbers) -> str:
     return "\n".join(f"paragraph {number}" for number in numbers)
 
 
+def sentences(rng: Random, count: int) -> str:
+    return " ".join(prose(rng, rng.randint(1, 40)) + rng.choice(".!?,") for _ in range(count))
+
+
 def digests(text: str | None) -> set[str]:
-    counts = Counter(line for line in (text or "").split("\n") if line.strip())
-    return {xxhash.xxh64_hexdigest(p.encode(), at) for p, n in counts.items() for at in range(n)}
+    paragraphs = [b""]
+    for byte in (text or "").encode():
+        last = paragraphs[-1] = paragraphs[-1] + bytes([byte]).strip(b"\n")
+        if byte == ord("\n") or len(last) >= 130 and last.endswith((b". ", b"! ", b"? ")):
+            paragraphs.append(b"")
+    counts = Counter(paragraph for paragraph in paragraphs if paragraph.strip())
+    return {xxhash.xxh64_hexdigest(p, at) for p, n in counts.items() for at in range(n)}
 
 
 def compared(spark, pairs, function=compare_versions) -> list[dict]:
@@ -29,6 +38,7 @@ def compared(spark, pairs, function=compare_versions) -> list[dict]:
 def test_recovers_the_exact_difference(spark):
     rng = Random(1)
     texts = [lines(rng.choices(range(40), k=rng.randrange(60))) for _ in range(400)]
+    texts += [sentences(Random(2), count) for count in range(30)]
     pairs = [*pairwise(texts), (lines(range(20_000)), lines(range(9000, 25_000)))]
     pairs += [(None, None), (None, "é"), ("", " \n"), ("a\na\na", "a"), ("a\nb", "b\na")] * 2
     for (old, new), found in zip(pairs, compared(spark, pairs), strict=True):
@@ -47,6 +57,13 @@ def test_only_a_large_difference_needs_a_larger_table(spark):
     assert over_texts(spark, [long], fingerprint) == [large["old_fingerprint"]]
 
 
+def test_an_edit_in_text_without_line_breaks_changes_few_paragraphs(spark):
+    before, after = sentences(Random(3), 500), sentences(Random(4), 500)
+    (found,) = compared(spark, [(f"{before} {after}", f"{before} One more sentence. {after}")])
+    assert 0 < len(found["removed"]) + len(found["added"]) < 10
+    assert found["likeness"] > 0.98
+
+
 def test_stored_fingerprints_suffice_for_small_edits(spark):
     def from_sketches(old, new):
         return compare_fingerprints(fingerprint(old), fingerprint(new))
