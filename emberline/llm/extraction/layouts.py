@@ -45,6 +45,10 @@ def staged_page(paragraphs: Sequence[str], rng: Random) -> tuple[list[Leaf], lis
     return leaves, labels
 
 
+def _boxed(inner: str, depth: int) -> str:
+    return "<div>" * depth + inner + "</div>" * depth
+
+
 class _Layout:
     """One page's way of marking up its parts."""
 
@@ -52,6 +56,8 @@ class _Layout:
         self._paragraphs, self._rng = paragraphs, rng
         self._semantic_share = rng.choice([0.0, 0.5, 1.0, 1.0])
         self._named_share = rng.choice([0.0, 0.7, 1.0, 1.0, 1.0])
+        # Page builders put each paragraph in boxes of its own.
+        self._paragraph_boxes = rng.choice([0, 0, 0, 0, 1, 2, 3]) if self._named_share == 1 else 0
 
     def page(self) -> str:
         """The whole page."""
@@ -69,7 +75,12 @@ class _Layout:
         bottom += self._some(0.8, self._footer) + self._some(0.15, self._notice)
         if self._chance(0.12):
             return f"<table><tr><td>{top}<tr><td>{left}<td>{column}<td>{right}<tr><td>{bottom}"
-        return self._nested(top + self._nested(middle) + bottom)
+        whole = self._nested(top + self._nested(middle) + bottom)
+        if self._named_share == 1 and self._chance(0.15):
+            # What encloses the whole page says nothing about any part of it.
+            name = self._rng.choice(["menu-closed", "sidebar-right", "modal-open", "ads-enabled"])
+            return self._rng.choice([f"<form>{whole}</form>", f'<div class="{name}">{whole}</div>'])
+        return whole
 
     def _article(self) -> str:
         title = f"<h1>{_MAIN}{self._words(12)}</h1>" if self._chance(0.85) else ""
@@ -82,14 +93,15 @@ class _Layout:
             body = self._rng.choice([self._part("main", body), f"<section>{body}</section>"])
         if self._named_share == 1:
             body += self._some(0.2, self._sidebar, self._sharing, self._footer, self._comments)
-        role = self._rng.choice(["article", "article", "article", "main", "main", None])
+        unboxed = "article" if self._paragraph_boxes else None
+        role = self._rng.choice(["article", "article", "article", "main", "main", unboxed])
         return self._part(role, title + body) if role else title + body
 
     def _paragraph(self) -> str:
         text = self._words(self._rng.choice([3, 40, 400, 400, 400, 400]))
         link = f" {self._link(4)} " if self._chance(0.2) else ""
         tag = "p" if self._chance(0.9) else "div"
-        return f"<{tag}>{_MAIN}{text}{link}</{tag}>"
+        return _boxed(f"<{tag}>{_MAIN}{text}{link}</{tag}>", self._paragraph_boxes)
 
     def _insert(self) -> str:
         """Something between an article's paragraphs. Only a marked part can be told from them."""
@@ -138,6 +150,8 @@ class _Layout:
         return self._part("notice", self._block(self._say("notice", 50), "p", "span") + button)
 
     def _advert(self) -> str:
+        if self._named_share == 1 and self._chance(0.2):
+            return f'<span class="ad">{self._say("advert", 40)}</span>'
         return self._part("advert", self._block(self._say("advert", 40), "a", "p", "span"))
 
     def _form(self) -> str:
@@ -173,8 +187,7 @@ class _Layout:
         return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
     def _nested(self, inner: str) -> str:
-        depth = self._rng.choice([0, 0, 0, 0, 1, 2])
-        return "<div>" * depth + inner + "</div>" * depth
+        return _boxed(inner, self._rng.choice([0, 0, 0, 0, 1, 2]))
 
     def _links(self, role: str, words: int) -> str:
         count = self._rng.choice([1, 2, 3, 5, 9])

@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import lru_cache
 from html import unescape
 
 BLOCK_TAGS = """html body address article aside blockquote button caption center dd details dialog
@@ -26,9 +27,16 @@ ROLE_WORDS = {
 }
 ROLE_BITS = {role: 1 << at for at, role in enumerate(ROLE_WORDS)}
 
+_ALL_ROLES = sum(ROLE_BITS.values())
 _TAG_BITS = {tag: 1 << at for at, tag in enumerate(BLOCK_TAGS)}
 _WORD_BITS = {word: ROLE_BITS[role] for role in ROLE_WORDS for word in ROLE_WORDS[role].split()}
 
+# A name that starts with one of these words tells an element's state or topic, not what it is for:
+# `has-sidebar`, `tag-social`, `overflow-hidden`.
+_QUALIFIERS = {"category", "has", "no", "overflow", "tag", "topic", "with", "without"}
+
+# Inline elements that have no content and no end tag.
+_VOID_TAGS = {"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "wbr"}
 # Elements whose content is never text of the page, with the pattern of their end tag.
 _SKIPPED = {
     tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
@@ -92,6 +100,8 @@ def find_leaves(html: str) -> list[Leaf]:
     """The page's blocks in order, with references decoded and white space made single spaces.
 
     Any string is a page: stray end tags are ignored, and what is left open ends with the page.
+    Inline elements never cut a block. One that holds all of a block's text lends it its roles, and
+    the text of a hidden one is left out.
     """
     page = _Page()
     done = 0
@@ -111,10 +121,12 @@ def find_leaves(html: str) -> list[Leaf]:
                 page.close(tag)
             else:
                 page.open(tag, attributes)
-        elif tag == "a":
-            page.is_in_link = not is_end
         elif tag == "br":
             page.add_text(" ")
+        elif is_end:
+            page.close_inline(tag)
+        elif tag and tag not in _VOID_TAGS:
+            page.open_inline(tag, attributes)
     page.add_text(html[done:])
     page.end_leaf()
     return page.leaves
@@ -125,28 +137,35 @@ class _Page:
 
     def __init__(self):
         self.leaves: list[Leaf] = []
-        self.is_in_link = False
         self._element = Element()
+        self._inline: list[tuple[str, int]] = []
+        self._is_in_link = False
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_chars = self._ended = 0
+        self._lent_roles = _ALL_ROLES
 
     def add_text(self, raw: str) -> None:
-        if raw:
-            self._pieces.append(unescape(raw))
-            self._link_chars += len(self._pieces[-1].strip()) if self.is_in_link else 0
+        if not raw or (roles := self._inline_roles()) & ROLE_BITS["hidden"]:
+            return
+        self._pieces.append(unescape(raw))
+        if chars := len(self._pieces[-1].strip()):
+            self._link_chars += chars * self._is_in_link
+            self._lent_roles &= roles
 
     def end_leaf(self) -> None:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            link_chars = min(self._link_chars, len(text))
-            self.leaves.append(Leaf(text, self._element, link_chars, self._ended))
+            element, link_chars = self._element, min(self._link_chars, len(text))
+            if lent := self._lent_roles:
+                element = replace(element, roles=element.roles | lent, nearest_roles=lent)
+            self.leaves.append(Leaf(text, element, link_chars, self._ended))
             self._element.chars += len(text) - link_chars
             if self._element.parent:
                 self._element.parent.chars += len(text) - link_chars
             self._ended = 0
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._lent_roles = [], 0, _ALL_ROLES
 
     def open(self, tag: str, attributes: str) -> None:
         while self._element.tag in _ENDED_BY.get(tag, ("p",)):
@@ -160,17 +179,37 @@ class _Page:
                 self._pop()
             self._pop()
 
+    def open_inline(self, tag: str, attributes: str) -> None:
+        self._is_in_link |= tag == "a"
+        self._inline.append((tag, self._inline_roles() | _roles(tag, attributes)))
+        self._open_tags[tag] += 1
+
+    def close_inline(self, tag: str) -> None:
+        self._is_in_link &= tag != "a"
+        closed = None
+        while self._open_tags[tag] and closed != tag:
+            closed, _ = self._inline.pop()
+            self._open_tags[closed] -= 1
+
+    def _inline_roles(self) -> int:
+        return self._inline[-1][1] if self._inline else 0
+
     def _pop(self) -> None:
+        while self._inline:
+            self.close_inline(self._inline[-1][0])
         self._open_tags[self._element.tag] -= 1
-        self._element, self._ended, self.is_in_link = self._element.parent, self._ended + 1, False
+        self._element, self._ended = self._element.parent, self._ended + 1
 
 
+@lru_cache(maxsize=256)
 def _roles(tag: str, attributes: str) -> int:
     words = tag.split("-")
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            words += _NAME_WORD.findall(value)
+            for parts in map(_NAME_WORD.findall, value.split()):
+                if parts and parts[0].lower() not in _QUALIFIERS:
+                    words += parts
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             words.append("hidden")
     return sum({_WORD_BITS.get(word.lower(), 0) for word in words})

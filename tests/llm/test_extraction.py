@@ -34,6 +34,16 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div><div>© Town Crier</div>",
     f"<html><body>{BODY}</body></html>",
 ]
+FRAME = f"<nav>{LINKS}</nav>{{}}<aside>{CHAT}</aside><footer>Printed in town.</footer>".format
+BOXED = BODY.replace("<p>", "<div><div><p>").replace("</p>", "</p></div></div>")
+MISLEADING = {
+    "topic classes": FRAME(f'<article class="post tag-social category-legal">{BODY}</article>'),
+    "state classes": f'<div class="has-sidebar nav-closed">{FRAME(f"<article>{BODY}</article>")}',
+    "utility classes": FRAME(f'<main class="flex overflow-hidden">{BODY}</main>'),
+    "page in a form": f"<form>{FRAME(f'<div id=content>{BODY}</div>')}</form>",
+    "boxed paragraphs": FRAME(f"<article>{BOXED}</article>"),
+    "inline advert": FRAME(f'<article>{BODY}<ins class="ad">Cheap boats for sale.</ins></article>'),
+}
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +59,10 @@ def extract(spark):
         ('<title>t</title><script>"</p><p>"</script>a<!-- <p>x --><style>p{}</STYLE>b', ["ab"]),
         ('<p title="1 > 0">1 < 2 &lt;p&gt; &#233;&amp;amp;</p></div>x', ["1 < 2 <p> é&amp;", "x"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<script>open", ["a", "b", "c", "d"]),
-        ("<div>" * 50_000 + "deep", ["deep"]),
+        ("<div>" * 50_000 + "<b>" * 50_000 + "</i>" * 50_000 + "deep", ["deep"]),
+        ("<p>a<i hidden>x<i>y</i><b>z</i>b<input hidden>c<i hidden>x<p>d", ["abc", "d"]),
     ],
-    ids=["inline", "skipped", "references", "unclosed", "deep"],
+    ids=["inline", "skipped", "references", "unclosed", "deep", "hidden"],
 )
 def test_leaves(html, blocks):
     assert [leaf.text for leaf in find_leaves(html)] == blocks
@@ -89,6 +100,11 @@ def test_unseen_layouts(extract):
     assert extract(LAYOUTS) == ["\n".join(STORY)] * len(LAYOUTS)
 
 
+def test_markup_that_misleads(extract):
+    texts = dict(zip(MISLEADING, extract([*MISLEADING.values()]), strict=True))
+    assert texts == dict.fromkeys(MISLEADING, "\n".join(STORY))
+
+
 def test_odd_pages(extract):
     long = f"<nav>{LINKS}</nav><article>{BODY * 3000}</article><footer>The end</footer>"
     pages = [None, "", f"<nav>{LINKS}</nav>", long, long]
