@@ -2,8 +2,9 @@
 
 Four detectors look for e-mail addresses, IPv4 addresses, card numbers and international phone
 numbers. They run on the text as it stands, and again after a cascade of transducers has undone
-look-alike characters, spelled digits and written-out "at" and "dot". Each transducer records its
-edits, through which a span of the clear text is traced back to the source's characters.
+look-alike, escaped and spaced-out characters, spelled digits and written-out "at" and "dot". Each
+transducer records its edits, through which a span of the clear text is traced back to the source's
+characters.
 
 Offsets count code points from 0, and a span ends before its `end`.
 """
@@ -13,7 +14,9 @@ import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,34 +40,57 @@ _LOOK_ALIKES = (
 # The soft hyphen and the characters of no width.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
-_DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
-_SPOKEN = {name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)} | {
-    "oh": "0",
+# The names of the digits and of the signs in an address, in English, French, German and Spanish.
+_DIGIT_NAMES = {"oh": "0"} | {
+    name: str(digit)
+    for names in (
+        "zero one two three four five six seven eight nine",
+        "zéro un deux trois quatre cinq six sept huit neuf",
+        "null eins zwei drei vier fünf sechs sieben acht neun",
+        "cero uno dos tres cuatro cinco seis siete ocho nueve",
+    )
+    for digit, name in enumerate(names.split())
+}
+_AT = "at|arobase|arroba"
+_DOT = "dot|point|punkt|punto"
+_SPOKEN = {
+    **_DIGIT_NAMES,
+    **dict.fromkeys(_AT.split("|"), "@"),
+    **dict.fromkeys(_DOT.split("|"), "."),
     "plus": "+",
-    "at": "@",
-    "dot": ".",
-    "point": ".",
     "dash": "-",
 }
-_DIGITS = rf"(?:(?:{'|'.join(_DIGIT_NAMES)}|oh)\b|[0-9]++)"
+# After "at", these start a phrase of prose and not a domain: "look at this dot com boom".
+_DETERMINERS = "a|an|any|each|every|one|some|that|the|this|what|which"
+_TIMES = {"double": 2, "triple": 3}
+
 _FLAGS = re.ASCII | re.IGNORECASE
-_NUMBER = re.compile(
-    rf"\b(?:plus )?{_DIGITS}(?:(?: (?:dot|point|dash) |, |[ .-]){_DIGITS}){{2,}}+", _FLAGS
-)
-_NUMBER_WORD = re.compile(r"(?:,? )?([a-z]+)(?:,? )?", _FLAGS)
-_LETTERS_FOR_DIGITS = re.compile(r"(?<=[0-9])[OolI]++|(?<![A-Za-z])[OolI]++(?=[0-9])")
-_BRACKETED = re.compile(r" {0,3}[\[({<] {0,3}(at|dot|@|\.) {0,3}[\])}>] {0,3}", _FLAGS)
+_ESCAPE = re.compile(r"&(?:#[0-9]{2,3}|#x[0-9a-f]{2}|commat|period|plus);|%(?:40|2b|2e)", _FLAGS)
+_SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){5,}\S(?!\w)")
+_GAP = " {0,3}"
+_BRACKETED = re.compile(rf"{_GAP}[\[({{<]{_GAP}({_AT}|{_DOT}|[@.]){_GAP}[\])}}>]{_GAP}", _FLAGS)
 _ADDRESS = re.compile(
-    r"(?: dot [a-z0-9-]++){0,3}( at |_at_| @ |@)"
-    r"(?:[a-z0-9-]++(?: dot |_dot_| \. |\.))+[a-z]{2,}+\b",
+    rf"(?: (?:{_DOT}) [a-z0-9-]++){{0,3}}( (?:{_AT}|@) |_at_|-at-|@)(?!(?:{_DETERMINERS}) )"
+    rf"(?:(?:[a-z0-9]++|-(?!at-|dot-))++(?: (?:{_DOT}|\.) |_dot_|-dot-|\.))+[a-z]{{2,}}+\b",
     _FLAGS,
 )
-_ADDRESS_SIGN = re.compile(r"[ _](at|dot|@|\.)[ _]", _FLAGS)
+_ADDRESS_SIGN = re.compile(rf"[ _-]({_AT}|{_DOT}|[@.])[ _-]", _FLAGS)
+# The end of a mailbox's name that no word of prose has: "jo.li", "jo42".
+_MAILBOX = re.compile(r"[a-z](?:[._][a-z]++|[0-9]++)\Z", _FLAGS)
+_LONGEST_MAILBOX = 64
+
+_DIGITS = rf"(?:(?:double |triple )?(?:{'|'.join(_DIGIT_NAMES)})\b|[0-9]++)"
+_NUMBER = re.compile(
+    rf"\b(?:plus )?{_DIGITS}(?:(?: (?:{_DOT}|dash|[.-]) |, |[ .-]){_DIGITS}){{2,}}+", _FLAGS
+)
+_NUMBER_WORD = re.compile(r"(?:,? )?(?:(double|triple) )?([a-zéü]+|(?<= )[.-])(?:,? )?", _FLAGS)
+_LETTERS_FOR_DIGITS = re.compile(r"(?<=[0-9])[OolI]++|(?<![A-Za-z])[OolI]++(?=[0-9])")
 
 # A text that has none of these holds no identifier, plain or disguised.
 _CUE = (
     r"[0-9@]|[^\x00-\x7f\xc0-\xff]"
-    rf"|(?i:\b(?:{'|'.join(_DIGIT_NAMES)}|oh)\b|dot[^a-z]|_at_| \. |[\[({{<] *[a.])"
+    rf"|(?i:\b(?:{'|'.join(_DIGIT_NAMES)})\b|(?:{_DOT}|arobase|arroba|commat)[^a-z]"
+    r"|[_-]at[_-]|[._][a-z]+ at | \. |[\[({<] *[a.])"
 )
 
 
@@ -163,9 +189,10 @@ class _Finder:
             (kind, start, end): Identifier(kind, start, end, source[start:end], False)
             for kind, start, end in _detect(source)
         }
-        cascade = (self._glyphs, _bracketed, _spoken_addresses, _spoken_numbers, _digit_letters)
+        by_character = (self._glyphs, _escapes, _spaced_out)
+        by_word = (_bracketed, _spoken_addresses, _spoken_numbers, _digit_letters)
         steps, clear = [], source
-        for transducer in cascade:
+        for transducer in (*by_character, *by_word):
             steps.append(_Rewritten(clear, transducer(clear)))
             clear = steps[-1].text
         for kind, start, end in _detect(clear) if clear != source else ():
@@ -196,23 +223,45 @@ def _spoken(match: re.Match) -> _Edit:
     return *match.span(), _SPOKEN.get(match[1].lower(), match[1])
 
 
+def _escapes(text: str) -> Iterator[_Edit]:
+    """`&#64;` and `%40` are left over from pages and links that hid an address."""
+    for match in _ESCAPE.finditer(text):
+        yield *match.span(), unquote(unescape(match[0]))
+
+
+def _spaced_out(text: str) -> Iterator[_Edit]:
+    """Single characters with spaces between them are one word if an @ is among them."""
+    for run in _SPACED_OUT.finditer(text) if " @ " in text else ():
+        if "@" in run[0]:
+            yield from ((at, at + 1, "") for at in range(run.start() + 1, run.end(), 2))
+
+
 def _bracketed(text: str) -> Iterator[_Edit]:
     """`[at]`, `(dot)` and the like mean their sign wherever they stand."""
     return map(_spoken, _BRACKETED.finditer(text))
 
 
 def _spoken_addresses(text: str) -> Iterator[_Edit]:
-    """Bare words mean signs only in the shape of an address, and "at example.com" is prose."""
+    """Bare words mean signs only in the shape of an address; "look at example.com" is prose."""
     for address in _ADDRESS.finditer(text):
-        signs = [_spoken(sign) for sign in _ADDRESS_SIGN.finditer(text, *address.span())]
-        if len(signs) > 1 or address[1] != " at ":
+        # "Point" is a sign only in a French address.
+        is_french = address[1] == " arobase "
+        words = _ADDRESS_SIGN.finditer(text, *address.span())
+        signs = [_spoken(word) for word in words if is_french or word[1].lower() != "point"]
+        has_mailbox = _MAILBOX.search(text, address.start() - _LONGEST_MAILBOX, address.start())
+        if len(signs) > 1 or address[1] != " at " or has_mailbox:
             yield from signs
 
 
 def _spoken_numbers(text: str) -> Iterator[_Edit]:
-    """Names of digits mean digits only in a run of at least three."""
+    """Names of digits mean digits only in a run of at least three. A lone "un" is an article."""
     for number in _NUMBER.finditer(text):
-        yield from map(_spoken, _NUMBER_WORD.finditer(text, *number.span()))
+        words = [*_NUMBER_WORD.finditer(text, *number.span())]
+        if [word[2].lower() for word in words] == ["un"]:
+            continue
+        for word in words:
+            times, name = (part.lower() for part in word.groups(""))
+            yield *word.span(), _SPOKEN.get(name, name) * _TIMES.get(times, 1)
 
 
 def _digit_letters(text: str) -> Iterator[_Edit]:

@@ -20,6 +20,18 @@ DISGUISES = {
     "jo at example dot com": "jo@example.com",
     "jo dot li at example dot com": "jo.li@example.com",
     "jo @ example . com": "jo@example.com",
+    "jo.li at example.com": "jo.li@example.com",
+    "jo42 at example.com": "jo42@example.com",
+    "jo-at-my-example-dot-com": "jo@my-example.com",
+    "jo arobase example point com": "jo@example.com",
+    "jo arroba example punto com": "jo@example.com",
+    "jo (at) example (Punkt) com": "jo@example.com",
+    "jo&#64;example&#x2e;com": "jo@example.com",
+    "jo%40example.com": "jo@example.com",
+    "j o @ e x a m p l e . c o m": "jo@example.com",
+    "192 . 0 . 2 . 7": "192.0.2.7",
+    "eins neun zwei Punkt null Punkt zwei Punkt fünf": "192.0.2.5",
+    "+1 202 triple five 01 double nine": "+1 2025550199",
     "jо＠ехample．com": "jo@example.com",
     "j\N{ZERO WIDTH SPACE}o@exam\N{SOFT HYPHEN}ple.com": "jo@example.com",
     "192[.]0[.]2[.]7": "192.0.2.7",
@@ -71,7 +83,9 @@ def test_disguised_spans_are_traced_to_the_source(spark):
 
 def test_prose_is_left_alone(spark):
     texts = ["Look at example.com", "one or two at the dot", "thanks @jo.li", "one, two, three, go"]
+    texts += ["Look at this dot com boom", "We met at some point in May", "Held at gun point by"]
     assert over_texts(spark, texts, redact_personal_data) == texts
+    assert over_texts(spark, ["+1 202 555 0199 Un mot"], redact_personal_data) == ["[PHONE] Un mot"]
 
 
 def test_redaction_of_long_and_odd_texts(spark):
@@ -82,6 +96,12 @@ def test_redaction_of_long_and_odd_texts(spark):
     assert over_texts(spark, [], redact_personal_data) == []
 
 
+def test_long_runs_of_disguises_that_lead_nowhere(spark):
+    units = ["a-dot-", "a-at-", "a dot ", "a at ", "@ ", "one ", "&#64;", "( "]
+    texts = [f"@{unit * 30_000}" for unit in units]
+    assert over_texts(spark, texts, find_personal_data) == [[]] * len(texts)
+
+
 def test_sample(spark, sample_dir):
     texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
     result = personal_data_spans(spark, sample_dir).collect()
