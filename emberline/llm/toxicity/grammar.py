@@ -1,9 +1,9 @@
 """A weighted finite-state grammar of abusive clauses.
 
-The grammar reads word classes. It is the composition of five sequential transducers (Mohri, 1997):
-two rewrite patterns to insults and threats, and three weigh those by negation, reported speech and
-whether the clause has a target. Weights multiply along the composition. A clause scores the sum of
-its matches, times the weight of the arc that closes it.
+The grammar reads word classes. It is a composition of sequential transducers (Mohri, 1997): three
+rewrite patterns to insults, targets and threats, and three weigh those by who the clause's target
+is, by negation and by reported speech. Weights multiply along the composition. A clause scores the
+sum of its matches, times the weight of the arc that closes it.
 """
 
 from collections.abc import Callable, Hashable
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-SYMBOLS = range(16)
+SYMBOLS = range(21)
 (
     WORD,
     SLUR,
@@ -21,7 +21,13 @@ SYMBOLS = range(16)
     VIOLENCE,
     DOOM,
     INTENT,
-    PERSON,
+    WRITER,
+    READER,
+    BYSTANDER,
+    OF_READER,
+    OF_BYSTANDER,
+    BODY_OR_KIN,
+    QUANTIFIER,
     NEGATOR,
     REPORT,
     QUOTE,
@@ -30,7 +36,6 @@ SYMBOLS = range(16)
     LINE_END,
     INSULT,
     THREAT,
-    BYSTANDER,
 ) = SYMBOLS
 
 ENDS = (CLAUSE_END, LINE_END)
@@ -41,12 +46,18 @@ PUNCTUATION = b'",.!?;\n'
 # left of "isn't" and "I'll".
 _CLOSED_CLASSES = {
     INTENSIFIER: "absolute bloody complete damn fucking such total totally utter utterly",
-    VIOLENCE: """beat butcher choke destroy drown exterminate hang hurt kill lynch maim murder punch
-        rape shoot slaughter smash stab strangle torture""",
+    VIOLENCE: """beat break butcher choke destroy drown exterminate hang hurt kill lynch maim murder
+        punch rape shoot slaughter slit smash stab strangle torture""",
     DOOM: "bleed burn die hanged killed perish rot shot suffer",
     INTENT: "deserve deserves go going gonna hope ll must shall should wanna want will wish",
-    PERSON: "u ur ya you your yours yourself yourselves",
-    BYSTANDER: "he her him his she their them they",
+    WRITER: "i we",
+    READER: "u ur ya you yourself yourselves",
+    BYSTANDER: "he her herself him himself she them themselves they",
+    OF_READER: "your",
+    OF_BYSTANDER: "his their",
+    BODY_OR_KIN: """arms bones children dad face family father head husband kids kind legs mom
+        mother neck people skull teeth throat wife""",
+    QUANTIFIER: "all both each of",
     NEGATOR: "cannot hardly neither never no nobody nor not t",
     REPORT: """according alleged called claimed claims quoted reported said says shouted testified
         told tweeted writes wrote yelled""",
@@ -60,9 +71,9 @@ WORD_CLASSES = {"\n": LINE_END} | {
 
 # Common English terms of abuse, with which the lexicon starts before it has seen a label.
 KNOWN_SLURS = """asshole assholes bastard bastards bitch bitches clown clowns coward creep cretin
-    cunt degenerate dickhead dimwit disgusting douchebag dumb dumbass filth fool freak fucker
+    cunt degenerate dickhead dimwit disgusting douchebag dumb dumbass filth fool freak fuck fucker
     garbage idiot idiotic idiots imbecile jackass jerk loser losers lowlife moron moronic morons
-    motherfucker nitwit pathetic prick repulsive scum scumbag shithead slut stupid trash twat
+    motherfucker nitwit pathetic prick repulsive scum scumbag shit shithead slut stupid trash twat
     vermin vile wanker whore worthless""".split()
 
 # How many words an intention or a negation reaches.
@@ -102,16 +113,43 @@ def _insult(is_intensified: bool, symbol: int) -> Arc:
     return Arc(symbol == INTENSIFIER, symbol)
 
 
-def _threat(state: tuple[int, bool], symbol: int) -> Arc:
-    """Harm is a threat when it is intended or wished, and violence also when it is commanded."""
-    intent_left, opens_clause = state
-    if symbol in (VIOLENCE, DOOM) and intent_left:
-        return Arc((0, False), THREAT, 1.5)
-    if symbol == VIOLENCE and opens_clause:
-        return Arc((0, False), THREAT)
+def _owner(owner: int | None, symbol: int) -> Arc:
+    """Someone's body or family stands for them as a target. Their other belongings don't."""
+    if symbol == BODY_OR_KIN and owner:
+        return Arc(None, owner)
+    if symbol in (INTENSIFIER, INSULT):
+        return Arc(owner, symbol)
+    return Arc({OF_READER: READER, OF_BYSTANDER: BYSTANDER}.get(symbol), symbol)
+
+
+def _target(weight: float, symbol: int) -> Arc:
+    """Abuse weighs most when aimed at the reader. A threat against nobody hardly counts."""
+    if symbol in ENDS:
+        return Arc(0.1, symbol, weight)
+    return Arc(max(weight, {READER: 2.5, BYSTANDER: 1.5, INSULT: 1.0}.get(symbol, 0)), symbol)
+
+
+class _Menace(NamedTuple):
+    """How far an intention still reaches, and the weight of violence that awaits its object."""
+
+    intent_left: int = 0
+    opens_clause: bool = False
+    force: float = 0.0
+
+
+def _threat(state: _Menace, symbol: int) -> Arc:
+    """Wished harm is a threat, and so is intended or commanded violence against a person."""
+    if state.force and symbol in (READER, BYSTANDER):
+        return Arc(_Menace(), THREAT, state.force)
+    if state.force and symbol in (QUANTIFIER, OF_READER, OF_BYSTANDER, INTENSIFIER, INSULT):
+        return Arc(state, symbol)
+    if symbol == DOOM and state.intent_left:
+        return Arc(_Menace(), THREAT, 1.5)
+    if symbol == VIOLENCE:
+        return Arc(_Menace(force=1.5 if state.intent_left else float(state.opens_clause)), symbol)
     if symbol in (*ENDS, PAUSE):
-        return Arc((0, True), symbol)
-    return Arc((_REACH if symbol == INTENT else max(intent_left - 1, 0), False), symbol)
+        return Arc(_Menace(opens_clause=True), symbol)
+    return Arc(_Menace(_REACH if symbol == INTENT else max(state.intent_left - 1, 0)), symbol)
 
 
 def _negation(words_left: int, symbol: int) -> Arc:
@@ -124,20 +162,13 @@ def _negation(words_left: int, symbol: int) -> Arc:
     return Arc(max(words_left - 1, 0), symbol, 0.1 if is_negated else 1.0)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """Words in quotes, or after a verb of saying in the same clause, aren't the writer's own."""
-    is_quoted, is_reported = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
+    """Words in quotes, or that the clause reports of someone else, aren't the writer's own."""
+    is_quoted, is_reported, follows_writer = state
     weight = 0.2 if symbol in MATCH_NAMES and (is_quoted or is_reported) else 1.0
     is_quoted = is_quoted != (symbol == QUOTE) and symbol != LINE_END
-    is_reported = (is_reported or symbol == REPORT) and symbol not in ENDS
-    return Arc((is_quoted, is_reported), symbol, weight)
-
-
-def _target(weight: float, symbol: int) -> Arc:
-    """Abuse weighs most when aimed at the reader. A threat against nobody hardly counts."""
-    if symbol in ENDS:
-        return Arc(0.1, symbol, weight)
-    return Arc(max(weight, {PERSON: 2.5, BYSTANDER: 1.5, INSULT: 1.0}.get(symbol, 0)), symbol)
+    is_reported = (is_reported or symbol == REPORT and not follows_writer) and symbol not in ENDS
+    return Arc((is_quoted, is_reported, symbol == WRITER), symbol, weight)
 
 
 class Automaton:
@@ -164,12 +195,13 @@ class Automaton:
 
 
 def abuse_grammar() -> Automaton:
-    """The five transducers, composed."""
+    """The transducers, composed."""
     cascade = [
         Transducer(False, _insult),
-        Transducer((0, True), _threat),
-        Transducer(0, _negation),
-        Transducer((False, False), _reported_speech),
+        Transducer(None, _owner),
         Transducer(0.1, _target),
+        Transducer(_Menace(opens_clause=True), _threat),
+        Transducer(0, _negation),
+        Transducer((False, False, False), _reported_speech),
     ]
     return Automaton(reduce(compose, cascade))

@@ -24,7 +24,16 @@ WEIGHTS = {
     "Kill yourself.": 2.5,
     "I hope they die.": 1.5 * 1.5,
     "I will never hurt you.": 1.5 * 2.5 * 0.1,
-    "This will kill the process.": 1.5 * 0.1,
+    "I said you are an idiot.": 0.9 * 2.5,
+    "We will kill all of them.": 1.5 * 1.5,
+    "I am going to break your stupid neck.": (1.5 + 0.9) * 2.5,
+    "Your mother is a fool.": 0.9 * 2.5,
+    "The plant will die.": 1.5 * 0.1,
+    "The garbage collector frees your memory.": 0.9,
+    "This will kill the process.": 0,
+    "You should kill the process.": 0,
+    "Hang your coat by the door.": 0,
+    "Beat the eggs until they are stiff.": 0,
     "Did the fall hurt you?": 0,
     "Die Katze schläft.": 0,
 }
