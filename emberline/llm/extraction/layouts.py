@@ -68,8 +68,8 @@ class _Layout:
             column = self._part("main", column)
         left, right = self._some(0.2, self._sidebar, self._menu), self._some(0.3, self._sidebar)
         middle = left + column + right
-        if self._chance(0.05) and self._semantic_share == 1:
-            middle = f'<div class="content with-sidebar">{middle}</div>'
+        if self._named_share == 1 and self._chance(0.12):
+            middle = f'<div class="content-sidebar-wrap">{middle}</div>'
         top = self._some(0.5, self._notice, self._header, self._menu, self._advert)
         bottom = self._some(0.2, self._form, self._advert, self._hidden, self._comments)
         bottom += self._some(0.8, self._footer) + self._some(0.15, self._notice)
@@ -86,6 +86,8 @@ class _Layout:
         title = f"<h1>{_MAIN}{self._words(12)}</h1>" if self._chance(0.85) else ""
         if title and self._chance(0.3 * self._semantic_share):
             title = f"<header>{title}</header>"
+        elif title and self._chance(0.15 * self._named_share):
+            title = f'<div class="page-header">{title}</div>'
         body = self._some(0.3, self._insert) + self._paragraph()
         for _ in range(self._rng.choice([0, 1, 2, 3, 5, 8, 14])):
             body += self._paragraph() if self._chance(0.75) else self._insert()
@@ -93,9 +95,11 @@ class _Layout:
             body = self._rng.choice([self._part("main", body), f"<section>{body}</section>"])
         if self._named_share == 1:
             body += self._some(0.2, self._sidebar, self._sharing, self._footer, self._comments)
-        unboxed = "article" if self._paragraph_boxes else None
-        role = self._rng.choice(["article", "article", "article", "main", "main", unboxed])
-        return self._part(role, title + body) if role else title + body
+        if self._named_share == 1 and self._chance(0.15):
+            return self._part("main", title + self._part("article", body))
+        unmarked = "article" if self._paragraph_boxes else None
+        role = self._rng.choice(["article", "article", "article", "main", "main", unmarked])
+        return self._part(role, title + body) if role else self._nested(title + body)
 
     def _paragraph(self) -> str:
         text = self._words(self._rng.choice([3, 40, 400, 400, 400, 400]))
