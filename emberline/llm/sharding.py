@@ -23,6 +23,7 @@ from emberline.functions.text import quoted_name
 from emberline.llm.arrays import scramble
 from emberline.llm.documents import unused_name
 from emberline.sizing import shuffle_partitions
+from emberline.storage.releases import new_version
 
 # Slices of shards per shuffle partition: enough for hashing to even out the tasks.
 _SLICES_PER_PARTITION = 16
@@ -106,6 +107,18 @@ def assign_shards(
     return shifted.select(*map(quoted_name, numbered.drop(order, part).columns))
 
 
+def write_shards(placed: DataFrame, output: str) -> str:
+    """Publish the rows of `assign_shards` as a new version in `output`, and return its path.
+
+    Each shard that has rows is a folder `shard=N` of Parquet files. Taken in the order of their
+    numbers, its files hold its slots in order. A large shard is written by several tasks.
+    """
+    ranged = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    with new_version(placed.sparkSession, output) as path:
+        ranged.write.partitionBy("shard").parquet(path)
+    return path
+
+
 @dataclass(frozen=True)
 class _Node:
     """A region, rack or shard. Only a shard has no children."""

@@ -1,13 +1,15 @@
 """Balance, movement and slots of the hash tree."""
 
 from dataclasses import replace
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from emberline.llm.queries import tree_sharding
-from emberline.llm.sharding import Shard, assign_shards, even_layout, shard_of
+from emberline.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
 from emberline.session import temporary_settings
 from tests.llm.corpus import documents, sample_rows
 
@@ -63,6 +65,21 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark):
     assert first.equals(second)
 
 
+def test_written_shards_hold_their_slots_in_order(spark, output):
+    rows = [*((at, f"text {at}") for at in range(300)), (None, None), (7, "text 7")]
+    placed = assign_shards(documents(spark, rows), even_layout(3))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        version = Path(write_shards(placed, output))
+
+    assert len([*version.glob("*/*.parquet")]) > 3
+    for shard, expected in placed.toPandas().sort_values("slot").groupby("shard"):
+        files = sorted(version.glob(f"shard={shard}/*.parquet"))
+        assert pq.read_table(files)["text"].to_pandas().equals(expected.text.reset_index().text)
+
+    later = Path(write_shards(placed.limit(0), output))
+    assert version.exists() and not any(later.glob("shard=*"))
+
+
 def test_no_rows_and_bad_layouts(spark):
     assert assign_shards(documents(spark, []), even_layout(3)).collect() == []
     for layout in ([], [Shard(0, "r", "a"), Shard(0, "r", "b")]):
