@@ -2,16 +2,21 @@
 
 Each stage takes the documents that the one before it kept, and the folder with the other tables.
 All but the last return the columns of the documents.
+
+    python corpus_pipeline.py FOLDER OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.llm.decontamination import drop_contaminated
 from emberline.llm.mixing import mix_sources
 from emberline.llm.queries import MIX, SHARDS, read_corpus_table, toxicity_model
-from emberline.llm.sharding import assign_shards, even_layout
+from emberline.llm.sharding import assign_shards, even_layout, write_shards
 from emberline.llm.simhash import drop_near_duplicates
 from emberline.llm.toxicity.scoring import drop_toxic
+from emberline.session import build_session
 from emberline.storage.scratch import stage
 
 
@@ -56,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in filters:
         docs = stage(apply(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the stages, write the shards and print where they are."""
+    parser = ArgumentParser(description="From raw documents to a sharded training mix.")
+    parser.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="gets a new version with one subfolder per shard")
+    arguments = parser.parse_args()
+    print(write_shards(run(build_session(), arguments.folder), arguments.output))
+
+
+if __name__ == "__main__":
+    main()
