@@ -86,12 +86,18 @@ _NUMBER = re.compile(
 _NUMBER_WORD = re.compile(r"(?:,? )?(?:(double|triple) )?([a-zéü]+|(?<= )[.-])(?:,? )?", _FLAGS)
 _LETTERS_FOR_DIGITS = re.compile(r"(?<=[0-9])[OolI]++|(?<![A-Za-z])[OolI]++(?=[0-9])")
 
-# A text that has none of these holds no identifier, plain or disguised.
-_CUE = (
-    r"[0-9@]|[^\x00-\x7f\xc0-\xff]"
-    rf"|(?i:\b(?:{'|'.join(_DIGIT_NAMES)})\b|(?:{_DOT}|arobase|arroba|commat)[^a-z]"
-    r"|[_-]at[_-]|[._][a-z]+ at | \. |[\[({<] *[a.])"
+# No transducer changes a text that has none of these. They are searched for in one linear pass.
+_NAME = rf"\b(?:{'|'.join(_DIGIT_NAMES)}|double|triple|plus|dash)\b"
+_DISGUISE_CUES = (
+    r"(?-i:[^\x00-\x7f\xc0-\xff]|[0-9][OolI]|[OolI][0-9])",
+    _ESCAPE.pattern,
+    _BRACKETED.pattern,
+    rf"[ _-](?:{_DOT}|[@.])[ _-]",
+    rf"[ _-](?:{_AT})[ _-][a-z0-9-]*(?:\.[a-z0-9-]|@)",
+    rf"{_NAME}[ ,.-]+(?:{_NAME}|[0-9])|[0-9][ ,.-]+{_NAME}|[0-9] - [0-9]",
 )
+# Every identifier in its clear form has one of these.
+_PLAIN_CUE = "[0-9@]"
 
 
 class Identifier(NamedTuple):
@@ -180,15 +186,16 @@ class _Finder:
     def search(self, texts: list[bytes]) -> Iterator[tuple[str, list[Identifier]]]:
         """Each decoded text with its identifiers."""
         decoded = [text.decode(errors="replace") for text in texts]
-        has_cue = pc.match_substring_regex(pa.array(decoded, pa.large_string()), _CUE)
-        for text, cued in zip(decoded, has_cue.to_pylist(), strict=True):
-            yield text, self._identifiers(text) if cued else []
-
-    def _identifiers(self, source: str) -> list[Identifier]:
-        found = {
-            (kind, start, end): Identifier(kind, start, end, source[start:end], False)
-            for kind, start, end in _detect(source)
-        }
+        column = pa.array(decoded, pa.large_string())
+        plain = pc.match_substring_regex(column, _PLAIN_CUE).to_pylist()
+        hidden = pc.match_substring_regex(column, f"(?i){'|'.join(_DISGUISE_CUES)}").to_pylist()
+        for text, may_show, may_hide in zip(decoded, plain, hidden, strict=True):
+            found = {it[:3]: it for it in self._uncovered(text)} if may_hide else {}
+            for kind, start, end in _detect(text) if may_show else ():
+                found[kind, start, end] = Identifier(kind, start, end, text[start:end], False)
+            yield text, sorted(found.values(), key=_reading_order)
+
+    def _uncovered(self, source: str) -> Iterator[Identifier]:
         by_character = (self._glyphs, _escapes, _spaced_out)
         by_word = (_bracketed, _spoken_addresses, _spoken_numbers, _digit_letters)
         steps, clear = [], source
@@ -199,8 +206,7 @@ class _Finder:
             value = clear[start:end]
             for step in reversed(steps):
                 start, end = step.source_span(start, end)
-            found.setdefault((kind, start, end), Identifier(kind, start, end, value, True))
-        return sorted(found.values(), key=lambda it: (it.start, KINDS.index(it.kind), it.end))
+            yield Identifier(kind, start, end, value, True)
 
     def _glyphs(self, text: str) -> Iterator[_Edit]:
         for match in self._beyond_ascii.finditer(text):
@@ -208,6 +214,10 @@ class _Finder:
                 yield *match.span(), self._plain[match[0]]
 
 
+def _reading_order(identifier: Identifier) -> tuple[int, int, int]:
+    return identifier.start, KINDS.index(identifier.kind), identifier.end
+
+
 def _homoglyphs() -> dict[str, str]:
     """The ASCII for look-alikes, digits of any script, and wide, circled or mathematical forms."""
     plain = dict(zip(*_LOOK_ALIKES, strict=True)) | dict.fromkeys(_INVISIBLE, "")

@@ -4,6 +4,7 @@ import re
 from hashlib import sha256
 from random import Random
 
+from emberline.llm import personal_data
 from emberline.llm.personal_data import KINDS, find_personal_data, redact_personal_data
 from emberline.llm.queries import personal_data_spans
 from tests.llm.corpus import over_texts, sample_rows
@@ -81,6 +82,19 @@ def test_disguised_spans_are_traced_to_the_source(spark):
         assert found == DISGUISES
 
 
+def test_the_search_for_cues_hides_nothing(monkeypatch):
+    rng = Random(2)
+    pieces = "jo|jo.li|example|.com|@| at |-at-| arroba |[at]| dot |_dot_| . | - |%40|, | |.|-|+"
+    pieces += "|1|4111|1111|202|555|.2.7|O|l|one|TWO|fünf|double five|plus | dash |о"
+    texts = ["".join(rng.choices(pieces.split("|"), k=9)).encode() for _ in range(30_000)]
+    finder = personal_data._Finder()
+    cued = list(finder.search(texts))
+    assert sum(it.disguised for _, found in cued for it in found) > 1000
+
+    monkeypatch.setattr(personal_data, "_DISGUISE_CUES", [""])
+    assert cued == list(finder.search(texts))
+
+
 def test_prose_is_left_alone(spark):
     texts = ["Look at example.com", "one or two at the dot", "thanks @jo.li", "one, two, three, go"]
     texts += ["Look at this dot com boom", "We met at some point in May", "Held at gun point by"]
