@@ -7,11 +7,12 @@ inside a longer one is suppressed, and otherwise the rule that comes first wins.
 
 import json
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emberline.llm.array_columns import follow, let, running_max
 from emberline.llm.license_rules import RULES, Rule
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -35,17 +36,12 @@ def scan_licenses(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
     spaced = F.regexp_replace(F.concat_ws("", F.lit(" "), lowered, F.lit(" ")), _SEPARATORS, " ")
 
     def scan(spaced: Column, words: Column) -> Column:
-        tried = _let(_keywords_among(words, rules), lambda found: _gated_rules(found, rules))
+        tried = let(_keywords_among(words, rules), lambda found: _gated_rules(found, rules))
         matching = F.filter(tried, lambda rule: F.regexp_like(spaced, rule["pattern"]))
         matches = F.flatten(F.transform(matching, lambda rule: _matches(spaced, rule)))
-        return _let(F.array_sort(matches, _reading_order), lambda found: _report(words, found))
+        return let(F.array_sort(matches, _reading_order), lambda found: _report(words, found))
 
-    return _let(spaced, lambda text: _let(F.split(text, " "), lambda words: scan(text, words)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once per row, however often `body` or the lambdas inside it use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(spaced, lambda text: let(F.split(text, " "), lambda words: scan(text, words)))
 
 
 def _constant(value: list, kind: str) -> Column:
@@ -78,7 +74,7 @@ def _matches(spaced: Column, rule: Column) -> Column:
         # The text starts with a space, so its first word has the number 1.
         return F.struct(first - 1, last, rule["rank"], rule["label"], rule["confidence"])
 
-    return _let(
+    return let(
         F.split(F.regexp_replace(spaced, rule["pattern"], F.lit(" <$1>")), " "),
         lambda words: F.zip_with(numbers_of(words, "<"), numbers_of(words, ">"), match),
     ).cast(f"array<struct<{_MATCH}>>")
@@ -93,31 +89,42 @@ def _reading_order(left: Column, right: Column) -> Column:
     )
 
 
-def _suppress(matches: Column) -> Column:
-    """Drop the matches inside others, and then settle partial overlaps from left to right."""
+def _outermost(matches: Column) -> Column:
+    """Drop the matches inside others. Of those that are left, both starts and ends ascend."""
+    return let(
+        running_max(matches["end"]),
+        lambda reach: F.filter(
+            matches, lambda match, at: (at == 0) | (match["end"] > F.get(reach, at - 1))
+        ),
+    )
 
-    def last(kept: Column) -> Column:
-        return F.try_element_at(kept, F.lit(-1))
 
-    def unless_contained(kept: Column, match: Column) -> Column:
-        is_contained = match["end"] <= last(kept)["end"]
-        return F.when(is_contained, kept).otherwise(F.concat(kept, F.array(match)))
+def _by_priority(matches: Column) -> Column:
+    """Settle partial overlaps from left to right.
 
-    def by_priority(kept: Column, match: Column) -> Column:
-        overlaps = match["start"] < last(kept)["end"]
-        return (
-            F.when(overlaps & (last(kept)["rank"] < match["rank"]), kept)
-            .when(overlaps, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(match)))
-            .otherwise(F.concat(kept, F.array(match)))
-        )
+    A match leads until one comes that it doesn't beat. It stays if that one doesn't overlap it.
+    """
 
-    nothing = F.array().cast(f"array<struct<{_MATCH}>>")
-    return F.aggregate(F.aggregate(matches, nothing, unless_contained), nothing, by_priority)
+    def overlaps(match: Column, later: Column) -> Column:
+        return (later["start"] < match["end"]).eqNullSafe(True)
+
+    def successor(match: Column, at: Column) -> Column:
+        def is_unbeaten(place: Column) -> Column:
+            later = F.get(matches, place)
+            return ~overlaps(match, later) | (later["rank"] <= match["rank"])
+
+        # No two start at the same word, so fewer matches overlap this one than it has words.
+        return F.filter(F.sequence(at + 1, at + match["end"] - match["start"]), is_unbeaten)[0]
+
+    return let(
+        F.transform(follow(F.transform(matches, successor)), lambda place: F.get(matches, place)),
+        lambda leads: F.filter(leads, lambda match, at: ~overlaps(match, F.get(leads, at + 1))),
+    )
 
 
 def _report(words: Column, matches: Column) -> Column:
-    return _let(
-        _suppress(matches),
+    return let(
+        let(_outermost(matches), _by_priority),
         lambda detections: F.struct(
             (F.size(words) - 2).cast("long").alias("n_words"),
             matches.alias("matches"),

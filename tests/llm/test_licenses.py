@@ -1,6 +1,7 @@
 """Licence rules against a plain scan without the keyword gate."""
 
 import re
+from random import Random
 
 from hypothesis import Phase, find, settings
 from hypothesis import strategies as st
@@ -35,6 +36,20 @@ def plain_matches(text: str | None) -> list[tuple]:
     )
 
 
+def plain_detections(matches: list[tuple]) -> list[tuple]:
+    def is_inside(match: tuple, other: tuple) -> bool:
+        is_covered = other[0] <= match[0] and match[1] <= other[1]
+        return is_covered and (other[:2] != match[:2] or other[2] < match[2])
+
+    kept = []
+    for match in sorted(m for m in matches if not any(is_inside(m, other) for other in matches)):
+        if not kept or kept[-1][1] <= match[0]:
+            kept.append(match)
+        elif match[2] <= kept[-1][2]:
+            kept[-1] = match
+    return kept
+
+
 def test_notices(spark):
     labels = over_texts(spark, [*NOTICES], lambda text: scan_licenses(text)["labels"])
     assert labels == [*NOTICES.values()]
@@ -59,6 +74,26 @@ def test_containment_and_then_priority_settle_overlaps(spark):
     assert found == [["a b c"], ["c d"], ["c d"], ["b", "d e"]]
 
 
+def test_tangled_overlaps_are_settled_as_by_a_plain_loop(spark):
+    rng = Random(1)
+    patterns = [" ".join(rng.choices("abc", k=rng.randint(2, 4))) for _ in range(25)]
+    rules = [Rule(pattern, (), pattern, 0.5) for pattern in [*patterns, "a"]]
+    texts = [" ".join(rng.choices("abc", k=size)) for size in range(150)]
+    for scanned in over_texts(spark, texts, lambda text: scan_licenses(text, rules)):
+        matches, detections = (
+            [(m["start"], m["end"], m["rank"]) for m in scanned[name]]
+            for name in ("matches", "detections")
+        )
+        assert detections == plain_detections(matches)
+
+
+def test_a_text_that_is_one_long_chain_of_overlaps(spark):
+    rules = [Rule(pattern, (), pattern, 0.5) for pattern in ["a b", "b a"]]
+    (found,) = over_texts(spark, ["a b " * 50_000], lambda text: scan_licenses(text, rules))
+    assert len(found["matches"]) == 99_999
+    assert [match["start"] for match in found["detections"]] == [*range(0, 100_000, 2)]
+
+
 def test_odd_texts(spark):
     long = "word " * 200_000 + "MIT license " * 500
     *blank, scanned, again = over_texts(spark, [None, "", "?!", long, long], scan_licenses)
