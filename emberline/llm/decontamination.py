@@ -15,9 +15,10 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.llm.array_columns import joined_spans
 from emberline.llm.arrays import expand_ranges, merge_spans, run_starts
 from emberline.llm.blocks import Tokens, block_bounds, text_function, tokenize
 from emberline.llm.documents import (
@@ -111,7 +112,7 @@ def measure_contamination(
         collected = reduce(DataFrame.union, passes).groupBy(*KEY)
         searched = attach(docs, collected.agg(F.collect_set("found").alias(earlier)))
         every = F.array_append(F.coalesce(earlier, F.array()), F.col(last))
-        spans, matches = _joined_spans(F.flatten(every["spans"])), F.flatten(every["matches"])
+        spans, matches = joined_spans(F.flatten(every["spans"])), F.flatten(every["matches"])
     n_words = F.col(last)["n_words"]
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     summary = F.struct(
@@ -228,16 +229,3 @@ def _longest_by_shard(batches: Iterator[pa.RecordBatch], items: _Items) -> Itera
                     "start": word,
                 }
             )
-
-
-def _joined_spans(spans: Column) -> Column:
-    """The union of spans as maximal runs, in ascending order."""
-
-    def extend(runs: Column, span: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        replaced = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
-        return F.when(span.start <= last.end, replaced).otherwise(F.array_append(runs, span))
-
-    no_runs = F.array().cast("array<struct<start: long, end: long>>")
-    return F.aggregate(F.sort_array(spans), no_runs, extend)
