@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.llm.array_columns import let
 from emberline.llm.arrays import expand_ranges, merge_spans
 from emberline.llm.blocks import block_bounds
 from emberline.llm.documents import KEY, attach, document_id, staged_result
@@ -63,13 +64,8 @@ def remove_repeats(
 
     marked = attach(docs, staged_result(docs.sparkSession, compute))
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
-    marked = marked.withColumn("kept", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    gaps = F.zip_with(
-        F.array_prepend("removed.end", F.lit(0).cast("long")),
-        F.array_append("removed.start", F.length("kept").cast("long")),
-        lambda start, end: F.substring("kept", start + 1, end - start).cast("string"),
-    )
-    return marked.withColumn("kept", F.concat_ws("", gaps).cast("binary"))
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return marked.withColumn("kept", let(content, lambda text: _without(text, F.col("removed"))))
 
 
 def repeat_groups(
@@ -122,6 +118,16 @@ def repeat_groups(
     return staged_result(docs.sparkSession, compute)
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """The bytes of `text` that lie outside the ascending `spans`."""
+    gaps = F.zip_with(
+        F.array_prepend(spans["end"], F.lit(0).cast("long")),
+        F.array_append(spans["start"], F.length(text).cast("long")),
+        lambda start, end: F.substring(text, start + 1, end - start).cast("string"),
+    )
+    return F.concat_ws("", gaps).cast("binary")
+
+
 def _join_spans(spans: DataFrame, key: list[str], *aggregates: Column) -> DataFrame:
     """Join each key's spans from `start` to `end` that overlap or touch. They lie in one text."""
     in_order = Window.partitionBy(*key).orderBy("start")

@@ -11,6 +11,7 @@ fragments have in common stays together and is sorted once; where they differ, e
 shard of its own. In the end the anchor is the whole window.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.llm.array_columns import let
 from emberline.llm.arrays import run_starts, scramble
 from emberline.llm.blocks import text_function
 from emberline.llm.components import connected_components
@@ -100,7 +102,7 @@ def _by_first_source(texts: DataFrame, min_bytes: int, choices: int) -> DataFram
 def _by_anchor(texts: DataFrame, min_bytes: int, choices: int) -> DataFrame:
     """A run that reads the same wherever it occurs stays with its section of the passage."""
     anchored = texts.withColumn("runs", _anchor_runs("bytes", min_bytes, choices, cut_periods=True))
-    worded = F.transform("runs", lambda run: run.withField("wording", F.xxhash64(_part(run))))
+    worded = _over_parts("runs", lambda run, part: run.withField("wording", F.xxhash64(part)))
     is_common = F.min("wording") == F.max("wording")
     section = F.floor(F.min(F.col("base") + F.col("start")) / _SECTION_BYTES)
     passage = F.xxhash64(F.min("doc"), F.count("*"), section)
@@ -148,21 +150,26 @@ def _cut(texts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
         .agg(F.collect_list(F.struct("shard", "start", "end")).alias("cuts"))
     )
 
-    def fragment(cut: Column) -> Column:
+    def fragment(cut: Column, part: Column) -> Column:
         return F.struct(
             cut["shard"].alias("shard"),
             (F.col("base") + cut["start"]).alias("start"),
             (cut["end"] - cut["start"]).alias("length"),
-            _part(cut).alias("bytes"),
+            part.alias("bytes"),
         )
 
     marked = texts.join(stage(stretches), _ORIGIN)
-    fragments = marked.select(*KEY, F.inline(F.transform("cuts", fragment)))
+    fragments = marked.select(*KEY, F.inline(_over_parts("cuts", fragment)))
     return stage(fragments.withColumn("digest", F.unhex(F.sha2("bytes", 256))))
 
 
-def _part(span: Column) -> Column:
-    return F.substring("bytes", span["start"] + 1, span["end"] - span["start"])
+def _over_parts(spans: str, function: Callable[[Column, Column], Column]) -> Column:
+    """Apply `function` to each of the row's `spans` and the part of its `bytes` in that span."""
+
+    def apply(text: Column, span: Column) -> Column:
+        return function(span, F.substring(text, span["start"] + 1, span["end"] - span["start"]))
+
+    return let(F.col("bytes"), lambda text: F.transform(spans, lambda span: apply(text, span)))
 
 
 def _anchor_runs(text: str, min_bytes: int, choices: int, cut_periods: bool) -> Column:
