@@ -19,14 +19,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.text import quoted_name
 from emberline.llm.arrays import scramble
-from emberline.llm.documents import unused_name
+from emberline.llm.documents import add_fields, unused_name
+from emberline.operators.groups import add_position
 from emberline.sizing import shuffle_partitions
 from emberline.storage.releases import new_version
 
 # Slices of shards per shuffle partition: enough for hashing to even out the tasks.
 _SLICES_PER_PARTITION = 16
+_SLICE = ["shard", "part"]
 
 
 @dataclass(frozen=True)
@@ -80,31 +81,34 @@ def assign_shards(
 
     Only `doc_id` and the layout decide the shard, whatever the text, null included. Slots follow a
     hash of the id, so a shard is a shuffled sample. Rows that share an id, or have none, share a
-    shard and take consecutive slots in the order of the `tie_break` columns. An empty table stays
-    empty. Columns named `shard` or `slot` are replaced.
+    shard and take consecutive slots, ordered by a hash of the `tie_break` columns. An empty table
+    stays empty. Columns named `shard` or `slot` are replaced.
 
     No task gets a whole shard: slots are counted within slices of the hash range, from offsets
-    that come from a pass over the ids alone.
+    that come from a pass over the ids alone. A slice that one id overfills is split further.
     """
-    order, part, offset = unused_name(), unused_name(), unused_name()
     slices = _SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession) // len(layout)
-    placed = docs.withColumns(
-        {
-            "shard": shard_of("doc_id", layout, seed),
-            order: F.xxhash64(F.lit(f"{seed}:slot"), "doc_id"),
-        }
-    ).withColumn(part, F.shiftright(order, 63 - slices.bit_length()))
+    order = F.xxhash64(F.lit(f"{seed}:slot"), "doc_id")
+    placed = docs.select(
+        F.struct("*").alias("row"),
+        shard_of("doc_id", layout, seed).alias("shard"),
+        F.shiftright(order, 63 - slices.bit_length()).alias("part"),
+        order.alias("order"),
+        F.xxhash64("doc_id", *tie_break).alias("tie"),
+        # Lets even a flood of equal rows be cut into ranges.
+        F.spark_partition_id().alias("origin"),
+    )
 
     # One row per slice, so its size follows the shuffle width and the layout, not the corpus.
-    through = F.sum("count").over(Window.partitionBy("shard").orderBy(part))
-    offsets = placed.groupBy("shard", part).count()
-    offsets = offsets.select("shard", part, (through - F.col("count")).alias(offset))
-
-    in_slice = Window.partitionBy("shard", part).orderBy(order, "doc_id", *tie_break)
-    numbered = placed.withColumn("slot", F.row_number().over(in_slice) - 1)
-    shifted = numbered.join(F.broadcast(offsets), ["shard", part], "left")
-    shifted = shifted.withColumn("slot", F.col("slot") + F.col(offset))
-    return shifted.select(*map(quoted_name, numbered.drop(order, part).columns))
+    through = F.sum("count").over(Window.partitionBy("shard").orderBy("part"))
+    offsets = placed.groupBy(_SLICE).count()
+    offsets = offsets.select(*_SLICE, (through - F.col("count")).alias("offset"))
+
+    numbered = add_position(placed, "position", ["order", "tie", "origin"], _SLICE)
+    shifted = numbered.join(F.broadcast(offsets), _SLICE, "left")
+    place = F.struct("shard", (F.col("offset") + F.col("position") - 1).alias("slot"))
+    name = unused_name()
+    return add_fields(shifted.select("row.*", place.alias(name)), F.col(name)).drop(name)
 
 
 def write_shards(placed: DataFrame, output: str) -> str:

@@ -7,11 +7,14 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.llm.queries import tree_sharding
 from emberline.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
 from emberline.session import temporary_settings
+from emberline.sizing import GROUP_ROW_LIMIT
 from tests.llm.corpus import documents, sample_rows
+from tests.scale import AS_IF_LARGE
 
 KEYS = 60_000
 
@@ -65,6 +68,20 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark):
     assert first.equals(second)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_an_id_with_half_the_rows_is_numbered_by_several_tasks(spark, hot_id):
+    doc_id = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(hot_id).alias("doc_id")
+    extras = (F.lit("same").alias(name) for name in ("text", "part", "_slice"))
+    docs = spark.range(0, 4000, 1, 8).select(doc_id, *extras)
+    expected = assign_shards(docs, even_layout(5)).collect()
+    with temporary_settings(spark, AS_IF_LARGE | {GROUP_ROW_LIMIT: "500"}):
+        placed = assign_shards(docs, even_layout(5))
+        rows = placed.select(F.struct("*"), F.spark_partition_id()).collect()
+
+    assert len(rows) == 4000 and {row for row, _ in rows} == set(expected)
+    assert np.bincount([task for row, task in rows if row.doc_id == hot_id]).max() <= 1000
+
+
 def test_written_shards_hold_their_slots_in_order(spark, output):
     rows = [*((at, f"text {at}") for at in range(300)), (None, None), (7, "text 7")]
     placed = assign_shards(documents(spark, rows), even_layout(3))
