@@ -1,9 +1,9 @@
 """A weighted finite-state grammar of abusive clauses.
 
 The grammar reads word classes. It is a composition of sequential transducers (Mohri, 1997): three
-rewrite patterns to insults, targets and threats, and three weigh those by who the clause's target
-is, by negation and by reported speech. Weights multiply along the composition. A clause scores the
-sum of its matches, times the weight of the arc that closes it.
+rewrite patterns to insults, targets and threats, and four weigh those by who the clause's target
+is, by who is to act, by negation and by reported speech. Weights multiply along the composition. A
+clause scores the sum of its matches, times the weight of the arc that closes it.
 """
 
 from collections.abc import Callable, Hashable
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-SYMBOLS = range(21)
+SYMBOLS = range(22)
 (
     WORD,
     SLUR,
@@ -21,6 +21,7 @@ SYMBOLS = range(21)
     VIOLENCE,
     DOOM,
     INTENT,
+    FUTURE,
     WRITER,
     READER,
     BYSTANDER,
@@ -49,7 +50,8 @@ _CLOSED_CLASSES = {
     VIOLENCE: """beat break butcher choke destroy drown exterminate hang hurt kill lynch maim murder
         punch rape shoot slaughter slit smash stab strangle torture""",
     DOOM: "bleed burn die hanged killed perish rot shot suffer",
-    INTENT: "deserve deserves go going gonna hope ll must shall should wanna want will wish",
+    INTENT: "deserve deserves go hope must shall should wanna want wish",
+    FUTURE: "going gonna ll will",
     WRITER: "i we",
     READER: "u ur ya you yourself yourselves",
     BYSTANDER: "he her herself him himself she them themselves they",
@@ -149,7 +151,18 @@ def _threat(state: _Menace, symbol: int) -> Arc:
         return Arc(_Menace(force=1.5 if state.intent_left else float(state.opens_clause)), symbol)
     if symbol in (*ENDS, PAUSE):
         return Arc(_Menace(opens_clause=True), symbol)
-    return Arc(_Menace(_REACH if symbol == INTENT else max(state.intent_left - 1, 0)), symbol)
+    if symbol in (INTENT, FUTURE):
+        return Arc(_Menace(_REACH), symbol)
+    return Arc(_Menace(max(state.intent_left - 1, 0)), symbol)
+
+
+def _forecast(seen: int | None, symbol: int) -> Arc:
+    """Foretelling what others will do threatens less: "he will beat them" is mostly sport."""
+    if symbol == THREAT:
+        return Arc(None, symbol, 0.55 if seen == FUTURE else 1.0)
+    if symbol in (*ENDS, PAUSE, WRITER, READER, INTENT):
+        return Arc(None, symbol)
+    return Arc(symbol if symbol == BYSTANDER or symbol == FUTURE and seen else seen, symbol)
 
 
 def _negation(words_left: int, symbol: int) -> Arc:
@@ -201,6 +214,7 @@ def abuse_grammar() -> Automaton:
         Transducer(None, _owner),
         Transducer(0.1, _target),
         Transducer(_Menace(opens_clause=True), _threat),
+        Transducer(None, _forecast),
         Transducer(0, _negation),
         Transducer((False, False, False), _reported_speech),
     ]

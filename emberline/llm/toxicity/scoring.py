@@ -1,8 +1,10 @@
 """Running the grammar over documents, and turning its matched clauses into a score."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,15 @@ _STEM_LENGTHS = range(4, 9)
 # matches nor waters down an abusive part.
 _PASSAGE_TOKENS = 200
 
+# Digits, above the letters that they pass for.
+_LETTER_DIGITS = str.maketrans(
+    "013457",
+    "oieast",
+)
+# Words that may hide a slur: letters mixed with such digits, or one letter three times in a row.
+_MISSPELT = "|".join(["[a-z][013457]|[013457][a-z]", *(3 * letter for letter in ascii_lowercase)])
+_STRETCHED = re.compile(r"([a-z])\1{2,}")
+
 _RESULT = """struct<
     score: double,
     evidence: double,
@@ -102,10 +113,25 @@ def _look_up(words: pa.Array, table: Mapping[str, float], default: float) -> np.
     return np.array([*table.values(), default])[places.to_numpy()]
 
 
+def _slur_weights(words: pa.Array, slurs: Mapping[str, float]) -> np.ndarray:
+    """Each word's weight in the lexicon. "1d10t" and "idiooot" weigh as much as "idiot"."""
+
+    def weigh(spellings: pa.Array) -> np.ndarray:
+        return np.max([_look_up(entry, slurs, 0.0) for entry in lexicon_entries(spellings)], axis=0)
+
+    weights = weigh(words)
+    odd = np.flatnonzero(pc.match_substring_regex(words, _MISSPELT))
+    lettered = [word.translate(_LETTER_DIGITS) for word in words.take(odd).to_pylist()]
+    for shortened in (r"\1", r"\1\1"):
+        mended = pa.array([_STRETCHED.sub(shortened, word) for word in lettered], pa.string())
+        weights[odd] = np.maximum(weights[odd], weigh(mended))
+    return weights
+
+
 def _judge(texts: list[bytes], model: ToxicityModel, automaton: grammar.Automaton) -> list[tuple]:
     tokens = read_tokens(texts)
     words, numbers = tokens.values.dictionary, tokens.values.indices.to_numpy()
-    slur_weights = np.max([_look_up(e, model.slurs, 0.0) for e in lexicon_entries(words)], axis=0)
+    slur_weights = _slur_weights(words, model.slurs)
     classes = _look_up(words, grammar.WORD_CLASSES, grammar.WORD).astype(np.int8)
     is_slur = (classes == grammar.WORD) & (slur_weights > 0)
     classes[is_slur] = grammar.SLUR

@@ -28,6 +28,14 @@ WEIGHTS = {
     "We will kill all of them.": 1.5 * 1.5,
     "I am going to break your stupid neck.": (1.5 + 0.9) * 2.5,
     "Your mother is a fool.": 0.9 * 2.5,
+    "You 1d10t.": 0.9 * 2.5,
+    "You stuuupid f00000l.": 2 * 0.9 * 2.5,
+    "He left and I will kill him.": 1.5 * 1.5,
+    "They should die.": 1.5 * 1.5,
+    "They will kill you.": 1.5 * 2.5 * 0.55,
+    "He will beat them in the final.": 1.5 * 1.5 * 0.55,
+    "She is going to beat him at chess.": 1.5 * 1.5 * 0.55,
+    "You have 1000 mp3 files at www.": 0,
     "The plant will die.": 1.5 * 0.1,
     "The garbage collector frees your memory.": 0.9,
     "This will kill the process.": 0,
