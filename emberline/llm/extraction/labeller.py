@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emberline.functions.draws import uniform
 from emberline.llm.blocks import text_function, tokenize
 from emberline.llm.extraction.layouts import staged_page
-from emberline.llm.extraction.leaves import BLOCK_TAGS, ROLE_BITS, Leaf, find_leaves
+from emberline.llm.extraction.leaves import BLOCK_TAGS, ROLE_BITS, Leaf, StartTags, find_leaves
 from emberline.llm.extraction.network import BiLstm, train
 from emberline.operators.samples import keyed_sample
 
@@ -65,7 +65,8 @@ def main_text(html: Column | str, labeller: BiLstm) -> Column:
 
 
 def _extract(htmls: list[bytes], labeller: BiLstm) -> list[str]:
-    pages = [find_leaves(html.decode(errors="replace")) for html in htmls]
+    start_tags = StartTags()
+    pages = [find_leaves(html.decode(errors="replace"), start_tags) for html in htmls]
     lengths = np.fromiter(map(len, pages), np.int64)
     is_main = np.split(labeller.logits(_vectors(pages), lengths) > 0, np.cumsum(lengths)[:-1])
     return [

@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
-from functools import lru_cache
 from html import unescape
 
 BLOCK_TAGS = """html body address article aside blockquote button caption center dd details dialog
@@ -79,9 +78,8 @@ class Element:
     nearest_roles: int = 0
     chars: int = 0
 
-    def child(self, tag: str, attributes: str) -> "Element":
-        """A new element inside this one."""
-        own = _roles(tag, attributes)
+    def child(self, tag: str, own: int) -> "Element":
+        """A new element inside this one, with its `own` roles."""
         tags = self.tags | _TAG_BITS.get(tag, _TAG_BITS["div"])
         return Element(tag, self, self.depth + 1, tags, self.roles | own, own or self.nearest_roles)
 
@@ -96,14 +94,21 @@ class Leaf:
     ended: int
 
 
-def find_leaves(html: str) -> list[Leaf]:
+class StartTags(dict):
+    """The roles of each pair of tag and attributes seen so far. A site's pages repeat most."""
+
+    def __missing__(self, start_tag: tuple[str, str]) -> int:
+        return self.setdefault(start_tag, _roles(*start_tag))
+
+
+def find_leaves(html: str, start_tags: StartTags | None = None) -> list[Leaf]:
     """The page's blocks in order, with references decoded and white space made single spaces.
 
     Any string is a page: stray end tags are ignored, and what is left open ends with the page.
     Inline elements never cut a block. One that holds all of a block's text lends it its roles, and
-    the text of a hidden one is left out.
+    the text of a hidden one is left out. Sharing `start_tags` among pages only saves time.
     """
-    page = _Page()
+    page = _Page(StartTags() if start_tags is None else start_tags)
     done = 0
     while markup := _MARKUP.search(html, done):
         page.add_text(html[done : markup.start()])
@@ -135,8 +140,9 @@ def find_leaves(html: str) -> list[Leaf]:
 class _Page:
     """The leaves found so far, the open elements and the text of the current block."""
 
-    def __init__(self):
+    def __init__(self, start_tags: StartTags):
         self.leaves: list[Leaf] = []
+        self._start_tags = start_tags
         self._element = Element()
         self._inline: list[tuple[str, int]] = []
         self._is_in_link = False
@@ -170,7 +176,7 @@ class _Page:
     def open(self, tag: str, attributes: str) -> None:
         while self._element.tag in _ENDED_BY.get(tag, ("p",)):
             self._pop()
-        self._element = self._element.child(tag, attributes)
+        self._element = self._element.child(tag, self._start_tags[tag, attributes])
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -181,7 +187,7 @@ class _Page:
 
     def open_inline(self, tag: str, attributes: str) -> None:
         self._is_in_link |= tag == "a"
-        self._inline.append((tag, self._inline_roles() | _roles(tag, attributes)))
+        self._inline.append((tag, self._inline_roles() | self._start_tags[tag, attributes]))
         self._open_tags[tag] += 1
 
     def close_inline(self, tag: str) -> None:
@@ -201,7 +207,6 @@ class _Page:
         self._element, self._ended = self._element.parent, self._ended + 1
 
 
-@lru_cache(maxsize=256)
 def _roles(tag: str, attributes: str) -> int:
     words = tag.split("-")
     for name, value in _ATTRIBUTE.findall(attributes):
