@@ -62,6 +62,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder that was just written its final name, which must still be free."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location):
+        raise FileExistsError(new_path)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 class OwnFolder:
     """A folder with a new, unique name. Only a folder made this way can be removed."""
 
