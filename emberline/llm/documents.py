@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.text import quoted_name
@@ -17,6 +17,8 @@ _JOB_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Joins whose smaller side proves to fit in memory then needn't sort their larger side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark holds several copies of each Arrow batch outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -26,14 +28,16 @@ def document_key(content: Sequence[str] = ("text",)) -> list[Column]:
     A null id comes last. Rows that share an id are told apart by a hash of their `content`, so
     only repeated rows share a key.
     """
-    return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc"),
-        F.hash(*content).alias("variant"),
-    ]
+    return [sortable_id("doc_id").alias("doc"), F.hash(*content).alias("variant")]
+
+
+def sortable_id(name: str) -> Column:
+    """An integer id, with the greatest number in place of null."""
+    return F.coalesce(F.col(name).cast("long"), F.lit(_NULL_ID))
 
 
 def document_id(doc: Column) -> Column:
-    """The `doc_id` that the key column `doc` stands for."""
+    """The id that a `sortable_id`, such as the key column `doc`, stands for."""
     return F.nullif(doc, F.lit(_NULL_ID))
 
 
@@ -51,6 +55,17 @@ def attach(
     return keyed.join(results, KEY, how).select(*restored, *added)
 
 
+def first_rows(
+    table: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of each key, with their `rank` from 1.
+
+    Up to a count of 1000, Spark has each task drop all but its own first rows before the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    return table.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
 def unused_name() -> str:
     """A name for a helper column that no input has."""
     return f"_{uuid4().int}"

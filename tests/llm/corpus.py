@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 from random import Random
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +48,11 @@ def sample_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
     stored = pq.read_table(f"{folder}/{name}.parquet")
     return list(zip(*(stored[column].to_pylist() for column in columns), strict=True))
+
+
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """What DuckDB computes from a sample's corpus tables."""
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark", "pages", "embeddings"):
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return connection.sql(sql).fetchall()
