@@ -5,10 +5,13 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import SparkContext
 from pyspark.serializers import CloudPickleSerializer
 
 LOAD_WITHOUT_THE_LIBRARY = """
 import pickle, sys
+import pyspark.core.broadcast
+pyspark.core.broadcast._from_id = int
 sys.modules["emberline"] = None
 for function in pickle.load(sys.stdin.buffer):
     pickle.loads(function)
@@ -18,13 +21,18 @@ for function in pickle.load(sys.stdin.buffer):
 @pytest.fixture(scope="module", autouse=True)
 def executors_need_no_library():
     """Local workers find the library in the working folder; a cluster's executors may not."""
-    sent, dumps = [], CloudPickleSerializer.dumps
+    sent, dumps, broadcast = [], CloudPickleSerializer.dumps, SparkContext.broadcast
 
     def record(serializer, function):
         sent.append(dumps(serializer, function))
         return sent[-1]
 
+    def record_value(context, value):
+        sent.append(pickle.dumps(value))
+        return broadcast(context, value)
+
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkContext, "broadcast", record_value)
         patch.setattr(CloudPickleSerializer, "dumps", record)
         yield
     command = [sys.executable, "-c", LOAD_WITHOUT_THE_LIBRARY]
