@@ -1,24 +1,27 @@
 """The corpus operators on a folder of tables, with the settings of the standard recipe.
 
-The folder holds `documents`, `labels`, `benchmark` and `pages` as Parquet. Each query reports one
-row per document or page.
+The folder holds `documents`, `labels`, `benchmark` and `pages` as Parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.decontamination import measure_contamination
-from emberline.llm.documents import add_fields
+from emberline.llm.documents import add_fields, staged_result
 from emberline.llm.extraction.labeller import fit_labeller, main_text
 from emberline.llm.license_rules import RULES
 from emberline.llm.licenses import scan_licenses
 from emberline.llm.mixing import Mix, cyclic_weights, plan_mix
 from emberline.llm.personal_data import KINDS, find_personal_data
 from emberline.llm.repeats.dedup import remove_repeats
+from emberline.llm.search import rank_documents
 from emberline.llm.sharding import assign_shards, even_layout, shard_of
 from emberline.llm.simhash import near_duplicate_groups
 from emberline.llm.toxicity.scoring import THRESHOLD, ToxicityModel, toxicity
 from emberline.llm.toxicity.training import fit_toxicity
+from emberline.llm.warc.reading import read_archives
+from emberline.llm.warc.writing import write_archives
+from emberline.storage.scratch import scratch_path
 
 SHARDS = 24
 MIX = Mix(cyclic_weights([5, 2, 1]), budget=1.5, max_copies=2)
@@ -163,5 +166,31 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and report each one's record and payload as they are read back."""
+
+    def compute() -> DataFrame:
+        pages = read_corpus_table(spark, data_dir, "pages")
+        records = read_archives(spark, write_archives(pages, scratch_path(spark, "archives")))
+        return records.select(
+            "page_id",
+            "payload_bytes",
+            "payload_digest",
+            "record_type",
+            "refers_to",
+            "n_segments",
+            F.map_contains_key("headers", "transfer-encoding").alias("chunked"),
+            "fault",
+        )
+
+    return staged_result(spark, compute)
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return rank_documents(read_corpus_table(spark, data_dir), items)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -51,3 +51,49 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
     coalesce((SELECT max(length) FROM matches m WHERE m.doc_id = docs.doc_id), 0) AS longest_match
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+ARCHIVE_ROUND_TRIP = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), firsts AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+        THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM firsts
+"""
+
+LEXICAL_SEARCH = r"""
+WITH doc_terms AS (
+    SELECT doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+), item_terms AS (
+    SELECT item_id, text, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT DISTINCT item_id, text FROM benchmark)
+), lengths AS (
+    SELECT doc_id, 25 + 75 * count(*) * count(*) OVER () // sum(count(*)) OVER () AS m
+    FROM doc_terms GROUP BY doc_id
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, CAST(floor(1000 * ln(
+        (2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)
+    )) AS BIGINT) AS w
+    FROM doc_terms GROUP BY doc_id, term
+), scores AS (
+    SELECT item_id, text, doc_id,
+        CAST(sum(w * (1000000000 * tf // (1000 * tf + 8 * m))) AS BIGINT) AS score
+    FROM item_terms JOIN postings USING (term) JOIN lengths USING (doc_id)
+    GROUP BY item_id, text, doc_id
+)
+SELECT item_id,
+    CAST(row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id) AS INT) AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
