@@ -1,5 +1,7 @@
 """Questions about the company catalogue. Filters ignore case, and an empty one keeps all."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,33 @@ def search_companies(
     return found.orderBy("company_size", "company_id")
 
 
+def company_index(companies: DataFrame) -> DataFrame:
+    """The catalogue with `company_key`, the id with its case folded, to store it sorted by.
+
+    Folding while reading hides the id from Parquet. A stored key is compared as it is, so a lookup
+    in this table skips all but one row group.
+    """
+    return _keyed(companies).repartitionByRange("company_key")
+
+
+def _keyed(companies: DataFrame) -> DataFrame:
+    if "company_key" in companies.columns:
+        return companies
+    return companies.withColumn("company_key", casefold(F.col("company_id")))
+
+
+def with_ids(companies: DataFrame, ids: Iterable[str | None]) -> DataFrame:
+    """The rows of a catalogue, or of its `company_index`, that have one of the `ids`."""
+    keys = [company_id.casefold() for company_id in ids if company_id is not None]
+    return _keyed(companies).where(F.col("company_key").isin(keys)).drop("company_key")
+
+
 def company_detail(companies: DataFrame, company_id: str, required: bool = False) -> DataFrame:
     """The company with this id; of ids that differ only in case, the least.
 
     An unknown id gives no row, or a `LookupError` if the company is `required`.
     """
-    matches = companies.where(equals_ignoring_case(F.col("company_id"), company_id))
+    matches = with_ids(companies, [company_id])
     if required and matches.isEmpty():
         raise LookupError(f"no company has the id {company_id!r}")
     return matches.orderBy("company_id").limit(1)
@@ -44,12 +67,13 @@ def company_detail(companies: DataFrame, company_id: str, required: bool = False
 
 def company_details(companies: DataFrame, requests: DataFrame) -> DataFrame:
     """`company_detail` for every distinct `company_id` in `requests`, marking the unknown ones."""
-    key = casefold(F.col("company_id")).alias("key")
-    winners = companies.groupBy(key).agg(F.min_by(F.struct("*"), "company_id").alias("company"))
-    wanted = requests.select("company_id").dropna().distinct()
+    company = F.struct(*companies.drop("company_key").columns)
+    by_key = _keyed(companies).groupBy("company_key")
+    winners = by_key.agg(F.min_by(company, "company_id").alias("company"))
     return (
-        wanted.select(key, F.col("company_id").alias("requested_id"))
-        .join(winners, "key", "left")
+        _keyed(requests.select("company_id").dropna().distinct())
+        .withColumnRenamed("company_id", "requested_id")
+        .join(winners, "company_key", "left")
         .select("requested_id", F.isnotnull("company").alias("found"), "company.*")
     )
 

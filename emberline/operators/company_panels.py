@@ -90,23 +90,35 @@ def _add_response(rollup: DataFrame) -> DataFrame:
     return rollup.withColumns(
         {
             "action_status": F.when(responds, "Con acciones").otherwise("Sin acciones"),
-            "intervention_gap_rate": F.when(lacks_response(), rollup.high_risk_rate).otherwise(0.0),
+            "intervention_gap_rate": _gaps(rollup) / F.col("respondents"),
             "coverage_bucket": band(denoise(coverage), COVERAGE_EDGES, COVERAGE_BUCKETS),
         }
     )
 
 
-def view_kpis(rollup: DataFrame, respondents: DataFrame) -> DataFrame:
-    """The headline figures and their card texts; zeros for an empty view."""
+def _gaps(rollup: DataFrame) -> Column:
+    """A company's flagged people without a response: as its context counts them, if it does."""
+    if "gaps" in rollup.columns:
+        return F.col("gaps")
+    return F.when(lacks_response(), F.col("flagged")).otherwise(0)
+
+
+def view_kpis(rollup: DataFrame, everyone: DataFrame | int) -> DataFrame:
+    """The headline figures and their card texts; zeros for an empty view.
+
+    `everyone` is all respondents, whether in the view or not, or their number.
+    """
+    is_counted = isinstance(everyone, int)
+    total = F.lit(everyone).cast("long") if is_counted else everyone.agg(F.count("*")).scalar()
     people = F.sum("respondents")
     figures = rollup.agg(
         people.alias("view_rows"),
         (100 * F.sum("flagged") / people).alias("high_risk_pct"),
-        (100 * F.sum(F.when(lacks_response(), F.col("flagged"))) / people).alias("gap_pct"),
+        (100 * F.sum(_gaps(rollup)) / people).alias("gap_pct"),
         F.sum(F.when(is_shown(), F.col("planned_monthly_cost"))).alias("monthly_investment"),
     )
     return figures.fillna(0).select(
-        respondents.agg(F.count("*")).scalar().alias("total_rows"),
+        total.alias("total_rows"),
         "*",
         count_text(F.col("view_rows")).alias("rows_text"),
         percent_text(F.col("high_risk_pct")).alias("risk_text"),

@@ -19,10 +19,11 @@ def add_respondent_id(answers: DataFrame, row_key: Sequence[str]) -> DataFrame:
     The result reads from a staged copy, so several outputs can share it.
     """
     numbered = LargeGroups().number(answers, "_number", row_key)
-    return numbered.select(_respondent_id("_number"), "*").drop("_number")
+    return numbered.select(respondent_id("_number"), "*").drop("_number")
 
 
-def _respondent_id(number: str) -> Column:
+def respondent_id(number: str) -> Column:
+    """The id of the respondent whose position is in the column `number`."""
     return F.concat(F.lit("RSP-"), zero_padded(F.col(number), 6)).alias("respondent_id")
 
 
@@ -37,7 +38,7 @@ def are_consecutive(tallied: DataFrame) -> bool:
     That shows the ids to be unique without shuffling them.
     """
     people, found = tallied.agg(F.sum("respondents"), F.bit_xor("id_checksum")).first()
-    expected = tallied.sparkSession.range(1, (people or 0) + 1).select(_respondent_id("id"))
+    expected = tallied.sparkSession.range(1, (people or 0) + 1).select(respondent_id("id"))
     return expected.agg(id_checksum()).first()[0] == found
 
 

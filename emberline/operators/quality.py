@@ -111,12 +111,11 @@ def has_unique_ids(respondents: DataFrame) -> bool:
 def quality_report(
     tallied: DataFrame,
     companies: DataFrame,
-    interventions: DataFrame,
     operations: DataFrame,
     threshold: float | None,
     ids_are_unique: bool,
 ) -> DataFrame:
-    """One row with table sizes, the risk rate, the gate's counts and its verdict.
+    """One row with the respondents' number and risk rate, the gate's counts and its verdict.
 
     `tallied` is the `report_tally` of the respondents, flagged by `threshold`.
     """
@@ -136,9 +135,6 @@ def quality_report(
     )
     report = totals.select(
         "respondent_rows",
-        _row_count(companies).alias("company_aliases"),
-        _row_count(interventions).alias("intervention_rows"),
-        _row_count(operations).alias("operation_rows"),
         operations.agg(F.count_distinct("period_month")).scalar().alias("operation_months"),
         round_half_even(F.lit(threshold).cast("double"), 4).alias("burnout_risk_threshold_p75"),
         round_half_even(F.col("rate"), 4).alias("high_burnout_risk_rate"),
@@ -149,10 +145,6 @@ def quality_report(
     return report.withColumn("publishable", passes)
 
 
-def _row_count(table: DataFrame) -> Column:
-    return table.agg(F.count("*")).scalar()
-
-
 def gate_failures(report: Mapping[str, Any]) -> list[str]:
     """Why the data behind `report` may not be published; empty if it may."""
     repeated = [] if report["respondent_id_unique"] else ["respondent_id is not unique"]

@@ -43,6 +43,11 @@ class Selection:
         """Whether a filter is set that tests a person's company and so needs a join."""
         return bool(self.countries or self.intervention_statuses)
 
+    def by_column(self) -> dict[str, Sequence[str] | None]:
+        """The five filters that an enriched row can answer by itself, under its column names."""
+        answers = {column: getattr(self, name) for name, column in ANSWER_FILTERS.items()}
+        return answers | {"country": self.countries}
+
 
 def among(table: DataFrame, column: str, values: Sequence[str] | None) -> DataFrame:
     """The rows whose `column` is one of `values`; all rows if none are given."""

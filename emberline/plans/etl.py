@@ -1,25 +1,29 @@
 """The main batch job: from an unchecked export of answers to the published analysis tables."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline import schemas
+from emberline import __version__, schemas
+from emberline.functions.hashes import table_checksum
 from emberline.functions.months import PLANNING_YEAR, Calendar
 from emberline.operators import enrichment, planning, validation
 from emberline.operators.assignment import POOL, CompanyDraw
 from emberline.operators.identifiers import add_respondent_id, are_consecutive, id_checksum
 from emberline.operators.quality import has_unique_ids, report_tally, require_publishable
 from emberline.operators.risk import risk_threshold
-from emberline.plans.gate import REPORT, REPORT_FIGURES, write_distributions
+from emberline.plans.gate import REPORT, REPORT_FIGURES, with_row_counts, write_distributions
 from emberline.plans.ingest import Source
 from emberline.plans.linked import LinkedTables
-from emberline.session import run_together
-from emberline.storage.releases import Release, new_release
-from emberline.storage.scratch import job_scratch, stage
+from emberline.plans.publishing import write_tables
+from emberline.session import observed, run_together
+from emberline.storage.releases import Release
+from emberline.storage.resumable import ResumableRelease, resumable_release
+from emberline.storage.scratch import job_scratch
 from emberline.storage.sql_tables import ContextTables
 from emberline.vocabulary import PLANNING_SEED, RESPONDENT_SEED
 
@@ -41,6 +45,7 @@ class EtlOptions:
 
     A `strict` run stops at the first kind of fault in its inputs. Any other run sets faulty rows
     aside and reports them. `database` receives the two context tables; by default the current one.
+    Without `resume`, a run starts afresh even if it could go on with one that stopped.
     """
 
     seed: int = RESPONDENT_SEED
@@ -49,6 +54,7 @@ class EtlOptions:
     strict: bool = False
     file_format: str = "csv"
     database: str | None = None
+    resume: bool = True
 
 
 def run_etl(
@@ -58,45 +64,31 @@ def run_etl(
     interventions: DataFrame | None = None,
     operations: DataFrame | None = None,
     options: EtlOptions = EtlOptions(),
-) -> Release:
+) -> ResumableRelease:
     """Validate, number, flag, assign and enrich the answers, and publish the result in `output`.
 
     Context that isn't supplied is planned from the companies' results. The release holds
     `respondents`, `companies`, `enriched_respondents`, `company_metrics`, `interventions` and
     `monthly_operations`, the quality report, and Parquet tables of all that was set aside.
-    A run that stops or fails the quality gate leaves the previous release in place.
+
+    A run that stops or fails the quality gate leaves the previous release in place. A rerun with
+    the same options and the same rows in every input skips the steps that were finished.
     """
     spark = answers.rows.sparkSession
-    with job_scratch(spark):
+    inputs = _Inputs(answers, companies, interventions, operations, options)
+    with job_scratch(spark), ContextTables(spark, options.database) as sql:
         catalogue = _checked_catalogue(answers, companies, options.strict)
         draw = CompanyDraw(validation.sound_rows(catalogue, validation.company_defect()))
-        with ContextTables(spark, options.database) as sql, new_release(spark, output) as release:
-            (flagged, threshold, tallied), rejected_rows = run_together(
-                spark,
-                partial(_flagged_respondents, answers, draw, options.seed),
-                partial(_write_findings, release, answers, companies, draw),
-            )
-            metrics, ids_are_unique, _ = run_together(
+        with resumable_release(spark, output, inputs.describe if options.resume else None) as run:
+            (flagged, threshold), _ = run_together(
                 spark,
-                lambda: stage(enrichment.company_metrics(tallied, catalogue)),
-                lambda: are_consecutive(tallied) or has_unique_ids(flagged),
-                partial(write_distributions, release, tallied),
+                partial(_flagged_respondents, run, answers, draw, options.seed),
+                partial(_examine_inputs, run, inputs, draw),
             )
-            context = _complete_context(metrics, interventions, operations, options)
-            tables = LinkedTables(flagged, catalogue, *context)
-            figures, facts, metric_rows = run_together(
-                spark,
-                partial(tables.figures, tallied, threshold, ids_are_unique),
-                tables.stage_facts,
-                metrics.count,
-            )
-            require_publishable(figures)
-
-            outputs = tables.outputs(enrichment.add_context(metrics, facts), facts)
-            run_together(
+            _, figures = run_together(
                 spark,
-                partial(release.write_all, outputs, options.file_format),
-                partial(sql.write, *context, f"{release.path}/sql"),
+                partial(run.write, "respondents", flagged, options.file_format),
+                partial(_analyse, run, sql, inputs, flagged, catalogue, threshold),
             )
             report = {
                 "source_file": answers.origin,
@@ -105,13 +97,102 @@ def run_etl(
                 "context_database": sql.database,
                 "seed": options.seed,
                 "planning_seed": options.planning_seed,
-                "source_rows": figures["respondent_rows"] + rejected_rows,
+                "source_rows": run.rows_of("respondents") + run.rows_of("rejected_answers"),
                 "columns_source": len(answers.rows.columns) - len(answers.key),
-                "columns_enriched": len(outputs["enriched_respondents"].columns),
-                "metric_rows": metric_rows,
+                "columns_enriched": len(run.read("enriched_respondents").columns),
+                "metric_rows": run.rows_of("company_metrics"),
             }
-            release.write_document(REPORT, report | figures, RUN_FIGURES)
-    return release
+            run.write_document(REPORT, report | with_row_counts(figures, run.rows_of), RUN_FIGURES)
+    return run
+
+
+@dataclass(frozen=True)
+class _Inputs:
+    """All that a run's result depends on."""
+
+    answers: Source
+    companies: Source
+    interventions: DataFrame | None
+    operations: DataFrame | None
+    options: EtlOptions
+
+    def describe(self, answers_checksum: Callable[[], str | None] | None = None) -> dict[str, Any]:
+        """The options, and each table's columns and checksum, unless that is had otherwise."""
+        tables = {
+            "answers": self.answers.rows,
+            "companies": self.companies.rows,
+            "interventions": self.interventions,
+            "operations": self.operations,
+            **self.answers.rejected,
+            **self.companies.rejected,
+        }
+
+        def content(name: str) -> list | None:
+            if (table := tables[name]) is None:
+                return None
+            if name == "answers" and answers_checksum:
+                return [str(table.dtypes), answers_checksum()]
+            return [str(table.dtypes), table.agg(table_checksum(table)).first()[0]]
+
+        spark = self.answers.rows.sparkSession
+        contents = run_together(spark, *(partial(content, name) for name in tables))
+        return dict(zip(tables, contents, strict=True)) | {
+            "origins": [self.answers.origin, self.companies.origin, *self.answers.key],
+            "options": repr(replace(self.options, resume=True)),
+            "database": self.options.database or spark.catalog.currentDatabase(),
+            "version": __version__,
+        }
+
+
+def _examine_inputs(run: ResumableRelease, inputs: _Inputs, draw: CompanyDraw) -> None:
+    """Write the findings, and record the inputs. Both share one pass over the answers."""
+    rows, checksum = observed(inputs.answers.rows, table_checksum(inputs.answers.rows))
+    answers = replace(inputs.answers, rows=rows)
+    write = partial(_write_findings, run, answers, inputs.companies, draw)
+
+    def checksum_in_passing() -> str | None:
+        write()
+        return checksum()
+
+    if run.is_resumed:
+        write()
+    else:
+        run.record_inputs(inputs.describe(checksum_in_passing))
+
+
+def _analyse(
+    run: ResumableRelease,
+    sql: ContextTables,
+    inputs: _Inputs,
+    flagged: DataFrame,
+    catalogue: DataFrame,
+    threshold: float | None,
+) -> dict[str, Any]:
+    """Pass the gate, write all that follows from the respondents, and return the gate's figures."""
+    tallied = run.stage("tally", lambda: report_tally(flagged, id_checksum=id_checksum()))
+    metrics, ids_are_unique, _ = run_together(
+        run.spark,
+        lambda: run.stage("metrics", lambda: enrichment.company_metrics(tallied, catalogue)),
+        lambda: run.step("unique_ids", lambda: are_consecutive(tallied) or has_unique_ids(flagged)),
+        partial(write_distributions, run, tallied),
+    )
+    context = _complete_context(run, metrics, inputs)
+    tables = LinkedTables(flagged, catalogue, *context)
+    figures, facts = run_together(
+        run.spark,
+        lambda: run.step("gate", partial(tables.figures, tallied, threshold, ids_are_unique)),
+        lambda: run.stage("facts", lambda: enrichment.company_facts(catalogue, tables.context())),
+    )
+    require_publishable(figures)
+
+    outputs = tables.outputs(enrichment.add_context(metrics, facts), facts)
+    del outputs["respondents"]
+    run_together(
+        run.spark,
+        partial(write_tables, run, outputs, inputs.options.file_format),
+        partial(sql.write, *context, run.path),
+    )
+    return figures
 
 
 def _checked_catalogue(answers: Source, companies: Source, strict: bool) -> DataFrame:
@@ -136,40 +217,43 @@ def _carried_columns(answers: Source) -> DataFrame:
 
 
 def _flagged_respondents(
-    answers: Source, draw: CompanyDraw, seed: int
-) -> tuple[DataFrame, float | None, DataFrame]:
-    """The accepted answers with id, company and flag; the flag's threshold; and their tally."""
-    sound = validation.sound_rows(_carried_columns(answers), validation.answer_defect())
-    assigned = draw.assign(sound, answers.key, seed).where("candidate_count > 0")
-    linked = add_respondent_id(assigned.drop("candidate_count"), answers.key).drop(*answers.key)
-    threshold = risk_threshold(linked)
-    flagged = enrichment.prepare_respondents(linked, threshold)
-    return flagged, threshold, stage(report_tally(flagged, id_checksum=id_checksum()))
+    run: ResumableRelease, answers: Source, draw: CompanyDraw, seed: int
+) -> tuple[DataFrame, float | None]:
+    """The accepted answers with id, company and flag, and the flag's threshold."""
+    if run.takes_over("respondents"):
+        linked = run.read("respondents")
+    else:
+        sound = validation.sound_rows(_carried_columns(answers), validation.answer_defect())
+        assigned = draw.assign(sound, answers.key, seed).where("candidate_count > 0")
+        linked = add_respondent_id(assigned.drop("candidate_count"), answers.key).drop(*answers.key)
+    threshold = run.step("threshold", partial(risk_threshold, linked))
+    return enrichment.prepare_respondents(linked, threshold), threshold
 
 
 def _complete_context(
-    metrics: DataFrame,
-    interventions: DataFrame | None,
-    operations: DataFrame | None,
-    options: EtlOptions,
+    run: ResumableRelease, metrics: DataFrame, inputs: _Inputs
 ) -> list[DataFrame]:
     """The interventions and the operations, each as supplied or else as planned."""
-    scored = planning.score_pressure(metrics)
+    scored, options = planning.score_pressure(metrics), inputs.options
     plan = partial(planning.plan_interventions, scored, options.calendar, options.planning_seed)
     project = partial(planning.project_operations, scored, options.calendar)
 
-    def supplied_or(table: DataFrame | None, make: Callable[[], DataFrame]) -> DataFrame:
-        return stage(planning.rounded_for_publishing(make())) if table is None else table
+    def supplied_or(table: DataFrame | None, step: str, make: Callable[[], DataFrame]) -> DataFrame:
+        if table is not None:
+            return table
+        return run.stage(step, lambda: planning.rounded_for_publishing(make()))
 
     return run_together(
-        metrics.sparkSession,
-        partial(supplied_or, interventions, plan),
-        partial(supplied_or, operations, project),
+        run.spark,
+        partial(supplied_or, inputs.interventions, "plan", plan),
+        partial(supplied_or, inputs.operations, "projection", project),
     )
 
 
-def _write_findings(release: Release, answers: Source, companies: Source, draw: CompanyDraw) -> int:
-    """Write all that the run leaves out, and the companies' origins; count the rejected answers."""
+def _write_findings(
+    release: Release, answers: Source, companies: Source, draw: CompanyDraw
+) -> None:
+    """Write all that the run leaves out, and the companies' origins."""
     uncovered = F.when(F.col("candidate_count") == 0, "no_eligible_company")
     reason = F.coalesce(validation.answer_defect(), uncovered)
     counted = draw.count_candidates(_carried_columns(answers))
@@ -183,7 +267,5 @@ def _write_findings(release: Release, answers: Source, companies: Source, draw:
         findings["company_origins"] = companies.rows.drop(*schemas.COMPANIES.names[1:])
     release.write_all(findings)
 
-    rejected = release.read("rejected_answers")
-    unplaced = rejected.where("rejection_reason = 'no_eligible_company'")
+    unplaced = release.read("rejected_answers").where("rejection_reason = 'no_eligible_company'")
     release.write("uncovered_pools", unplaced.groupBy(POOL).agg(F.count("*").alias("survey_rows")))
-    return rejected.count()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import schemas
 from emberline.errors import SourceUnavailableError
+from emberline.operators.identifiers import respondent_id
 from emberline.sources import company_pages, csv_lines
 from emberline.sources.tables import read_answers, read_table
 from emberline.storage.releases import Release, publish
@@ -79,6 +80,25 @@ def ingest_exports(lines: DataFrame, output: str) -> Release:
         return publish(lines.sparkSession, output, {"answers": source.rows, **source.rejected})
 
 
+def load_survey(spark: SparkSession, path: str, output: str) -> Release:
+    """Publish an export, in any format, as the typed table `answers` with all its other columns.
+
+    `respondent_id` counts the records across the files, and replaces a column of that name, which
+    becomes `respondent_id_source`. Records with an unreadable number keep their id and go to
+    `unreadable_answers`. Values aren't checked against their domains.
+    """
+    with job_scratch(spark):
+        answers, unreadable = read_answers(spark, path, "_record")
+        tables = {
+            name: table.withColumnRenamed("respondent_id", "respondent_id_source")
+            .select(respondent_id("_record"), "*")
+            .drop("_record")
+            for name, table in {"answers": answers, "unreadable_answers": unreadable}.items()
+            if table is not None
+        }
+        return publish(spark, output, tables)
+
+
 def load_company_pages(pages: DataFrame, output: str) -> Release:
     """Publish the service's pages as the table `companies`, beside the pages that were rejected."""
     with job_scratch(pages.sparkSession):

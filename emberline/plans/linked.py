@@ -1,18 +1,28 @@
 """The four tables that the analysis tables and the report are made from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from emberline.operators import enrichment, quality
 from emberline.operators.context import company_context
-from emberline.operators.risk import flag_high_risk
+from emberline.operators.risk import flag_high_risk, risk_threshold
 from emberline.session import run_together
 from emberline.sources.tables import DataFolder
 from emberline.storage.scratch import stage
 
+_NAMES = ("respondents", "companies", "interventions", "monthly_operations")
+
+
+class Derived(NamedTuple):
+    """The tables of a release by name, with the tally and the threshold behind them."""
+
+    outputs: dict[str, DataFrame]
+    tallied: DataFrame
+    threshold: float | None
+
 
 @dataclass(frozen=True)
 class LinkedTables:
@@ -24,10 +34,14 @@ class LinkedTables:
     operations: DataFrame
 
     @classmethod
-    def of(cls, data: DataFolder) -> "LinkedTables":
-        """The four tables of a folder."""
-        names = ["respondents", "companies", "interventions", "monthly_operations"]
-        return cls(*run_together(data.spark, *(partial(data.read, name) for name in names)))
+    def of(cls, data: DataFolder, extra_columns: bool = False) -> "LinkedTables":
+        """The four tables of a folder, by default with their declared columns only."""
+        read = data.read_whole if extra_columns else data.read
+        return cls(*run_together(data.spark, *(partial(read, name) for name in _NAMES)))
+
+    def by_name(self) -> dict[str, DataFrame]:
+        """The four tables under the names that they are stored by."""
+        return dict(zip(_NAMES, vars(self).values(), strict=True))
 
     def context(self) -> DataFrame:
         """One row of context per company."""
@@ -53,20 +67,27 @@ class LinkedTables:
 
     def outputs(self, metrics: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
         """The six tables of a release, by name. The respondents must be flagged already."""
-        return {
-            "respondents": self.respondents,
-            "companies": self.companies,
+        return self.by_name() | {
             "enriched_respondents": enrichment.enrich(self.respondents, facts),
             "company_metrics": enrichment.riskiest_first(metrics),
-            "interventions": self.interventions,
-            "monthly_operations": self.operations,
         }
 
+    def derive(self) -> Derived:
+        """Flag the respondents by their own threshold, and make the six tables of a release."""
+        threshold, facts = run_together(
+            self.companies.sparkSession, partial(risk_threshold, self.respondents), self.stage_facts
+        )
+        flagged = enrichment.prepare_respondents(self.respondents, threshold)
+        tallied = stage(quality.report_tally(flagged))
+        metrics = enrichment.add_context(enrichment.company_metrics(tallied, self.companies), facts)
+        outputs = replace(self, respondents=flagged).outputs(metrics, facts)
+        return Derived(outputs, tallied, threshold)
+
     def figures(
         self, tallied: DataFrame, threshold: float | None, ids_are_unique: bool
     ) -> dict[str, Any]:
-        """Compute the figures of the quality report from the respondents' `report_tally`."""
+        """The quality report but for its row counts, from the respondents' `report_tally`."""
         report = quality.quality_report(
-            tallied, self.companies, self.interventions, self.operations, threshold, ids_are_unique
+            tallied, self.companies, self.operations, threshold, ids_are_unique
         )
         return report.first().asDict()

@@ -1,19 +1,24 @@
 """The whole report: six filters applied once, and the fourteen datasets drawn from that view."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from emberline import schemas
 from emberline.operators import company_panels, context_panels, people_panels
+from emberline.operators.context import CONTEXT_MEASURES
 from emberline.operators.joins import lookup
 from emberline.operators.risk import add_experience_group, flag_high_risk
 from emberline.operators.tallies import tally
 from emberline.operators.views import ANSWER_FILTERS, Selection, among, select_view
 from emberline.plans.linked import LinkedTables
 from emberline.session import run_together
-from emberline.sources.tables import DataFolder
-from emberline.storage.formats import format_of
-from emberline.storage.releases import Release, publish
+from emberline.sources.tables import DataFolder, read_table
+from emberline.storage.formats import format_of, stored_table
+from emberline.storage.releases import Release, publish, require_apart
 from emberline.storage.scratch import job_scratch, stage
 from emberline.vocabulary import RISK_FACTORS
 
@@ -27,6 +32,28 @@ _USED_COLUMNS = [
     *RISK_FACTORS,
 ]
 
+# What it also reads of an enriched row, first about the person's company.
+_COMPANY_COLUMNS = [
+    "company_alias",
+    "company_size_company",
+    "country",
+    "city",
+    "latitude",
+    "longitude",
+    *CONTEXT_MEASURES,
+]
+_STORED_COLUMNS = [*_USED_COLUMNS, *_COMPANY_COLUMNS, "high_burnout_risk", "intervention_gap"]
+
+
+class _View(NamedTuple):
+    """The people in view, their `shared_tallies`, and what is known about their companies."""
+
+    people: DataFrame
+    by_company: DataFrame
+    by_segment: DataFrame
+    companies: DataFrame
+    context: DataFrame
+
 
 def report_datasets(
     tables: LinkedTables, selection: Selection = Selection()
@@ -36,23 +63,70 @@ def report_datasets(
     The risk threshold comes from all respondents and the baseline from the view. The status
     filter also narrows the action mix, but never a company's context.
     """
-    spark, companies = tables.respondents.sparkSession, tables.companies
     flagged = flag_high_risk(tables.respondents.select(_USED_COLUMNS))
-    view = select_view(flagged, selection, companies, tables.interventions)
+    people = select_view(flagged, selection, tables.companies, tables.interventions)
     if selection.filters_companies:
-        view = stage(view)
-    by_company, by_segment = shared_tallies(view)
-    rollup = stage(company_panels.company_rollup(by_company, companies, tables.context()))
+        people = stage(people)
+    view = _View(people, *shared_tallies(people), tables.companies, tables.context())
     programmes = among(tables.interventions, "status", selection.intervention_statuses)
+    return _datasets(view, flagged, programmes, tables.operations)
+
+
+def stored_view(data: DataFolder, selection: Selection) -> DataFrame:
+    """The rows of a release's enriched table that pass `selection`, from matching partitions only.
+
+    The experience band is derived if it isn't stored.
+    """
+    declared = StructType([schemas.ENRICHED_RESPONDENTS[name] for name in _STORED_COLUMNS])
+    path = data.path("enriched_respondents")
+    people = _banded(read_table(data.spark, path, declared, selection.by_column()))
+    people = people.select(*_STORED_COLUMNS, "experience_group")
+    by_status = Selection(intervention_statuses=selection.intervention_statuses)
+    return select_view(people, by_status, interventions=data.or_empty("interventions"))
+
+
+def stored_report_datasets(
+    data: DataFolder, selection: Selection = Selection()
+) -> dict[str, DataFrame]:
+    """The `report_datasets` of a release, from its enriched table and its context tables alone.
+
+    Flags, gaps, bands, company values and context count as they are stored, so no threshold is
+    computed and nobody outside the view is read. Where a company's rows disagree on one of its
+    values, the greatest counts.
+    """
+    spark, path = data.spark, data.path("enriched_respondents")
+    people = stored_view(data, selection)
+    if selection.intervention_statuses or format_of(path) != "parquet":
+        people = stage(people)
+    by_company, by_segment = shared_tallies(
+        people, *_COMPANY_COLUMNS, gaps=F.sum("intervention_gap")
+    )
+    own_values = (F.max(name).alias(name) for name in _COMPANY_COLUMNS)
+    facts = stage(by_company.groupBy("company_id").agg(*own_values, F.sum("gaps").alias("gaps")))
+    companies = facts.withColumnRenamed("company_size_company", "company_size")
+    context = facts.select("company_id", *CONTEXT_MEASURES, "gaps")
+
+    manifest = stored_table(spark, path)
+    everyone = manifest.rows if manifest else read_table(spark, path, StructType())
+    programmes = among(data.or_empty("interventions"), "status", selection.intervention_statuses)
+    view = _View(people, by_company, by_segment, companies, context)
+    return _datasets(view, everyone, programmes, data.or_empty("monthly_operations"))
+
+
+def _datasets(
+    view: _View, everyone: DataFrame | int, programmes: DataFrame, operations: DataFrame
+) -> dict[str, DataFrame]:
+    people, by_company, by_segment, companies, context = view
+    rollup = stage(company_panels.company_rollup(by_company, companies, context))
 
     def in_view(table: DataFrame) -> DataFrame:
         return lookup(table, rollup.select("company_id"), "company_id", "left_semi")
 
     panels: dict[str, Callable[[], DataFrame]] = {
-        "view_kpis": lambda: company_panels.view_kpis(rollup, flagged),
+        "view_kpis": lambda: company_panels.view_kpis(rollup, everyone),
         "level_composition": lambda: company_panels.level_composition(by_company, companies),
         "risk_vs_response": lambda: company_panels.risk_vs_response(rollup),
-        "monthly_trend": lambda: context_panels.monthly_trend(in_view(tables.operations)),
+        "monthly_trend": lambda: context_panels.monthly_trend(in_view(operations)),
         "investment_vs_risk": lambda: company_panels.investment_vs_risk(rollup),
         "role_risk": lambda: people_panels.role_risk(by_segment),
         "driver_contrast": lambda: people_panels.factor_contrast(by_segment),
@@ -61,19 +135,26 @@ def report_datasets(
         "experience_risk": lambda: people_panels.experience_risk(by_segment),
         "role_mode_matrix": lambda: people_panels.role_mode_matrix(by_segment),
         "recovery_profile": lambda: company_panels.recovery_profile(by_company, companies),
-        "stress_sample": lambda: people_panels.stress_sample(view, companies, tallied=by_segment),
+        "stress_sample": lambda: people_panels.stress_sample(people, companies, tallied=by_segment),
         "executive_table": lambda: company_panels.executive_table(rollup),
     }
-    return dict(zip(panels, run_together(spark, *panels.values()), strict=True))
+    return dict(zip(panels, run_together(people.sparkSession, *panels.values()), strict=True))
+
+
+def _banded(people: DataFrame) -> DataFrame:
+    return people if "experience_group" in people.columns else add_experience_group(people)
 
 
-def shared_tallies(view: DataFrame) -> list[DataFrame]:
-    """The view's staged tallies by company and by segment, from which every chart can be drawn."""
+def shared_tallies(view: DataFrame, *company_columns: str, **more: Column) -> list[DataFrame]:
+    """The view's staged tallies by company and by segment, from which every chart can be drawn.
+
+    The first also keeps the `company_columns` and has `more` aggregates.
+    """
     segment = ["job_role", "work_mode", "experience_group", "high_burnout_risk"]
     return run_together(
         view.sparkSession,
-        lambda: stage(tally(view, "company_id", "burnout_level")),
-        lambda: stage(tally(add_experience_group(view), *segment)),
+        lambda: stage(tally(view, "company_id", "burnout_level", *company_columns, **more)),
+        lambda: stage(tally(_banded(view), *segment)),
     )
 
 
@@ -82,14 +163,33 @@ def publish_report(
 ) -> Release:
     """Replace the content of `output` by the report's datasets.
 
-    `data` may be the output folder of the batch job. It must have respondents and companies;
-    missing interventions or operations count as empty.
+    `data` must have respondents and companies; missing interventions or operations count as empty.
+    The output folder of the batch job already holds the flags, and is reported on as it is stored.
     """
+    if data.is_release:
+        return publish_release_report(data.spark, data.folder, output, selection, file_format)
     with job_scratch(data.spark):
-        respondents = data.respondents.select(_USED_COLUMNS)
+        respondents = data.read("respondents").select(_USED_COLUMNS)
         if format_of(data.path("respondents")) != "parquet":
             # The respondents are scanned several times, and text would be parsed anew each time.
             respondents = stage(respondents)
         context = data.or_empty("interventions"), data.or_empty("monthly_operations")
-        datasets = report_datasets(LinkedTables(respondents, data.companies, *context), selection)
-        return publish(data.spark, output, datasets, file_format)
+        tables = LinkedTables(respondents, data.read("companies"), *context)
+        return publish(data.spark, output, report_datasets(tables, selection), file_format)
+
+
+def publish_release_report(
+    spark: SparkSession,
+    release: str,
+    output: str,
+    selection: Selection = Selection(),
+    file_format: str = "parquet",
+) -> Release:
+    """Replace the content of `output` by the `stored_report_datasets` of a release.
+
+    A missing enriched table is an error, and missing interventions or operations count as empty.
+    """
+    require_apart(spark, release, output)
+    with job_scratch(spark):
+        datasets = stored_report_datasets(DataFolder(spark, release), selection)
+        return publish(spark, output, datasets, file_format)

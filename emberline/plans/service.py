@@ -15,6 +15,11 @@ from emberline.storage.releases import Release, new_release, require_label
 STATUS = "requests/status"
 
 
+def companies_by_id(data: DataFolder) -> DataFrame:
+    """What to look ids up in: the release's index, or the catalogue if the folder has none."""
+    return data.read("company_index") if data.find("company_index") else data.companies
+
+
 @dataclass(frozen=True)
 class Health:
     """How many companies, countries and metrics rows there are."""
@@ -42,7 +47,7 @@ class Detail:
     company_id: str
 
     def answer(self, data: DataFolder) -> DataFrame:
-        return catalogue.company_detail(data.companies, self.company_id)
+        return catalogue.company_detail(companies_by_id(data), self.company_id)
 
 
 @dataclass(frozen=True)

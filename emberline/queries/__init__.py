@@ -14,6 +14,7 @@ TOPICS = (
     "planning",
     "analysis",
     "merges",
+    "releases",
     "streams",
     "estimates",
     "learning",

@@ -62,11 +62,12 @@ def company_detail_lookup(
 ) -> DataFrame:
     """Look up `ids`, or all that submissions name, ignoring case and marking unknown ones."""
     data = DataFolder(spark, data_dir)
+    companies = service.companies_by_id(data)
     if ids is None:
-        return catalogue.company_details(data.companies, data.response_feed)
-    rows = zip([ids] if isinstance(ids, str) else ids)
-    requests = literal_table(spark, rows, schemas.record(company_id=schemas.STRING))
-    return catalogue.company_details(data.companies, requests)
+        return catalogue.company_details(companies, data.response_feed)
+    ids = [ids] if isinstance(ids, str) else ids
+    requests = literal_table(spark, zip(ids), schemas.record(company_id=schemas.STRING))
+    return catalogue.company_details(catalogue.with_ids(companies, ids), requests)
 
 
 def company_locations(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:

@@ -182,5 +182,21 @@ COMPANY_METRICS = record(
     pulse_engagement_score=DOUBLE,
 )
 
+ENRICHED_RESPONDENTS = record(
+    record(respondent_id=STRING),
+    ANSWERS,
+    record(high_burnout_risk=INT, experience_group=STRING),
+    COMPANIES[:2],
+    record(company_size_company=STRING),
+    COMPANIES[3:],
+    COMPANY_METRICS[COMPANY_METRICS.names.index("interventions_total") :],
+    intervention_gap=INT,
+)
+COMPANY_INDEX = record(COMPANIES, company_key=STRING)
+
 # The tables that a job makes and a later one reads.
-PUBLISHED_TABLES = {"company_metrics": COMPANY_METRICS}
+PUBLISHED_TABLES = {
+    "company_metrics": COMPANY_METRICS,
+    "enriched_respondents": ENRICHED_RESPONDENTS,
+    "company_index": COMPANY_INDEX,
+}

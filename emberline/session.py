@@ -7,8 +7,9 @@ from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,23 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def observed(table: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    """Have an aggregate computed in passing, by the first action that reads all of `table`.
+
+    Returns the table to run that action on, and a function that gives the value afterwards.
+    """
+    observation = Observation()
+
+    def value() -> Any:
+        try:
+            return observation.get["value"]
+        except Py4JJavaError:
+            # Spark reports nothing if it dropped that part of the plan for being empty.
+            return table.agg(aggregate).first()[0]
+
+    return table.observe(observation, aggregate.alias("value")), value
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -1,6 +1,7 @@
 """Reading tables by column name, whatever their format."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -13,13 +14,24 @@ from emberline.functions.text import quoted_name
 from emberline.operators.groups import LargeGroups
 from emberline.operators.validation import rejected_rows, require_columns, sound_rows
 from emberline.session import literal_table
+from emberline.sources.csv_records import read_csv
 from emberline.storage import files
-from emberline.storage.formats import READABLE_FORMATS, format_of, reader_for
+from emberline.storage.formats import READABLE_FORMATS, Wanted, format_of, reader_for, stored_table
 from emberline.storage.releases import current_path
 
 # How exports from other tools spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 
+_DECLARED = schemas.TABLES | schemas.PUBLISHED_TABLES
+_RELEASE_TABLES = (
+    "enriched_respondents",
+    "company_metrics",
+    "respondents",
+    "companies",
+    "interventions",
+    "monthly_operations",
+)
+
 
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise unless there is something to read at `path`."""
@@ -50,21 +62,45 @@ def _typed(field: StructField) -> str:
     return f"{value} AS {field.name}"
 
 
-def _load(spark: SparkSession, path: str) -> DataFrame:
+def _load(
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str],
+    wanted: Wanted | None = None,
+    position: str | None = None,
+) -> DataFrame:
+    """Read a table. If it has no column named `position`, that numbers its rows in file order."""
     require_path(spark, path)
-    table = reader_for(spark, path).load(path)
-    # A time without a zone is UTC. Casting it later would apply the session's zone instead.
-    unzoned = [field.name for field in table.schema if field.dataType == TimestampNTZType()]
-    if not unzoned:
-        return table
-    kinds = {field.name: field.dataType for field in table.schema}
-    zoned = schemas.record(**kinds | dict.fromkeys(unzoned, schemas.TIMESTAMP))
-    return reader_for(spark, path).schema(zoned).load(path)
-
+    if stored := stored_table(spark, path):
+        table = replace(stored, schema=_in_utc(stored.schema)).read(spark, wanted)
+    elif format_of(path) == "csv":
+        table = read_csv(spark, path, required, position)
+    else:
+        table = reader_for(spark, path).load(path)
+        if TimestampNTZType() in (field.dataType for field in table.schema):
+            table = reader_for(spark, path).schema(_in_utc(table.schema)).load(path)
+    require_columns(table, required, path)
+    return table if position in (None, *table.columns) else add_file_position(table, position)
+
+
+def _in_utc(schema: StructType) -> StructType:
+    """A time without a zone is UTC. Casting it later would apply the session's zone instead."""
+    kinds = {field.name: field.dataType for field in schema}
+    unzoned = (name for name, kind in kinds.items() if kind == TimestampNTZType())
+    return schemas.record(**kinds | dict.fromkeys(unzoned, schemas.TIMESTAMP))
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, wanted: Wanted | None = None
+) -> DataFrame:
+    """Read a table and check it against `schema`. A missing input is an error.
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table and check it against `schema`. A missing input is an error."""
-    return conform(_load(spark, path), schema, path)
+    Only rows with `wanted` values are returned, and partitions without any aren't opened.
+    """
+    table = conform(_load(spark, path, schema.names, wanted), schema, path)
+    for column, values in (wanted or {}).items():
+        table = table.where(F.col(column).isin(list(values))) if values else table
+    return table
 
 
 def add_file_position(scan: DataFrame, name: str) -> DataFrame:
@@ -77,24 +113,29 @@ def add_file_position(scan: DataFrame, name: str) -> DataFrame:
     return LargeGroups().number(scan.withColumns(place), name, list(place)).drop(*place)
 
 
-def read_answers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame | None]:
-    """Read an export of answers. Without a `source_row`, its rows are numbered in file order.
+def read_answers(
+    spark: SparkSession, path: str, position: str = "source_row"
+) -> tuple[DataFrame, DataFrame | None]:
+    """Read an export of answers. Without a column `position`, its rows are numbered in file order.
 
     Where numbers are stored as text, the second result holds the rows in which one can't be read,
     as they came and with a `rejection_reason`.
     """
-    export = _load(spark, path)
-    require_columns(export, schemas.ANSWERS.names, path)
-    if "source_row" not in export.columns:
-        export = add_file_position(export, "source_row")
+    export = _load(spark, path, schemas.ANSWERS.names, position=position)
+    texts = [name for name, kind in export.dtypes if kind == "string"]
     if format_of(path) == "csv":
-        export = export.replace(list(MISSING_TOKENS), None, schemas.ANSWERS.names)
-    texts = {name for name, kind in export.dtypes if kind == "string"}
-    numbers = [f for f in schemas.SURVEY if f.name in texts and f.dataType != schemas.STRING]
+        export = export.withColumns({name: _unless_missing(name) for name in texts})
+    schema = schemas.record(schemas.record(**{position: schemas.LONG}), schemas.ANSWERS)
+    numbers = [f for f in schema if f.name in texts and f.dataType != schemas.STRING]
     if not numbers:
-        return conform(export, schemas.SURVEY, path), None
+        return conform(export, schema, path), None
     fault = F.coalesce(*map(_unreadable, numbers))
-    return conform(sound_rows(export, fault), schemas.SURVEY, path), rejected_rows(export, fault)
+    return conform(sound_rows(export, fault), schema, path), rejected_rows(export, fault)
+
+
+def _unless_missing(name: str) -> Column:
+    text = F.col(quoted_name(name))
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def _unreadable(field: StructField) -> Column:
@@ -131,7 +172,8 @@ def _declared_table(name: str) -> cached_property:
 class DataFolder:
     """A folder of tables named `<table>.<format>`, or an output folder that publishes one.
 
-    `elsewhere` gives the paths of tables that lie outside the folder or go by another name.
+    `elsewhere` gives the paths of tables that lie outside the folder or go by another name. All
+    others come from the version that was `current` when this object was made.
     """
 
     def __init__(
@@ -140,11 +182,11 @@ class DataFolder:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._elsewhere = elsewhere or {}
-        self._current = current_path(spark, self.folder)
+        self.current = current_path(spark, self.folder)
 
     def find(self, name: str) -> str | None:
         """The path of a table, or None if it isn't there."""
-        paths = [f"{self._current}/{name}.{suffix}" for suffix in READABLE_FORMATS]
+        paths = [f"{self.current}/{name}.{suffix}" for suffix in READABLE_FORMATS]
         if name in self._elsewhere:
             paths = [self._elsewhere[name]]
         return next((path for path in paths if files.exists(self.spark, path)), None)
@@ -157,9 +199,17 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of a table, after checking that it has them."""
-        schema = (schemas.TABLES | schemas.PUBLISHED_TABLES)[name]
-        table = read_table(self.spark, self.path(name), schema)
-        return table if table.columns == schema.names else table.selectExpr(*schema.names)
+        table, names = self.read_whole(name), _DECLARED[name].names
+        return table if table.columns == names else table.selectExpr(*names)
+
+    def read_whole(self, name: str) -> DataFrame:
+        """A table with all its columns, after checking that the declared ones are among them."""
+        return read_table(self.spark, self.path(name), _DECLARED[name])
+
+    @property
+    def is_release(self) -> bool:
+        """Whether the folder holds the analysis tables, beside the four that they are made from."""
+        return not self._elsewhere and all(map(self.find, _RELEASE_TABLES))
 
     def or_empty(self, name: str) -> DataFrame:
         """A table that may be missing, in which case it has no rows."""

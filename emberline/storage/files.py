@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark itself uses for a path."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first `size` bytes of a file, named in the form in which Spark lists its inputs."""
+    file_system, location = _locate(spark, unquote(uri))
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder that was just written its final name, which must still be free."""
     file_system, location = _locate(spark, path)

@@ -3,21 +3,29 @@
 A table's format is the suffix of its file or folder: `.parquet`, `.csv`, `.jsonl` (one object per
 line) or, for reading only, `.json` (each file one array of objects).
 
-A CSV file is split among tasks at its line ends, so a quoted line break in it is an error. That
-holds at every size, unless the session sets `CSV_LINE_BREAKS` or the table's folder declares them,
-as those written here do. Each file then goes to one task.
+A table that is written here has a manifest in its folder, with its types, its row count and its
+partitions. CSV from elsewhere is read by `sources.csv_records`.
 """
 
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberline import schemas
 from emberline.functions.text import quoted_name
+from emberline.session import observed
+from emberline.sizing import is_small
 from emberline.storage import files
+from emberline.storage.layouts import Layout, Partition
 
-CSV_LINE_BREAKS = "spark.emberline.csvLineBreaks"
+# The values that a reader wants in some columns. None or an empty list wants all.
+Wanted = Mapping[str, Sequence[str] | None]
 
-_LINE_BREAKS_MARKER = "_QUOTED_LINE_BREAKS"
+_MANIFEST = "_MANIFEST"
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
@@ -32,17 +40,12 @@ _WRITERS = {
 
 # An empty CSV field is always null. Spark also nulls whatever equals `nullValue`, by default the
 # quoted empty string; naming a Unicode non-character instead keeps empty strings.
+CSV_FIELDS = {"escape": '"', "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
+
 _READERS = {
     "parquet": ("parquet", {}),
-    "csv": (
-        "csv",
-        {
-            **_CSV_DIALECT,
-            "nullValue": chr(0xFFFF),
-            "enforceSchema": "false",
-            "mode": "FAILFAST",
-        },
-    ),
+    # A part file was written by one task, so one task can read it, quoted line breaks and all.
+    "csv": ("csv", {**_CSV_DIALECT, **CSV_FIELDS, "enforceSchema": "false", "multiLine": "true"}),
     "jsonl": ("json", {"mode": "FAILFAST"}),
     "json": ("json", {"mode": "FAILFAST", "multiLine": "true"}),
 }
@@ -59,14 +62,65 @@ def format_of(path: str, known: tuple[str, ...] = READABLE_FORMATS) -> str:
     return suffix
 
 
-def write_table(table: DataFrame, path: str) -> StructType:
-    """Write `table` as a new folder of part files, and return the schema to read it with."""
+@dataclass(frozen=True)
+class StoredTable:
+    """What the manifest says about a table."""
+
+    path: str
+    schema: StructType
+    rows: int
+    partitions: Sequence[Partition] = ()
+
+    def read(self, spark: SparkSession, wanted: Wanted | None = None) -> DataFrame:
+        """The table, without the partitions that can't hold any of the `wanted` values."""
+        levels = {partition.name: schemas.STRING for partition in self.partitions}
+        reader = reader_for(spark, self.path).schema(schemas.record(self.schema, **levels))
+        table = reader.load(self.path)
+        for partition in self.partitions:
+            if values := (wanted or {}).get(partition.column):
+                table = table.where(partition.may_hold(values))
+        return table.drop(*levels)
+
+
+def stored_table(spark: SparkSession, path: str) -> StoredTable | None:
+    """The manifest of the table at `path`; None if it wasn't written by `write_table`."""
+    if not files.exists(spark, f"{path}/{_MANIFEST}"):
+        return None
+    manifest = json.loads(files.read_text(spark, f"{path}/{_MANIFEST}"))
+    partitions = [Partition(**level) for level in manifest["partitions"]]
+    return StoredTable(path, StructType.fromJson(manifest["schema"]), manifest["rows"], partitions)
+
+
+def write_table(table: DataFrame, path: str, layout: Layout = Layout()) -> StoredTable:
+    """Write `table` as a new folder of part files. Its rows are counted as they go out."""
     source, options = _WRITERS[format_of(path, WRITABLE_FORMATS)]
-    stored = _without_nesting(table) if source == "csv" else table
-    stored.write.format(source).options(**options).save(path)
-    if source == "csv":
-        files.write_text(table.sparkSession, f"{path}/{_LINE_BREAKS_MARKER}")
-    return stored.schema
+    options = options | {f"parquet.bloom.filter.enabled#{n}": "true" for n in layout.bloom_filters}
+    plain = _without_nesting(table) if source == "csv" else table
+    taken = {name.lower() for name in table.columns}
+    partitions = [partition for partition in layout.partitions if partition.name not in taken]
+    folders = {level.name: level.folder_of(F.col(level.column)) for level in partitions}
+
+    placed = plain.withColumns(folders) if folders else plain
+    if folders and not is_small(table):
+        # Otherwise every task would write to every folder. Spark splits a large folder's rows.
+        placed = placed.hint("rebalance", *folders)
+    counted, rows = observed(placed, F.count("*"))
+    if order := [*folders, *layout.sort_by]:
+        counted = counted.sortWithinPartitions(*order)
+    counted.write.save(path, source, partitionBy=list(folders) or None, **options)
+    if folders and not rows():
+        # Without any file, other readers couldn't tell the columns.
+        plain.limit(0).write.save(path, source, "append", **options)
+        partitions = []
+
+    stored = StoredTable(path, plain.schema, rows(), partitions)
+    manifest = {
+        "schema": stored.schema.jsonValue(),
+        "rows": stored.rows,
+        "partitions": list(map(asdict, partitions)),
+    }
+    files.write_text(table.sparkSession, f"{path}/{_MANIFEST}", json.dumps(manifest))
+    return stored
 
 
 def _without_nesting(table: DataFrame) -> DataFrame:
@@ -79,13 +133,7 @@ def _without_nesting(table: DataFrame) -> DataFrame:
 def reader_for(spark: SparkSession, path: str) -> DataFrameReader:
     """A reader set up for the format of `path`."""
     source, options = _READERS[format_of(path)]
-    reader = spark.read.format(source).options(**options)
-    return reader.option("multiLine", _has_line_breaks(spark, path)) if source == "csv" else reader
-
-
-def _has_line_breaks(spark: SparkSession, path: str) -> bool:
-    is_set = spark.conf.get(CSV_LINE_BREAKS, "false").lower() == "true"
-    return is_set or files.exists(spark, f"{path}/{_LINE_BREAKS_MARKER}")
+    return spark.read.format(source).options(**options)
 
 
 def json_record() -> Column:

@@ -3,7 +3,7 @@
 Each run writes a new numbered subfolder and, as its last act, leaves a marker of that name under
 `_published`. Readers follow the markers, so they never see a run that stopped or failed a check,
 and the tables of one run always change together. Earlier versions are left where they are;
-`superseded` names those that nothing needs any more.
+`retention.superseded` names those that nothing needs any more.
 """
 
 import json
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from emberline.session import run_together
 from emberline.storage import files
-from emberline.storage.formats import reader_for, write_table
+from emberline.storage.formats import StoredTable, write_table
+from emberline.storage.layouts import Layout
 
 # The subfolder of a stream's output that Spark itself looks after.
 STREAM_CHECKPOINT = "checkpoint"
@@ -30,40 +31,55 @@ _VERSION_NAME = re.compile(rf"v(\d+)-[0-9a-f]{{8}}(?:-({_LABEL}))?")
 
 
 class Version(NamedTuple):
-    """A published subfolder. With a `label` it adds to earlier ones, else it replaces them."""
+    """A numbered subfolder. With a `label` it adds to earlier ones, else it replaces them."""
 
     number: int
     path: str
     label: str | None
 
+    @property
+    def marker(self) -> str:
+        """The file whose presence publishes the version."""
+        folder, _, name = self.path.rpartition("/")
+        return f"{folder}/{_MARKERS}/{name}"
+
 
 def versions(spark: SparkSession, folder: str) -> list[Version]:
     """The published versions of `folder`, oldest first."""
-    matches = map(_VERSION_NAME.fullmatch, files.names_in(spark, f"{folder}/{_MARKERS}"))
+    return _named(folder, files.names_in(spark, f"{folder}/{_MARKERS}"))
+
+
+def unpublished(spark: SparkSession, folder: str) -> list[Version]:
+    """The versions of runs that stopped or are still going, oldest first."""
+    begun = _named(folder, files.names_in(spark, folder))
+    published = set(versions(spark, folder))
+    return [version for version in begun if version not in published]
+
+
+def _named(folder: str, names: list[str]) -> list[Version]:
+    matches = map(_VERSION_NAME.fullmatch, names)
     return sorted(Version(int(name[1]), f"{folder}/{name[0]}", name[2]) for name in matches if name)
 
 
+def next_version(spark: SparkSession, folder: str, label: str | None = None) -> Version:
+    """A new name for the version that follows all published ones."""
+    if label is not None:
+        require_label(label)
+    number = max((version.number for version in versions(spark, folder)), default=0) + 1
+    name = f"v{number:06d}-{uuid4().hex[:8]}" + (f"-{label}" if label else "")
+    return Version(number, f"{folder}/{name}", label)
+
+
 def current_path(spark: SparkSession, folder: str) -> str:
     """The newest published version of `folder`, or `folder` itself if it has no versions."""
     published = versions(spark, folder)
     return published[-1].path if published else folder
 
 
-def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The markers and subfolders, anywhere under `folder`, that may be deleted in this order.
-
-    The version just before a replacing one is spared, for readers that still have it open and for
-    a stream that is about to repeat its last batch.
-    """
-    published = versions(spark, folder)
-    replacing = [at for at, version in enumerate(published) if version.label is None]
-    for version in published[: max(replacing, default=0)][:-1]:
-        yield f"{folder}/{_MARKERS}/{version.path.rpartition('/')[2]}"
-        yield version.path
-    if not published:
-        for name in sorted(files.names_in(spark, folder)):
-            if name != STREAM_CHECKPOINT and not files.is_file(spark, f"{folder}/{name}"):
-                yield from superseded(spark, f"{folder}/{name}")
+def require_apart(spark: SparkSession, release: str, output: str) -> None:
+    """Raise if publishing in `output` would replace the `release` that is being read."""
+    if files.absolute(spark, release) == files.absolute(spark, output):
+        raise ValueError(f"the output must be another folder than the release {release}")
 
 
 def require_label(label: str) -> None:
@@ -75,12 +91,9 @@ def require_label(label: str) -> None:
 @contextmanager
 def new_version(spark: SparkSession, folder: str, label: str | None = None) -> Iterator[str]:
     """Yield the path of the next version, and publish it if the block ends without an error."""
-    if label is not None:
-        require_label(label)
-    number = max((version.number for version in versions(spark, folder)), default=0) + 1
-    name = f"v{number:06d}-{uuid4().hex[:8]}" + (f"-{label}" if label else "")
-    yield f"{folder}/{name}"
-    files.write_text(spark, f"{folder}/{_MARKERS}/{name}")
+    version = next_version(spark, folder, label)
+    yield version.path
+    files.write_text(spark, version.marker)
 
 
 def read_document(spark: SparkSession, version_path: str, name: str) -> dict[str, Any]:
@@ -94,12 +107,13 @@ class Release:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._written: dict[str, tuple[str, StructType]] = {}
+        self._written: dict[str, StoredTable] = {}
 
-    def write(self, name: str, table: DataFrame, file_format: str = "parquet") -> None:
+    def write(
+        self, name: str, table: DataFrame, file_format: str = "parquet", layout: Layout = Layout()
+    ) -> None:
         """Add one table."""
-        path = f"{self.path}/{name}.{file_format}"
-        self._written[name] = (path, write_table(table, path))
+        self._written[name] = write_table(table, f"{self.path}/{name}.{file_format}", layout)
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Add several tables, writing them at the same time."""
@@ -111,8 +125,8 @@ class Release:
     ) -> None:
         """Add one record, such as a report, as a single JSON file. `read` returns its `fields`."""
         path = f"{self.path}/{name}.json"
-        files.write_text(self.spark, path, json.dumps(content, indent=2) + "\n")
-        self._written[name] = (path, fields or StructType())
+        self._write_text(path, json.dumps(content, indent=2) + "\n")
+        self._written[name] = StoredTable(path, fields or StructType(), rows=1)
 
     @property
     def names(self) -> list[str]:
@@ -121,12 +135,18 @@ class Release:
 
     def path_of(self, name: str) -> str:
         """Where `name` was written."""
-        return self._written[name][0]
+        return self._written[name].path
+
+    def rows_of(self, name: str) -> int:
+        """How many rows were written as `name`. Nothing is read to tell."""
+        return self._written[name].rows
 
     def read(self, name: str) -> DataFrame:
         """Read back what was written as `name`."""
-        path, schema = self._written[name]
-        return reader_for(self.spark, path).schema(schema).load(path)
+        return self._written[name].read(self.spark)
+
+    def _write_text(self, path: str, text: str) -> None:
+        files.write_text(self.spark, path, text)
 
 
 @contextmanager

@@ -29,7 +29,7 @@ def test_loads_in_any_order_and_a_stop_end_in_the_full_rebuild(
         changes=data.intervention_changes.where(F.col("changed_at") >= rows.day(3)),
     )
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(refresh, "report_tally", None)
+        patch.setattr(refresh, "write_tables", None)
         refresh.refresh_release(spark, output, pages=data.company_feed)
     assert versions(spark, output)[-1].path == newest.path
 

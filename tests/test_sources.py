@@ -10,9 +10,10 @@ from emberline.plans import ingest
 from emberline.queries import batch, report
 from emberline.session import temporary_settings
 from emberline.sources import company_pages, csv_lines
+from emberline.sources.company_service import read_pages
 from emberline.sources.tables import DataFolder, read_answers, read_table
-from emberline.storage import formats
 from tests import rows
+from tests.compare import assert_same_table
 from tests.rows import by_key, values
 
 NAMES = schemas.ANSWERS.names
@@ -58,14 +59,11 @@ def test_a_large_file_among_small_ones_is_split_and_keeps_its_order(spark, tmp_p
 
 
 @pytest.mark.parametrize("lines", [1, 300])
-def test_quoted_line_breaks_need_the_option_at_any_size(spark, tmp_path, lines):
+def test_quoted_line_breaks_need_no_option_at_any_size(spark, tmp_path, lines):
     path = tmp_path / "export.csv"
     path.write_text("\n".join([",".join(NAMES), *[_line(gender='"a\nb"')] * lines]))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        with pytest.raises(Exception, match="MALFORMED"):
-            read_table(spark, str(path), schemas.ANSWERS).collect()
-        with temporary_settings(spark, {formats.CSV_LINE_BREAKS: "true"}):
-            answers = read_table(spark, str(path), schemas.ANSWERS)
+        answers = read_table(spark, str(path), schemas.ANSWERS)
         assert values(answers, "gender") == ["a\nb"] * lines
 
 
@@ -214,8 +212,25 @@ def test_a_company_comes_wholly_from_its_latest_sound_page(spark, output):
 def test_pages_are_fetched_and_a_dead_service_is_an_error(spark, tmp_path):
     (tmp_path / "page").write_text(json.dumps([rows.company("Ü")], ensure_ascii=False), "utf-8")
     live, dead = (tmp_path / "page").as_uri(), (tmp_path / "gone").as_uri()
-    pages = company_pages.fetch_pages(spark, [live, dead])
+    pages = read_pages(spark, [live, dead])
     source = ingest.served_companies(pages, "the service")
     assert values(source.rows, "company_id", "company_source") == [("Ü", live)]
     with pytest.raises(SourceUnavailableError, match="fetch_failed"):
         ingest.served_companies(pages.where(pages.source_url == dead), "the service")
+
+
+def test_the_service_is_read_lazily_with_a_partition_per_url_and_the_same_verdicts(spark, tmp_path):
+    bodies = [[rows.company("A")], [rows.company("A")] * 2, "[{", "[]", None]
+    paths = [tmp_path / f"page {number}" for number in range(len(bodies))]
+    pages = read_pages(spark, [path.as_uri() for path in paths])
+    stored = [rows.page(number, body) for number, body in enumerate(bodies, 1)]
+    for path, page in zip(paths[:-1], stored, strict=False):
+        path.write_text(page["body"])
+
+    assert values(pages.selectExpr("spark_partition_id()")) == list(range(len(bodies)))
+    fetched, expected = (
+        company_pages.parse_pages(feed).drop("source_url", "fetched_at")
+        for feed in (pages, rows.table(spark, "company_feed", stored))
+    )
+    assert_same_table(fetched, expected)
+    assert read_pages(spark, []).isEmpty()

@@ -18,7 +18,8 @@ from emberline.sources.tables import DataFolder
 from emberline.storage import scratch
 from emberline.storage.formats import WRITABLE_FORMATS
 from emberline.storage.incremental import AppendTable, KeyedTable
-from emberline.storage.releases import current_path, new_release, publish, superseded
+from emberline.storage.releases import current_path, new_release, publish
+from emberline.storage.retention import superseded
 from emberline.storage.sql_tables import INTERVENTIONS_TABLE, OPERATIONS_TABLE
 from tests import rows
 from tests.compare import assert_same_table, plan_of
