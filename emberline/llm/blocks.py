@@ -13,8 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BLOCK_BYTES = 2 * 2**20
+# The words of `tokenize`, for Spark's own functions.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark holds several copies of each Arrow batch outside its heap, so texts should go in small ones.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Set up a session for work on texts, unless it already sets the size of Arrow batches."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
 
 
 def block_bounds(sizes: np.ndarray, block_size: int) -> Iterator[tuple[int, int]]:
@@ -24,18 +33,20 @@ def block_bounds(sizes: np.ndarray, block_size: int) -> Iterator[tuple[int, int]
 
 
 def text_function(
-    name: str, compute: Callable[..., Sequence], result: str, block_bytes: int = BLOCK_BYTES
+    name: str,
+    compute: Callable[..., Sequence],
+    result: str,
+    block_bytes: int = BLOCK_BYTES,
+    once: bool = False,
 ) -> Callable[..., Column]:
     """Make a function of text columns out of `compute`.
 
     `compute` gets a list of UTF-8 texts per column, with null as empty, and returns one value of
     the SQL type `result` per row. Its working memory follows `block_bytes`.
 
-    Spark holds several copies of each batch outside its heap, so a session that doesn't set the
-    size of Arrow batches gets small ones.
+    Spark evaluates a function a second time to filter on its result. `once` prevents that, but also
+    keeps all later filters from reaching the scan.
     """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
     kind = DataType.fromDDL(result)
     arrow_kind = to_arrow_type(kind)
 
@@ -48,8 +59,8 @@ def text_function(
         )
 
     apply.__name__ = name
-    # The mark stops Spark from evaluating the function a second time for a filter on its result.
-    function = F.arrow_udf(apply, kind).asNondeterministic()
+    function = F.arrow_udf(apply, kind)
+    function = function.asNondeterministic() if once else function
 
     def on_columns(*texts: Column | str) -> Column:
         columns = (F.col(text) if isinstance(text, str) else text for text in texts)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.text import quoted_name
+from emberline.llm.blocks import SMALL_BATCHES
 from emberline.session import temporary_settings
 from emberline.storage.scratch import job_scratch, scratch_path
 
@@ -17,8 +18,7 @@ _JOB_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Joins whose smaller side proves to fit in memory then needn't sort their larger side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Spark holds several copies of each Arrow batch outside its heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    **SMALL_BATCHES,
 }
 
 

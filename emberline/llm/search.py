@@ -24,13 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import run_starts
-from emberline.llm.blocks import text_function, tokenize
+from emberline.llm.blocks import WORD, text_function, tokenize
 from emberline.llm.documents import document_id, document_key, first_rows, staged_result
 from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
 
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BAG = "struct<length: long, terms: array<int>, counts: array<int>>"
 # What a term costs in a Python dictionary besides its own bytes.
 _ENTRY_BYTES = 100
@@ -107,7 +106,7 @@ def bag_classes(bags: DataFrame, ranking: Ranking) -> DataFrame:
 
 def _terms(text: str) -> Column:
     lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_TERM), 0)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def _term_counts(texts: DataFrame, key: str) -> DataFrame:

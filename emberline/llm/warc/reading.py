@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberline.llm.blocks import BLOCK_BYTES
+from emberline.llm.blocks import BLOCK_BYTES, SMALL_BATCHES
 from emberline.llm.warc import framing
 from emberline.operators.joins import lookup
 from emberline.session import temporary_settings
@@ -56,7 +56,7 @@ _PAYLOAD = ["payload", "payload_bytes", "payload_digest"]
 _WHOLE_FILES = {
     "spark.sql.files.maxPartitionBytes": "64g",
     "spark.sql.files.openCostInBytes": "64g",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    **SMALL_BATCHES,
 }
 
 
