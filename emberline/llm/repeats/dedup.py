@@ -9,7 +9,7 @@ any length are searched whole, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from emberline.llm.arrays import expand_ranges, merge_spans
 from emberline.llm.blocks import block_bounds
 from emberline.llm.documents import KEY, attach, document_id, staged_result
 from emberline.llm.repeats.intervals import IntervalTree
+from emberline.llm.repeats.pieces import whole_repeats
 from emberline.llm.repeats.shards import deal_shards
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
@@ -77,47 +78,39 @@ def repeat_groups(
     has a row with `doc_id` and `start`.
 
     Passages that overlap one another are sorted together. If their distinct text exceeds
-    `shard_bytes`, their repeats are found in parts, and parts with the same occurrences are joined
-    again. Such a group still has all its occurrences, and the groups still cover all repeated text,
-    but one may end early where a part of it also occurs elsewhere.
+    `shard_bytes`, their repeats are found in pieces and joined again, which gives the same result.
+    Periodic text and large groups of near copies can have far more occurrences than bytes.
     """
 
     def compute() -> DataFrame:
         fragments = deal_shards(docs, min_bytes, shard_bytes, for_listing=True).fragments
         columns = f"first {_PLACE}, first_offset long, length long, digest binary, offset long"
         found = _read_shards(fragments, min_bytes, _all_occurrences, columns)
-        part = F.struct(
-            "first.doc",
-            "first.variant",
-            (F.col("first.start") + F.col("first_offset")).alias("start"),
-            "length",
-        )
-        placed = found.join(fragments.select("digest", *KEY, "start").distinct(), "digest")
+        places = fragments.select("digest", *KEY, "start", "is_piece").distinct()
+        first = F.col("first").withField("start", F.col("first.start") + F.col("first_offset"))
         start = F.col("start") + F.col("offset")
-        occurrences = stage(placed.select(part.alias("part"), *KEY, start.alias("start")))
-
-        # Parts of one repeat have their occurrences at the same distances from the first.
-        pattern = F.bit_xor(F.xxhash64(*KEY, F.col("start") - F.col("part.start")))
-        parts = stage(
-            occurrences.groupBy("part")
-            .agg(F.count("*").alias("n_occurrences"), pattern.alias("pattern"))
-            .select("*", "part.*", (F.col("part.start") + F.col("part.length")).alias("end"))
-        )
-        groups = _join_spans(parts, [*KEY, "n_occurrences", "pattern"], F.min("part").alias("part"))
-        length = (F.col("end") - F.col("start")).alias("length")
-        whole = lookup(occurrences, groups.select("part", length, "n_occurrences"), "part", "inner")
-        return whole.select(
-            document_id(F.col("part.doc")).alias("first_doc_id"),
-            F.col("part.start").alias("first_start"),
-            "length",
-            "n_occurrences",
-            document_id(F.col("doc")).alias("doc_id"),
-            "start",
-        )
+        placed = found.join(places, "digest").withColumns({"first": first, "start": start})
+        occurrences = stage(placed.select("first", "length", *KEY, "start", "is_piece"))
+
+        whole, group = occurrences.where("NOT is_piece"), ["first", "length"]
+        counts = stage(whole.groupBy(group).agg(F.count("*").alias("n_occurrences")))
+        joined = whole_repeats(docs, occurrences.where("is_piece"), min_bytes)
+        return reduce(DataFrame.union, map(_as_listed, [lookup(whole, counts, group), *joined]))
 
     return staged_result(docs.sparkSession, compute)
 
 
+def _as_listed(occurrences: DataFrame) -> DataFrame:
+    return occurrences.select(
+        document_id(F.col("first.doc")).alias("first_doc_id"),
+        F.col("first.start").alias("first_start"),
+        "length",
+        "n_occurrences",
+        document_id(F.col("doc")).alias("doc_id"),
+        "start",
+    )
+
+
 def _without(text: Column, spans: Column) -> Column:
     """The bytes of `text` that lie outside the ascending `spans`."""
     gaps = F.zip_with(
@@ -128,7 +121,7 @@ def _without(text: Column, spans: Column) -> Column:
     return F.concat_ws("", gaps).cast("binary")
 
 
-def _join_spans(spans: DataFrame, key: list[str], *aggregates: Column) -> DataFrame:
+def _join_spans(spans: DataFrame, key: list[str]) -> DataFrame:
     """Join each key's spans from `start` to `end` that overlap or touch. They lie in one text."""
     in_order = Window.partitionBy(*key).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -136,7 +129,7 @@ def _join_spans(spans: DataFrame, key: list[str], *aggregates: Column) -> DataFr
         spans.withColumn("opens", F.col("start") > reach)
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy(*key, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
 
 

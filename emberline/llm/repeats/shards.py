@@ -44,7 +44,7 @@ class Shards(NamedTuple):
     """The fragments to be sorted, and the later `copies` of fragments that were set aside.
 
     A row of either has the `shard`, the `bytes` with their `length` and `digest`, and the
-    document's key and `start`.
+    document's key and `start`. It `is_piece` if its shard had to be dealt anew.
     """
 
     fragments: DataFrame
@@ -66,7 +66,7 @@ def deal_shards(docs: DataFrame, min_bytes: int, shard_bytes: int, for_listing:
     runs = _by_first_source(texts, min_bytes, choices)
     if for_listing:
         runs = _with_merged_shards(runs, min_bytes)
-    fragments = _cut(texts, runs, min_bytes)
+    fragments = _cut(texts, runs, min_bytes).withColumn("is_piece", F.lit(False))
     settled, copies = [], fragments.limit(0)
     while choices:
         distinct = fragments.select("shard", "digest", "length").distinct()
@@ -83,6 +83,7 @@ def deal_shards(docs: DataFrame, min_bytes: int, shard_bytes: int, for_listing:
             copies = copies.unionByName(later)
         texts = crowded.select(*KEY, F.col("start").alias("base"), "bytes")
         fragments = _cut(texts, _by_anchor(texts, min_bytes, choices), min_bytes)
+        fragments = fragments.withColumn("is_piece", F.lit(True))
         choices = -(-choices // 9) if choices > 1 else 0
     return Shards(reduce(DataFrame.unionByName, settled, fragments), copies)
 
@@ -180,7 +181,7 @@ def _anchor_runs(text: str, min_bytes: int, choices: int, cut_periods: bool) ->
     With `cut_periods`, such a run is cut into its two ends and equal pieces between them.
     """
     compute = partial(_find_runs, min_bytes=min_bytes, choices=choices, cut_periods=cut_periods)
-    return text_function("anchor_runs", compute, _RUNS, _BLOCK_BYTES)(text)
+    return text_function("anchor_runs", compute, _RUNS, _BLOCK_BYTES, once=True)(text)
 
 
 def _find_runs(texts: list[bytes], min_bytes: int, choices: int, cut_periods: bool) -> pa.Array:
