@@ -1,8 +1,10 @@
 """Finding benchmark items in a training corpus, with suffix arrays of the corpus.
 
 Every task cuts its documents into shards, sorts each shard's suffixes word by word and
-binary-searches every suffix of every benchmark item in it. The texts stay where they are. The
-benchmark travels to them in blocks of bounded size, one pass over the corpus per block.
+binary-searches every suffix of every benchmark item in it. A benchmark that fits one block travels
+to the texts, which are read once and stay where they are. A larger one is first joined to the
+corpus by hashed windows, and each block is searched only among the documents that it may match.
+That takes three passes over the corpus, however large the benchmark is.
 
 Words are runs of digits, letters and anything beyond ASCII, with A-Z lowered. They are compared
 exactly, not by hash, and counted from 0.
@@ -17,22 +19,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from emberline.llm.array_columns import joined_spans
 from emberline.llm.arrays import expand_ranges, merge_spans, run_starts
-from emberline.llm.blocks import Tokens, block_bounds, text_function, tokenize
+from emberline.llm.blocks import WORD, Tokens, block_bounds, text_function, tokenize
 from emberline.llm.documents import (
     KEY,
     add_fields,
     attach,
     document_id,
     document_key,
+    staged_result,
     unused_name,
 )
 from emberline.llm.suffix_arrays import STOP, SuffixArray, common_prefix
+from emberline.llm.windows import candidate_blocks
+from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
 
 _SHARD_BYTES = 4 * 2**20
+_TILE = ["block", "part"]
 _FINDINGS = """struct<
     n_words: long,
     spans: array<struct<start: long, end: long>>,
@@ -42,7 +50,7 @@ _FINDINGS = """struct<
 
 @dataclass(frozen=True)
 class Contamination:
-    """What counts as contaminated, and how much of the benchmark is searched in one pass.
+    """What counts as contaminated, and how much of the benchmark one task searches for at a time.
 
     A window is `window_words` consecutive words of an item; a shorter item is one window. A word
     of a document is hit if it lies in any occurrence of a window. The document is contaminated if
@@ -97,23 +105,18 @@ def measure_contamination(
     benchmark is empty. Texts of any length are searched whole. Repeated documents get equal
     results, and repeated items count once. Ids may be null. Columns of these names are replaced.
     """
-    earlier = unused_name()
-    searched, findings, passes = docs, None, []
-    for items in _benchmark_blocks(benchmark, rule.benchmark_block_bytes):
-        if findings is not None:
-            found = docs.select(*document_key(), findings.alias("found"))
-            passes.append(stage(found.where(F.size("found.spans") > 0)))
-        search = partial(_search_shard, items=items, window_words=rule.window_words)
-        findings = text_function("search_benchmark", search, _FINDINGS, _SHARD_BYTES)("text")
-
-    last = unused_name()
-    spans, matches = F.col(last)["spans"], F.col(last)["matches"]
-    if passes:
-        collected = reduce(DataFrame.union, passes).groupBy(*KEY)
-        searched = attach(docs, collected.agg(F.collect_set("found").alias(earlier)))
-        every = F.array_append(F.coalesce(earlier, F.array()), F.col(last))
-        spans, matches = joined_spans(F.flatten(every["spans"])), F.flatten(every["matches"])
-    n_words = F.col(last)["n_words"]
+    items, blocks = _in_blocks(benchmark, rule.benchmark_block_bytes)
+    name = unused_name()
+    if blocks == 1:
+        search = partial(_search_shard, items=_fetch(items, 0), window_words=rule.window_words)
+        find = text_function("search_benchmark", search, _FINDINGS, _SHARD_BYTES, once=True)
+        searched = docs.withColumn(name, find("text"))
+    else:
+        found = staged_result(docs.sparkSession, partial(_search_candidates, docs, items, rule))
+        searched = attach(docs, found.withColumnRenamed("found", name))
+
+    spans, matches = (F.coalesce(F.col(name)[part], F.array()) for part in ("spans", "matches"))
+    n_words = F.coalesce(F.col(name)["n_words"], F.regexp_count("text", F.lit(WORD)), F.lit(0))
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     summary = F.struct(
         n_words.alias("n_words"),
@@ -122,7 +125,7 @@ def measure_contamination(
         spans.alias("hit_spans"),
         F.sort_array(matches).alias("matches"),
     )
-    return add_fields(searched.withColumn(last, findings), summary).drop(earlier, last)
+    return add_fields(searched, summary).drop(name)
 
 
 def drop_contaminated(
@@ -140,7 +143,8 @@ def longest_matches(
     """For each suffix of each item, its longest prefix that stands anywhere in the corpus.
 
     A row gives `item_id`, `item_start`, the `length` in words, and the first such place by `doc_id`
-    and `start`. A suffix whose first word occurs nowhere has no row.
+    and `start`. A suffix whose first word occurs nowhere has no row. A match may be a single word,
+    so no document can be ruled out, and every block of the benchmark takes a pass over the corpus.
     """
     corpus = docs.select(document_key()[0], F.col("text").cast("binary")).dropna(subset="text")
     columns = "item_id string, item_start long, length long, doc long, start long"
@@ -150,8 +154,10 @@ def longest_matches(
         return matches.groupBy("item_id", "item_start").agg(F.min("best").alias("best"))
 
     passes = []
-    for items in _benchmark_blocks(benchmark, rule.benchmark_block_bytes):
-        by_shard = corpus.mapInArrow(partial(_longest_by_shard, items=items), columns)
+    items, blocks = _in_blocks(benchmark, rule.benchmark_block_bytes)
+    for block in range(blocks):
+        search = partial(_longest_by_shard, items=_fetch(items, block))
+        by_shard = corpus.mapInArrow(search, columns)
         passes.append(stage(best_of(by_shard.withColumn("best", match))))
     return best_of(reduce(DataFrame.union, passes)).select(
         "item_id",
@@ -162,15 +168,46 @@ def longest_matches(
     )
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
-    """Fetch the distinct items in blocks of about `block_bytes`, one block at a time."""
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The items, each with its `block` of about `block_bytes`, and the number of blocks."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     items = items.where(F.length("text") > 0)
-    total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = total_bytes // block_bytes + 1
-    for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), blocks) == block
-        yield _Items(items.where(in_block).distinct().toArrow())
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
+    return items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks)), blocks
+
+
+def _fetch(items: DataFrame, block: int) -> _Items:
+    return _Items(items.where(F.col("block") == block).distinct().toArrow())
+
+
+def _search_candidates(docs: DataFrame, items: DataFrame, rule: Contamination) -> DataFrame:
+    """What is `found` per document key. A tile is a block with one shard of its candidates."""
+    items = stage(items.distinct())
+    candidates = stage(candidate_blocks(docs, items, rule.window_words))
+    parts = F.ceil(F.sum("size") / _SHARD_BYTES).alias("parts")
+    load = stage(candidates.groupBy("block").agg(parts))
+    tile = F.struct("block", F.pmod(F.xxhash64(*KEY), "parts").alias("part"))
+    tiles = lookup(candidates, load, "block").groupBy(*KEY).agg(F.collect_list(tile).alias("tiles"))
+
+    texts = docs.select(*document_key(), F.col("text").cast("binary")).join(stage(tiles), KEY)
+    shards = texts.select(*KEY, "text", F.inline("tiles")).distinct()
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    copies = lookup(items, load, "block", "inner").select("item_id", "text", "block", every_part)
+    kind, window_words = to_arrow_type(DataType.fromDDL(_FINDINGS)), rule.window_words
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        found = _search_shard(shard["text"].to_pylist(), _Items(block), window_words)
+        return shard.select(KEY).append_column("found", pa.array(found, kind))
+
+    by_tile = shards.groupBy(_TILE).cogroup(copies.groupBy(_TILE))
+    found = by_tile.applyInArrow(search, f"doc long, variant int, found {_FINDINGS}")
+    every = F.collect_list("found")
+    merged = F.struct(
+        every[0]["n_words"].alias("n_words"),
+        joined_spans(F.flatten(every["spans"])).alias("spans"),
+        F.flatten(every["matches"]).alias("matches"),
+    )
+    return found.groupBy(*KEY).agg(merged.alias("found"))
 
 
 def _search_shard(texts: list[bytes], items: _Items, window_words: int) -> list[tuple]:

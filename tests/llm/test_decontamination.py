@@ -1,5 +1,6 @@
 """Suffix-array search against plain comparison of word sequences."""
 
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from emberline.llm.decontamination import (
 )
 from emberline.llm.queries import benchmark_decontamination
 from emberline.llm.queries_sql import BENCHMARK_DECONTAMINATION
+from emberline.storage.scratch import stage
 from tests.compare import assert_same_rows, duckdb_over
 from tests.llm.corpus import documents, prose, table, words_of
 from tests.llm.test_suffix_arrays import shared
@@ -68,6 +70,44 @@ def test_a_twentieth_contaminates_and_matches_are_located(spark):
     assert measure_contamination(docs, items).first().matches == [("9", 4, 285, 15)]
 
 
+def test_the_query_against_brute_force(spark, tmp_path):
+    rng = Random(8)
+    items = [(at, prose(rng, rng.choice([3, 12, 13, 14, 40]), 50)) for at in range(25)]
+    quotes = [" ".join(text.split()[rng.randrange(2) :][:20]) for _, text in items]
+    rows = [
+        (at, " ".join([prose(rng, rng.randrange(600), 50), *rng.sample(quotes, at % 4)]))
+        for at in range(80)
+    ]
+    documents(spark, [*rows, (99, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = []
+    for doc_id, text in [*rows, (99, None)]:
+        (hit, matched), n_words = hits_by_brute_force(text, items, 13), len(words_of(text))
+        digest = sha256(",".join(sorted(matched)).encode()).hexdigest()
+        verdict = bool(hit) and 20 * len(hit) >= n_words
+        expected.append((doc_id, n_words, len(hit), len(matched), digest, verdict))
+    result = benchmark_decontamination(spark, str(tmp_path)).drop("longest_match")
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("blocks, passes", [(1, 1), (2, 3), (20, 3)])
+def test_the_passes_over_the_corpus_do_not_grow_with_the_benchmark(spark, blocks, passes):
+    rng, reads = Random(9), spark.sparkContext.accumulator(0)
+    items = [(at, prose(rng, 20)) for at in range(60)]
+    docs = stage(documents(spark, [*items[::2], *((100 + at, prose(rng, 50)) for at in range(30))]))
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    size = sum(len(text) for _, text in items) // blocks + 1
+    counted = docs.select("doc_id", "text").mapInArrow(counting, "doc_id long, text string")
+    kept = drop_contaminated(counted, benchmark(spark, items), Contamination(13, 20, size))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100, 130))
+    assert reads.value == 60 * passes
+
+
 def test_longest_matches(spark):
     rng = Random(7)
     rows = [(at, prose(rng, 30, 4)) for at in reversed(range(20))] + [(50, None)]
