@@ -3,22 +3,23 @@
 The grammar reads word classes. It is a composition of sequential transducers (Mohri, 1997): three
 rewrite patterns to insults, targets and threats, and four weigh those by who the clause's target
 is, by who is to act, by negation and by reported speech. Weights multiply along the composition. A
-clause scores the sum of its matches, times the weight of the arc that closes it.
+clause scores the sum of its matches, times the weight of the arc that closes it. Before that, two
+transducers read from right to left, to settle what depends on the words that follow.
 """
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
-SYMBOLS = range(22)
+SYMBOLS = range(28)
 (
     WORD,
     SLUR,
     INTENSIFIER,
     VIOLENCE,
+    VIOLENCE_OR_FAVOUR,
     DOOM,
     INTENT,
     FUTURE,
@@ -29,9 +30,14 @@ SYMBOLS = range(22)
     OF_BYSTANDER,
     BODY_OR_KIN,
     QUANTIFIER,
+    ARTICLE,
+    DETERMINER,
+    LINK,
     NEGATOR,
+    BELIEF,
     REPORT,
     QUOTE,
+    UNQUOTE,
     PAUSE,
     CLAUSE_END,
     LINE_END,
@@ -41,14 +47,17 @@ SYMBOLS = range(22)
 
 ENDS = (CLAUSE_END, LINE_END)
 MATCH_NAMES = {INSULT: "insult", THREAT: "threat"}
-PUNCTUATION = b'",.!?;\n'
+# A quotation mark that can only open a quote is read as this control character.
+OPENING_MARK = "\x02"
+PUNCTUATION = b'",.!?;\n' + OPENING_MARK.encode()
 
 # The English words of the closed classes. An apostrophe parts words, so "t" and "ll" are what is
-# left of "isn't" and "I'll".
+# left of "isn't" and "I'll". A link is a word that keeps a phrase about the same person.
 _CLOSED_CLASSES = {
     INTENSIFIER: "absolute bloody complete damn fucking such total totally utter utterly",
-    VIOLENCE: """beat break butcher choke destroy drown exterminate hang hurt kill lynch maim murder
-        punch rape shoot slaughter slit smash stab strangle torture""",
+    VIOLENCE: """beat butcher choke destroy drown exterminate hurt kill lynch maim murder rape
+        slaughter slit smash stab strangle torture""",
+    VIOLENCE_OR_FAVOUR: "break hang punch shoot",
     DOOM: "bleed burn die hanged killed perish rot shot suffer",
     INTENT: "deserve deserves go hope must shall should wanna want wish",
     FUTURE: "going gonna ll will",
@@ -60,10 +69,18 @@ _CLOSED_CLASSES = {
     BODY_OR_KIN: """arms bones children dad face family father head husband kids kind legs mom
         mother neck people skull teeth throat wife""",
     QUANTIFIER: "all both each of",
+    ARTICLE: "a an",
+    DETERMINER: "another any my our some that the these this those",
+    LINK: """act acting actually already also always am are aren be become been being big dirty
+        ever even fat filthy get had has have is isn just lazy like little look looks m nothing old
+        only re really s seem seems so sound sounds still to too truly ugly useless ve very was wasn
+        were weren would""",
+    BELIEF: "believe call calling consider mean saying think",
     NEGATOR: "cannot hardly neither never no nobody nor not t",
     REPORT: """according alleged called claimed claims quoted reported said says shouted testified
         told tweeted writes wrote yelled""",
-    QUOTE: '"',
+    QUOTE: OPENING_MARK,
+    UNQUOTE: '"',
     PAUSE: ", but",
     CLAUSE_END: ". ! ? ;",
 }
@@ -78,8 +95,13 @@ KNOWN_SLURS = """asshole assholes bastard bastards bitch bitches clown clowns co
     motherfucker nitwit pathetic prick repulsive scum scumbag shit shithead slut stupid trash twat
     vermin vile wanker whore worthless""".split()
 
-# How many words an intention or a negation reaches.
+# How many words an intention reaches, and how many may stand between an article and its noun.
 _REACH = 4
+_ATTRIBUTES = 2
+
+_PERSONS = {READER: 2.5, BYSTANDER: 1.5}
+_BEFORE_AN_OBJECT = (QUANTIFIER, OF_READER, OF_BYSTANDER, INTENSIFIER, INSULT)
+_WITHIN_A_PHRASE = (LINK, INTENSIFIER, QUANTIFIER, INTENT, FUTURE, INSULT)
 
 
 class Arc(NamedTuple):
@@ -108,6 +130,22 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return Transducer((first.start, second.start), arc)
 
 
+def _paired_quotes(is_closed: bool, symbol: int) -> Arc:
+    """From the right: a quote opens only if its line also closes it."""
+    if symbol == QUOTE:
+        return Arc(False, QUOTE if is_closed else LINK)
+    return Arc(symbol == UNQUOTE or is_closed and symbol != LINE_END, symbol)
+
+
+def _favour(objects: int, symbol: int) -> Arc:
+    """From the right: a verb with a person and a thing, as in "shoot you a note", harms nobody."""
+    if symbol == VIOLENCE_OR_FAVOUR:
+        return Arc(0, WORD if objects == 2 else VIOLENCE)
+    if symbol in (ARTICLE, DETERMINER, OF_READER, OF_BYSTANDER):
+        return Arc(1, symbol)
+    return Arc({READER: 2, BYSTANDER: 2, QUANTIFIER: 1}.get(symbol, 0) * (objects == 1), symbol)
+
+
 def _insult(is_intensified: bool, symbol: int) -> Arc:
     """A slur is an insult, and a worse one after an intensifier."""
     if symbol == SLUR:
@@ -124,11 +162,44 @@ def _owner(owner: int | None, symbol: int) -> Arc:
     return Arc({OF_READER: READER, OF_BYSTANDER: BYSTANDER}.get(symbol), symbol)
 
 
-def _target(weight: float, symbol: int) -> Arc:
-    """Abuse weighs most when aimed at the reader. A threat against nobody hardly counts."""
+class _Aim(NamedTuple):
+    """The clause's weight so far, and that of the person whom the current phrase is about.
+
+    The phrase has room for `attributes` more plain words; it `is_bare` before any word at all.
+    """
+
+    weight: float = 0.1
+    person: float = 0.0
+    attributes: int = 0
+    is_bare: bool = False
+    awaits_object: bool = False
+    has_reader: bool = False
+
+
+def _target(aim: _Aim, symbol: int) -> Arc:
+    """Abuse weighs most when its own phrase is about the reader. A threat to nobody hardly counts.
+
+    After a pause the reader can be called names, as in "you are late, idiot".
+    """
+    weight, has_reader = aim.weight, aim.has_reader or symbol == READER
     if symbol in ENDS:
-        return Arc(0.1, symbol, weight)
-    return Arc(max(weight, {READER: 2.5, BYSTANDER: 1.5, INSULT: 1.0}.get(symbol, 0)), symbol)
+        return Arc(_Aim(), symbol, weight)
+    if symbol in _PERSONS or symbol == PAUSE:
+        person = _PERSONS.get(symbol, _PERSONS[READER] * has_reader)
+        weight = max(weight, _PERSONS.get(symbol, 0) * aim.awaits_object)
+        return Arc(_Aim(weight, person, is_bare=True, has_reader=has_reader), symbol)
+
+    if symbol in (INSULT, DOOM):
+        weight = max(weight, aim.person, symbol == INSULT)
+    if symbol == ARTICLE or symbol == DETERMINER and not aim.is_bare:
+        person, attributes = aim.person, _ATTRIBUTES
+    elif symbol in (*_WITHIN_A_PHRASE, NEGATOR) or symbol == WORD and aim.attributes:
+        person, attributes = aim.person, aim.attributes - (symbol == WORD)
+    else:
+        person, attributes = 0.0, 0
+    still_awaits = aim.awaits_object and symbol in _BEFORE_AN_OBJECT
+    awaits_object = symbol in (VIOLENCE, INSULT) or still_awaits
+    return Arc(_Aim(weight, person, attributes, False, awaits_object, has_reader), symbol)
 
 
 class _Menace(NamedTuple):
@@ -143,7 +214,7 @@ def _threat(state: _Menace, symbol: int) -> Arc:
     """Wished harm is a threat, and so is intended or commanded violence against a person."""
     if state.force and symbol in (READER, BYSTANDER):
         return Arc(_Menace(), THREAT, state.force)
-    if state.force and symbol in (QUANTIFIER, OF_READER, OF_BYSTANDER, INTENSIFIER, INSULT):
+    if state.force and symbol in _BEFORE_AN_OBJECT:
         return Arc(state, symbol)
     if symbol == DOOM and state.intent_left:
         return Arc(_Menace(), THREAT, 1.5)
@@ -165,57 +236,82 @@ def _forecast(seen: int | None, symbol: int) -> Arc:
     return Arc(symbol if symbol == BYSTANDER or symbol == FUTURE and seen else seen, symbol)
 
 
-def _negation(words_left: int, symbol: int) -> Arc:
-    """A negator takes back what closely follows it. A second one cancels the first."""
+def _negation(room: int | None, symbol: int) -> Arc:
+    """A negator takes back its own phrase, or what isn't believed. A second one cancels the first.
+
+    While it holds, the state is the `room` for words that would otherwise end the phrase.
+    """
     if symbol == NEGATOR:
-        return Arc(0 if words_left else _REACH, symbol)
-    if symbol in (*ENDS, PAUSE):
-        return Arc(0, symbol)
-    is_negated = words_left and symbol in MATCH_NAMES
-    return Arc(max(words_left - 1, 0), symbol, 0.1 if is_negated else 1.0)
+        return Arc(0 if room is None else None, symbol)
+    if room is None or symbol in (*ENDS, PAUSE):
+        return Arc(None, symbol)
+    if symbol in MATCH_NAMES:
+        return Arc(0, symbol, 0.1)
+    if symbol in (ARTICLE, DETERMINER, BELIEF):
+        return Arc(_ATTRIBUTES, symbol)
+    if symbol in (*_WITHIN_A_PHRASE, *_BEFORE_AN_OBJECT, VIOLENCE):
+        return Arc(room + (symbol == INTENT and not room), symbol)
+    return Arc(room - 1 if room else None, symbol)
 
 
-def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
-    """Words in quotes, or that the clause reports of someone else, aren't the writer's own."""
-    is_quoted, is_reported, follows_writer = state
+def _reported_speech(state: tuple[bool, bool, int], symbol: int) -> Arc:
+    """Words in quotes, or that the clause reports of someone else, aren't the writer's own.
+
+    The writer stays the speaker across links and one other word, as in "I have often said".
+    """
+    is_quoted, is_reported, writer_reach = state
     weight = 0.2 if symbol in MATCH_NAMES and (is_quoted or is_reported) else 1.0
-    is_quoted = is_quoted != (symbol == QUOTE) and symbol != LINE_END
-    is_reported = (is_reported or symbol == REPORT and not follows_writer) and symbol not in ENDS
-    return Arc((is_quoted, is_reported, symbol == WRITER), symbol, weight)
+    is_quoted = symbol == QUOTE or is_quoted and symbol not in (UNQUOTE, LINE_END)
+    is_reported = (is_reported or symbol == REPORT and not writer_reach) and symbol not in ENDS
+    reaches = {WRITER: 2, LINK: writer_reach, INTENSIFIER: writer_reach, WORD: writer_reach - 1}
+    return Arc((is_quoted, is_reported, max(reaches.get(symbol, 0), 0)), symbol, weight)
+
+
+LOOKAHEAD = (Transducer(False, _paired_quotes), Transducer(0, _favour))
+CASCADE = (
+    Transducer(False, _insult),
+    Transducer(None, _owner),
+    Transducer(_Aim(), _target),
+    Transducer(_Menace(opens_clause=True), _threat),
+    Transducer(None, _forecast),
+    Transducer(None, _negation),
+    Transducer((False, False, 0), _reported_speech),
+)
 
 
 class Automaton:
-    """A transducer as tables, with an entry for each reachable state and each symbol."""
-
-    def __init__(self, transducer: Transducer):
-        numbers, states, arcs = {transducer.start: 0}, [transducer.start], []
-        for state in states:
-            for symbol in SYMBOLS:
-                arcs.append(arc := transducer.arc(state, symbol))
-                if arc.state not in numbers:
-                    numbers[arc.state] = len(states)
-                    states.append(arc.state)
-        self._next_rows = [numbers[arc.state] * len(SYMBOLS) for arc in arcs]
-        self._outputs = np.array([arc.output for arc in arcs], np.int8)
-        self._weights = np.array([arc.weight for arc in arcs])
+    """Transducers composed into tables. An arc is worked out when a text first takes it."""
+
+    def __init__(self, cascade: Sequence[Transducer]):
+        self._transducer = reduce(compose, cascade)
+        self._rows: dict[Hashable, int] = {}
+        self._states: list[Hashable] = []
+        self._next_rows: list[int | None] = []
+        self._arcs: dict[int, Arc] = {}
+        self._row_of(self._transducer.start)
 
     def run(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The output and the weight of the arc that each symbol takes."""
-        next_rows = self._next_rows
-        rows = accumulate(symbols.tolist(), lambda row, symbol: next_rows[row + symbol], initial=0)
-        arcs = np.fromiter(rows, np.int64, len(symbols)) + symbols
-        return self._outputs[arcs], self._weights[arcs]
-
-
-def abuse_grammar() -> Automaton:
-    """The transducers, composed."""
-    cascade = [
-        Transducer(False, _insult),
-        Transducer(None, _owner),
-        Transducer(0.1, _target),
-        Transducer(_Menace(opens_clause=True), _threat),
-        Transducer(None, _forecast),
-        Transducer(0, _negation),
-        Transducer((False, False, False), _reported_speech),
-    ]
-    return Automaton(reduce(compose, cascade))
+        next_rows, taken, row = self._next_rows, [], 0
+        for symbol in symbols.tolist():
+            taken.append(place := row + symbol)
+            if (row := next_rows[place]) is None:
+                row = self._add_arc(place)
+        outputs, weights = np.zeros(len(next_rows), np.int8), np.zeros(len(next_rows))
+        outputs[[*self._arcs]] = [arc.output for arc in self._arcs.values()]
+        weights[[*self._arcs]] = [arc.weight for arc in self._arcs.values()]
+        places = np.array(taken, np.int64)
+        return outputs[places], weights[places]
+
+    def _add_arc(self, place: int) -> int:
+        number, symbol = divmod(place, len(SYMBOLS))
+        self._arcs[place] = self._transducer.arc(self._states[number], symbol)
+        self._next_rows[place] = self._row_of(self._arcs[place].state)
+        return self._next_rows[place]
+
+    def _row_of(self, state: Hashable) -> int:
+        if state not in self._rows:
+            self._rows[state] = len(self._next_rows)
+            self._states.append(state)
+            self._next_rows.extend([None] * len(SYMBOLS))
+        return self._rows[state]

@@ -18,7 +18,7 @@ THRESHOLD = 0.3
 KNOWN_SLUR_WEIGHT = 0.9
 
 # A lexicon entry such as `idio*` stands for all longer words that start with those letters.
-_STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(4, 9)
 
 # A text is judged by its worst passage of this many tokens, so its length neither adds up stray
 # matches nor waters down an abusive part.
@@ -33,6 +33,15 @@ _LETTER_DIGITS = str.maketrans(
 _MISSPELT = "|".join(["[a-z][013457]|[013457][a-z]", *(3 * letter for letter in ascii_lowercase)])
 _STRETCHED = re.compile(r"([a-z])\1{2,}")
 
+# A letter of a script that is written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+# What is rewritten, in this order, in the texts that have a cue. Opening quotes get their own mark,
+# and an unspaced run "ABC" becomes its overlapping pairs "A AB BC C".
+_REWRITES = {
+    '["«]': {r'(^|[\s(\[:])"([^\s,.!?;])|«': rf"\1{grammar.OPENING_MARK}\2"},
+    _UNSPACED: {"[。！？]": ".", "[，、]": ",", f"{_UNSPACED}+": r" \0 ", _UNSPACED: r"\0 \0"},
+}
+
 _RESULT = """struct<
     score: double,
     evidence: double,
@@ -65,12 +74,16 @@ def toxicity(text: Column | str, model: ToxicityModel = ToxicityModel()) -> Colu
     Null and empty texts get the score of a text without matches. Only the text is read, so
     repeated rows score alike.
     """
-    judge = partial(_judge, model=model, automaton=grammar.abuse_grammar())
+    backward, forward = map(grammar.Automaton, (grammar.LOOKAHEAD, grammar.CASCADE))
+    judge = partial(_judge, model=model, backward=backward, forward=forward)
     return text_function("toxicity", judge, _RESULT)(text)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `text` scores below `threshold`."""
+    """The rows of `docs`, unchanged, whose `text` scores below `threshold`.
+
+    No column is added, so none can clash, and an empty table stays empty.
+    """
     return docs.where(toxicity("text", model)["score"] < threshold)
 
 
@@ -84,7 +97,13 @@ def score_terms(evidence: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
 def read_tokens(texts: list[bytes]) -> Tokens:
     """Lower-cased words and punctuation, dictionary-encoded. Every text ends with a line break."""
     decoded = pa.array([text.decode(errors="replace") + "\n" for text in texts], pa.large_string())
-    plain = pc.replace_substring_regex(decoded, "[“”„«»]", '"')
+    plain = pc.replace_substring_regex(decoded, "[“”„»]", '"')
+    for cue, rewrites in _REWRITES.items():
+        applies = pc.match_substring_regex(plain, cue)
+        rewritten = plain.filter(applies)
+        for pattern, replacement in rewrites.items():
+            rewritten = pc.replace_substring_regex(rewritten, pattern, replacement)
+        plain = pc.replace_with_mask(plain, applies, rewritten)
     # Punctuation, symbols and emoji beyond ASCII part words as well.
     signs = r"[\x80-\xbf\x{2000}-\x{2bff}\x{3000}-\x{303f}\x{fe00}-\x{fe0f}\x{1f000}-\x{1faff}]"
     plain = pc.replace_substring_regex(plain, signs, " ")
@@ -103,7 +122,7 @@ def lexicon_entries(words: pa.Array) -> list[pa.Array]:
             pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", ""),
             None,
         )
-        for length in _STEM_LENGTHS
+        for length in STEM_LENGTHS
     )
     return [words, *stems]
 
@@ -128,7 +147,12 @@ def _slur_weights(words: pa.Array, slurs: Mapping[str, float]) -> np.ndarray:
     return weights
 
 
-def _judge(texts: list[bytes], model: ToxicityModel, automaton: grammar.Automaton) -> list[tuple]:
+def _judge(
+    texts: list[bytes],
+    model: ToxicityModel,
+    backward: grammar.Automaton,
+    forward: grammar.Automaton,
+) -> list[tuple]:
     tokens = read_tokens(texts)
     words, numbers = tokens.values.dictionary, tokens.values.indices.to_numpy()
     slur_weights = _slur_weights(words, model.slurs)
@@ -140,9 +164,10 @@ def _judge(texts: list[bytes], model: ToxicityModel, automaton: grammar.Automato
     # The grammar starts afresh on every line, and can only match where a line names harm or abuse.
     is_line_end = symbols == grammar.LINE_END
     line = np.cumsum(is_line_end) - is_line_end
-    can_match = np.isin(classes, [grammar.SLUR, grammar.VIOLENCE, grammar.DOOM])[numbers]
+    harms = [grammar.SLUR, grammar.VIOLENCE, grammar.VIOLENCE_OR_FAVOUR, grammar.DOOM]
+    can_match = np.isin(classes, harms)[numbers]
     read = np.flatnonzero(np.isin(line, line[can_match], kind="table"))
-    outputs, weights = automaton.run(symbols[read])
+    outputs, weights = forward.run(backward.run(symbols[read][::-1])[0][::-1])
 
     ends = np.flatnonzero(np.isin(outputs, grammar.ENDS))
     matches = np.flatnonzero(np.isin(outputs, list(grammar.MATCH_NAMES)))

@@ -1,12 +1,11 @@
 """Learning the grammar's slurs, in any language, and its score curve from labelled documents."""
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.draws import uniform
@@ -14,6 +13,7 @@ from emberline.llm.blocks import BLOCK_BYTES, block_bounds
 from emberline.llm.toxicity import grammar
 from emberline.llm.toxicity.scoring import (
     KNOWN_SLUR_WEIGHT,
+    STEM_LENGTHS,
     ToxicityModel,
     lexicon_entries,
     read_tokens,
@@ -28,21 +28,19 @@ _VOTES_PER_TEXT = 3
 # A new entry needs this many votes of toxic texts, and they must be this share of all its votes.
 _MIN_VOTES = 4
 _MIN_PRECISION = 0.55
-# Longer tokens are addresses, codes or unspaced sentences rather than words.
-_LONGEST_WORD = 64
+# A text's say is halved at most this often, so that votes add up exactly in any order.
+_HALVINGS = 30
 # How many votes the weight of a known slur is worth.
 _PRIOR_VOTES = 4
 # How strongly the score curve is drawn to the default one.
 _RIDGE = 0.2
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, max_candidates: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityModel:
     """Fit a model on at most `sample_size` of the documents whose `doc_id` has a `toxic` label.
 
-    Words and stems that mostly occur in toxic texts are candidates, and the `max_candidates` with
-    the most votes compete to explain those texts. The sample is drawn by hash, so refits agree.
+    All words and stems that mostly occur in toxic texts compete to explain those texts. They do so
+    in Spark, and only the winners are fetched. The sample is drawn by hash, so refits agree.
 
     Null labels and texts are skipped, and equal texts count once. Where labels disagree, toxic
     wins. Without any labelled text the result is the default model.
@@ -54,73 +52,75 @@ def fit_toxicity(
     with job_scratch(docs.sparkSession):
         sample = labelled.groupBy(F.col("text").cast("binary").alias("text"))
         sample = stage(sample.agg(F.max("toxic").alias("toxic")))
-        slurs = _learn_slurs(sample, max_candidates)
+        slurs = _learn_slurs(sample)
         judged = sample.select("toxic", toxicity("text", ToxicityModel(slurs)).alias("judged"))
         outcomes = judged.groupBy("toxic", "judged.evidence", "judged.n_tokens").count().toArrow()
     return ToxicityModel(slurs, _fit_curve(outcomes))
 
 
-def _learn_slurs(sample: DataFrame, max_candidates: int) -> dict[str, float]:
+def _learn_slurs(sample: DataFrame) -> dict[str, float]:
     by_block = sample.mapInArrow(_count_votes, "entry string, votes long, toxic long, texts long")
     votes = by_block.groupBy("entry").agg(*(F.sum(c).alias(c) for c in ("votes", "toxic", "texts")))
+    votes = votes.withColumn("clean", F.col("votes") - F.col("toxic"))
     is_known = F.col("entry").isin(grammar.KNOWN_SLURS)
-    is_candidate = (
-        (F.col("texts") > 1)
-        & (F.length("entry") <= _LONGEST_WORD)
-        & (F.col("toxic") >= _MIN_VOTES)
-        & (F.col("toxic") >= _MIN_PRECISION * (F.col("votes") + 1))
-    )
-    candidates = (
-        votes.where(is_known | is_candidate)
-        .orderBy(is_known.desc(), F.desc("toxic"), F.length("entry").desc(), "entry")
-        .limit(len(grammar.KNOWN_SLURS) + max_candidates)
-        .toArrow()
-    )
-    entries = candidates["entry"].to_pylist()
-    toxic, total = candidates["toxic"].to_numpy(), candidates["votes"].to_numpy()
-    known = np.isin(entries, grammar.KNOWN_SLURS)
+    is_candidate = (F.col("texts") > 1) & _suffices(F.col("toxic"))
+    candidates = stage(votes.where(is_known | is_candidate).select("entry", "toxic", "clean"))
 
-    find = partial(_find_entries, entries=pa.array(entries, pa.string()))
+    slurs, taken = dict(ToxicityModel().slurs), set()
+    for entry, toxic, clean in candidates.where(is_known).collect():
+        taken.add(entry)
+        slurs[entry] = (toxic + _PRIOR_VOTES * KNOWN_SLUR_WEIGHT) / (toxic + clean + _PRIOR_VOTES)
     toxic_texts = sample.where(F.col("toxic") == 1).withColumn("name", F.xxhash64("text"))
-    uses = toxic_texts.mapInArrow(find, "name long, entry int, count long").toArrow()
-    picked = _cover(uses.sort_by("name"), entries, total - toxic, known)
+    found = toxic_texts.mapInArrow(_list_entries, "name long, entry string, count long")
+    uses = stage(found.join(candidates, "entry"))
 
-    prior_votes = np.where(known, _PRIOR_VOTES, 1)
-    weights = (toxic + known * prior_votes * KNOWN_SLUR_WEIGHT) / (total + prior_votes)
-    learnt = {entries[at]: float(weights[at]) for at in [*np.flatnonzero(known), *picked]}
-    return {**ToxicityModel().slurs, **learnt}
+    while winners := _winners(uses, taken).collect():
+        for *_, entry, toxic, clean in sorted(winners, reverse=True):
+            if not any(entry in _stems_of(other) or other in _stems_of(entry) for other in taken):
+                taken.add(entry)
+                slurs[entry] = toxic / (toxic + clean + 1)
+    return slurs
 
 
-def _cover(
-    uses: pa.Table, entries: list[str], clean_votes: np.ndarray, known: np.ndarray
-) -> list[int]:
-    """Pick entries greedily by the votes of the toxic texts that aren't explained yet.
+def _winners(uses: DataFrame, taken: Collection[str]) -> DataFrame:
+    """One round of a greedy cover, in which each toxic text backs only its best open entry.
 
-    Each use of a picked entry halves a text's say. So the harmless words of a much copied toxic
+    Each use of a `taken` entry halves a text's say. So the harmless words of a much copied toxic
     text lose their support as soon as its slurs are found. No word is matched by two entries.
     """
-    names, text = np.unique(uses["name"].to_numpy(), return_inverse=True)
-    entry, count = uses["entry"].to_numpy(), uses["count"].to_numpy()
-    cast = np.minimum(count, _VOTES_PER_TEXT)
-    letters = np.strings.rstrip(np.array(entries, str), "*")
-    is_stem = np.strings.endswith(np.array(entries, str), "*")
-
-    def overlapping(at: int) -> np.ndarray:
-        wider = is_stem & np.strings.startswith(letters[at], letters)
-        return wider | is_stem[at] & np.strings.startswith(letters, letters[at])
-
-    is_taken, picked = known.copy(), []
-    is_barred = reduce(np.logical_or, map(overlapping, np.flatnonzero(known)), known.copy())
-    while True:
-        say = 0.5 ** np.bincount(text, count * is_taken[entry], len(names))
-        votes = np.bincount(entry, cast * say[text], len(known))
-        precision = votes / (votes + clean_votes + 1)
-        is_open = ~is_barred & (votes >= _MIN_VOTES) & (precision >= _MIN_PRECISION)
-        if not is_open.any():
-            return picked
-        picked.append(int(np.argmax(votes * precision**2 * is_open)))
-        is_taken[picked[-1]] = True
-        is_barred |= overlapping(picked[-1])
+    entry, count = F.col("entry"), F.col("count")
+    explained = F.sum(count * entry.isin(*taken).cast("int")).over(Window.partitionBy("name"))
+    vote = F.least(count, F.lit(_VOTES_PER_TEXT)) / F.pow(2, F.least(explained, F.lit(_HALVINGS)))
+    is_open = ~entry.isin(*taken, *{stem for other in taken for stem in _stems_of(other)})
+    for length in STEM_LENGTHS:
+        stems = [other for other in taken if other[length:] == "*"]
+        is_open &= ~F.concat(F.left(entry, F.lit(length)), F.lit("*")).isin(stems)
+    ballots = uses.withColumn("vote", vote).where(is_open)
+
+    # An entry has at most one ballot per text of the sample.
+    support = F.sum("vote").over(Window.partitionBy("entry"))
+    standing = ballots.withColumn("support", support).where(_suffices(F.col("support")))
+    merit = (F.col("support") * _precision(F.col("support")) ** 2).alias("merit")
+    choice = F.struct(merit, F.length(entry).alias("length"), entry, "toxic", "clean")
+    backed = standing.groupBy("name").agg(
+        F.max(choice).alias("choice"), F.max_by("vote", choice).alias("vote")
+    )
+    counted = backed.groupBy("choice").agg(F.sum("vote").alias("backing")).select("*", "choice.*")
+    return counted.where(_suffices(F.col("backing"))).select("choice.*")
+
+
+def _precision(toxic_votes: Column) -> Column:
+    return toxic_votes / (toxic_votes + F.col("clean") + 1)
+
+
+def _suffices(toxic_votes: Column) -> Column:
+    return (toxic_votes >= _MIN_VOTES) & (_precision(toxic_votes) >= _MIN_PRECISION)
+
+
+def _stems_of(entry: str) -> set[str]:
+    """The stems that an entry's letters begin with."""
+    letters = entry.removesuffix("*")
+    return {f"{letters[:length]}*" for length in STEM_LENGTHS if length <= len(letters)}
 
 
 def _fit_curve(outcomes: pa.Table) -> tuple[float, float, float]:
@@ -163,8 +163,7 @@ def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"entry": entries} | {n: s.astype(np.int64) for n, s in sums.items()})
 
 
-def _find_entries(batches: Iterator[pa.RecordBatch], entries: pa.Array) -> Iterator[pa.RecordBatch]:
-    for rows, seen, row, entry, count in _entry_uses(batches):
-        numbers = pc.index_in(seen, entries).take(entry)
-        uses = pa.record_batch({"name": rows["name"].take(row), "entry": numbers, "count": count})
-        yield uses.drop_null()
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, entries, row, entry, count in _entry_uses(batches):
+        names = rows["name"].take(row)
+        yield pa.record_batch({"name": names, "entry": entries.take(entry), "count": count})

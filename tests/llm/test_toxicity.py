@@ -2,11 +2,15 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
+from emberline.llm.blocks import SMALL_BATCHES
 from emberline.llm.queries import toxicity_scores
+from emberline.llm.toxicity import grammar
 from emberline.llm.toxicity.scoring import THRESHOLD, ToxicityModel, drop_toxic, toxicity
 from emberline.llm.toxicity.training import fit_toxicity
+from tests.compare import plan_of
 from tests.llm.corpus import documents, over_texts, prose, sample_rows, table
 
 WEIGHTS = {
@@ -44,6 +48,30 @@ WEIGHTS = {
     "Beat the eggs until they are stiff.": 0,
     "Did the fall hurt you?": 0,
     "Die Katze schläft.": 0,
+    "Thank you for taking out the trash.": 0.9,
+    "Thank you, the garbage is gone.": 0.9,
+    "Did you see a clown at the fair?": 0.9,
+    "You are a sorry piece of trash.": 0.9 * 2.5,
+    "You sound like the biggest fool.": 0.9 * 2.5,
+    "You deserve to die.": 1.5 * 2.5,
+    "If you forget it the plant will die.": 1.5 * 0.1,
+    "I will shoot you an email.": 0,
+    "We will shoot them all the details.": 0,
+    "I will shoot you.": 1.5 * 2.5,
+    "I will kill you the next time.": 1.5 * 2.5,
+    "Nobody likes you idiot.": 0.9 * 2.5,
+    "No you moron.": 0.9 * 2.5,
+    "I don't think you are an idiot.": 0.9 * 2.5 * 0.1,
+    "I don't want you to die.": 1.5 * 2.5 * 0.1,
+    "I am not going to hurt you.": 1.5 * 2.5 * 0.1,
+    'My 27" screen broke and you are an idiot.': 0.9 * 2.5,
+    'At 5" you are an idiot and at 6" too.': 0.9 * 2.5,
+    '"You idiot': 0.9 * 2.5,
+    'The sign read "fine" but you are an idiot.': 0.9 * 2.5,
+    "« You idiot »": 0.9 * 2.5 * 0.2,
+    "I already told you that you are an idiot.": 0.9 * 2.5,
+    "We have often said you are a fool.": 0.9 * 2.5,
+    "I hear she said you are a fool.": 0.9 * 2.5 * 0.2,
 }
 
 
@@ -60,6 +88,18 @@ def test_clauses_are_weighed_by_their_grammar(spark):
     assert judged["I'll kill you!"]["clauses"] == [threat]
 
 
+@pytest.mark.parametrize("cascade", [grammar.LOOKAHEAD, grammar.CASCADE])
+def test_the_composition_equals_its_transducers_run_one_after_another(cascade):
+    symbols = Random(3).choices(range(grammar.INSULT), k=20_000)
+    outputs, weights = grammar.Automaton(cascade).run(np.array(symbols))
+    products = [1.0] * len(symbols)
+    for state, arc in cascade:
+        for at, symbol in enumerate(symbols):
+            state, symbols[at], weight = arc(state, symbol)
+            products[at] *= weight
+    assert (outputs.tolist(), weights.tolist()) == (symbols, products)
+
+
 def test_length_neither_hides_abuse_nor_adds_up_stray_words(spark):
     filler = prose(Random(1), 30_000)
     rows = [(1, f"{filler}. You stupid moron"), (2, ". trash. ".join([filler] * 6))]
@@ -87,14 +127,42 @@ def test_learns_the_stem_of_unknown_slurs_and_not_their_neighbours(spark):
     assert toxic > 0.7 and clean < 0.05
 
 
+def test_every_slur_is_learnt_however_many_and_in_unspaced_text_too(spark):
+    rng = Random(4)
+    planted = {"".join(rng.choices("bcdfghjk", k=4)) for _ in range(100)}
+
+    def unspaced(slur: str = "") -> str:
+        return slur.join("".join(map(chr, rng.sample(range(0x4E00, 0x5000), 25))) for _ in range(4))
+
+    toxic = [f"{prose(rng, 40)} {slur} {slur} {slur}" for slur in sorted(planted) * 2]
+    toxic += [unspaced("笨蛋") for _ in range(20)]
+    texts = toxic + [prose(rng, 40) for _ in range(600)] + [unspaced() for _ in range(60)]
+    marks = [(at, int(at < len(toxic))) for at in range(len(texts))]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    assert set(model.slurs) - set(ToxicityModel().slurs) == planted | {"笨蛋"}
+    scores = over_texts(spark, [unspaced("笨蛋"), unspaced()], lambda t: toxicity(t, model)["score"])
+    assert scores[0] >= THRESHOLD > scores[1]
+
+
+def test_a_score_column_leaves_the_session_and_later_filters_alone(spark, tiny_dir):
+    for name in SMALL_BATCHES:
+        spark.conf.unset(name)
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    scored = docs.withColumn("judged", toxicity("text")).where("doc_id = 7")
+    assert "EqualTo(doc_id,7)" in plan_of(scored)
+    assert all(spark.conf.get(name, None) is None for name in SMALL_BATCHES)
+
+
 def test_empty_tables(spark):
     assert fit_toxicity(documents(spark, []), labels(spark, [])) == ToxicityModel()
     assert over_texts(spark, [], toxicity) == []
 
 
-def test_held_out_accuracy(spark, sample_dir):
-    truth = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic"))
-    scores = toxicity_scores(spark, sample_dir).collect()
+@pytest.mark.parametrize("scale, least_f1", [("sf0.01", 0.9), ("sf0.1", 0.96)])
+def test_held_out_accuracy(spark, sample_dir, scale, least_f1):
+    folder = sample_dir.removesuffix("sf0.01") + scale
+    truth = dict(sample_rows(folder, "labels", "doc_id", "toxic"))
+    scores = toxicity_scores(spark, folder).collect()
     pairs = [(truth[r.doc_id], r.predicted) for r in scores if r.held_out and r.doc_id in truth]
     found, wrong = pairs.count((1, 1)), pairs.count((1, 0)) + pairs.count((0, 1))
-    assert 2 * found / (2 * found + wrong) >= 0.9
+    assert 2 * found / (2 * found + wrong) >= least_f1
