@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from emberline.functions.draws import uniform
 from emberline.llm.blocks import text_function, tokenize
 from emberline.llm.extraction.layouts import staged_page
-from emberline.llm.extraction.leaves import BLOCK_TAGS, ROLE_BITS, Leaf, StartTags, find_leaves
+from emberline.llm.extraction.leaves import (
+    BLOCK_TAGS,
+    ROLE_BITS,
+    ROLE_SET_BITS,
+    Leaf,
+    StartTags,
+    find_leaves,
+)
 from emberline.llm.extraction.network import BiLstm, train
 from emberline.operators.samples import keyed_sample
 
@@ -30,20 +37,21 @@ def fit_labeller(
     pages: DataFrame,
     sample_size: int = 300,
     sample_page_chars: int = 50_000,
-    staged_pages: int = 2000,
+    staged_pages: int = 4000,
     seed: int = 0,
 ) -> BiLstm:
     """Train the network for a crawl, whose pages are in the column `html`. No labels are needed.
 
     Up to `sample_size` distinct pages of at most `sample_page_chars` are drawn by hash. Those that
-    mark their article teach by that markup. The sample's paragraphs are also set in `staged_pages`
-    random layouts, so that the network learns to do without such marks. With an empty crawl, the
-    layouts are filled with random words.
+    mark their article beyond doubt teach by that markup. The sample's paragraphs are also set in
+    `staged_pages` random layouts, so that the network learns to do without such marks and to see
+    through misleading names. With an empty crawl, the layouts are filled with random words.
     """
     short = pages.select("html").where(F.length("html") <= sample_page_chars)
     drawn = keyed_sample(short, uniform(seed, "pages", "html"), sample_size)
     sample = [find_leaves(row.html) for row in drawn.collect()]
-    labelled = [(leaves, [_is_marked_as_main(leaf) for leaf in leaves]) for leaves in sample]
+    unambiguous = (leaves for leaves in sample if not any(map(_is_hinted_in_article, leaves)))
+    labelled = [(leaves, [*map(_is_marked_as_main, leaves)]) for leaves in unambiguous]
     labelled = [(leaves, labels) for leaves, labels in labelled if any(labels)]
 
     rng = Random(seed)
@@ -59,7 +67,8 @@ def main_text(html: Column | str, labeller: BiLstm) -> Column:
 
     Character references are decoded and white space within a block becomes one space. Pages of any
     length and with any faults in their markup are read whole, each row on its own. A null or empty
-    page, and one without main text, gives the empty string.
+    page, and one without main text, gives the empty string. Repeated rows, other columns and an
+    empty table need no rule.
     """
     return text_function("main_text", partial(_extract, labeller=labeller), "string")(html)
 
@@ -75,6 +84,11 @@ def _extract(htmls: list[bytes], labeller: BiLstm) -> list[str]:
     ]
 
 
+def _is_hinted_in_article(leaf: Leaf) -> bool:
+    roles = leaf.element.roles
+    return bool(roles & ROLE_BITS["article"] and roles >> len(ROLE_BITS))
+
+
 def _is_marked_as_main(leaf: Leaf) -> bool:
     """Whether the leaf lies in an article, and in no other kind of part. A title may be framed."""
     allowed = ROLE_BITS["main"] | (ROLE_BITS["header"] if leaf.element.tag == "h1" else 0)
@@ -110,7 +124,7 @@ def _vectors(pages: Sequence[list[Leaf]]) -> np.ndarray:
             texts.append(leaf.text.encode())
             depth_before = element.depth
 
-    widths = [len(BLOCK_TAGS), len(BLOCK_TAGS), len(ROLE_BITS), len(ROLE_BITS)]
+    widths = [len(BLOCK_TAGS), len(BLOCK_TAGS), ROLE_SET_BITS, ROLE_SET_BITS]
     sets = zip(np.array(paths, np.int64).reshape(-1, 4).T, widths, strict=True)
     bits = [(members[:, None] >> np.arange(width)).astype(np.uint8) & 1 for members, width in sets]
     parts = [*bits, np.array(shapes).reshape(-1, 7), _hashed_words(texts)]

@@ -1,7 +1,8 @@
 """Training pages with known answers, made by setting real paragraphs in random layouts.
 
 A crawl doesn't say which blocks are main text. These pages do, and they range from semantic markup
-over telling class names to bare `div`s, where only a block's surroundings give it away.
+over telling class names to bare `div`s, where only a block's surroundings give it away. Main
+text comes under misleading names too, so that a hint alone never decides.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from emberline.llm.extraction.leaves import ROLE_WORDS, Leaf, find_leaves
 
 # A private-use character that marks main text until the page has been cut into leaves.
 _MAIN = chr(0xE000)
+# Stands for any word that turns a name into a hint.
+_TOPIC = "anything"
 
 _SEMANTIC_TAGS = {
     "article": "article",
@@ -53,7 +56,7 @@ class _Layout:
     """One page's way of marking up its parts."""
 
     def __init__(self, paragraphs: Sequence[str], rng: Random):
-        self._paragraphs, self._rng = paragraphs, rng
+        self._paragraphs, self._rng, self._is_in_article = paragraphs, rng, False
         self._semantic_share = rng.choice([0.0, 0.5, 1.0, 1.0])
         self._named_share = rng.choice([0.0, 0.7, 1.0, 1.0, 1.0])
         # Page builders put each paragraph in boxes of its own.
@@ -62,7 +65,9 @@ class _Layout:
     def page(self) -> str:
         """The whole page."""
         column = self._some(0.15, self._menu, self._advert, self._notice)
+        self._is_in_article = True
         column += self._article() if self._chance(0.95) else ""
+        self._is_in_article = False
         column += self._some(0.3, self._sharing, self._advert, self._sidebar, self._comments)
         if self._chance(0.4):
             column = self._part("main", column)
@@ -91,16 +96,27 @@ class _Layout:
         body = self._some(0.3, self._insert) + self._paragraph()
         for _ in range(self._rng.choice([0, 1, 2, 3, 5, 8, 14])):
             body += self._paragraph() if self._chance(0.75) else self._insert()
+        unmarked = "article" if self._paragraph_boxes else None
+        role = self._rng.choice(["article", "article", "article", "main", "main", unmarked])
+        if self._chance(0.6 if role and self._named_share == 1 else 0.1):
+            body += "".join(self._section() for _ in range(self._rng.randint(1, 4)))
+            body += self._some(0.3, self._paragraph)
         if self._chance(0.25):
             body = self._rng.choice([self._part("main", body), f"<section>{body}</section>"])
         if self._named_share == 1:
             body += self._some(0.2, self._sidebar, self._sharing, self._footer, self._comments)
         if self._named_share == 1 and self._chance(0.15):
             return self._part("main", title + self._part("article", body))
-        unmarked = "article" if self._paragraph_boxes else None
-        role = self._rng.choice(["article", "article", "article", "main", "main", unmarked])
         return self._part(role, title + body) if role else self._nested(title + body)
 
+    def _section(self) -> str:
+        """A titled part of the article, whose name happens to have a word for some other part."""
+        role = self._rng.choice([*ROLE_WORDS])
+        text = self._paragraph() + self._some(0.3, self._paragraph, self._insert, self._paragraph)
+        title = self._block(_MAIN + self._words(self._rng.choice([3, 8])), "h2", "h2", "h3", "h4")
+        tag = self._rng.choice(["section", "div"])
+        return f'<{tag} id="{role}-{_TOPIC}">{title}{text}</{tag}>'
+
     def _paragraph(self) -> str:
         text = self._words(self._rng.choice([3, 40, 400, 400, 400, 400]))
         link = f" {self._link(4)} " if self._chance(0.2) else ""
@@ -154,8 +170,6 @@ class _Layout:
         return self._part("notice", self._block(self._say("notice", 50), "p", "span") + button)
 
     def _advert(self) -> str:
-        if self._named_share == 1 and self._chance(0.2):
-            return f'<span class="ad">{self._say("advert", 40)}</span>'
         return self._part("advert", self._block(self._say("advert", 40), "a", "p", "span"))
 
     def _form(self) -> str:
@@ -184,12 +198,18 @@ class _Layout:
         name = ROLE_WORDS[role].split()[0] if self._chance(self._named_share) else ""
         if name and self._chance(0.15):
             name = self._rng.choice([f"post-{name}", f"{name}-content"])
+        elif name and not self._passes_for_a_section(inner) and self._chance(0.3):
+            name = f"{name}-{_TOPIC}"
         elif name and self._chance(0.1):
             inner = f'<div class="content">{inner}</div>'
         tag = self._rng.choice(["div", "div", "div", "section", "td"])
         part = f'<{tag} class="{name}">{self._nested(inner)}</{tag}>'
         return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
+    def _passes_for_a_section(self, inner: str) -> bool:
+        """Whether nothing but a plain name could tell a part from the article around it."""
+        return self._is_in_article and "<h" in inner and "<a>" not in inner
+
     def _nested(self, inner: str) -> str:
         return _boxed(inner, self._rng.choice([0, 0, 0, 0, 1, 2]))
 

@@ -25,6 +25,8 @@ ROLE_WORDS = {
     "hidden": "hidden",
 }
 ROLE_BITS = {role: 1 << at for at, role in enumerate(ROLE_WORDS)}
+# A set of roles has a bit for each role, and above those one for each hint at a role.
+ROLE_SET_BITS = 2 * len(ROLE_BITS)
 
 _ALL_ROLES = sum(ROLE_BITS.values())
 _TAG_BITS = {tag: 1 << at for at, tag in enumerate(BLOCK_TAGS)}
@@ -33,13 +35,24 @@ _WORD_BITS = {word: ROLE_BITS[role] for role in ROLE_WORDS for word in ROLE_WORD
 # A name that starts with one of these words tells an element's state or topic, not what it is for:
 # `has-sidebar`, `tag-social`, `overflow-hidden`.
 _QUALIFIERS = {"category", "has", "no", "overflow", "tag", "topic", "with", "without"}
+# Words for the boxes of a layout. With any others, as in `social-impact`, a name is only a hint.
+_BOX_WORDS = set(
+    """area bar block body bottom box buttons column container global inner item left links list
+    page panel posts primary right section site slot thread top unit wrap wrapper""".split()
+)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that hold running text, in which a custom element is inline.
+_PHRASING = _HEADINGS | {"p", "pre", "caption", "figcaption", "dt", "summary", "label"}
+_CONTENT = ROLE_BITS["article"] | ROLE_BITS["main"]
+_UNREAD = ROLE_BITS["hidden"] | ROLE_BITS["advert"]
 
 # Inline elements that have no content and no end tag.
 _VOID_TAGS = {"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "wbr"}
 # Elements whose content is never text of the page, with the pattern of their end tag.
 _SKIPPED = {
     tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
-    for tag in "iframe noscript script select style svg template textarea title".split()
+    for tag in """audio canvas iframe noscript object script select style svg template textarea
+        title video""".split()
 }
 # The open elements that a start tag ends without an end tag. Any block ends a paragraph.
 _ENDED_BY = {
@@ -59,6 +72,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -105,8 +119,9 @@ def find_leaves(html: str, start_tags: StartTags | None = None) -> list[Leaf]:
     """The page's blocks in order, with references decoded and white space made single spaces.
 
     Any string is a page: stray end tags are ignored, and what is left open ends with the page.
-    Inline elements never cut a block. One that holds all of a block's text lends it its roles, and
-    the text of a hidden one is left out. Sharing `start_tags` among pages only saves time.
+    Inline elements never cut a block, and nor do custom ones within text. One that holds all of a
+    block's text lends it its roles, unless it is code. The text of one that is hidden or an advert
+    is left out. Sharing `start_tags` among pages only saves time.
     """
     page = _Page(StartTags() if start_tags is None else start_tags)
     done = 0
@@ -120,7 +135,7 @@ def find_leaves(html: str, start_tags: StartTags | None = None) -> list[Leaf]:
                 done = _SKIPPED[tag].search(html, done).end()
         elif tag in ("html", "body", "hr"):
             page.end_leaf()
-        elif tag in _TAG_BITS or "-" in tag:
+        elif tag in _TAG_BITS or "-" in tag and not page.is_inline(tag, bool(is_end)):
             page.end_leaf()
             if is_end:
                 page.close(tag)
@@ -146,13 +161,19 @@ class _Page:
         self._element = Element()
         self._inline: list[tuple[str, int]] = []
         self._is_in_link = False
-        self._open_tags = Counter()
+        self._open_tags, self._open_inline = Counter(), Counter()
         self._pieces: list[str] = []
         self._link_chars = self._ended = 0
         self._lent_roles = _ALL_ROLES
 
+    def is_inline(self, custom_tag: str, is_end: bool) -> bool:
+        if is_end:
+            return self._open_inline[custom_tag] > 0
+        has_text = self._lent_roles != _ALL_ROLES
+        return has_text or self._element.tag in _PHRASING
+
     def add_text(self, raw: str) -> None:
-        if not raw or (roles := self._inline_roles()) & ROLE_BITS["hidden"]:
+        if not raw or (roles := self._inline_roles()) & _UNREAD:
             return
         self._pieces.append(unescape(raw))
         if chars := len(self._pieces[-1].strip()):
@@ -187,15 +208,18 @@ class _Page:
 
     def open_inline(self, tag: str, attributes: str) -> None:
         self._is_in_link |= tag == "a"
-        self._inline.append((tag, self._inline_roles() | self._start_tags[tag, attributes]))
-        self._open_tags[tag] += 1
+        own = self._start_tags[tag, attributes]
+        if self._open_tags["pre"] or self._open_inline["code"]:
+            own &= ROLE_BITS["hidden"]
+        self._inline.append((tag, self._inline_roles() | own))
+        self._open_inline[tag] += 1
 
     def close_inline(self, tag: str) -> None:
         self._is_in_link &= tag != "a"
         closed = None
-        while self._open_tags[tag] and closed != tag:
+        while self._open_inline[tag] and closed != tag:
             closed, _ = self._inline.pop()
-            self._open_tags[closed] -= 1
+            self._open_inline[closed] -= 1
 
     def _inline_roles(self) -> int:
         return self._inline[-1][1] if self._inline else 0
@@ -208,13 +232,25 @@ class _Page:
 
 
 def _roles(tag: str, attributes: str) -> int:
-    words = tag.split("-")
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            for parts in map(_NAME_WORD.findall, value.split()):
-                if parts and parts[0].lower() not in _QUALIFIERS:
-                    words += parts
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            words.append("hidden")
-    return sum({_WORD_BITS.get(word.lower(), 0) for word in words})
+    roles = _named_roles(tag.split("-"))
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute = attribute.lower()
+        # Ids are often made from titles: a heading's says nothing, and a section's is a hint.
+        if attribute in ("class", "role", "itemprop") or attribute == "id" and tag not in _HEADINGS:
+            for name in value.strip("\"'").split():
+                is_title = (attribute, tag) == ("id", "section") and name != "comments"
+                roles |= _named_roles([*map(str.lower, _NAME_WORD.findall(name))], is_title)
+                roles |= ROLE_BITS["hidden"] * ((attribute, name) == ("class", "hidden"))
+        elif attribute == "hidden" or attribute == "style" and _NOT_SHOWN.search(value):
+            roles |= ROLE_BITS["hidden"]
+    return roles
+
+
+def _named_roles(words: list[str], is_title: bool = False) -> int:
+    """The roles that a name states or, if it may as well name a topic, those that it hints at."""
+    if not words or words[0] in _QUALIFIERS:
+        return 0
+    roles = sum({_WORD_BITS.get(word, 0) for word in words}) & ~ROLE_BITS["hidden"]
+    if not is_title and all(word in _WORD_BITS or word in _BOX_WORDS for word in words):
+        return roles
+    return roles & _CONTENT | (roles & ~_CONTENT) << len(ROLE_BITS)

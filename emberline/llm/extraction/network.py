@@ -123,7 +123,7 @@ def train(
     examples: Sequence[tuple[np.ndarray, np.ndarray]],
     seed: int,
     hidden: int = 32,
-    updates: int = 700,
+    updates: int = 1400,
     batch_size: int = 24,
 ) -> BiLstm:
     """Fit a network to sequences of vectors and their 0/1 labels, by Adam with weight decay."""

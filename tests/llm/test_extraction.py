@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pytest
@@ -61,8 +62,11 @@ def extract(spark):
         ("<table><tr><td>a<td>b<tr><td>c</table>d<script>open", ["a", "b", "c", "d"]),
         ("<div>" * 50_000 + "<b>" * 50_000 + "</i>" * 50_000 + "deep", ["deep"]),
         ("<p>a<i hidden>x<i>y</i><b>z</i>b<input hidden>c<i hidden>x<p>d", ["abc", "d"]),
+        ('<p>a<i class="hidden-xs">b</i><i class="x hidden">x</i><i id=hidden>c</i>', ["abc"]),
+        ("<x-box><p><x-time>a</x-time> b</p>c <x-tag>d</x-tag> e</x-box>f", ["a b", "c d e", "f"]),
+        ('<p>a <span class="ad">x</span>b<video><p>x</video><a class="ad-hoc">c</a>', ["a bc"]),
     ],
-    ids=["inline", "skipped", "references", "unclosed", "deep", "hidden"],
+    ids="inline skipped references unclosed deep hidden shown custom unread".split(),
 )
 def test_leaves(html, blocks):
     assert [leaf.text for leaf in find_leaves(html)] == blocks
@@ -105,6 +109,34 @@ def test_markup_that_misleads(extract):
     assert texts == dict.fromkeys(MISLEADING, "\n".join(STORY))
 
 
+def test_sections_stay_whatever_their_titles_make_of_their_names(extract):
+    titles = ["Social impact", "Legal background", "Binary search", "Related work", "Discussion"]
+    titles += ["Side effects", "Cookie recipes", "Rail links", "Market share", "Immune responses"]
+    titles += ["Ad hoc networks", "Normal form", "Hidden costs", "Foot care", "Header files"]
+    frames = [
+        '<section id="{0}"><h2>{1}</h2><p>{2}</p></section>',
+        '<h2 id="{0}">{1}</h2><p>{2}</p>',
+        '<div id="on-{0}"><h3>{1}</h3><p>{2}</p></div>',
+        '<h2>{1}</h2><pre><code><span class="hljs-comment comment">{2}</span></code></pre>',
+    ]
+    expected = {}
+    for title, frame in product(titles, frames):
+        part = frame.format(title.lower().replace(" ", "-"), title, STORY[1])
+        expected[FRAME(f"<article>{BODY}{part}</article>")] = "\n".join([*STORY, title, STORY[1]])
+    assert dict(zip(expected, extract([*expected]), strict=True)) == expected
+
+
+def test_hinted_parts_go_if_they_look_the_part(extract):
+    inside = [
+        f'<div class="jp-related"><h3>More</h3>{LINKS}</div>',
+        '<div class="dfp-ad"><a href="/buy">Cheap boats for sale.</a></div>',
+        f'<div class="share-icons">{LINKS}</div>',
+    ]
+    pages = [FRAME(f"<article>{BODY}{part}</article>") for part in inside]
+    pages.append(FRAME(f'<article>{BODY}</article><div id="vanilla-comments">{CHAT * 2}</div>'))
+    assert extract(pages) == ["\n".join(STORY)] * len(pages)
+
+
 def test_odd_pages(extract):
     long = f"<nav>{LINKS}</nav><article>{BODY * 3000}</article><footer>The end</footer>"
     pages = [None, "", f"<nav>{LINKS}</nav>", long, long]
