@@ -2,9 +2,9 @@
 
 Four detectors look for e-mail addresses, IPv4 addresses, card numbers and international phone
 numbers. They run on the text as it stands, and again after a cascade of transducers has undone
-look-alike, escaped and spaced-out characters, spelled digits and written-out "at" and "dot". Each
-transducer records its edits, through which a span of the clear text is traced back to the source's
-characters.
+look-alike, escaped and spaced-out characters, stray white space, spelled digits and written-out
+"at" and "dot". Each transducer records its edits, through which a span of the clear text is traced
+back to the source's characters.
 
 Offsets count code points from 0, and a span ends before its `end`.
 """
@@ -69,12 +69,15 @@ _ESCAPE = re.compile(r"&(?:#[0-9]{2,3}|#x[0-9a-f]{2}|commat|period|plus);|%(?:40
 _SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){5,}\S(?!\w)")
 _GAP = " {0,3}"
 _BRACKETED = re.compile(rf"{_GAP}[\[({{<]{_GAP}({_AT}|{_DOT}|[@.]){_GAP}[\])}}>]{_GAP}", _FLAGS)
+_LOOSE_SIGN = re.compile(rf"(?<!\s)(\s++)(?:{_AT}|{_DOT}|@)(?=(\s++))", _FLAGS)
 _ADDRESS = re.compile(
-    rf"(?: (?:{_DOT}) [a-z0-9-]++){{0,3}}( (?:{_AT}|@) |_at_|-at-|@)(?!(?:{_DETERMINERS}) )"
+    rf"(?: (?:{_DOT}) [a-z0-9-]++){{0,3}}( (?:{_AT}|@) |_at_|-at-| @|@ ?)(?!(?:{_DETERMINERS}) )"
     rf"(?:(?:[a-z0-9]++|-(?!at-|dot-))++(?: (?:{_DOT}|\.) |_dot_|-dot-|\.))+[a-z]{{2,}}+\b",
     _FLAGS,
 )
-_ADDRESS_SIGN = re.compile(rf"[ _-]({_AT}|{_DOT}|[@.])[ _-]", _FLAGS)
+_ADDRESS_SIGN = re.compile(rf"[ _-]({_AT}|{_DOT}|[@.])[ _-]| (@)|(@) ", _FLAGS)
+# The endings of domains that are no words, and so don't start the next sentence or end a handle.
+_DOMAIN_END = re.compile(r"[ ._-](?:com|org|net|edu|gov|info|io|co|uk|eu|fr|ca|au)\Z", _FLAGS)
 # The end of a mailbox's name that no word of prose has: "jo.li", "jo42".
 _MAILBOX = re.compile(r"[a-z](?:[._][a-z]++|[0-9]++)\Z", _FLAGS)
 _LONGEST_MAILBOX = 64
@@ -92,8 +95,8 @@ _DISGUISE_CUES = (
     r"(?-i:[^\x00-\x7f\xc0-\xff]|[0-9][OolI]|[OolI][0-9])",
     _ESCAPE.pattern,
     _BRACKETED.pattern,
-    rf"[ _-](?:{_DOT}|[@.])[ _-]",
-    rf"[ _-](?:{_AT})[ _-][a-z0-9-]*(?:\.[a-z0-9-]|@)",
+    rf"[\s\v_-](?:{_DOT}|[@.])[\s\v_-]| @|@ ",
+    rf"[\s\v_-](?:{_AT})(?:[\s\v]+|[_-])[a-z0-9-]*(?:\.[a-z0-9-]|@)",
     rf"{_NAME}[ ,.-]+(?:{_NAME}|[0-9])|[0-9][ ,.-]+{_NAME}|[0-9] - [0-9]",
 )
 # Every identifier in its clear form has one of these.
@@ -116,7 +119,8 @@ def find_personal_data(text: Column | str) -> Column:
     Each kind's matches are taken from the left without overlap. An address with a part above 255,
     a card number without 12 to 19 digits and a valid Luhn sum, and a phone number without 9 to 15
     digits are dropped. Uncovering only adds spans; a plain one stays even inside a longer one.
-    Null and empty texts have none. Each row is searched whole and on its own.
+    Null and empty texts have none. Each row is searched whole and on its own, so repeated rows,
+    other columns and an empty table need no rule.
     """
     fields = "kind: string, start: long, end: long, value: string, disguised: boolean"
     finder = _Finder()
@@ -196,7 +200,7 @@ class _Finder:
             yield text, sorted(found.values(), key=_reading_order)
 
     def _uncovered(self, source: str) -> Iterator[Identifier]:
-        by_character = (self._glyphs, _escapes, _spaced_out)
+        by_character = (self._glyphs, _escapes, _spaced_out, _white_space)
         by_word = (_bracketed, _spoken_addresses, _spoken_numbers, _digit_letters)
         steps, clear = [], source
         for transducer in (*by_character, *by_word):
@@ -230,7 +234,8 @@ def _homoglyphs() -> dict[str, str]:
 
 
 def _spoken(match: re.Match) -> _Edit:
-    return *match.span(), _SPOKEN.get(match[1].lower(), match[1])
+    word = match[match.lastindex]
+    return *match.span(), _SPOKEN.get(word.lower(), word)
 
 
 def _escapes(text: str) -> Iterator[_Edit]:
@@ -246,6 +251,12 @@ def _spaced_out(text: str) -> Iterator[_Edit]:
             yield from ((at, at + 1, "") for at in range(run.start() + 1, run.end(), 2))
 
 
+def _white_space(text: str) -> Iterator[_Edit]:
+    """Around a sign or its name, any run of spaces, tabs and line breaks is one space."""
+    gaps = {sign.span(side) for sign in _LOOSE_SIGN.finditer(text) for side in (1, 2)}
+    return ((start, end, " ") for start, end in sorted(gaps) if text[start:end] != " ")
+
+
 def _bracketed(text: str) -> Iterator[_Edit]:
     """`[at]`, `(dot)` and the like mean their sign wherever they stand."""
     return map(_spoken, _BRACKETED.finditer(text))
@@ -256,11 +267,15 @@ def _spoken_addresses(text: str) -> Iterator[_Edit]:
     for address in _ADDRESS.finditer(text):
         # "Point" is a sign only in a French address.
         is_french = address[1] == " arobase "
-        words = _ADDRESS_SIGN.finditer(text, *address.span())
-        signs = [_spoken(word) for word in words if is_french or word[1].lower() != "point"]
+        found = _ADDRESS_SIGN.finditer(text, *address.span())
+        signs = [sign for sign in found if is_french or sign[0].lower() != " point "]
+        spellings = {sign[0] for sign in signs}
+        # Prose also has "at home . Then" and "thanks @jo.li", so those need more to go by.
+        is_sure = address[1] not in (" at ", " @", "@ ") or spellings - {address[1], " . "}
+        ends_as_domain = spellings != {" at "} and _DOMAIN_END.search(address[0])
         has_mailbox = _MAILBOX.search(text, address.start() - _LONGEST_MAILBOX, address.start())
-        if len(signs) > 1 or address[1] != " at " or has_mailbox:
-            yield from signs
+        if is_sure or ends_as_domain or has_mailbox:
+            yield from map(_spoken, signs)
 
 
 def _spoken_numbers(text: str) -> Iterator[_Edit]:

@@ -21,6 +21,11 @@ DISGUISES = {
     "jo at example dot com": "jo@example.com",
     "jo dot li at example dot com": "jo.li@example.com",
     "jo @ example . com": "jo@example.com",
+    "jo @example.com": "jo@example.com",
+    "jo@ example.org": "jo@example.org",
+    "jo  at  example  dot  com": "jo@example.com",
+    "jo\tat example\r\ndot com": "jo@example.com",
+    "jo at example . net": "jo@example.net",
     "jo.li at example.com": "jo.li@example.com",
     "jo42 at example.com": "jo42@example.com",
     "jo-at-my-example-dot-com": "jo@my-example.com",
@@ -85,7 +90,7 @@ def test_disguised_spans_are_traced_to_the_source(spark):
 def test_the_search_for_cues_hides_nothing(monkeypatch):
     rng = Random(2)
     pieces = "jo|jo.li|example|.com|@| at |-at-| arroba |[at]| dot |_dot_| . | - |%40|, | |.|-|+"
-    pieces += "|1|4111|1111|202|555|.2.7|O|l|one|TWO|fünf|double five|plus | dash |о"
+    pieces += "|1|4111|1111|202|555|.2.7|O|l|one|TWO|fünf|double five|plus | dash |о|\n|at|dot"
     texts = ["".join(rng.choices(pieces.split("|"), k=9)).encode() for _ in range(30_000)]
     finder = personal_data._Finder()
     cued = list(finder.search(texts))
@@ -98,6 +103,7 @@ def test_the_search_for_cues_hides_nothing(monkeypatch):
 def test_prose_is_left_alone(spark):
     texts = ["Look at example.com", "one or two at the dot", "thanks @jo.li", "one, two, three, go"]
     texts += ["Look at this dot com boom", "We met at some point in May", "Held at gun point by"]
+    texts += ["I arrived at home . then slept", "Meet at noon . Bring food", "Look at\nexample.com"]
     assert over_texts(spark, texts, redact_personal_data) == texts
     assert over_texts(spark, ["+1 202 555 0199 Un mot"], redact_personal_data) == ["[PHONE] Un mot"]
 
