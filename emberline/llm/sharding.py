@@ -75,7 +75,11 @@ def shard_of(key: Column | str, layout: Sequence[Shard], seed: int = 0) -> Colum
 
 
 def assign_shards(
-    docs: DataFrame, layout: Sequence[Shard], seed: int = 0, tie_break: Sequence[str] = ("text",)
+    docs: DataFrame,
+    layout: Sequence[Shard],
+    seed: int = 0,
+    tie_break: Sequence[str] = ("text",),
+    laps: int = 1,
 ) -> DataFrame:
     """Add each document's `shard`, and its `slot` there, counted from 0 without gaps.
 
@@ -84,6 +88,9 @@ def assign_shards(
     shard and take consecutive slots, ordered by a hash of the `tie_break` columns. An empty table
     stays empty. Columns named `shard` or `slot` are replaced.
 
+    With several `laps`, the rows are dealt in that order to so many equal stretches of the shard.
+    Up to as many copies of a document then lie a whole stretch apart.
+
     No task gets a whole shard: slots are counted within slices of the hash range, from offsets
     that come from a pass over the ids alone. A slice that one id overfills is split further.
     """
@@ -102,11 +109,14 @@ def assign_shards(
     # One row per slice, so its size follows the shuffle width and the layout, not the corpus.
     through = F.sum("count").over(Window.partitionBy("shard").orderBy("part"))
     offsets = placed.groupBy(_SLICE).count()
-    offsets = offsets.select(*_SLICE, (through - F.col("count")).alias("offset"))
+    size = F.sum("count").over(Window.partitionBy("shard")).alias("size")
+    offsets = offsets.select(*_SLICE, (through - F.col("count")).alias("offset"), size)
 
     numbered = add_position(placed, "position", ["order", "tie", "origin"], _SLICE)
     shifted = numbered.join(F.broadcast(offsets), _SLICE, "left")
-    place = F.struct("shard", (F.col("offset") + F.col("position") - 1).alias("slot"))
+    turn = "(offset + position - 1)"
+    lap_start = f"{turn} % {laps} * (size DIV {laps}) + least({turn} % {laps}, size % {laps})"
+    place = F.struct("shard", F.expr(f"{lap_start} + {turn} DIV {laps}").alias("slot"))
     name = unused_name()
     return add_fields(shifted.select("row.*", place.alias(name)), F.col(name)).drop(name)
 

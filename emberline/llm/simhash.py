@@ -18,7 +18,7 @@ from itertools import count, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import expand_ranges
@@ -75,11 +75,18 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Keep one row, unchanged, of each of the `near_duplicate_groups`: that with the least id."""
-    leaders = _with_leaders(docs, settings).where(F.struct(*KEY) == F.col("leader"))
-    kept = docs.select(F.struct("*").alias("row"), *document_key()).join(leaders, KEY, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
-    return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    """Keep one row, unchanged, of each of the `near_duplicate_groups`: that with the least id.
+
+    The texts are joined only to the keys of what goes, so they needn't move while those are few.
+    """
+    leads = F.max(F.struct(*KEY) == F.col("leader")).alias("leads")
+    by_key = _with_leaders(docs, settings).groupBy(*KEY).agg(leads, F.count("*").alias("rows"))
+    surplus = stage(by_key.where(~F.col("leads") | (F.col("rows") > 1)).drop("rows"))
+    keyed = docs.select(F.struct("*").alias("row"), *document_key())
+    kept = lookup(keyed, surplus, KEY, "left_anti")
+    if not (repeated := surplus.where("leads")).isEmpty():
+        kept = kept.union(lookup(keyed, repeated, KEY, "left_semi").dropDuplicates(KEY))
+    return kept.select("row.*")
 
 
 def fingerprint_links(points: DataFrame, settings: SimHash, refinements: int = 0) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial, reduce
+from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from emberline.functions.draws import uniform
 from emberline.llm.mixing import Mix, mix_sources, named_weights, plan_mix
 from emberline.llm.queries import MIX, source_mixing
 from tests.compare import assert_same_table
@@ -45,6 +49,44 @@ def test_every_size_keeps_its_chance_and_reruns_agree(spark):
     assert not plan_mix(docs, replace(mix, seed=1)).exceptAll(plan).isEmpty()
 
 
+def test_the_plan_equals_targets_and_trades_made_one_at_a_time(spark):
+    rng, weights = Random(2), {"a": 5, "b": 2, "c": 1}
+    given = [(at, "w " * rng.randint(1, 90), rng.choice("abbccc")) for at in range(900)]
+    docs = corpus(spark, given)
+    path = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", F.hash("text", "source")), 1)
+    draws = F.array(*(uniform(0, f"trade-{level}", path) for level in (0, 1)))
+    rows = sorted(docs.select(path, "doc_id", F.length("text") / 2, "source", draws).collect())
+    sizes = {source: sum(row[2] for row in rows if row.source == source) for source in weights}
+
+    targets, left = {}, 1.5 * sum(sizes.values())
+    for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
+        share = left * weights[source] / sum(w for s, w in weights.items() if s not in targets)
+        targets[source] = min(share, 2 * sizes[source])
+        left -= targets[source]
+    rates = {source: targets[source] / sizes[source] for source in weights}
+    copies = {row.doc_id: int(rates[row.source]) for row in rows}
+
+    def trade(level: int, held: tuple, other: tuple) -> tuple:
+        total = held[1] + other[1]
+        most, least = min(total, held[0][2]), total - min(total, other[0][2])
+        held_gains = other[0][4][level] * (most - least) < held[1] - least
+        gainer, loser = (held[0], other[0]) if held_gains else (other[0], held[0])
+        if total < gainer[2]:
+            return gainer, total
+        copies[gainer.doc_id] += 1
+        return loser, total - gainer[2]
+
+    for source in (source for source, rate in rates.items() if rate % 1):
+        units = [(row, row[2] * (rates[source] % 1)) for row in rows if row.source == source]
+        nodes = groupby(units, lambda unit: unit[0][0] >> 56)
+        last, mass = reduce(partial(trade, 0), [reduce(partial(trade, 1), n) for _, n in nodes])
+        copies[last.doc_id] += 2 * mass >= last[2]
+
+    plan = plan_mix(docs, MIX).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
+    assert {row.doc_id: row.copies for row in plan} == copies
+
+
 def test_copies_of_odd_rows(spark):
     rows = [*[(1, "a b", "kept")] * 2, (None, "c " * 200_000, "kept"), (2, None, "kept")]
     rows += [(3, "", "empty"), (4, "d", None), (1, "a b", "unwanted")]

@@ -1,12 +1,15 @@
 """Balance, movement and slots of the hash tree."""
 
+import math
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from emberline.llm.queries import tree_sharding
@@ -31,6 +34,50 @@ def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark):
         assert np.bincount(after) == pytest.approx(KEYS / (newest + 1), rel=0.1)
 
 
+def shard_by_plain_descent(key: int, layout: list[Shard]) -> int:
+    def mixed(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def draw(key: int, purpose: str, node: tuple) -> float:
+        salt = xxhash.xxh64_intdigest(f"{purpose}:{'/'.join(map(str, node))}".encode())
+        return ((mixed(key ^ salt) >> 12) + 0.5) / 2**52
+
+    shards = {(shard.region, shard.rack, shard.number): shard for shard in layout}
+
+    def wait(key: int, node: tuple) -> float:
+        capacity = sum(s.capacity for path, s in shards.items() if path[: len(node)] == node)
+        return -math.log(draw(key, "wait", node)) / capacity
+
+    def first_acceptance(key: int, region: tuple) -> tuple[float, int]:
+        node = region
+        for depth in (1, 2):
+            children = {path[: depth + 1] for path in shards if path[:depth] == node}
+            node = min(children, key=partial(wait, key))
+        if draw(key, "take", node) * shards[node].capacity < shards[node].weight:
+            return wait(key, region), node[2]
+        later, number = first_acceptance(mixed(key), region)
+        return wait(key, region) + later, number
+
+    return min(first_acceptance(key % 2**64, region) for region in {p[:1] for p in shards})[1]
+
+
+def test_every_key_lands_where_a_plain_descent_takes_it(spark):
+    layout = [replace(shard, capacity=1 + shard.number % 3) for shard in even_layout(21)]
+    placed = spark.range(500).select(F.xxhash64(F.lit(0), "id"), shard_of("id", layout)).collect()
+    assert [shard for _, shard in placed] == [shard_by_plain_descent(k, layout) for k, _ in placed]
+
+
+def test_laps_set_copies_apart_and_leave_no_gaps(spark):
+    docs = documents(spark, [(at, "text") for at in range(200) for _ in range(1 + at % 3)])
+    placed = assign_shards(docs, even_layout(4), laps=3).select("doc_id", "shard", "slot")
+    for _, shard in placed.toPandas().sort_values("slot").groupby("shard"):
+        assert list(shard.slot) == list(range(len(shard)))
+        assert shard.groupby("doc_id").slot.diff().min() >= len(shard) // 3 - 1
+
+
 def test_shares_follow_the_weights(spark):
     layout = [
         Shard(0, "east", "a", 1, 1),

@@ -40,7 +40,9 @@ def test_fingerprints(spark):
     assert found == list(map(plain_simhash, texts))
 
 
-@pytest.mark.parametrize("distance, tile, refinements", [(4, 4096, 0), (4, 16, 1), (3, 16, 0)])
+@pytest.mark.parametrize(
+    "distance, tile, refinements", [(4, 4096, 0), (4, 16, 1), (3, 16, 0), (4, 64, 2), (4, 4096, 3)]
+)
 def test_the_grids_miss_no_link(spark, distance, tile, refinements):
     rng = Random(tile)
 
