@@ -65,7 +65,8 @@ def compare_versions(old: Column | str, new: Column | str, cells: int = CELLS) -
     - `removed`, `added`: the sorted digests of the paragraphs that only one version has
     - `likeness`: the share of all their paragraphs that both have; 1 if neither has any
 
-    A null text is empty. Each row is compared on its own.
+    A null text is empty. Each row is compared on its own, so repeated rows, other columns and an
+    empty table need no rule.
     """
     _require_cells(cells)
     result = f"struct<old_fingerprint: string, new_fingerprint: string, cells: int, {_CHANGES}>"

@@ -6,14 +6,16 @@ The folder holds `documents`, `labels`, `benchmark` and `pages` as Parquet.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.llm.blocks import prefer_small_batches
 from emberline.llm.decontamination import measure_contamination
 from emberline.llm.documents import add_fields, staged_result
 from emberline.llm.extraction.labeller import fit_labeller, main_text
+from emberline.llm.fingerprints import compare_versions
 from emberline.llm.license_rules import RULES
 from emberline.llm.licenses import scan_licenses
 from emberline.llm.mixing import Mix, cyclic_weights, plan_mix
 from emberline.llm.personal_data import KINDS, find_personal_data
-from emberline.llm.repeats.dedup import remove_repeats
+from emberline.llm.repeats.dedup import remove_repeats, repeat_groups
 from emberline.llm.search import rank_documents
 from emberline.llm.sharding import assign_shards, even_layout, shard_of
 from emberline.llm.simhash import near_duplicate_groups
@@ -33,7 +35,8 @@ _BASE_PHRASES = ("mit license", "apache license", "general public license")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables, in a session that is set up for work on texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -43,6 +46,29 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_corpus_table(spark, data_dir), labels)
 
 
+def version_likeness(versions: DataFrame) -> DataFrame:
+    """Fingerprint each row's `text`, and compare it with its `edited` text and its `next_text`."""
+    compared = versions.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        compare_versions("text", "edited").alias("to_edited"),
+        compare_versions("text", "next_text").alias("to_next"),
+    )
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.col("to_edited.old_fingerprint").alias("fingerprint"),
+        F.col("to_edited.new_fingerprint").alias("edited_fingerprint"),
+        F.col("to_edited.likeness").alias("near_edited"),
+        F.col("to_next.likeness").alias("near_next"),
+        F.size("to_edited.removed").alias("paragraphs_removed"),
+        F.size("to_edited.added").alias("paragraphs_added"),
+        "to_edited.cells",
+    )
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes from earlier, and a digest of what is left."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -55,6 +81,11 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of each string of 100 bytes or more that repeats and can't be extended."""
+    return repeat_groups(read_corpus_table(spark, data_dir))
+
+
 def tree_sharding(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """The manifest of the sharded corpus, with where each document would go with one more shard."""
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))

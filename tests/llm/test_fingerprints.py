@@ -6,8 +6,12 @@ from random import Random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from emberline.llm.fingerprints import CELLS, compare_fingerprints, compare_versions, fingerprint
+from emberline.llm.neighbours import with_next_text
+from emberline.llm.queries import version_likeness
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, over_texts, prose
 
 
@@ -79,3 +83,20 @@ def test_no_rows_and_bad_sizes(spark):
     assert compared(spark, []) == []
     with pytest.raises(ValueError):
         fingerprint("text", cells=10)
+
+
+def test_each_document_is_compared_with_the_next(spark):
+    rows = [(7 * at - 900, lines(range(at, at + 3 + at % 4))) for at in range(1000)]
+    rows += [rows[0], (rows[500][0], "another"), (None, "last"), (8000, None), (8001, "")]
+    rows += [(8002, lines(range(20_000)))]
+    ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
+    expected = []
+    for (doc_id, text), (_, following) in pairwise([*ordered, ordered[0]]):
+        ours, theirs = (set((part or "").splitlines()) for part in (text, following))
+        likeness = len(ours & theirs) / len(ours | theirs) if ours or theirs else 1.0
+        expected.append((doc_id, len(text or ""), 1.0, likeness))
+
+    versions = with_next_text(documents(spark, rows)).withColumn("edited", F.col("text"))
+    compared = version_likeness(versions).select("doc_id", "n_chars", "near_edited", "near_next")
+    assert_same_rows(compared.collect(), expected)
+    assert with_next_text(documents(spark, [])).isEmpty()

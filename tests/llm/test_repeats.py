@@ -7,9 +7,11 @@ from random import Random
 
 import pytest
 
-from emberline.llm.queries import repeat_removal
+from emberline.llm.queries import maximal_repeats, repeat_removal
+from emberline.llm.repeats import shards
 from emberline.llm.repeats.dedup import SHARD_BYTES, remove_repeats, repeat_groups
 from emberline.llm.repeats.shards import deal_shards
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, sample_rows
 
 
@@ -84,13 +86,25 @@ def test_a_very_long_copy_is_sorted_in_sections(spark):
     assert kept == {1: text.encode(), 2: b"<>"}
 
 
-def test_groups_list_all_occurrences_of_maximal_repeats(spark):
+@pytest.mark.parametrize("shard_bytes, longest", [(SHARD_BYTES, 2**20), (30, 60)])
+def test_groups_list_all_occurrences_of_maximal_repeats(spark, monkeypatch, shard_bytes, longest):
+    monkeypatch.setattr(shards, "_LONGEST_FRAGMENT", longest)
     rng = Random(3)
     source = prose(rng, 30)
     texts = [source, f"({source[10:120]})", f"[{source[40:90]}]", source, f"<{source[10:70]}>"]
     parts = [prose(rng, rng.randrange(2, 8)) for _ in range(6)]
     texts += ["xyz" * 15, *parts, *("".join(rng.choices(parts, k=5)) for _ in range(15))]
-    assert found_groups(spark, texts, 24) == groups_by_brute_force(texts, 24)
+    long = prose(rng, 90)
+    texts += [long, f"<{long}>", f"{long[:300]}!", f"?{long[100:]}", "ab" * 120 + source, "ba" * 50]
+    assert found_groups(spark, texts, 24, shard_bytes) == groups_by_brute_force(texts, 24)
+
+
+def test_a_very_long_copy_is_one_group_beside_a_quote_of_it(spark):
+    text = prose(Random(2), 250_000)
+    rows = [(1, text), (1, text), (None, f"<{text}>"), (3, f"[{text[500_000:500_400]}]"), (4, None)]
+    quoted = {(1, 500_000, 400, 3, *place) for place in [(1, 500_000), (3, 1), (None, 500_001)]}
+    copied = {(1, 0, len(text), 2, *place) for place in [(1, 0), (None, 1)]}
+    assert_same_rows(repeat_groups(documents(spark, rows)).collect(), quoted | copied)
 
 
 def test_a_repeat_that_is_dealt_over_shards_is_joined_again(spark):
@@ -112,3 +126,16 @@ def test_sample(spark, tiny_dir):
         for (doc_id, text), (runs, kept) in removed_by_brute_force(rows, 100).items()
     }
     assert set(map(tuple, repeat_removal(spark, tiny_dir).collect())) == expected
+
+
+def test_the_samples_groups_cover_just_what_is_removed(spark, tiny_dir):
+    texts = dict(sample_rows(tiny_dir, "documents", "doc_id", "text"))
+    later = defaultdict(set)
+    groups = maximal_repeats(spark, tiny_dir).collect()
+    for first_id, first_start, length, _, doc_id, start in groups:
+        first = texts[first_id].encode()[first_start : first_start + length]
+        assert texts[doc_id].encode()[start : start + length] == first
+        if (doc_id, start) != (first_id, first_start):
+            later[doc_id].update(range(start, start + length))
+    for (doc_id, _), (runs, _) in removed_by_brute_force(texts.items(), 100).items():
+        assert later[doc_id] == {at for run in runs for at in range(*run)}
