@@ -8,6 +8,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, table
 
+LABELS = "doc_id long, toxic int"
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -16,7 +18,7 @@ def run(spark, tmp_path):
         docs.write.parquet(f"{tmp_path}/documents.parquet")
         benchmark = table(spark, items, "item_id long, text string")
         benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
-        table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+        table(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
         result = corpus_pipeline.run(spark, str(tmp_path))
         assert result.columns == docs.columns
         return result.collect()
@@ -44,5 +46,36 @@ def test_each_stage_takes_effect(run):
     assert len({(row.shard, row.slot) for row in result}) == len(result)
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("toxicity", [1, 1, 2, 3, 4, 5, None]),
+        ("near_duplicates", [1, 3, 5, 6]),
+        ("decontamination", [1, 1, 2, 3, 4, 6, None]),
+        ("mixing", [1, 1, 2, 3, 4, None] * 2 + [5, 5, 6]),
+        ("sharding", [1, 1, 2, 3, 4, 5, 6, None]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name, kept):
+    rng = Random(2)
+    text, item = prose(rng, 50), prose(rng, 20)
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, "a"), (None, text, "a"), (3, None, "a")]
+    rows += [(4, "", "a"), (5, item, "b"), (6, prose(rng, 100_000) + ". You stupid idiot!", None)]
+    docs = documents(spark, rows, ", source string")
+    folder = {
+        "documents": docs,
+        "benchmark": table(spark, [(1, item), (None, None)], "item_id long, text string"),
+        "labels": table(spark, [(1, 0), (1, 0), (3, None), (None, 1), (6, 1)], LABELS),
+    }
+    for table_name, content in folder.items():
+        content.write.parquet(f"{tmp_path}/{table_name}.parquet")
+
+    apply = dict(corpus_pipeline.STAGES)[name]
+    result = apply(spark, docs, str(tmp_path))
+    found = result.collect()
+    assert result.columns == docs.columns and Counter(row.doc_id for row in found) == Counter(kept)
+    assert all(row[:3] in rows and row["a.b"] == row.copies == "extra" for row in found)
+
+
 def test_no_rows(run):
     assert run([], []) == []
