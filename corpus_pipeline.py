@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept, and the folder with the other tables.
 All but the last return the columns of the documents.
 
-    python corpus_pipeline.py FOLDER OUTPUT
+    python corpus_pipeline.py FOLDER OUTPUT [--redact]
 """
 
 from argparse import ArgumentParser
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.llm.decontamination import drop_contaminated
 from emberline.llm.mixing import mix_sources
+from emberline.llm.personal_data import redact_personal_data
 from emberline.llm.queries import MIX, SHARDS, read_corpus_table, toxicity_model
 from emberline.llm.sharding import assign_shards, even_layout, write_shards
 from emberline.llm.simhash import drop_near_duplicates
@@ -21,28 +22,49 @@ from emberline.storage.scratch import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model learnt from the folder's labels rejects."""
+    """Drop the documents that the model learnt from the folder's labels rejects.
+
+    Each text is judged whole and on its own, so repeated rows share their fate. Null and empty
+    texts stay. Other columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Texts are hashed whole, and null and empty ones form one group. A null id comes last, and of
+    rows that tie one stays. Other columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the folder's benchmark."""
+    """Drop the documents of which a twentieth or more comes from the folder's benchmark.
+
+    Texts are searched whole, and repeated rows share their fate. Null and empty texts stay. Other
+    columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, so that each source has its share of the words."""
+    """Leave out or repeat documents, so that each source has its share of the words.
+
+    Null is a source of its own. Null and empty texts get their source's rate rounded down, and
+    repeated rows get equal numbers of copies. No text is cut, other columns pass through, and an
+    empty table stays empty.
+    """
     return mix_sources(docs, MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard and its slot there."""
-    return assign_shards(docs, even_layout(SHARDS))
+    """Add each document's shard and its slot there. A second copy lies half a shard away.
+
+    Every row gets a slot of its own, whatever its id and text, null included. Columns named `shard`
+    or `slot` are replaced, others pass through, and an empty table stays empty.
+    """
+    return assign_shards(docs, even_layout(SHARDS), laps=MIX.max_copies)
 
 
 STAGES = [
@@ -68,8 +90,12 @@ def main() -> None:
     parser = ArgumentParser(description="From raw documents to a sharded training mix.")
     parser.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="gets a new version with one subfolder per shard")
+    parser.add_argument("--redact", action="store_true", help="write tags for personal data")
     arguments = parser.parse_args()
-    print(write_shards(run(build_session(), arguments.folder), arguments.output))
+    placed = run(build_session(), arguments.folder)
+    if arguments.redact:
+        placed = placed.withColumn("text", redact_personal_data("text"))
+    print(write_shards(placed, arguments.output))
 
 
 if __name__ == "__main__":
