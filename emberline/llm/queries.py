@@ -15,7 +15,7 @@ from emberline.llm.license_rules import RULES
 from emberline.llm.licenses import scan_licenses
 from emberline.llm.mixing import Mix, cyclic_weights, plan_mix
 from emberline.llm.personal_data import KINDS, find_personal_data
-from emberline.llm.repeats.dedup import remove_repeats, repeat_groups
+from emberline.llm.repeats.dedup import remove_repeats, repeat_series
 from emberline.llm.search import rank_documents
 from emberline.llm.sharding import assign_shards, even_layout, shard_of
 from emberline.llm.simhash import near_duplicate_groups
@@ -82,8 +82,8 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maximal_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every occurrence of each string of 100 bytes or more that repeats and can't be extended."""
-    return repeat_groups(read_corpus_table(spark, data_dir))
+    """All occurrences of each string of 100 bytes or more that repeats and can't be extended."""
+    return repeat_series(read_corpus_table(spark, data_dir))
 
 
 def tree_sharding(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.array_columns import let
-from emberline.llm.arrays import expand_ranges, merge_spans
+from emberline.llm.arrays import expand_ranges, merge_spans, run_starts
 from emberline.llm.blocks import block_bounds
 from emberline.llm.documents import KEY, attach, document_id, staged_result
 from emberline.llm.repeats.intervals import IntervalTree
-from emberline.llm.repeats.pieces import whole_repeats
+from emberline.llm.repeats.periods import Periods
+from emberline.llm.repeats.pieces import series_starts, whole_repeats
 from emberline.llm.repeats.shards import deal_shards
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
@@ -71,29 +72,40 @@ def remove_repeats(
 
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = 16 * SHARD_BYTES
+) -> DataFrame:
+    """The `repeat_series` with a row for every occurrence. Periodic text has very many."""
+    series = repeat_series(docs, min_bytes, shard_bytes)
+    return series.withColumn("start", F.explode(series_starts())).drop("period", "count")
+
+
+def repeat_series(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = 16 * SHARD_BYTES
 ) -> DataFrame:
     """Every occurrence of the maximal repeats of at least `min_bytes`.
 
-    A group is named by `first_doc_id`, `first_start` and `length`. Each of its `n_occurrences`
-    has a row with `doc_id` and `start`.
+    A group is named by `first_doc_id`, `first_start` and `length`, and has `n_occurrences`. A row
+    stands for `count` of them in `doc_id`, from `start` on and `period` bytes apart. The count is 1
+    and the period 0, except in text that repeats itself within half of `min_bytes`.
 
     Passages that overlap one another are sorted together. If their distinct text exceeds
     `shard_bytes`, their repeats are found in pieces and joined again, which gives the same result.
-    Periodic text and large groups of near copies can have far more occurrences than bytes.
+    A large group of near copies can have far more occurrences than bytes.
     """
 
     def compute() -> DataFrame:
         fragments = deal_shards(docs, min_bytes, shard_bytes, for_listing=True).fragments
-        columns = f"first {_PLACE}, first_offset long, length long, digest binary, offset long"
-        found = _read_shards(fragments, min_bytes, _all_occurrences, columns)
+        columns = f"""first {_PLACE}, first_offset long, length long, digest binary, offset long,
+            period long, count long"""
+        read = partial(_all_occurrences, min_bytes=min_bytes)
+        found = _read_shards(fragments, min_bytes, read, columns)
         places = fragments.select("digest", *KEY, "start", "is_piece").distinct()
         first = F.col("first").withField("start", F.col("first.start") + F.col("first_offset"))
         start = F.col("start") + F.col("offset")
         placed = found.join(places, "digest").withColumns({"first": first, "start": start})
-        occurrences = stage(placed.select("first", "length", *KEY, "start", "is_piece"))
+        occurrences = stage(placed.drop("digest", "first_offset", "offset"))
 
         whole, group = occurrences.where("NOT is_piece"), ["first", "length"]
-        counts = stage(whole.groupBy(group).agg(F.count("*").alias("n_occurrences")))
+        counts = stage(whole.groupBy(group).agg(F.sum("count").alias("n_occurrences")))
         joined = whole_repeats(docs, occurrences.where("is_piece"), min_bytes)
         return reduce(DataFrame.union, map(_as_listed, [lookup(whole, counts, group), *joined]))
 
@@ -108,6 +120,8 @@ def _as_listed(occurrences: DataFrame) -> DataFrame:
         "n_occurrences",
         document_id(F.col("doc")).alias("doc_id"),
         "start",
+        F.when(F.col("count") > 1, F.col("period")).otherwise(0).alias("period"),
+        "count",
     )
 
 
@@ -185,13 +199,22 @@ def _later_occurrences(fragments: pa.StructArray, tree: IntervalTree) -> Iterato
     yield batch.take(np.unique(tree.fragment[cut > 0]))
 
 
-def _all_occurrences(fragments: pa.StructArray, tree: IntervalTree) -> Iterator[pa.RecordBatch]:
-    """Each repeat's first place and length, with each offset at which a fragment holds it."""
+def _all_occurrences(
+    fragments: pa.StructArray, tree: IntervalTree, min_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Each repeat's first place and length, with each series of it that a fragment holds."""
+    by_fragment, columns = np.argsort(tree.fragment), np.zeros((3, len(tree.fragment)), np.int64)
+    for own in np.split(by_fragment, np.flatnonzero(run_starts(tree.fragment[by_fragment])))[1:]:
+        text = fragments.field("bytes")[tree.fragment[own[0]]].as_py()
+        columns[:, own] = Periods.of(text, tree.offset[own], min_bytes)
+    periods = Periods(*columns)
+
     found = [(r.length, r.earliest, r.leaves.start, r.leaves.stop) for r in tree.maximal_repeats()]
     length, earliest, low, high = np.array(found, np.int64).reshape(-1, 4).T
     for first, last in block_bounds(high - low, _OCCURRENCES_AT_ONCE):
         repeat, leaf = expand_ranges(low[first:last], high[first:last])
-        repeat, leaf = repeat[~tree.is_copy[leaf]] + first, leaf[~tree.is_copy[leaf]]
+        begins = (periods.behind[leaf] < length[first:last][repeat]) & ~tree.is_copy[leaf]
+        repeat, leaf = repeat[begins] + first, leaf[begins]
         yield pa.record_batch(
             {
                 "first": fragments.field("first").take(tree.fragment[earliest[repeat]]),
@@ -199,5 +222,7 @@ def _all_occurrences(fragments: pa.StructArray, tree: IntervalTree) -> Iterator[
                 "length": length[repeat],
                 "digest": fragments.field("digest").take(tree.fragment[leaf]),
                 "offset": tree.offset[leaf],
+                "period": periods.period[leaf],
+                "count": periods.counts(leaf, length[repeat]),
             }
         )

@@ -3,88 +3,115 @@
 A shard's interval tree sees a repeat only as far as its own fragments reach. Still, wherever a
 maximal repeat occurs, one piece starts at its start and one ends at its end. So every span from a
 start to an end is named by a hash of its bytes, and equal spans are tested for diversity with their
-true neighbours. Spans are tried in rounds of growing length, and a start takes part in the next
-round only while its span still occurs behind different bytes.
+true neighbours. Spans are tried in rounds of growing length. A start or an end takes part in the
+next round only while its longest span still has different neighbours on that side.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from emberline.llm.arrays import expand_ranges
+from emberline.llm.blocks import block_bounds
 from emberline.llm.documents import KEY, document_key
+from emberline.llm.repeats.periods import Periods
 from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
 
-_GROWTH = 8
-# Stands for the byte before or after a text, which equals no other.
-_EDGE = -1
-_SPAN = pa.schema(
-    {
-        "doc": pa.int64(),
-        "variant": pa.int32(),
-        "start": pa.int64(),
-        "length": pa.int64(),
-        "name": pa.binary(),
-        "before": pa.int32(),
-        "after": pa.int32(),
-    }
-)
+_GROWTH = 4
+_SPANS_AT_ONCE = 2**16
+# A neighbour that equals no other: the edge of a text, or bytes that differ within a series.
+_UNLIKE = -1
+_SPAN = """doc long, variant int, start long, length long, period long, count long,
+    name binary, before short, after short"""
+
+
+def series_starts() -> Column:
+    """The starts of all occurrences in the row's series."""
+    last = F.col("start") + F.col("period") * (F.col("count") - 1)
+    return F.sequence("start", last, F.greatest("period", F.lit(1)))
 
 
 def whole_repeats(docs: DataFrame, pieces: DataFrame, min_bytes: int) -> Iterator[DataFrame]:
-    """Tables of the repeats' occurrences, from the key, `start` and `length` of the pieces'.
+    """Tables of the repeats' series of occurrences, from those of the pieces.
 
-    A row has those columns, the repeat's `first` place, and its `n_occurrences`.
+    A series has a document's key, a `start`, `length`, `period` and `count`. In the result it also
+    has the repeat's `first` place and its `n_occurrences`.
     """
-    marks = pieces.groupBy(*KEY).agg(
-        F.collect_set("start").alias("starts"),
-        F.sort_array(F.collect_set(F.col("start") + F.col("length"))).alias("ends"),
-    )
+    marks = _marks(pieces.withColumns({"opens": F.lit(True), "closes": F.lit(True)}))
     texts = docs.select(*document_key(), F.col("text").cast("binary").alias("bytes"))
-    marks, shortest = stage(marks), min_bytes
+    shortest = limit = min_bytes
     while not marks.isEmpty():
-        limit = shortest * _GROWTH
-        texts = stage(lookup(texts.drop("starts"), marks, KEY, "inner").dropDuplicates(KEY))
-        cut = partial(_name_spans, shortest=shortest, limit=limit)
-        spans = stage(texts.mapInArrow(cut, from_arrow_schema(_SPAN)))
+        texts = stage(lookup(texts.select(*KEY, "bytes"), marks, KEY, "inner").dropDuplicates(KEY))
+        cut = partial(_name_spans, min_bytes=min_bytes, shortest=shortest, limit=limit)
+        spans = stage(texts.mapInArrow(cut, _SPAN))
         groups = spans.groupBy("name").agg(
             F.min(F.struct(*KEY, "start")).alias("first"),
-            F.count("*").alias("n_occurrences"),
+            F.sum("count").alias("n_occurrences"),
             _differ("before").alias("opens"),
             _differ("after").alias("closes"),
         )
-        found = stage(lookup(spans, stage(groups.where("opens")), "name", "inner"))
-        yield found.where(F.col("closes") & (F.col("length") < limit))
-        longer = found.where(F.col("length") == limit).groupBy(*KEY)
-        marks, shortest = stage(longer.agg(F.collect_list("start").alias("starts"))), limit
+        found = stage(lookup(spans, stage(groups.where("opens OR closes")), "name", "inner"))
+        yield found.where(f"opens AND closes AND length < {limit}")
+        longest = found.where(F.col("length") == limit)
+        marks, shortest, limit = _marks(longest), limit, limit * _GROWTH
+
+
+def _marks(series: DataFrame) -> DataFrame:
+    """Per document, the `starts` of the spans that open and the `ends` of those that close."""
+    start, end = F.col("start"), F.col("start") + F.col("length")
+    by_document = series.withColumn("start", F.explode(series_starts())).groupBy(*KEY)
+    starts = F.collect_set(F.when(F.col("opens"), start))
+    ends = F.sort_array(F.collect_set(F.when(F.col("closes"), end)))
+    return stage(by_document.agg(starts.alias("starts"), ends.alias("ends")))
 
 
 def _differ(neighbour: str) -> Column:
     least = F.min(neighbour)
-    return (F.count("*") > 1) & ((least == _EDGE) | (least != F.max(neighbour)))
+    return (F.sum("count") > 1) & ((least == _UNLIKE) | (least != F.max(neighbour)))
 
 
 def _name_spans(
-    batches: Iterator[pa.RecordBatch], shortest: int, limit: int
+    batches: Iterator[pa.RecordBatch], min_bytes: int, shortest: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for spans in batched((s for row in rows for s in _spans(row, shortest, limit)), 2**16):
-        yield pa.record_batch([*zip(*spans, strict=True)], schema=_SPAN)
+    """The spans between marks from `shortest` bytes to below `limit`, and those of just `limit`."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        starts, ends = np.array(row["starts"]), np.array(row["ends"])
+        periods = Periods.of(row["bytes"], starts, min_bytes)
+        low = np.searchsorted(ends, starts + np.clip(periods.behind + 1, shortest, limit))
+        high = np.searchsorted(ends, starts + limit)
+        for first, last in block_bounds(high - low, _SPANS_AT_ONCE):
+            at, end = expand_ranges(low[first:last], high[first:last])
+            yield _named(row, starts, periods, at + first, ends[end] - starts[at + first])
 
+        starts = np.union1d(starts, ends - limit)
+        starts = starts[(starts >= 0) & (starts + limit <= len(row["bytes"]))]
+        periods = Periods.of(row["bytes"], starts, min_bytes)
+        at = np.flatnonzero(periods.behind < limit)
+        yield _named(row, starts, periods, at, np.full(len(at), limit))
 
-def _spans(row: dict, shortest: int, limit: int) -> Iterator[tuple]:
-    """The spans between marks from `shortest` bytes to below `limit`, and those of just `limit`."""
-    text, ends = memoryview(row["bytes"]), row["ends"]
-    for start in row["starts"]:
-        tried = ends[bisect_left(ends, start + shortest) : bisect_left(ends, start + limit)]
-        for end in tried + [start + limit] * (start + limit <= ends[-1]):
-            name = xxhash.xxh3_128_digest(text[start:end])
-            around = (text[at] if 0 <= at < len(text) else _EDGE for at in (start - 1, end))
-            yield row["doc"], row["variant"], start, end - start, name, *around
+
+def _named(
+    row: dict, starts: np.ndarray, periods: Periods, at: np.ndarray, length: np.ndarray
+) -> pa.RecordBatch:
+    start, period, count = starts[at], periods.period[at], periods.counts(at, length)
+    text = memoryview(row["bytes"])
+    around = np.append(np.frombuffer(text, np.uint8), np.int16(_UNLIKE))
+
+    def neighbour(place: np.ndarray) -> np.ndarray:
+        of_last = around[place + period * (count - 1)]
+        return np.where(around[place] == of_last, of_last, np.int16(_UNLIKE))
+
+    bounds = zip(start.tolist(), (start + length).tolist(), strict=True)
+    names = pa.array((xxhash.xxh3_128_digest(text[low:high]) for low, high in bounds), pa.binary())
+    key = {"doc": np.int64(row["doc"]), "variant": np.int32(row["variant"])}
+    return pa.record_batch(
+        {name: np.full(len(start), value) for name, value in key.items()}
+        | {"start": start, "length": length, "period": period, "count": count, "name": names}
+        | {"before": neighbour(start - 1), "after": neighbour(start + length)}
+    )

@@ -132,10 +132,11 @@ def test_the_samples_groups_cover_just_what_is_removed(spark, tiny_dir):
     texts = dict(sample_rows(tiny_dir, "documents", "doc_id", "text"))
     later = defaultdict(set)
     groups = maximal_repeats(spark, tiny_dir).collect()
-    for first_id, first_start, length, _, doc_id, start in groups:
+    for first_id, first_start, length, _, doc_id, begin, period, count in groups:
         first = texts[first_id].encode()[first_start : first_start + length]
-        assert texts[doc_id].encode()[start : start + length] == first
-        if (doc_id, start) != (first_id, first_start):
-            later[doc_id].update(range(start, start + length))
+        for start in (begin + period * step for step in range(count)):
+            assert texts[doc_id].encode()[start : start + length] == first
+            if (doc_id, start) != (first_id, first_start):
+                later[doc_id].update(range(start, start + length))
     for (doc_id, _), (runs, _) in removed_by_brute_force(texts.items(), 100).items():
         assert later[doc_id] == {at for run in runs for at in range(*run)}
