@@ -155,8 +155,9 @@ def _read_shards(fragments: DataFrame, min_bytes: int, read: _Reader, columns: s
         F.min(place).alias("first"),
         (F.min(place) != F.max(place)).alias("is_copied"),
     )
+    # Ranges are cut by the running count of fragments, so large shards don't meet by chance.
     shards = (
-        distinct.repartition("shard")
+        distinct.repartitionByRange("shard")
         .groupBy("shard")
         .agg(
             F.collect_list(F.struct("digest", "bytes", "first", "is_copied")).alias("fragments"),
