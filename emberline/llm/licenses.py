@@ -30,7 +30,8 @@ def scan_licenses(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
     - `labels`: their distinct labels, sorted
     - `score`: their highest confidence, or 0
 
-    Null and empty texts have no words and no matches. Each row is scanned on its own.
+    Null and empty texts have no words and no matches. Each row is scanned on its own, so repeated
+    rows, other columns and an empty table need no rule.
     """
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     spaced = F.regexp_replace(F.concat_ws("", F.lit(" "), lowered, F.lit(" ")), _SEPARATORS, " ")
