@@ -20,6 +20,7 @@ from emberline.llm.toxicity.scoring import (
     score_terms,
     toxicity,
 )
+from emberline.operators.joins import lookup
 from emberline.operators.samples import keyed_sample
 from emberline.storage.scratch import job_scratch, stage
 
@@ -72,7 +73,7 @@ def _learn_slurs(sample: DataFrame) -> dict[str, float]:
         slurs[entry] = (toxic + _PRIOR_VOTES * KNOWN_SLUR_WEIGHT) / (toxic + clean + _PRIOR_VOTES)
     toxic_texts = sample.where(F.col("toxic") == 1).withColumn("name", F.xxhash64("text"))
     found = toxic_texts.mapInArrow(_list_entries, "name long, entry string, count long")
-    uses = stage(found.join(candidates, "entry"))
+    uses = stage(lookup(found, candidates, "entry", "inner"))
 
     while winners := _winners(uses, taken).collect():
         for *_, entry, toxic, clean in sorted(winners, reverse=True):
@@ -97,9 +98,9 @@ def _winners(uses: DataFrame, taken: Collection[str]) -> DataFrame:
         is_open &= ~F.concat(F.left(entry, F.lit(length)), F.lit("*")).isin(stems)
     ballots = uses.withColumn("vote", vote).where(is_open)
 
-    # An entry has at most one ballot per text of the sample.
-    support = F.sum("vote").over(Window.partitionBy("entry"))
-    standing = ballots.withColumn("support", support).where(_suffices(F.col("support")))
+    totals = ballots.groupBy("entry", "clean").agg(F.sum("vote").alias("support"))
+    supported = stage(totals.where(_suffices(F.col("support"))).drop("clean"))
+    standing = lookup(ballots, supported, "entry", "inner")
     merit = (F.col("support") * _precision(F.col("support")) ** 2).alias("merit")
     choice = F.struct(merit, F.length(entry).alias("length"), entry, "toxic", "clean")
     backed = standing.groupBy("name").agg(
