@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
+from functools import cache
+from time import monotonic, sleep
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _ACTIONS_AT_ONCE = 16
+_OBSERVATION_SECONDS = 60
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,13 +74,17 @@ def observed(table: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[
     observation = Observation()
 
     def value() -> Any:
-        try:
-            return observation.get["value"]
-        except Py4JJavaError:
-            # Spark reports nothing if it dropped that part of the plan for being empty.
-            return table.agg(aggregate).first()[0]
-
-    return table.observe(observation, aggregate.alias("value")), value
+        # The value comes as an event, which an overloaded application may drop. There is also none
+        # if that part of the plan was left out for being empty. It then takes a job of its own.
+        delivery, deadline = observation._jo.future(), monotonic() + _OBSERVATION_SECONDS
+        while not delivery.isCompleted() and monotonic() < deadline:
+            sleep(0.005)
+        if delivery.isCompleted():
+            with suppress(Py4JJavaError):
+                return observation.get["value"]
+        return table.agg(aggregate).first()[0]
+
+    return table.observe(observation, aggregate.alias("value")), cache(value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

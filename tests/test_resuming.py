@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from emberline import session
 from emberline.functions.hashes import table_checksum
 from emberline.plans import etl, ingest
 from emberline.plans.gate import REPORT
@@ -128,3 +129,9 @@ def test_an_observed_table_may_drop_out_of_the_plan(spark):
     table, total = observed(spark.range(5), F.sum("id"))
     assert table.join(spark.range(5).limit(0), "id").collect() == []
     assert total() == 10
+
+
+def test_a_value_that_is_never_delivered_is_computed_instead(spark, monkeypatch):
+    monkeypatch.setattr(session, "_OBSERVATION_SECONDS", 0.05)
+    _, total = observed(spark.range(5), F.sum("id"))
+    assert total() == 10
