@@ -1,17 +1,21 @@
 """The bytes of a WARC record (ISO 28500) and of the HTTP message inside it (RFC 9112)."""
 
 import re
+from collections import deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 # Every record starts with these bytes, but they can also stand inside one.
 RECORD_START = b"WARC/1."
+# What an archive is split at for reading. Only its true last run then keeps the closing line feed.
+SEPARATOR = b"\n" + RECORD_START
 # The field that names the row from which a record was written.
 PAGE_ID = "Page-ID"
 
 _LINE_END = b"\r\n"
 _BLANK_LINE = 2 * _LINE_END
 _FOLD = re.compile(r"\r\n[ \t]+")
+_VERSION_AND_FIELD = re.compile(rb"[01]\r\n[\w-]+:")
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -49,33 +53,51 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return format_head("WARC/1.1", {**fields, "Content-Length": len(block)}) + block + _BLANK_LINE
 
 
-def parse_records(pieces: Iterator[bytes]) -> Iterator[Record]:
-    """The records of one archive, which comes cut at every `RECORD_START`.
+def parse_records(runs: Iterator[bytes]) -> Iterator[Record]:
+    """The records of one archive, which comes as the runs between every two `SEPARATOR`s.
 
-    Stated lengths tell which cuts fell inside a record. Bytes that are no record come back as a
-    `malformed` one, and reading goes on at the next cut.
+    Stated lengths tell which `RECORD_START`s lie inside a record. Bytes that are no record come
+    back as a `malformed` one. After a length that proves wrong, reading goes back to the first
+    record that it passed over. An archive that breaks off ends with a `truncated` record.
     """
-    if (before := next(pieces, b"")).strip():
+    pieces, passed_over = _pieces(runs), deque()
+
+    def take() -> bytes | None:
+        return passed_over.popleft() if passed_over else next(pieces, None)
+
+    if (before := take()).strip():
         yield Record({}, before, "malformed")
-    for piece in pieces:
+    while (piece := take()) is not None:
         parts = [piece]
-        while _BLANK_LINE not in parts[-1] and (more := next(pieces, None)) is not None:
+        while _BLANK_LINE not in parts[-1] and (more := take()) is not None:
             parts.append(more)
         _, fields, rest = split_head(RECORD_START.join(parts))
         length = whole_number(fields.get("content-length"))
         if length is None or length < 0:
-            yield Record(fields, rest, "malformed")
+            yield Record(fields, rest, "malformed" if _BLANK_LINE in parts[-1] else "truncated")
             continue
+
         parts, size = [rest], len(rest)
-        while size < length and (more := next(pieces, None)) is not None:
+        while size < length and (more := take()) is not None:
             parts.append(more)
             size += len(RECORD_START) + len(more)
-        rest = RECORD_START.join(parts)
-        if size < length:
-            yield Record(fields, rest, "truncated")
-        else:
-            is_closed = rest.startswith(_LINE_END, length) and not rest[length:].strip()
-            yield Record(fields, rest[:length], None if is_closed else "wrong_length")
+        after = parts[-1][length - size :] if 0 < size - length <= len(parts[-1]) else b""
+        own, fault = len(parts), None
+        if not after.startswith(_LINE_END) or after.strip():
+            own = next((at for at in range(1, own) if _VERSION_AND_FIELD.match(parts[at])), own)
+            fault = "truncated" if size < length and own == len(parts) else "wrong_length"
+            passed_over.extendleft(reversed(parts[own:]))
+        yield Record(fields, RECORD_START.join(parts[:own])[:length], fault)
+
+
+def _pieces(runs: Iterator[bytes]) -> Iterator[bytes]:
+    """The archive cut at every `RECORD_START`, including one whose record was lost."""
+    run = next(runs, b"")
+    for following in runs:
+        yield from (run + b"\n").split(RECORD_START)
+        run = following
+    breaks_off = run.endswith(_BLANK_LINE[:-1])
+    yield from (run + SEPARATOR if breaks_off else run).split(RECORD_START)
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:

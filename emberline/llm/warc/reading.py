@@ -60,7 +60,7 @@ _WHOLE_FILES = {
 }
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """One row per record of the `.warc` or `.warc.gz` files at `path`, or published there.
 
     - `file`, `record_id`, `record_type`, `page_id`, `url`, `date`: from the record's first segment
@@ -73,15 +73,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Fields that a record lacks are null. A record of any length is read whole, one that is stored
     twice gives two rows, and empty archives give none.
+
+    A gzip stream that is cut or corrupt is an error. With `salvage` it gives the records before the
+    damage and a `truncated` row for the rest, or one `unreadable` row if nothing can be read. Spark
+    then treats a passing storage failure in the same way, instead of retrying the task.
     """
-    pieces = spark.read.text(current_path(spark, path), lineSep=framing.RECORD_START.decode())
-    pieces = pieces.select("_metadata.file_path", F.col("value").cast("binary"))
+    path, reader = current_path(spark, path), spark.read.option("ignoreCorruptFiles", salvage)
+    runs = reader.text(path, lineSep=framing.SEPARATOR.decode())
+    runs = runs.select("_metadata.file_path", F.col("value").cast("binary"))
     columns = from_arrow_schema(_RECORD)
     with temporary_settings(spark, _WHOLE_FILES):
-        stored = stage(pieces.mapInArrow(_parse_files, columns))
+        stored = stage(runs.mapInArrow(_parse_files, columns))
     is_segment = F.col("origin_id").isNotNull()
     joined = stage(reassemble(stored.where(is_segment)).mapInArrow(_decode_blocks, columns))
-    return _with_revisits_resolved(stored.where(~is_segment).union(joined))
+    records = _with_revisits_resolved(stored.where(~is_segment).union(joined))
+    return records.unionByName(_unreadable_files(path, stored), True) if salvage else records
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
@@ -112,6 +118,14 @@ def reassemble(segments: DataFrame) -> DataFrame:
     return whole.drop("copy")
 
 
+def _unreadable_files(path: str, stored: DataFrame) -> DataFrame:
+    """The files that hold bytes but gave no record. They are listed, not opened again."""
+    listed = stored.sparkSession.read.load(path, "binaryFile").where(F.col("length") > 0)
+    names = listed.select(F.col("_metadata.file_path").alias("file"))
+    silent = names.join(stored.select("file").distinct(), "file", "left_anti")
+    return silent.withColumn("fault", F.lit("unreadable"))
+
+
 def _with_revisits_resolved(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
@@ -144,10 +158,10 @@ def _with_revisits_resolved(records: DataFrame) -> DataFrame:
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    runs = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     return _in_batches(
         _described(file, record)
-        for file, own in groupby(pieces, itemgetter(0))
+        for file, own in groupby(runs, itemgetter(0))
         for record in framing.parse_records(map(itemgetter(1), own))
     )
 

@@ -159,6 +159,52 @@ def test_scattered_segments_are_joined_and_damage_is_named(spark, tmp_path):
     assert all(row.payload is None for row in read if row.fault)
 
 
+def parsed(archive: bytes) -> list[tuple]:
+    records = framing.parse_records(iter(archive.split(framing.SEPARATOR)))
+    return [(found.fields.get("warc-record-id"), found.fault or found.block) for found in records]
+
+
+@given(st.lists(st.lists(st.sampled_from([*DECOYS, "\n", "\r", "a: b"])).map("".join), max_size=5))
+def test_blocks_that_look_like_framing_come_back_unchanged(texts):
+    blocks = [(str(at), text.encode()) for at, text in enumerate(texts)]
+    assert parsed(b"".join(record("resource", *named) for named in blocks)) == blocks
+
+
+@pytest.mark.parametrize("stated", [3, 6, 9, 12, 40, 150, 10**12])
+def test_a_wrong_length_costs_no_other_record(stated):
+    wrong = record("resource", "wrong", b"hello").replace(b"length: 5", b"length: %d" % stated)
+    others = [("a", b"first"), ("nested", record("resource", "inner", b"x")), ("b", b"last")]
+    archive = b"".join([wrong, *(record("resource", *named) for named in others)])
+    assert parsed(archive) == [("wrong", "wrong_length"), *others]
+
+
+def test_damaged_gzip_streams_fail_unless_they_are_salvaged(spark, tmp_path):
+    blocks = [Random(at).randbytes(3000) for at in range(4)]
+    packed = [gzip.compress(record("resource", str(at), block)) for at, block in enumerate(blocks)]
+    archives = {
+        "sound": packed,
+        "cut": [*packed[:2], packed[2][:1500]],
+        "garbled": [*packed[:3], b"no gzip header", packed[3]],
+        "stub": [packed[0][:1500]],
+        "empty": [],
+    }
+    for name, parts in archives.items():
+        (tmp_path / f"{name}.a b.warc.gz").write_bytes(b"".join(parts))
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_archives(spark, str(tmp_path))
+    read = read_archives(spark, str(tmp_path), salvage=True).collect()
+    expected = {
+        "sound": blocks,
+        "cut": [*blocks[:2], "truncated"],
+        # A record is known to be over only once the next one starts.
+        "garbled": [*blocks[:2], "truncated"],
+        "stub": ["unreadable"],
+    }
+    found = Counter((Path(row.file).name.split(".")[0], row.fault or row.payload) for row in read)
+    assert found == Counter((name, value) for name, values in expected.items() for value in values)
+
+
 def test_no_pages(spark, output):
     assert read_archives(spark, write_archives(pages(spark, []), output)).isEmpty()
 
