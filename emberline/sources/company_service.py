@@ -10,7 +10,9 @@ import json
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, IncompleteRead
+from time import sleep
+from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
 
 from pyspark import cloudpickle
@@ -23,9 +25,16 @@ from emberline.schemas import COMPANY_FEED
 # Spark plans and reads in Python processes of its own, which need not be able to import this one.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The HTTP statuses with which a service asks to be tried again later.
+_BUSY = {408, 429, 500, 502, 503, 504}
+
 
 class CompanyService(DataSource):
-    """Takes `urls` as a JSON array, a `timeout` in seconds, and the ISO time `fetched_at`."""
+    """Takes `urls` as a JSON array, a `timeout` in seconds, and the ISO time `fetched_at`.
+
+    A busy service, a timeout or a broken connection gets up to `attempts` tries, with pauses that
+    double from a second. Any other failure is final.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -42,6 +51,7 @@ class _PageReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]):
         self._urls = json.loads(options["urls"])
         self._timeout = float(options.get("timeout", "20"))
+        self._attempts = int(options.get("attempts", "3"))
         # All pages share one time, so the order of the URLs decides between two that disagree.
         given = options.get("fetched_at")
         self._fetched_at = datetime.fromisoformat(given) if given else datetime.now(UTC)
@@ -55,14 +65,27 @@ class _PageReader(DataSourceReader):
             yield page_id, url, self._fetched_at, self._download(url)
 
     def _download(self, url: str) -> str | None:
-        try:
-            with urlopen(url, timeout=self._timeout) as response:
-                return response.read().decode()
-        except (OSError, HTTPException, UnicodeDecodeError):
-            return None
-
-
-def read_pages(spark: SparkSession, urls: Sequence[str], timeout: float = 20) -> DataFrame:
+        for attempt in range(1, self._attempts + 1):
+            try:
+                with urlopen(url, timeout=self._timeout) as response:
+                    return response.read().decode()
+            except (OSError, HTTPException, UnicodeDecodeError) as error:
+                if attempt == self._attempts or not _may_pass(error):
+                    break
+            sleep(2 ** (attempt - 1))
+        return None
+
+
+def _may_pass(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code in _BUSY
+    cause = error.reason if isinstance(error, URLError) else error
+    return isinstance(cause, ConnectionError | TimeoutError | IncompleteRead)
+
+
+def read_pages(
+    spark: SparkSession, urls: Sequence[str], timeout: float = 20, attempts: int = 3
+) -> DataFrame:
     """The pages at `urls`, numbered from 1. One that can't be fetched has no body.
 
     Nothing is fetched before an action, and every action fetches anew, so stage what is made from
@@ -70,4 +93,4 @@ def read_pages(spark: SparkSession, urls: Sequence[str], timeout: float = 20) ->
     """
     spark.dataSource.register(CompanyService)
     reader = spark.read.format(CompanyService.name())
-    return reader.options(urls=json.dumps(list(urls)), timeout=timeout).load()
+    return reader.options(urls=json.dumps(list(urls)), timeout=timeout, attempts=attempts).load()
