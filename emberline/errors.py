@@ -9,5 +9,9 @@ class SourceUnavailableError(RuntimeError):
     """A remote source gave no usable answer."""
 
 
+class OvertakenError(RuntimeError):
+    """Another run published in the same folder first. Running the job again mends it."""
+
+
 class ConvergenceError(RuntimeError):
     """A fit was given up before it reached its solution."""

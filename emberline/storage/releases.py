@@ -17,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from emberline.errors import OvertakenError
 from emberline.session import run_together
 from emberline.storage import files
 from emberline.storage.formats import StoredTable, write_table
@@ -76,6 +77,16 @@ def current_path(spark: SparkSession, folder: str) -> str:
     return published[-1].path if published else folder
 
 
+def require_unchanged(spark: SparkSession, folder: str, current: str) -> None:
+    """Raise unless `current` is still the `current_path`; for a job that is about to publish.
+
+    Otherwise one of two overlapping runs would be lost unnoticed, and the SQL tables might follow
+    the lost one. This is no lock: two runs that end at the very same moment can both pass.
+    """
+    if (newest := current_path(spark, folder)) != current:
+        raise OvertakenError(f"{newest} was published while this job ran, so run it again")
+
+
 def require_apart(spark: SparkSession, release: str, output: str) -> None:
     """Raise if publishing in `output` would replace the `release` that is being read."""
     if files.absolute(spark, release) == files.absolute(spark, output):

@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.storage import files
 from emberline.storage.formats import stored_table, write_table
 from emberline.storage.layouts import Layout
-from emberline.storage.releases import Release, next_version, unpublished
+from emberline.storage.releases import (
+    Release,
+    current_path,
+    next_version,
+    require_unchanged,
+    unpublished,
+)
 
 _STEPS = "_steps"
 _INPUTS = "inputs"
@@ -128,9 +134,10 @@ def resumable_release(
     """Like `new_release`, but going on with a stopped run that recorded the same inputs.
 
     They are described only if there is a run to compare with. Without `describe_inputs`, or once
-    anything else was published in `folder`, the release starts afresh.
+    anything else was published in `folder`, the release starts afresh. If that happens while the
+    block runs, it is an error.
     """
-    version = next_version(spark, folder)
+    replaced, version = current_path(spark, folder), next_version(spark, folder)
     if describe_inputs:
         inputs = cache(describe_inputs)
         for stopped in unpublished(spark, folder):
@@ -140,5 +147,6 @@ def resumable_release(
                 break
     release = ResumableRelease(spark, version.path)
     yield release
+    require_unchanged(spark, folder, replaced)
     files.write_text(spark, version.marker)
     release.attempt.remove()

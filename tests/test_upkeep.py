@@ -1,21 +1,31 @@
 """A release and its SQL tables through refreshes, stops and clean-ups."""
 
+import shutil
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.plans import etl, ingest
+from emberline.errors import OvertakenError
+from emberline.plans import etl, ingest, refresh
 from emberline.plans.audit import audit_release
 from emberline.plans.exports import publish_context_tables
 from emberline.plans.refresh import refresh_release
 from emberline.sources.tables import DataFolder
 from emberline.storage import files
 from emberline.storage.releases import new_version, versions
+from emberline.storage.resumable import resumable_release
 from emberline.storage.retention import superseded
-from emberline.storage.sql_tables import INTERVENTIONS_TABLE, OPERATIONS_TABLE, ContextTables
+from emberline.storage.scratch import scratch_path
+from emberline.storage.sql_tables import (
+    INTERVENTIONS_TABLE,
+    OPERATIONS_TABLE,
+    ContextTables,
+    attach_context_tables,
+)
 from tests import rows
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, plan_of
 from tests.rows import by_key, values
 
 
@@ -112,3 +122,67 @@ def test_every_version_that_a_table_may_point_at_is_spared(
     # A session that doesn't see the catalog goes by the markers.
     spark.sql(f"DROP DATABASE {database} CASCADE")
     assert listed() == [1, 4]
+
+
+def test_a_catalog_that_never_saw_a_release_can_attach_a_copy_of_it(
+    spark, context, database, output, tmp_path
+):
+    interventions = context[0].withColumn("a `b`.c", F.struct(F.lit([1]).alias("d e")))
+    publish_context_tables(interventions, context[1], output, database)
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    copy = Path(shutil.copytree(output, tmp_path / "reader's copy"))
+    before = {path: path.stat().st_mtime_ns for path in copy.rglob("*")}
+
+    attached = attach_context_tables(spark, str(copy))
+    assert_same_table(attached[INTERVENTIONS_TABLE], interventions)
+    assert_same_table(attached[OPERATIONS_TABLE], context[1])
+    assert all("copy" in file for file in attached[OPERATIONS_TABLE].inputFiles())
+    assert {table.name for table in spark.catalog.listTables(database)} == set(attached)
+    per_company = attached[OPERATIONS_TABLE].groupBy("company_id").count()
+    assert "Exchange" not in plan_of(per_company)
+    assert {path: path.stat().st_mtime_ns for path in copy.rglob("*")} == before
+
+
+def test_attaching_mends_a_switch_that_stopped(spark, context, database, output, monkeypatch):
+    publish_context_tables(*context, output, database)
+    changed = [context[0].union(context[0]), context[1].limit(0)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stopping_after_one_switch(patch)
+        publish_context_tables(*changed, output, database)
+    assert [table.count() for table in attach_context_tables(spark, output).values()] == [2, 0]
+    assert len(spark.catalog.listTables(database)) == 2
+
+
+def test_attaching_finds_rows_in_the_warehouse_and_needs_some(spark, context, database, output):
+    publish_context_tables(*context, fleeting := scratch_path(spark, "output"), database)
+    attached = attach_context_tables(spark, fleeting, f"{database}_other")
+    assert_same_table(attached[OPERATIONS_TABLE], context[1])
+    with pytest.raises(FileNotFoundError, match="without SQL tables"):
+        attach_context_tables(spark, output)
+
+
+def test_an_overtaken_refresh_changes_neither_the_release_nor_the_sql_tables(
+    spark, context, database, tiny_dir, output, monkeypatch
+):
+    with new_version(spark, output) as first:
+        for name in ("respondents", "companies", "interventions", "monthly_operations"):
+            DataFolder(spark, tiny_dir).read(name).write.parquet(f"{first}/{name}.parquet")
+
+    def overtake(release, tables, file_format, sql) -> None:
+        sql.write(tables.interventions, tables.operations, release.path)
+        publish_context_tables(*context, output, database)
+
+    monkeypatch.setattr(refresh, "_write_release", overtake)
+    monkeypatch.setattr(refresh._Refresh, "carry_first_flags", lambda _: None)
+    with pytest.raises(OvertakenError):
+        refresh_release(spark, f"{output}/", database=database)
+    assert [version.number for version in versions(spark, output)] == [1, 2]
+    assert_same_table(spark.table(f"{database}.{OPERATIONS_TABLE}"), context[1])
+    assert len(spark.catalog.listTables(database)) == 2
+
+
+def test_an_overtaken_main_job_publishes_nothing(spark, output):
+    with pytest.raises(OvertakenError), resumable_release(spark, output, None):
+        with new_version(spark, output) as quicker:
+            pass
+    assert [version.path for version in versions(spark, output)] == [quicker]
