@@ -202,8 +202,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def compute() -> DataFrame:
         pages = read_corpus_table(spark, data_dir, "pages")
-        records = read_archives(spark, write_archives(pages, scratch_path(spark, "archives")))
-        return records.select(
+        archives = write_archives(pages, scratch_path(spark, "archives"))
+        return read_archives(spark, archives, payloads=False).select(
             "page_id",
             "payload_bytes",
             "payload_digest",

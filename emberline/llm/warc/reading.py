@@ -9,6 +9,7 @@ decoded only then, because a segment can end anywhere within a chunk.
 import hashlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -60,7 +61,9 @@ _WHOLE_FILES = {
 }
 
 
-def read_archives(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, salvage: bool = False, payloads: bool = True
+) -> DataFrame:
     """One row per record of the `.warc` or `.warc.gz` files at `path`, or published there.
 
     - `file`, `record_id`, `record_type`, `page_id`, `url`, `date`: from the record's first segment
@@ -72,7 +75,8 @@ def read_archives(spark: SparkSession, path: str, salvage: bool = False) -> Data
       `wrong_digest` or `missing_original`
 
     Fields that a record lacks are null. A record of any length is read whole, one that is stored
-    twice gives two rows, and empty archives give none.
+    twice gives two rows, and empty archives give none. Without `payloads`, each is still decoded,
+    measured and verified, but then given as null, so that no copy of the crawl is staged.
 
     A gzip stream that is cut or corrupt is an error. With `salvage` it gives the records before the
     damage and a `truncated` row for the rest, or one `unreadable` row if nothing can be read. Spark
@@ -83,9 +87,9 @@ def read_archives(spark: SparkSession, path: str, salvage: bool = False) -> Data
     runs = runs.select("_metadata.file_path", F.col("value").cast("binary"))
     columns = from_arrow_schema(_RECORD)
     with temporary_settings(spark, _WHOLE_FILES):
-        stored = stage(runs.mapInArrow(_parse_files, columns))
-    is_segment = F.col("origin_id").isNotNull()
-    joined = stage(reassemble(stored.where(is_segment)).mapInArrow(_decode_blocks, columns))
+        stored = stage(runs.mapInArrow(partial(_parse_files, payloads=payloads), columns))
+    is_segment, decode = F.col("origin_id").isNotNull(), partial(_decode_blocks, payloads=payloads)
+    joined = stage(reassemble(stored.where(is_segment)).mapInArrow(decode, columns))
     records = _with_revisits_resolved(stored.where(~is_segment).union(joined))
     return records.unionByName(_unreadable_files(path, stored), True) if salvage else records
 
@@ -157,23 +161,24 @@ def _with_revisits_resolved(records: DataFrame) -> DataFrame:
     )
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_files(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
     runs = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    return _in_batches(
+    rows = (
         _described(file, record)
         for file, own in groupby(runs, itemgetter(0))
         for record in framing.parse_records(map(itemgetter(1), own))
     )
+    return _in_batches(rows, payloads)
 
 
-def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _in_batches(_decoded(row) for batch in batches for row in batch.to_pylist())
+def _decode_blocks(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
+    return _in_batches((_decoded(row) for batch in batches for row in batch.to_pylist()), payloads)
 
 
-def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterable[dict], payloads: bool) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for row in rows:
-        pending.append(row)
+        pending.append(row if payloads else row | {"payload": None})
         size += len(row["file"]) + len(row["block"] or row.get("payload") or b"")
         if size >= BLOCK_BYTES:
             yield pa.RecordBatch.from_pylist(pending, _RECORD)

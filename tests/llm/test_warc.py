@@ -158,6 +158,11 @@ def test_scattered_segments_are_joined_and_damage_is_named(spark, tmp_path):
     assert [(row.status, row.n_segments) for row in read if row.record_id == "sound"] == [(404, 12)]
     assert all(row.payload is None for row in read if row.fault)
 
+    verified = read_archives(spark, str(tmp_path), payloads=False).collect()
+    assert {row.record_id: row.asDict() for row in verified} == {
+        row.record_id: row.asDict() | {"payload": None} for row in read
+    }
+
 
 def parsed(archive: bytes) -> list[tuple]:
     records = framing.parse_records(iter(archive.split(framing.SEPARATOR)))
