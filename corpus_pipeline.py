@@ -18,7 +18,8 @@ from emberline.llm.sharding import assign_shards, even_layout, write_shards
 from emberline.llm.simhash import drop_near_duplicates
 from emberline.llm.toxicity.scoring import drop_toxic
 from emberline.session import build_session
-from emberline.storage.scratch import stage
+from emberline.storage.files import OwnFolder
+from emberline.storage.scratch import job_scratch, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,11 +78,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with a Parquet table between every two."""
-    docs = read_corpus_table(spark, sf_dir)
+    """Apply the stages to the folder's documents, with a Parquet table between every two.
+
+    Each table is removed once the next is written, so there are never more than two.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir), None
     *filters, (_, last) = STAGES
-    for _, apply in filters:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in filters:
+        folder = OwnFolder(spark, scratch_path(spark, name))
+        with job_scratch(spark):
+            kept = apply(spark, docs, sf_dir)
+            kept.write.parquet(path := f"{folder.path}/documents")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(kept.schema).parquet(path), folder
     return last(spark, docs, sf_dir)
 
 

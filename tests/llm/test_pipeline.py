@@ -1,11 +1,14 @@
 """The stages together, on a corpus with known faults. The abusive text is made up for the test."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
+from emberline.storage.scratch import job_scratch, scratch_path
 from tests.llm.corpus import documents, prose, table
 
 LABELS = "doc_id long, toxic int"
@@ -26,6 +29,18 @@ def run(spark, tmp_path):
     return on
 
 
+def test_a_stage_finds_no_table_in_scratch_space_but_its_input(spark, run, monkeypatch):
+    def count_tables(spark, docs, sf_dir):
+        seen.append(len([*scratch.rglob("_SUCCESS")]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, count_tables) for name in "abcde"])
+    with job_scratch(spark):
+        seen, scratch = [], Path(urlparse(scratch_path(spark, "any")).path).parent
+        assert len(run([(1, "text", "a")], [])) == 1
+    assert seen == [0, 1, 1, 1, 1]
+
+
 def test_each_stage_takes_effect(run):
     rng = Random(1)
     item = prose(rng, 40)
