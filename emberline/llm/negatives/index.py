@@ -3,7 +3,7 @@
 The crown of the tree is grown on a bounded sample and sent to all tasks. Its leaves are cells, to
 which all rows descend, and its distance ranges are measured on all rows, so eliminating a cell is
 exact. A probe is sent only to the cells that it can't eliminate. There a task grows the rest of the
-tree from the cell's rows and searches it.
+tree from the cell's rows and searches it, label by label if the probes look for their own.
 
 A cell with too many rows or probes, such as that of a much repeated vector, is dealt into tiles.
 """
@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -170,9 +171,24 @@ def _search_tile(
     rows: pa.Table, visits: pa.Table, sphere: Sphere, shape: TreeShape, count: int, same_label: bool
 ) -> pa.Table:
     found = [np.zeros((4, 0), np.int64)]
-    if len(visits):
-        tree = Tree(sphere, rows, shape.degree, shape.leaf_rows)
-        for probes in visits.to_batches(_PROBES_AT_ONCE):
+    parts = _by_label(rows, visits, shape.leaf_rows) if same_label else [(rows, visits)]
+    for residents, visitors in parts:
+        if not (len(residents) and len(visitors)):
+            continue
+        tree = Tree(sphere, residents, shape.degree, shape.leaf_rows)
+        for probes in visitors.to_batches(_PROBES_AT_ONCE):
             probe, window, score, row = tree.run(Search(sphere, probes, count, same_label)).found()
             found.append([probes["row"].to_numpy()[probe], window, score, tree.points.ids[row]])
     return pa.table([*np.concatenate(found, axis=1)], ["row", "window", "score", "id"])
+
+
+def _by_label(rows: pa.Table, visits: pa.Table, run_rows: int) -> Iterator[tuple[pa.Table, ...]]:
+    """Cut both sides of a tile at the same labels. Rare labels share runs of about `run_rows`."""
+    cuts = np.unique(np.sort(rows["label"].to_numpy())[run_rows::run_rows])
+
+    def runs(side: pa.Table) -> list[pa.Table]:
+        side = side.sort_by("label")
+        starts = np.searchsorted(side["label"].to_numpy(), cuts).tolist()
+        return [side[low:high] for low, high in pairwise([0, *starts, len(side)])]
+
+    return zip(runs(rows), runs(visits), strict=True)

@@ -70,6 +70,13 @@ def test_odd_rows_against_brute_force(spark, mining, shape):
     assert len(assert_exact(spark, rows, 5, mining, shape)) > 500
 
 
+def test_one_common_label_among_many_rare_ones(spark):
+    rng = np.random.default_rng(3)
+    labels = np.where(rng.random(600) < 1 / 3, 7, rng.integers(-60, 60, 600)).tolist()
+    rows = [(at, rng.normal(size=5).tolist(), label) for at, label in enumerate(labels)]
+    assert len(assert_exact(spark, rows, 3, shape=TreeShape(leaf_rows=6, sample_size=40))) > 500
+
+
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     rng = np.random.default_rng(2)
     vectors = (2**29 + rng.integers(-2, 3, (80, 3))) / 256
