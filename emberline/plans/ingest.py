@@ -25,7 +25,7 @@ class Source:
 
 
 def stored_answers(spark: SparkSession, path: str) -> Source:
-    """Answers from a table, without rows of unreadable numbers. A missing column is an error."""
+    """Answers from a table, without the rows that can't be read. A missing column is an error."""
     answers, unreadable = read_answers(spark, path)
     rejected = {} if unreadable is None else {"unreadable_answers": unreadable}
     return Source(answers, ["source_row"], path, rejected)
@@ -84,8 +84,8 @@ def load_survey(spark: SparkSession, path: str, output: str) -> Release:
     """Publish an export, in any format, as the typed table `answers` with all its other columns.
 
     `respondent_id` counts the records across the files, and replaces a column of that name, which
-    becomes `respondent_id_source`. Records with an unreadable number keep their id and go to
-    `unreadable_answers`. Values aren't checked against their domains.
+    becomes `respondent_id_source`. Records with an unreadable number or of the wrong width keep
+    their id and go to `unreadable_answers`. Values aren't checked against their domains.
     """
     with job_scratch(spark):
         answers, unreadable = read_answers(spark, path, "_record")

@@ -32,7 +32,7 @@ def survey_validation_gate(spark: SparkSession, data_dir: str, strict: bool = Fa
     answers, unreadable = read_answers(spark, DataFolder(spark, data_dir).path("survey"))
     if unreadable is not None:
         faults = unreadable.select("source_row", "rejection_reason")
-        validation.require_none(faults, "some answers can't be read as numbers")
+        validation.require_none(faults, "some answers can't be read as numbers or split into fields")
     if strict:
         validation.require_valid_answers(answers)
     return validation.answer_findings(answers)

@@ -7,12 +7,14 @@ give every split its true state and the number of its first record. A second pas
 to numbered records where they lie. Only the records that are cut by a split's edge are shuffled.
 
 A quote counts only where a field starts with one, so a stray quote as in `27" screen` is just text.
+Each file has its own line ends: LF, CR LF or a lone CR.
 """
 
 import csv
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from io import StringIO
 from itertools import groupby, pairwise
 from operator import attrgetter, itemgetter
@@ -42,7 +44,12 @@ _PLAIN = r'(?:[^",][^,]*)?'
 _FIELDS = rf'(?:(?:"{_QUOTED}")?{_PLAIN},)*'
 _LEAVES_OPEN = (rf'^{_FIELDS}"{_QUOTED}$', rf'^(?:{_QUOTED}"{_PLAIN},{_FIELDS}")?{_QUOTED}$')
 
-_SUMMARY = "path string, offset long, ends_open array<boolean>, records array<long>"
+_LINE_END = re.compile(rb"\n|\r(?=[^\r\n])")
+# How much of a file's start is searched for its first line end.
+_START_BYTES, _START_LINES = 2**16, 64
+
+_SUMMARY = """
+    path string, offset long, ends_open array<boolean>, records array<long>, line_end string"""
 _PIECE = """
     file long, record long, position long, offset long, batch long, whole boolean, text binary"""
 
@@ -60,20 +67,27 @@ class _Start(NamedTuple):
 
 
 def read_csv(
-    spark: SparkSession, path: str, required: Sequence[str] = (), position: str | None = None
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = (),
+    position: str | None = None,
+    misfit: str | None = None,
 ) -> DataFrame:
     """The records of a CSV file, or of a folder of them, as text columns.
 
     Each file's own header names its columns. One that a file lacks is null there, or an error if it
-    is `required`. Blank lines are skipped. A record of the wrong width and a quote that is never
-    closed are errors. Unless the files have a column named `position`, it numbers the records from
-    1 in the order of the files' names, without the headers.
+    is `required`. Blank lines are skipped, and a quote that is never closed is an error. Unless the
+    files have a column named `position`, it numbers the records from 1 in the order of the files'
+    names, without the headers.
+
+    A record of the wrong width is an error too, unless `misfit` names a column for its whole text.
+    That column is null for all other records.
     """
     records, paths = _records(spark, path)
     headers = records.where(F.col("record") == 0).select("file", "text")
     # There is at most one header per file, and Spark holds a list of the files anyway.
     distinct = sorted(headers.groupBy("text").agg(F.min("file")).collect(), key=itemgetter(1))
-    layouts = {text: _column_names(text) for text, _ in distinct}
+    layouts = {text: _column_names(text, paths[file]) for text, file in distinct}
     for text, file in distinct:
         if absent := sorted(set(required) - set(layouts[text])):
             raise DataQualityError(f"{paths[file]} lacks required columns: {', '.join(absent)}")
@@ -85,39 +99,73 @@ def read_csv(
         number = F.array_position(F.lit(list(layouts)), F.col("text")).cast("int") - 1
         rows = lookup(rows, stage(headers.select("file", number.alias("layout"))), "file")
         layout = F.col("layout")
-    return _by_name(rows, layout, list(layouts.values()), position)
+    return _by_name(rows, layout, list(layouts.values()), position, misfit)
 
 
 def _records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The `text` of each `record` of each `file`, where 0 is the header; and the files' paths."""
-    line_end = _line_end(spark, path)
-    lines = spark.read.text(path, lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").cast("binary").alias("line"),
-    )
     with _min_splits_lock:
         # Both passes need the same splits, and by default their size follows the cores at hand.
         fixed = spark.conf.get(_MIN_SPLITS, str(spark.sparkContext.defaultParallelism))
         with temporary_settings(spark, {_MIN_SPLITS: fixed}):
-            starts = _chain(lines.mapInArrow(_summarise, _SUMMARY).collect())
-            cut = partial(_cut_records, starts=starts, line_end=line_end.encode())
-            pieces = stage(lines.mapInArrow(cut, _PIECE))
+            scans, summaries = _summarised_scans(spark, path)
+            starts = _chain(summaries)
+            cut = (_pieces(lines, starts, line_end) for line_end, lines in scans.items())
+            pieces = stage(reduce(DataFrame.union, cut))
 
     key, text = ["file", "record", "position"], F.col("text").cast("string").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "batch", text)))
-    mended = pieces.where("NOT whole").groupBy(key).agg(F.array_join(in_order["text"], line_end))
-    records = pieces.where("whole").select(*key, text).union(stage(mended.toDF(*key, "text")))
+    joined = F.call_function("array_join", in_order["text"], F.max("line_end"))
+    mended = pieces.where("NOT whole").groupBy(key).agg(joined.alias("text"))
+    records = pieces.where("whole").select(*key, text).union(stage(mended))
     paths = sorted({path for path, _ in starts})
     return records.withColumn("text", F.rtrim("text", F.lit("\r"))), paths
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """LF, with or without a CR before it, unless the first file's first line ends in a lone CR."""
+def _summarised_scans(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame], list[Row]]:
+    """The lines of all files, by the line end that parts them; and a summary of every split.
+
+    All files are first taken to end their lines as the first one does. Only if the summaries show
+    that some don't is the pass repeated, with a scan for each kind.
+    """
+
+    def summaries_of(scans: Mapping[str, DataFrame]) -> list[Row]:
+        each = (
+            lines.mapInArrow(partial(_summarise, line_end=line_end.encode()), _SUMMARY)
+            for line_end, lines in scans.items()
+        )
+        return reduce(DataFrame.union, each).collect()
+
     first = min(spark.read.text(path).inputFiles(), default="")
-    start = files.read_start(spark, first, 2**16) if first.endswith(".csv") else b""
-    unquoted = b"".join(start.split(b'"')[::2])
-    return "\r" if b"\r" in unquoted.partition(b"\n")[0].rstrip(b"\r") else "\n"
+    start = files.read_start(spark, first, _START_BYTES) if first.endswith(".csv") else b""
+    usual, other = "\r\n" if _first_line_end(start) == "\r" else "\n\r"
+    scans = {usual: _lines(spark, path, usual)}
+    summaries = summaries_of(scans)
+    if unusual := [split.path for split in summaries if split.line_end == other]:
+        differs = F.col("path").isin(unusual)
+        scans[usual] = scans[usual].where(~differs)
+        scans[other] = _lines(spark, path, other).where(differs)
+        summaries = summaries_of(scans)
+    return scans, summaries
+
+
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    return spark.read.text(path, lineSep=line_end).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("value").cast("binary").alias("line"),
+    )
+
+
+def _pieces(lines: DataFrame, starts: Mapping[tuple[str, int], _Start], line_end: str) -> DataFrame:
+    cut = partial(_cut_records, starts=starts, line_end=line_end.encode())
+    return lines.mapInArrow(cut, _PIECE).withColumn("line_end", F.lit(line_end))
+
+
+def _first_line_end(start: bytes) -> str | None:
+    """LF, with or without a CR before it, or a lone CR; None if `start` has none outside quotes."""
+    found = _LINE_END.search(b"_".join(start.split(b'"')[::2]))
+    return found and found[0].decode()
 
 
 def _chain(summaries: list[Row]) -> dict[tuple[str, int], _Start]:
@@ -134,10 +182,13 @@ def _chain(summaries: list[Row]) -> dict[tuple[str, int], _Start]:
     return starts
 
 
-def _column_names(header: str) -> list[str]:
+def _column_names(header: str, path: str) -> list[str]:
     """The header's fields. An empty or repeated one is made unique by its number."""
-    names: dict[str, str] = {}
-    for at, name in enumerate(next(csv.reader(StringIO(header, newline="")))):
+    records = csv.reader(StringIO(header, newline=""))
+    fields, names = next(records), {}
+    if any(records):
+        raise DataQualityError(f"{path} mixes line ends, so its header can't be told from its rows")
+    for at, name in enumerate(fields):
         while not name or name.lower() in names:
             name = f"{name}_c{at}"
         names[name.lower()] = name
@@ -145,14 +196,22 @@ def _column_names(header: str) -> list[str]:
 
 
 def _by_name(
-    rows: DataFrame, layout: Column, layouts: list[list[str]], position: str | None
+    rows: DataFrame,
+    layout: Column,
+    layouts: list[list[str]],
+    position: str | None,
+    misfit: str | None,
 ) -> DataFrame:
     """Split each record into fields, and pick every column from its place in the row's layout."""
     width = max(map(len, layouts))
     padded = F.concat("text", F.lit(["," * (width - len(names)) for names in layouts])[layout])
-    fields = F.from_csv(padded, ", ".join(f"_{at} string" for at in range(width)), CSV_FIELDS)
+    parsed, options = [f"_{at} string" for at in range(width)], CSV_FIELDS
+    if misfit:
+        parsed.append("misfit string")
+        options = options | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
+    fields = F.from_csv(padded, ", ".join(parsed), options)
     # Spark can't push a filter beneath a generator, so no record is parsed twice.
-    split = rows.select("position", layout.alias("layout"), F.inline(F.array(fields)))
+    split = rows.select("position", "text", layout.alias("layout"), F.inline(F.array(fields)))
 
     places = [{name.lower(): F.col(f"_{at}") for at, name in enumerate(ns)} for ns in layouts]
     columns: dict[str, Column] = {}
@@ -162,6 +221,8 @@ def _by_name(
         columns.setdefault(name.lower(), value.alias(name))
     if position:
         columns.setdefault(position.lower(), F.col("position").alias(position))
+    if misfit:
+        columns[misfit.lower()] = F.when(F.isnotnull("misfit"), F.col("text")).alias(misfit)
     return split.select(*columns.values())
 
 
@@ -202,15 +263,19 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterat
         yield split, map(itemgetter(1), own)
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator[pa.RecordBatch]:
     for (path, offset), parts in _by_split(batches):
-        is_open, records = [False, True], [0, 0]
+        is_open, records, start = [False, True], [0, 0], []
         for lines in parts:
+            if offset == 0:
+                first_lines = lines.lines[: _START_LINES - len(start)]
+                start += pc.binary_slice(first_lines, 0, _START_BYTES).to_pylist()
             for case in (False, True):
                 starts, _, leaves_open = lines.follow(is_open[case])
                 is_open[case], records[case] = leaves_open[-1], records[case] + starts.sum()
         summary = {"path": path, "offset": offset, "ends_open": is_open, "records": records}
-        yield pa.RecordBatch.from_pylist([summary])
+        own_end = _first_line_end(line_end.join(start)[:_START_BYTES])
+        yield pa.RecordBatch.from_pylist([summary | {"line_end": own_end or ""}])
 
 
 def _cut_records(

@@ -22,6 +22,8 @@ from emberline.storage.releases import current_path
 # How exports from other tools spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 
+# Holds the text of a CSV record of the wrong width, until such records are set aside.
+_MISFIT = "_emberline_misfit"
 _DECLARED = schemas.TABLES | schemas.PUBLISHED_TABLES
 _RELEASE_TABLES = (
     "enriched_respondents",
@@ -68,13 +70,14 @@ def _load(
     required: Sequence[str],
     wanted: Wanted | None = None,
     position: str | None = None,
+    misfit: str | None = None,
 ) -> DataFrame:
     """Read a table. If it has no column named `position`, that numbers its rows in file order."""
     require_path(spark, path)
     if stored := stored_table(spark, path):
         table = replace(stored, schema=_in_utc(stored.schema)).read(spark, wanted)
     elif format_of(path) == "csv":
-        table = read_csv(spark, path, required, position)
+        table = read_csv(spark, path, required, position, misfit)
     else:
         table = reader_for(spark, path).load(path)
         if TimestampNTZType() in (field.dataType for field in table.schema):
@@ -119,18 +122,24 @@ def read_answers(
     """Read an export of answers. Without a column `position`, its rows are numbered in file order.
 
     Where numbers are stored as text, the second result holds the rows in which one can't be read,
-    as they came and with a `rejection_reason`.
+    as they came and with a `rejection_reason`. It also holds the CSV records with too many or too
+    few fields, each with its whole `rejected_text`. Both kinds keep their place in the numbering.
     """
-    export = _load(spark, path, schemas.ANSWERS.names, position=position)
-    texts = [name for name, kind in export.dtypes if kind == "string"]
+    export = _load(spark, path, schemas.ANSWERS.names, position=position, misfit=_MISFIT)
+    texts = [name for name, kind in export.dtypes if kind == "string" and name != _MISFIT]
     if format_of(path) == "csv":
         export = export.withColumns({name: _unless_missing(name) for name in texts})
     schema = schemas.record(schemas.record(**{position: schemas.LONG}), schemas.ANSWERS)
-    numbers = [f for f in schema if f.name in texts and f.dataType != schemas.STRING]
-    if not numbers:
+    faults = [_unreadable(f) for f in schema if f.name in texts and f.dataType != schemas.STRING]
+    if not faults:
         return conform(export, schema, path), None
-    fault = F.coalesce(*map(_unreadable, numbers))
-    return conform(sound_rows(export, fault), schema, path), rejected_rows(export, fault)
+    if may_misfit := _MISFIT in export.columns:
+        faults.insert(0, F.when(F.isnotnull(_MISFIT), "wrong_field_count"))
+    fault = F.coalesce(*faults)
+    sound, rejected = sound_rows(export, fault), rejected_rows(export, fault)
+    if may_misfit:
+        rejected = rejected.withColumn("rejected_text", F.col(_MISFIT))
+    return conform(sound.drop(_MISFIT), schema, path), rejected.drop(_MISFIT)
 
 
 def _unless_missing(name: str) -> Column:

@@ -81,6 +81,23 @@ def test_each_file_binds_by_its_own_header_and_numbering_runs_on(spark, tmp_path
         read_csv(spark, str(tmp_path), ["a", "c"])
 
 
+@pytest.mark.parametrize("line_ends", [("\n", "\r", "\r\n", "\r"), ("\r", "\r\n", "\n", "\n")])
+def test_each_file_has_its_own_line_ends(spark, tmp_path, line_ends):
+    records = [[str(at), f"x\r{at}\ny\r\n"] for at in range(300)]
+    for name, line_end in zip(["1.csv", "2 b.csv", "3.csv", "4.csv.gz"], line_ends, strict=True):
+        content = as_csv([["a", "b"], *records], line_end)
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    with temporary_settings(spark, SMALL_SPLITS):
+        table = read_csv(spark, str(tmp_path), ["a", "b"], "at")
+    assert in_order(table) == records * 4
+
+
+def test_records_cannot_vanish_into_the_header(spark, tmp_path):
+    (tmp_path / "x.csv").write_bytes(b"\na,b\r1,2\r3,4\r")
+    with pytest.raises(DataQualityError, match=r"x\.csv mixes line ends"):
+        read_csv(spark, str(tmp_path / "x.csv"))
+
+
 @pytest.mark.parametrize(
     ("content", "message"),
     [(b'a,b\n1,2\n3,"x\n4,5\n', "never closes a quote of record 2"), (b"", "has no header")],
@@ -97,6 +114,31 @@ def test_a_record_of_the_wrong_width_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "x.csv")).collect()
 
 
+def test_records_of_the_wrong_width_are_set_aside_and_keep_their_number(spark, tmp_path, output):
+    header, sound = schemas.ANSWERS.names, list(rows.answers().values())
+    long, short = [*sound, "one\ntoo many"], ["note", *sound[:-1]]
+    (export := tmp_path / "export.csv").mkdir()
+    (export / "1.csv").write_bytes(as_csv([header, long, sound]) + b"NA\n")
+    (export / "2.csv").write_bytes(as_csv([["misfit", *header], short, ["fits", *sound]]))
+
+    loaded = ingest.load_survey(spark, str(export), output)
+    kept = by_key(loaded.read("answers"), "respondent_id", "misfit")
+    assert kept == {"RSP-000002": None, "RSP-000005": "fits"}
+    assert loaded.read("answers").columns == ["respondent_id", *header, "misfit"]
+    set_aside = loaded.read("unreadable_answers")
+    assert set(values(set_aside, "rejection_reason")) == {"wrong_field_count"}
+    assert by_key(set_aside, "respondent_id", "rejected_text") == {
+        "RSP-000001": as_csv([long], "").decode(),
+        "RSP-000003": "NA",
+        "RSP-000004": as_csv([short], "").decode(),
+    }
+
+    answers = ingest.stored_answers(spark, str(export))
+    companies = ingest.Source(rows.table(spark, "companies", [rows.company("A")]), [], "companies")
+    with pytest.raises(DataQualityError, match="unreadable_answers"):
+        etl.run_etl(answers, companies, output, options=etl.EtlOptions(strict=True))
+
+
 def test_both_jobs_number_people_by_record_and_keep_their_comments(spark, tmp_path, output):
     comments = ["día\nmás", "NA", ' said "no",\r\n\n']
     records = [[text, "own", *rows.answers(age=at).values()] for at, text in enumerate(comments)]
