@@ -9,22 +9,25 @@ from emberline.storage.releases import STREAM_CHECKPOINT, unpublished, versions
 from emberline.storage.sql_tables import versions_in_use
 
 
-def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
+def superseded(spark: SparkSession, folder: str, keep: int = 1) -> Iterator[str]:
     """The markers and subfolders, anywhere under `folder`, that may be deleted in this order.
 
     Those are replaced versions, and what stopped runs left behind before the last published one.
-    The version just before a replacing one is spared, for readers that still have it open and for a
-    stream that is about to repeat its last batch. So is every version that a SQL table may use.
+    The `keep` versions just before a replacing one are spared, for readers that still have one open
+    or attached in a catalog of their own, and for a stream that is about to repeat its last batch.
+    So is every version that a SQL table may use.
     """
+    if keep < 1:
+        raise ValueError("at least one replaced version must be kept")
     published = versions(spark, folder)
     if not published:
         for name in sorted(files.names_in(spark, folder)):
             if name != STREAM_CHECKPOINT and not files.is_file(spark, f"{folder}/{name}"):
-                yield from superseded(spark, f"{folder}/{name}")
+                yield from superseded(spark, f"{folder}/{name}", keep)
         return
 
     replacing = [at for at, version in enumerate(published) if version.label is None]
-    if replaced := published[: max(replacing, default=0)][:-1]:
+    if replaced := published[: max(replacing, default=0)][:-keep]:
         in_use = versions_in_use(spark, published)
         for version in replaced:
             if version not in in_use:

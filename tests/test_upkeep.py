@@ -62,7 +62,8 @@ def test_sql_tables_and_extra_columns_follow_every_refresh(
             assert_same_table(in_sql, data.read_whole(name))
             assert not any(path in file for path in stale for file in in_sql.inputFiles())
 
-    survey = rows.table(spark, "survey", [{"source_row": n} | rows.answers() for n in range(2)])
+    forms = [rows.answers(), rows.answers(), rows.answers(work_mode="Moon")]
+    survey = rows.table(spark, "survey", [{"source_row": n} | form for n, form in enumerate(forms)])
     extras = {"team.name": F.lit("a\nb"), "floor": F.lit(3)}
     wider = ingest.Source(survey.withColumns(extras), ["source_row"], "answers")
     companies = ingest.Source(rows.table(spark, "companies", [rows.company("A")]), [], "companies")
@@ -91,6 +92,7 @@ def test_sql_tables_and_extra_columns_follow_every_refresh(
             "RSP-7": (None, 5),
         }
     assert versions(spark, output)[0].path in superseded(spark, output)
+    assert values(release.read("rejected_answers"), "work_mode") == ["Moon"]
     assert audit_release(spark, output, f"{tmp_path}/audit").rows_of("findings") == 0
 
 
@@ -124,6 +126,18 @@ def test_every_version_that_a_table_may_point_at_is_spared(
     assert listed() == [1, 4]
 
 
+def test_tables_attached_in_another_database_keep_their_version(spark, context, database, output):
+    publish_context_tables(*context, output, database)
+    attach_context_tables(spark, output, readers := f"{database}_readers")
+    for _ in range(2):
+        publish_context_tables(*context, output, database)
+    first = versions(spark, output)[0]
+    assert list(superseded(spark, output)) == []
+    attach_context_tables(spark, output, readers)
+    assert list(superseded(spark, output)) == [first.marker, first.path]
+    assert list(superseded(spark, output, keep=2)) == []
+
+
 def test_a_catalog_that_never_saw_a_release_can_attach_a_copy_of_it(
     spark, context, database, output, tmp_path
 ):
