@@ -14,7 +14,8 @@ PAGE_ID = "Page-ID"
 
 _LINE_END = b"\r\n"
 _BLANK_LINE = 2 * _LINE_END
-_FOLD = re.compile(r"\r\n[ \t]+")
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _VERSION_AND_FIELD = re.compile(rb"[01]\r\n[\w-]+:")
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
@@ -34,13 +35,32 @@ def format_head(first_line: str, fields: Mapping[str, object]) -> bytes:
 
 
 def split_head(message: bytes) -> tuple[str, dict[str, str], bytes]:
-    """The first line of a record or an HTTP message, its fields, and all that follows them."""
+    """The first line of a record, its fields, and all that follows them."""
     head, _, rest = message.partition(_BLANK_LINE)
     first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
     fields = (line.partition(":") for line in lines)
     return first_line, {name.lower(): value.strip(" \t") for name, _, value in fields}, rest
 
 
+def split_message(message: bytes) -> tuple[int | None, dict[str, str], bytes]:
+    """The status, headers and body of an HTTP message, read as leniently as a client does.
+
+    Lines may end in a bare LF, the values of a repeated header are joined by commas, and interim
+    responses before the final one are passed over. A request has no status.
+    """
+    while True:
+        end = _HTTP_HEAD_END.search(message)
+        head, message = (message[: end.start()], message[end.end() :]) if end else (message, b"")
+        first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
+        status = whole_number(first_line.partition(" ")[2][:3])
+        if status not in range(100, 200) or not message.startswith(b"HTTP/"):
+            break
+    values: dict[str, list[str]] = {}
+    for name, _, value in (line.partition(":") for line in lines if line):
+        values.setdefault(name.strip().lower(), []).append(value.strip(" \t\r"))
+    return status, {name: ", ".join(listed) for name, listed in values.items()}, message
+
+
 def whole_number(text: str | None) -> int | None:
     """The value of a numeric field; None unless it is an integer of 64 bits."""
     digits = (text or "").removeprefix("-")

@@ -7,8 +7,9 @@ decoded only then, because a segment can end anywhere within a chunk.
 """
 
 import hashlib
-from base64 import b32encode
+from base64 import b32decode
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from emberline.llm.blocks import BLOCK_BYTES, SMALL_BATCHES
-from emberline.llm.warc import framing
+from emberline.llm.documents import sortable_id
+from emberline.llm.warc import codings, framing
 from emberline.operators.joins import lookup
 from emberline.session import temporary_settings
 from emberline.storage.releases import current_path
@@ -52,6 +54,8 @@ _RECORD = pa.schema(
 )
 _HEAD = _RECORD.names[: _RECORD.names.index("origin_id")]
 _PAYLOAD = ["payload", "payload_bytes", "payload_digest"]
+# The digest algorithms that are verified, with their sizes in bytes.
+_DIGEST_BYTES = {"md5": 16, "sha1": 20, "sha256": 32, "sha512": 64}
 
 # Record bounds can only be told from a file's start, so no file is split.
 _WHOLE_FILES = {
@@ -71,8 +75,11 @@ def read_archives(
     - `payload`, `payload_bytes`, `payload_digest`: without transfer framing, and its SHA-256 in
       hexadecimal; for a revisit those of the response whose `page_id` is in `refers_to`
     - `fault`: null, or why there is no payload: `malformed`, `truncated`, `wrong_length`,
-      `missing_segment`, `conflicting_segments`, `wrong_total_length`, `broken_chunks`,
-      `wrong_digest` or `missing_original`
+      `wrong_block_digest`, `missing_segment`, `conflicting_segments`, `wrong_total_length`,
+      `wrong_digest`, `missing_original`, or a fault of `codings.undo_codings`
+
+    A damaged segment does no harm if any file holds a sound copy of it. A revisit that names no
+    record refers to the response of the same payload digest with the least `page_id`.
 
     Fields that a record lacks are null. A record of any length is read whole, one that is stored
     twice gives two rows, and empty archives give none. Without `payloads`, each is still decoded,
@@ -99,19 +106,21 @@ def reassemble(segments: DataFrame) -> DataFrame:
 
     Copies of a segment are merged before the shuffle, so a group is as large as its record.
     """
+    is_damaged = F.isnotnull("fault")
+    number = F.when(~is_damaged, F.col("segment"))
+    part = F.when(~is_damaged, F.struct("segment", "block"))
     groups = segments.groupBy("origin_id").agg(
-        F.min_by(F.struct(*_HEAD), "segment").alias("head"),
-        F.sort_array(F.collect_set(F.struct("segment", "block"))).alias("parts"),
-        F.max_by("total_length", "segment").alias("total_length"),
-        F.min("fault").alias("fault"),
-        F.count_if(F.col("segment") == 1).alias("copies"),
+        F.min_by(F.struct(*_HEAD), F.struct("segment", is_damaged)).alias("head"),
+        F.sort_array(F.collect_set(part)).alias("parts"),
+        F.max_by("total_length", number).alias("total_length"),
+        F.min("fault").alias("damage"),
+        F.count_if(number == 1).alias("copies"),
     )
     numbers, count = F.col("parts.segment"), F.size("parts")
     is_gapless = numbers == F.sequence(F.lit(1).cast("long"), count.cast("long"))
     fault = (
-        F.when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(F.size(F.array_distinct(numbers)) < count, "conflicting_segments")
-        .when(~is_gapless | F.isnull("total_length"), "missing_segment")
+        F.when(F.size(F.array_distinct(numbers)) < count, "conflicting_segments")
+        .when(~is_gapless | F.isnull("total_length"), F.nvl("damage", F.lit("missing_segment")))
         .when(F.length("block") != F.col("total_length"), "wrong_total_length")
     )
     block = F.concat_ws("", F.col("parts.block").cast("array<string>")).cast("binary")
@@ -130,9 +139,25 @@ def _unreadable_files(path: str, stored: DataFrame) -> DataFrame:
     return silent.withColumn("fault", F.lit("unreadable"))
 
 
+def _with_original_ids(revisits: DataFrame, others: DataFrame) -> DataFrame:
+    """Find by its payload digest the original of each revisit that doesn't name one."""
+    if revisits.where(F.isnull("original_id") & F.isnotnull("stated_digest")).isEmpty():
+        return revisits
+    # Every payload has a computed digest, even if its record states none or one of another kind.
+    computed = F.concat(F.lit("sha256:"), "payload_digest")
+    digests = F.explode(F.array_compact(F.array("stated_digest", computed)))
+    sound = others.where(F.isnull("fault") & F.col("record_type").isin("response", "resource"))
+    offered = sound.select(digests.alias("stated_digest"), "page_id", "record_id")
+    first = F.min_by("record_id", F.struct(sortable_id("page_id"), "record_id"))
+    holders = stage(offered.groupBy("stated_digest").agg(first.alias("holder")))
+    found = lookup(revisits, holders, "stated_digest")
+    return stage(found.withColumn("original_id", F.nvl("original_id", "holder")).drop("holder"))
+
+
 def _with_revisits_resolved(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits, others = records.where(is_revisit), records.where(~is_revisit)
+    others = records.where(~is_revisit)
+    revisits = _with_original_ids(records.where(is_revisit), others)
     wanted = revisits.select(F.col("original_id").alias("record_id")).distinct()
     referred = lookup(others.where(F.isnull("fault")), stage(wanted), "record_id", "left_semi")
     originals = referred.groupBy(F.col("record_id").alias("original_id")).agg(
@@ -140,10 +165,12 @@ def _with_revisits_resolved(records: DataFrame) -> DataFrame:
         F.first("stated_digest").alias("original_digest"),
         *(F.first(name).alias(name) for name in _PAYLOAD),
     )
+    own, original = F.col("stated_digest"), F.col("original_digest")
+    is_comparable = F.substring_index(own, ":", 1) == F.substring_index(original, ":", 1)
     fault = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(F.isnull("payload_digest"), "missing_original")
-        .when(F.col("stated_digest") != F.col("original_digest"), "wrong_digest")
+        .when(is_comparable & (own != original), "wrong_digest")
     )
     resolved = (
         lookup(revisits.drop(*_PAYLOAD), stage(originals), "original_id")
@@ -187,7 +214,9 @@ def _in_batches(rows: Iterable[dict], payloads: bool) -> Iterator[pa.RecordBatch
 
 
 def _described(file: str, record: framing.Record) -> dict:
-    field = record.fields.get
+    field, fault = record.fields.get, record.fault
+    if not fault and _contradicts(_plain_digest(field("warc-block-digest")), record.block):
+        fault = "wrong_block_digest"
     row = {
         "file": file,
         "record_id": field("warc-record-id"),
@@ -196,11 +225,11 @@ def _described(file: str, record: framing.Record) -> dict:
         "url": field("warc-target-uri"),
         "date": field("warc-date"),
         "original_id": field("warc-refers-to"),
-        "stated_digest": field("warc-payload-digest"),
+        "stated_digest": _plain_digest(field("warc-payload-digest")),
         "is_http": field("content-type", "").lower().startswith("application/http"),
         "block": record.block,
         "n_segments": 1,
-        "fault": record.fault,
+        "fault": fault,
     }
     is_continuation = row["record_type"] == "continuation"
     if not is_continuation and field("warc-segment-number") is None:
@@ -220,23 +249,33 @@ def _decoded(row: dict) -> dict:
     if row["fault"]:
         return row
     if row["is_http"]:
-        first_line, row["headers"], payload = framing.split_head(payload)
-        row["status"] = framing.whole_number(first_line.partition(" ")[2][:3])
+        row["status"], row["headers"], payload = framing.split_message(payload)
     if row["record_type"] == "revisit":
         return row
-    if row["is_http"] and row["headers"].get("transfer-encoding", "").lower().endswith("chunked"):
-        if (payload := framing.dechunked(payload)) is None:
-            return row | {"fault": "broken_chunks"}
+    # These two answers have no body, whatever their headers say about its framing.
+    if row["is_http"] and row["status"] not in (204, 304):
+        try:
+            payload = codings.undo_codings(payload, row["headers"].get("transfer-encoding"))
+        except codings.Undecodable as fault:
+            return row | {"fault": str(fault)}
     digest = hashlib.sha256(payload).hexdigest()
     if row["stated_digest"] != f"sha256:{digest}" and _contradicts(row["stated_digest"], payload):
         return row | {"fault": "wrong_digest"}
     return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
-def _contradicts(stated: str | None, payload: bytes) -> bool:
-    """Whether a digest by a known algorithm, in base 16 or 32, is not that of `payload`."""
-    algorithm, _, value = (stated or "").lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return False
-    digest = hashlib.new(algorithm, payload).digest()
-    return value.rstrip("=") not in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))
+def _plain_digest(stated: str | None) -> str | None:
+    """A digest in lower case and, if it came in base 32, in base 16."""
+    if not stated:
+        return None
+    label, _, value = stated.lower().rstrip("=").partition(":")
+    if len(value) < 2 * _DIGEST_BYTES.get(algorithm := label.replace("-", ""), 0):
+        with suppress(ValueError):
+            value = b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
+    return f"{algorithm}:{value}"
+
+
+def _contradicts(stated: str | None, content: bytes) -> bool:
+    """Whether a `_plain_digest` by a known algorithm is not that of `content`."""
+    algorithm, _, value = (stated or "").partition(":")
+    return algorithm in _DIGEST_BYTES and value != hashlib.new(algorithm, content).hexdigest()

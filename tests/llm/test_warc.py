@@ -9,13 +9,16 @@ from hashlib import sha1, sha256
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from emberline.llm.queries import archive_round_trip
 from emberline.llm.queries_sql import ARCHIVE_ROUND_TRIP
-from emberline.llm.warc import framing
+from emberline.llm.warc import codings, framing
+from emberline.llm.warc.pages import archived_pages
 from emberline.llm.warc.reading import read_archives
 from emberline.llm.warc.writing import Archiving, write_archives
 from tests.compare import assert_same_rows
@@ -88,6 +91,8 @@ def test_odd_pages_come_back_unchanged(spark, output, layout):
     assert Counter(map(tuple, read.select(columns).collect())) == Counter(expected)
     longest = read.where("page_id = -1").first()
     assert longest.n_segments > 5 and longest.headers["transfer-encoding"] == "chunked"
+    restored = Counter(row[:3] for row in archived_pages(read).collect())
+    assert restored == Counter((page_id, url, html or "") for page_id, url, html in rows)
 
 
 def test_each_record_is_a_gzip_member_and_a_payload_is_stored_once(spark, output):
@@ -164,6 +169,85 @@ def test_scattered_segments_are_joined_and_damage_is_named(spark, tmp_path):
     }
 
 
+def test_the_habits_of_other_crawlers_and_servers_are_understood(spark, tmp_path):
+    def response(name: str, headers: str, body: bytes, **more) -> bytes:
+        return record("response", name, f"HTTP/1.1 200 OK\n{headers}\n\n".encode() + body, **more)
+
+    def with_block_digest(stored: bytes) -> bytes:
+        head, _, rest = stored.partition(b"\r\n\r\n")
+        digest = b32encode(sha1(rest[:-4]).digest())
+        return b"%b\r\nWARC-Block-Digest: SHA-1:%b\r\n\r\n%b" % (head, digest, rest)
+
+    html = "<p>d\xeda “uno”\r\n\r\n</p>"
+    plain, packed = html.encode(), gzip.compress(html.encode("cp1252"))
+    latin = "Content-Type: text/html; charset=ISO-8859-1\nContent-Encoding: gzip"
+    layered = framing.chunked(gzip.compress(plain), 7)
+    in_base_32 = f"sha1:{b32encode(sha1(packed).digest()).decode()}"
+    message = b"HTTP/1.1 100 Continue\r\n\r\nHTTP/1.1 200 OK\r\n\r\n" + plain
+    mended, spoilt = ([*map(with_block_digest, segments(n, message))] for n in ("mended", "spoilt"))
+    stored = [
+        response("latin", latin, packed, Payload_Digest=in_base_32),
+        response("layered", "Transfer-Encoding: gzip\nTransfer-Encoding: chunked", layered),
+        response("image", "Content-Type: image/png", b"\x89PNG"),
+        response("cut", latin, packed[:-12]),
+        record("response", "unchanged", CHUNKED_HEAD.replace(b"404", b"304")),
+        mended[0].replace(b"HTTP", b"HXXP"),
+        *mended,
+        spoilt[0].replace(b"HTTP", b"HXXP"),
+        *spoilt[1:],
+        record("revisit", "by_sha256", b"", Payload_Digest=f"sha256:{sha256(plain).hexdigest()}"),
+        record("revisit", "orphan", b"", Payload_Digest=f"sha1:{sha1(b'?').hexdigest()}"),
+    ]
+    seen = response("by_sha1", latin, b"", Payload_Digest=f"sha1:{sha1(packed).hexdigest()}")
+    (tmp_path / "a.warc").write_bytes(b"".join([*stored, seen.replace(b"response", b"revisit", 1)]))
+
+    records = read_archives(spark, str(tmp_path)).withColumn("html", F.lit("extra"))
+    assert {row.record_id: row.fault or row.html for row in archived_pages(records).collect()} == {
+        **dict.fromkeys(["latin", "layered", "mended", "by_sha256", "by_sha1"], html),
+        "unchanged": "",
+        "cut": "broken_compression",
+        "spoilt": "wrong_block_digest",
+        "orphan": "missing_original",
+    }
+
+
+@pytest.mark.parametrize(
+    ("header", "pack"),
+    [
+        ("gzip", gzip.compress),
+        ("deflate", zlib.compress),
+        ("Deflate", lambda body: zlib.compress(body, wbits=-15)),
+        ("br", lambda body: pa.compress(body, "brotli", asbytes=True)),
+        ("zstd, x-gzip", lambda body: gzip.compress(pa.compress(body, "zstd", asbytes=True))),
+    ],
+)
+def test_compression_is_undone_whole_or_refused(header, pack):
+    body = Random(1).randbytes(3000) + b"<p>" * 2**20
+    packed = pack(body)
+    assert codings.undo_codings(packed, header, len(body)) == body
+    with pytest.raises(codings.Undecodable, match="too_large"):
+        codings.undo_codings(packed, header, len(body) - 1)
+    with pytest.raises(codings.Undecodable, match="broken_compression"):
+        codings.undo_codings(packed[:-20], header)
+    with pytest.raises(codings.Undecodable, match="unknown_coding"):
+        codings.undo_codings(packed, f"{header}, other")
+
+
+@pytest.mark.parametrize(
+    ("text", "encoding", "content_type"),
+    [
+        ("<meta charset='Shift_JIS'>日本語", "shift_jis", "text/html"),
+        ("<meta charset=utf-8>Привет", "koi8-r", 'text/html; charset="KOI8-R"'),
+        ("<meta charset=utf-16>día", "utf-8", "text/html; charset=zlib"),
+        ("día 😀", "utf-16", "text/html; charset=latin1"),
+        ("día €", "cp1252", "text/html; charset=nonsense"),
+        ("día €", "utf-8", None),
+    ],
+)
+def test_a_page_is_read_in_its_own_encoding(text, encoding, content_type):
+    assert codings.page_text(text.encode(encoding), content_type)[0] == text
+
+
 def parsed(archive: bytes) -> list[tuple]:
     records = framing.parse_records(iter(archive.split(framing.SEPARATOR)))
     return [(found.fields.get("warc-record-id"), found.fault or found.block) for found in records]
@@ -211,7 +295,8 @@ def test_damaged_gzip_streams_fail_unless_they_are_salvaged(spark, tmp_path):
 
 
 def test_no_pages(spark, output):
-    assert read_archives(spark, write_archives(pages(spark, []), output)).isEmpty()
+    read = read_archives(spark, write_archives(pages(spark, []), output))
+    assert read.isEmpty() and archived_pages(read).isEmpty()
 
 
 @given(st.binary(max_size=200), st.integers(1, 40))
