@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.documents import document_id, sortable_id, staged_result
+from emberline.llm.documents import document_id, first_rows, sortable_id, staged_result
 from emberline.llm.negatives.index import TreeShape, VectorIndex
+from emberline.operators.joins import lookup
 from emberline.storage.scratch import stage
 
 _ANY_SCORE = 2**63 - 1
@@ -58,7 +59,7 @@ def mine_hard_negatives(
 
     def compute() -> DataFrame:
         points = stage(_points(embeddings, is_anchor, mining.scale))
-        index, anchors = VectorIndex(points, shape), points.where("is_anchor")
+        index, anchors = VectorIndex(_contenders(points, mining), shape), points.where("is_anchor")
 
         unbounded = {"lows": F.lit([-_ANY_SCORE]), "highs": F.lit([_ANY_SCORE])}
         in_order = F.sort_array(F.collect_list(F.struct("rank", "id", "score")))
@@ -100,5 +101,22 @@ def _points(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     return measured.where(F.col("square") < 2.0**62)
 
 
+def _contenders(points: DataFrame, mining: Mining) -> DataFrame:
+    """All rows but those that are outranked, for any anchor, by enough copies of themselves.
+
+    Rows of one label and vector always tie, so only those with the least ids can be returned. One
+    more than the positives is needed, since one of them may be the anchor. A much repeated vector
+    is thus scored a few times per anchor instead of once per copy, with the same result.
+    """
+    needed = max(mining.positives + 1, mining.negatives)
+    hashed = points.withColumn("hash", F.xxhash64("label", "vector"))
+    crowded = stage(hashed.groupBy("hash").count().where(F.col("count") > needed).select("hash"))
+    if crowded.isEmpty():
+        return points
+    copies, others = (lookup(hashed, crowded, "hash", how) for how in ("left_semi", "left_anti"))
+    leading = first_rows(copies, ["hash", "label", "vector"], ["id"], needed)
+    return stage(others.select(points.columns).union(leading.select(points.columns)))
+
+
 def _share(score: Column, percent: int, rounded=F.floor) -> Column:
     return rounded(score.cast("decimal(19)") * percent / 100).cast("long")

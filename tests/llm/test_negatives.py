@@ -77,6 +77,18 @@ def test_one_common_label_among_many_rare_ones(spark):
     assert len(assert_exact(spark, rows, 3, shape=TreeShape(leaf_rows=6, sample_size=40))) > 500
 
 
+def test_a_much_repeated_vector_is_scored_a_few_times_and_loses_no_triple(spark, monkeypatch):
+    indexed, build = [], VectorIndex.__init__
+
+    def count_and_build(index, points, shape) -> None:
+        indexed.append(points.count())
+        build(index, points, shape)
+
+    monkeypatch.setattr(VectorIndex, "__init__", count_and_build)
+    mined = assert_exact(spark, [(at, [1.0, 0.5], at % 2) for at in range(300)], every=1)
+    assert len(mined) == 300 * 5 * 5 and indexed == [2 * 6]
+
+
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     rng = np.random.default_rng(2)
     vectors = (2**29 + rng.integers(-2, 3, (80, 3))) / 256
