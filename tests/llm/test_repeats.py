@@ -8,8 +8,8 @@ from random import Random
 import pytest
 
 from emberline.llm.queries import maximal_repeats, repeat_removal
-from emberline.llm.repeats import shards
-from emberline.llm.repeats.dedup import SHARD_BYTES, remove_repeats, repeat_groups
+from emberline.llm.repeats import pieces, shards
+from emberline.llm.repeats.dedup import SHARD_BYTES, remove_repeats, repeat_groups, repeat_series
 from emberline.llm.repeats.shards import deal_shards
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, sample_rows
@@ -114,6 +114,47 @@ def test_a_repeat_that_is_dealt_over_shards_is_joined_again(spark):
     assert found_groups(spark, texts, 24, shard_bytes=400) == expected
 
 
+def test_repeats_that_lead_from_one_periodic_run_into_another(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_LONGEST_FRAGMENT", 60)
+    rng, words = Random(5), ["ab", "cde ", "f", "abc"]
+    texts = [
+        "".join(word * rng.randrange(1, 150 // len(word)) for word in rng.choices(words, k=3))
+        for _ in range(40)
+    ]
+    texts += [texts[0], f"<{texts[1]}>", texts[2][7:], texts[3][:-5]]
+    assert found_groups(spark, texts, 24, shard_bytes=30) == groups_by_brute_force(texts, 24)
+
+
+def test_periodic_runs_take_work_in_proportion_to_their_length(spark, monkeypatch):
+    staged = []
+
+    def counting(table, stage=pieces.stage):
+        staged.append((table := stage(table)).count())
+        return table
+
+    monkeypatch.setattr(pieces, "stage", counting)
+    monkeypatch.setattr(shards, "_LONGEST_FRAGMENT", 500)
+    texts = ["ab" * 700 + "cd" * 650, "ab" * 600 + "cd" * 750]
+    series = repeat_series(documents(spark, enumerate(texts)))
+    crossing = series.where("length = 2500").select("doc_id", "start", "n_occurrences")
+    assert_same_rows(crossing.collect(), [(0, 200, 2), (1, 0, 2)])
+    assert 0 < max(staged) < 2 * sum(map(len, texts))
+
+
+def test_marks_are_found_without_spelling_out_every_occurrence(spark):
+    # The series of a run of so many periods, which stand for five billion occurrences.
+    periods = 100_000
+    series = spark.range(50, periods).selectExpr(
+        "1L AS doc", "0 AS variant", "7L AS start", "2 * id AS length", "2L AS period"
+    )
+    series = series.selectExpr(
+        "*", f"{periods} + 1 - length DIV 2 AS count", "true AS opens", "true AS closes"
+    )
+    (marks,) = pieces._marks(series).collect()
+    assert marks.starts == [*range(7, 2 * periods - 92, 2)]
+    assert marks.ends == [*range(107, 2 * periods + 8, 2)]
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert repeat_groups(documents(spark, [(1, None)])).collect() == []
