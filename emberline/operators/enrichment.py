@@ -9,6 +9,7 @@ from emberline.operators.context import CONTEXT_MEASURES, lacks_response
 from emberline.operators.joins import lookup
 from emberline.operators.risk import add_experience_group, add_risk_flag
 from emberline.operators.tallies import CONDITION_MEANS, risk_by
+from emberline.operators.wide_rows import BucketedRows
 
 # The catalogue columns of the metrics table. A company that lacks one of them has no metrics.
 METRIC_IDENTITY = [
@@ -60,8 +61,15 @@ def company_facts(companies: DataFrame, context: DataFrame) -> DataFrame:
     return company_attributes(companies).join(context, "company_id", "full")
 
 
-def enrich(flagged: DataFrame, facts: DataFrame) -> DataFrame:
+def by_company(flagged: DataFrame) -> BucketedRows:
+    """The respondents, staged so that they can be tallied and enriched without a shuffle."""
+    return BucketedRows(flagged, ["company_id"])
+
+
+def enrich(flagged: DataFrame | BucketedRows, facts: DataFrame) -> DataFrame:
     """Add the `company_facts` of each respondent's company, in one join, and the gap."""
+    if isinstance(flagged, BucketedRows):
+        return add_intervention_gap(flagged.lookup(facts))
     return add_intervention_gap(lookup(flagged, facts, "company_id"))
 
 

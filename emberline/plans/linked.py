@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from emberline.operators import enrichment, quality
 from emberline.operators.context import company_context
 from emberline.operators.risk import flag_high_risk, risk_threshold
+from emberline.operators.wide_rows import BucketedRows
 from emberline.session import run_together
 from emberline.sources.tables import DataFolder
 from emberline.storage.scratch import stage
@@ -54,7 +55,7 @@ class LinkedTables:
     def enriched(self, threshold: float | None) -> DataFrame:
         """The analysis table: every respondent with flag, company and context."""
         flagged = enrichment.prepare_respondents(self.respondents, threshold)
-        return enrichment.enrich(flagged, self.stage_facts())
+        return enrichment.enrich(enrichment.by_company(flagged), self.stage_facts())
 
     def metrics(self, flagged: DataFrame | None = None) -> DataFrame:
         """Risk, working conditions and context of every fully described company.
@@ -65,10 +66,16 @@ class LinkedTables:
         own = enrichment.company_metrics(people, self.companies)
         return enrichment.add_context(own, self.context())
 
-    def outputs(self, metrics: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
-        """The six tables of a release, by name. The respondents must be flagged already."""
+    def outputs(
+        self, metrics: DataFrame, facts: DataFrame, people: BucketedRows | None = None
+    ) -> dict[str, DataFrame]:
+        """The six tables of a release, by name. The respondents must be flagged already.
+
+        `people` are the same respondents `by_company`, if those are at hand.
+        """
+        people = people or enrichment.by_company(self.respondents)
         return self.by_name() | {
-            "enriched_respondents": enrichment.enrich(self.respondents, facts),
+            "enriched_respondents": enrichment.enrich(people, facts),
             "company_metrics": enrichment.riskiest_first(metrics),
         }
 
@@ -78,9 +85,10 @@ class LinkedTables:
             self.companies.sparkSession, partial(risk_threshold, self.respondents), self.stage_facts
         )
         flagged = enrichment.prepare_respondents(self.respondents, threshold)
-        tallied = stage(quality.report_tally(flagged))
+        people = enrichment.by_company(flagged)
+        tallied = stage(quality.report_tally(people.rows))
         metrics = enrichment.add_context(enrichment.company_metrics(tallied, self.companies), facts)
-        outputs = replace(self, respondents=flagged).outputs(metrics, facts)
+        outputs = replace(self, respondents=flagged).outputs(metrics, facts, people)
         return Derived(outputs, tallied, threshold)
 
     def figures(

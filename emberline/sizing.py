@@ -3,14 +3,23 @@
 The checks only ever choose a plan. Every plan gives the same, complete result.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.session import temporary_settings
+
 GROUP_ROW_LIMIT = "spark.emberline.groupRowLimit"
 SMALL_INPUT_BYTES = "spark.emberline.smallInputBytes"
 BUCKET_BYTES = "spark.emberline.bucketBytes"
+TASK_ROWS = "spark.emberline.taskRows"
+
+# Up to so many folders, one task's rows make files of a useful size in each, without a shuffle.
+FOLDERS_PER_TASK = 100
 
 # What Spark states as the size of an input that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
@@ -18,6 +27,11 @@ _UNKNOWN_BYTES = 2**63 - 1
 # How often a key that just reaches the row limit is expected in the sample that looks for it.
 _SIGHTINGS_AT_LIMIT = 200
 
+_SORTABLE_SPLIT_BYTES = 24 * 2**20
+_split_lock = Lock()
+_split_users: Counter[SparkSession] = Counter()
+_split_settings: dict[SparkSession, ExitStack] = {}
+
 
 def group_row_limit(spark: SparkSession) -> int:
     """The most rows of one group that a single task takes on; larger groups are split."""
@@ -34,6 +48,39 @@ def bucket_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKET_BYTES, str(128 * 2**20)))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share `rows` that they hold in memory.
+
+    It is a power of two, so that the hash buckets of tables of different sizes nest.
+    """
+    needed = -(-rows // int(spark.conf.get(TASK_ROWS, "500000")))
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return 1 << (max(needed, cores) - 1).bit_length()
+
+
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in pieces that a task can sort in memory, where Parquet grows some twentyfold.
+
+    Blocks may overlap in several threads. The last one to end restores the session's setting.
+    """
+    with _split_lock:
+        if not _split_users[spark]:
+            usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+            short = {"spark.sql.files.maxPartitionBytes": str(min(usual, _SORTABLE_SPLIT_BYTES))}
+            _split_settings[spark] = ExitStack()
+            _split_settings[spark].enter_context(temporary_settings(spark, short))
+        _split_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _split_lock:
+            _split_users[spark] -= 1
+            if not _split_users[spark]:
+                del _split_users[spark]
+                _split_settings.pop(spark).close()
+
+
 def _small_input_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_INPUT_BYTES, str(8 * 2**20)))
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from emberline.errors import DataQualityError
 from emberline.operators.joins import lookup
 from emberline.session import temporary_settings
+from emberline.sizing import sortable_splits
 from emberline.storage import files
 from emberline.storage.formats import CSV_FIELDS
 from emberline.storage.scratch import stage
@@ -106,8 +107,9 @@ def _records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The `text` of each `record` of each `file`, where 0 is the header; and the files' paths."""
     with _min_splits_lock:
         # Both passes need the same splits, and by default their size follows the cores at hand.
+        # They are short throughout, since a write in another thread might shorten them midway.
         fixed = spark.conf.get(_MIN_SPLITS, str(spark.sparkContext.defaultParallelism))
-        with temporary_settings(spark, {_MIN_SPLITS: fixed}):
+        with temporary_settings(spark, {_MIN_SPLITS: fixed}), sortable_splits(spark):
             scans, summaries = _summarised_scans(spark, path)
             starts = _chain(summaries)
             cut = (_pieces(lines, starts, line_end) for line_end, lines in scans.items())

@@ -8,7 +8,9 @@ partitions. CSV from elsewhere is read by `sources.csv_records`.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 from emberline import schemas
 from emberline.functions.text import quoted_name
 from emberline.session import observed
-from emberline.sizing import is_small
+from emberline.sizing import FOLDERS_PER_TASK, is_small, sortable_splits
 from emberline.storage import files
 from emberline.storage.layouts import Layout, Partition
 
@@ -101,13 +103,15 @@ def write_table(table: DataFrame, path: str, layout: Layout = Layout()) -> Store
     folders = {level.name: level.folder_of(F.col(level.column)) for level in partitions}
 
     placed = plain.withColumns(folders) if folders else plain
-    if folders and not is_small(table):
-        # Otherwise every task would write to every folder. Spark splits a large folder's rows.
+    folder_count = math.prod(len(level.values) + level.buckets for level in partitions)
+    if folder_count > FOLDERS_PER_TASK and not is_small(table):
+        # Otherwise every task would write a sliver to every folder. Spark splits a large folder.
         placed = placed.hint("rebalance", *folders)
     counted, rows = observed(placed, F.count("*"))
     if order := [*folders, *layout.sort_by]:
         counted = counted.sortWithinPartitions(*order)
-    counted.write.save(path, source, partitionBy=list(folders) or None, **options)
+    with sortable_splits(table.sparkSession) if folders else nullcontext():
+        counted.write.save(path, source, partitionBy=list(folders) or None, **options)
     if folders and not rows():
         # Without any file, other readers couldn't tell the columns.
         plain.limit(0).write.save(path, source, "append", **options)

@@ -6,7 +6,7 @@ surrounding `job_scratch` block, or else when the application exits.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -15,8 +15,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.session import is_local
-from emberline.sizing import is_small
-from emberline.storage.files import OwnFolder
+from emberline.sizing import is_small, sortable_splits, task_count
+from emberline.storage.files import OwnFolder, absolute
+
+# Every task writes a file per bucket. Beyond so many, the files are too short to save any room.
+_MAX_UNSHUFFLED_BUCKETS = 1024
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 _application_folders: dict[str, str] = {}
@@ -74,6 +77,29 @@ def stage_if_large(table: DataFrame) -> DataFrame:
     return table if is_small(table) else stage(table)
 
 
+def stage_in_buckets(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stage `table` so that joins and aggregates by `key` don't shuffle it.
+
+    Spark learns of buckets only through the catalog, so the files are declared as an external table
+    for a moment. `table` is also counted, to give every bucket a task's share of the rows.
+    """
+    spark, name = table.sparkSession, f"emberline_stage_{uuid4().hex}"
+    path = absolute(spark, scratch_path(spark, "buckets"))
+    buckets = task_count(spark, table.count())
+    # A catalog may refuse the characters in a column's own name.
+    numbered = table.toDF(*(f"c{at}" for at in range(len(table.columns))))
+    by = [numbered.columns[table.columns.index(column)] for column in key]
+    if buckets > _MAX_UNSHUFFLED_BUCKETS:
+        numbered = numbered.repartition(buckets, *by)
+    try:
+        with sortable_splits(spark):
+            writer = numbered.write.bucketBy(buckets, *by)
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+        return spark.table(name).toDF(*table.columns)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
     """Stage into a folder of the job's own, and remove that folder when the block ends."""
