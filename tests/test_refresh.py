@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.operators.gathering import join_within_groups
 from emberline.plans import refresh, service
 from emberline.plans.gate import REPORT
 from emberline.plans.linked import LinkedTables
@@ -14,7 +15,9 @@ from emberline.sources.tables import DataFolder
 from emberline.storage.releases import publish, read_document, versions
 from tests import rows
 from tests.compare import assert_matches_sql, assert_same_table
-from tests.rows import by_key, values
+from tests.made_up import PEOPLE, write_crowd
+from tests.rows import by_key, frame, values
+from tests.shuffles import no_wide_shuffle
 
 
 def test_loads_in_any_order_and_a_stop_end_in_the_full_rebuild(
@@ -98,3 +101,24 @@ def test_the_catalogue_queries_need_no_respondents_beside_published_metrics(spar
     assert values(catalogue.catalog_health(spark, release), "company_metrics") == [2]
     details = catalogue.company_detail_lookup(spark, release, ids=["a", "x"])
     assert by_key(details, "requested_id", "company_id") == {"a": "A", "x": None}
+
+
+def test_joining_within_groups_equals_a_left_join(spark, as_if_large):
+    people = [(str(n), "frequent") for n in range(9)]
+    people += [("a", "A"), ("a", "A"), ("a", "B"), ("b", None), (None, "A"), ("alone", "B")]
+    flags = [("1", 1), ("a", 2), ("a", 3), ("b", 4), ("2", None), (None, 5), ("gone", 6)]
+    wide = frame(spark, "id STRING, firm STRING", people)
+    narrow = frame(spark, "id STRING, flag INT", flags)
+    joined = join_within_groups(wide, narrow, "id", "firm")
+    assert_same_table(joined, wide.join(narrow, "id", "left"))
+
+
+def test_a_refresh_does_not_shuffle_the_stored_answers(spark, tmp_path, output):
+    folder = write_crowd(tmp_path / "data")
+    sent = {"submission_id": 1, "submitted_at": rows.day(1), "received_at": rows.day(1)}
+    feeds = {"response_feed": [rows.respondent(PEOPLE) | sent]}
+    for name in ("response_feed", "company_feed", "intervention_changes"):
+        rows.table(spark, name, feeds.get(name, [])).write.parquet(f"{folder}/{name}.parquet")
+    with no_wide_shuffle(spark, PEOPLE):
+        refreshed = merges.release_refresh(spark, folder, output)
+        assert_matches_sql(refreshed, merges_sql.RELEASE_REFRESH, folder)
