@@ -16,6 +16,7 @@ from emberline.functions.text import value_for
 from emberline.operators.groups import add_position
 from emberline.operators.joins import lookup
 from emberline.operators.validation import company_roles
+from emberline.operators.wide_rows import wide_lookup
 from emberline.session import run_together
 from emberline.storage.scratch import stage, stage_if_large
 from emberline.vocabulary import RESPONDENT_SEED
@@ -102,7 +103,7 @@ class CompanyDraw:
         drawn = lookup(answers, self._pools, POOL).withColumn(
             "candidate_no", _candidate_at(uniform(seed, "company", *row_key))
         )
-        assigned = lookup(drawn, self._candidates, [*POOL, "candidate_no"])
+        assigned = wide_lookup(drawn, self._candidates, [*POOL, "candidate_no"])
         return assigned.drop("candidate_no", "_first_weight", "_weight_step").fillna(
             0, "candidate_count"
         )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -169,7 +169,8 @@ def _analyse(
     threshold: float | None,
 ) -> dict[str, Any]:
     """Pass the gate, write all that follows from the respondents, and return the gate's figures."""
-    tallied = run.stage("tally", lambda: report_tally(flagged, id_checksum=id_checksum()))
+    people = cache(partial(enrichment.by_company, flagged))
+    tallied = run.stage("tally", lambda: report_tally(people().rows, id_checksum=id_checksum()))
     metrics, ids_are_unique, _ = run_together(
         run.spark,
         lambda: run.stage("metrics", lambda: enrichment.company_metrics(tallied, catalogue)),
@@ -185,7 +186,7 @@ def _analyse(
     )
     require_publishable(figures)
 
-    outputs = tables.outputs(enrichment.add_context(metrics, facts), facts)
+    outputs = tables.outputs(enrichment.add_context(metrics, facts), facts, people())
     del outputs["respondents"]
     run_together(
         run.spark,
