@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline import sizing
 from emberline.functions.numeric import percentage_points
 from emberline.operators.company_panels import SHOWN_IDENTITY, is_shown, ranking_order
 from emberline.operators.context import intervention_summary
@@ -35,6 +36,9 @@ def risk_cube(flagged: DataFrame, companies: DataFrame) -> DataFrame:
     subtotals are made in the task that already holds its cells, after which companies simply add
     up. Roles are free text and can be countless, so a task holds either one role of a company or
     its sums over all roles. A company lies in one country, so country is rolled up last.
+
+    Spark would size those tasks by the shuffled bytes, of which the subtotals take many times as
+    much memory. So their number is set from the number of subtotals.
     """
     others = ["company_size", "work_mode", "burnout_level"]
     measures = ["respondents", "flagged", "score_sum"]
@@ -45,11 +49,15 @@ def risk_cube(flagged: DataFrame, companies: DataFrame) -> DataFrame:
     )
     located = lookup(stage_if_large(cells), companies.select("company_id", "country"), "company_id")
     located = stage_if_large(located)
-    by_role = located.repartition("company_id", "job_role").withColumn("rolled_up", F.lit(0))
+    tasks = []
+    if not sizing.is_small(flagged):
+        tasks = [sizing.task_count(flagged.sparkSession, located.count() * 2 ** len(others))]
+    by_role = located.repartition(*tasks, "company_id", "job_role")
+    by_role = by_role.withColumn("rolled_up", F.lit(0))
     all_roles = (
         located.groupBy("company_id", "country", *others)
         .agg(*(F.sum(name).alias(name) for name in measures))
-        .repartition("company_id")
+        .repartition(*tasks, "company_id")
         .selectExpr("*", "string(NULL) AS job_role", f"{CUBE_DIMENSIONS['job_role']} AS rolled_up")
     )
     per_company = DataFrame.union(

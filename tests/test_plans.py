@@ -10,7 +10,7 @@ from emberline.plans.merges import newer_records
 from emberline.queries import analysis, batch, linking, report
 from emberline.schemas import SUBMISSION_ORDER
 from emberline.session import temporary_settings
-from emberline.sizing import SMALL_INPUT_BYTES
+from emberline.sizing import SMALL_INPUT_BYTES, TASK_ROWS
 from emberline.sources.tables import DataFolder
 from tests.compare import assert_same_table, plan_of
 
@@ -78,6 +78,18 @@ def test_the_cube_never_shuffles_subtotals_of_single_companies(spark, tiny_dir,
     assert shuffles and not any("company_id" in keys and "rolled_up" in keys for keys in shuffles)
 
 
+def test_the_cube_gets_more_tasks_as_its_subtotals_grow(spark, tiny_dir):
+    data = DataFolder(spark, tiny_dir)
+    flagged = add_risk_flag(data.respondents, 3.0)
+    cells = flagged.select("company_id", "job_role", "company_size", "work_mode", "burnout_level")
+    subtotals = 8 * cells.distinct().count()
+    with temporary_settings(spark, {SMALL_INPUT_BYTES: "0", TASK_ROWS: str(subtotals // 20)}):
+        cube = risk_cube(flagged, data.companies)
+    tasks = r"hashpartitioning\(company_id.*, (\d+)\), REPARTITION_BY_NUM"
+    assert re.findall(tasks, plan_of(cube)) == ["32", "32"]
+    assert_same_table(cube, risk_cube(flagged, data.companies))
+
+
 def test_control_totals_do_not_read_a_bucket_in_one_task(spark, tiny_dir):
     assert "Bucketed: true" not in plan_of(batch.context_tables_publish(spark, tiny_dir))
 
