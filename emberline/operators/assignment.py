@@ -91,7 +91,7 @@ class CompanyDraw:
     def count_candidates(self, answers: DataFrame) -> DataFrame:
         """Add `candidate_count`, the number of companies that the row could be assigned to."""
         counts = self._pools.select(*POOL, "candidate_count")
-        return lookup(answers, counts, POOL).fillna(0, "candidate_count")
+        return wide_lookup(answers, counts, POOL).fillna(0, "candidate_count")
 
     def assign(
         self, answers: DataFrame, row_key: Sequence[str], seed: int = RESPONDENT_SEED
@@ -100,7 +100,7 @@ class CompanyDraw:
 
         The draw depends only on the seed and the unique `row_key`.
         """
-        drawn = lookup(answers, self._pools, POOL).withColumn(
+        drawn = wide_lookup(answers, self._pools, POOL).withColumn(
             "candidate_no", _candidate_at(uniform(seed, "company", *row_key))
         )
         assigned = wide_lookup(drawn, self._candidates, [*POOL, "candidate_no"])

@@ -11,3 +11,10 @@ def test_answers_are_shuffled_only_to_be_numbered(spark, tmp_path, output):
     with no_wide_shuffle(spark, PEOPLE, but=1):
         people = batch.survey_etl(spark, folder, output)
     assert_same_table(people, batch.survey_etl(spark, folder, output))
+
+
+def test_planning_the_context_adds_no_shuffle_of_the_answers(spark, tmp_path, output):
+    folder = write_crowd(tmp_path / "data")
+    with no_wide_shuffle(spark, PEOPLE, but=1):
+        report = batch.survey_etl_planned_context(spark, folder, output).first()
+    assert (report.accepted_rows, report.metric_rows, report.operation_rows) == (PEOPLE, 20, 240)
